@@ -58,7 +58,7 @@ _OPTIONS = {
 }
 
 # Jobs over any number of text files or folders: command -> (job, reader).
-_TEXT_JOBS = {
+TEXT_JOBS = {
     "prepare-exports": (sheets.prepare_exports, read_numbered_lines),
     "export-report": (sheets.report_exports, read_lines),
     "year-totals": (sheets.report_year_totals, read_lines),
@@ -70,7 +70,7 @@ _TEXT_JOBS = {
 }
 
 # Jobs over Parquet tables: command -> (job, its tables and how each is read).
-_TABLE_JOBS = {
+TABLE_JOBS = {
     "long-table": (names.store_long_table, {"name_counts": read_table}),
     "extract-prefix": (names.extract_prefix, {"name_counts": read_table}),
     "name-totals": (names.report_name_totals, {"name_counts": read_table}),
@@ -177,7 +177,7 @@ def _add_table_job(commands, name: str, job: Callable, readers: dict[str, Callab
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyframe")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, (job, read) in _TEXT_JOBS.items():
+    for name, (job, read) in TEXT_JOBS.items():
         _add_text_job(commands, name, job, read)
 
     initials = _add_command(commands, "count-initials", _count_initials)
@@ -190,7 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--per-batch", action="store_true", help="stream one count per batch, not one per word"
     )
 
-    for name, (job, readers) in _TABLE_JOBS.items():
+    for name, (job, readers) in TABLE_JOBS.items():
         _add_table_job(commands, name, job, readers)
     commands.choices["extract-prefix"].add_argument(
         "--years", type=int, nargs="+", default=argparse.SUPPRESS, help="default: 2016"

@@ -8,6 +8,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SMALL_TABLE_ROWS = "spark.tallyframe.smallTableRows"
+
+
+def small_table_rows(spark: SparkSession) -> int:
+    """Up to how many rows a table may be broadcast, or left whole where it would be split."""
+    return int(spark.conf.get(SMALL_TABLE_ROWS, "200000"))
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: its cores, or more if the session asks for more."""

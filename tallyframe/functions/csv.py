@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import has_no_nulls
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # One RFC 4180 field. The possessive quantifiers keep matching linear on lines of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.cluster import materialize
 from tallyframe.folders import exists
+from tallyframe.functions.text import tuple_parts
 from tallyframe.operators import count_logs, words
 from tallyframe.sinks.commits import KeyedTable
 from tallyframe.sinks.files import tuple_lines
@@ -26,8 +27,8 @@ def count_words(lines: DataFrame, output: str) -> None:
 
 def read_counts(spark: SparkSession, output: str, key: str) -> DataFrame:
     """``(key, n)`` for every line that counting runs have appended to ``output``."""
-    counts = count_logs.parse_log(read_hour_folders(spark, output))
-    return counts.withColumnRenamed("count_key", key).select(key, "n")
+    written = read_hour_folders(spark, output)
+    return written.select(*tuple_parts(written["line"])).toDF(key, "n")
 
 
 def backfill_hours(lines: DataFrame, output: str) -> DataFrame:

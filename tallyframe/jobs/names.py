@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.cluster import materialize
 from tallyframe.folders import require_absent
 from tallyframe.operators import wide
-from tallyframe.operators.keyed import sort_by_key, union_inputs
+from tallyframe.operators.keyed import union_inputs
 from tallyframe.operators.names import name_totals
-from tallyframe.operators.running import row_numbers, sampled_ranges
+from tallyframe.operators.running import sort_and_number
 from tallyframe.sinks.files import write_csv, write_key_value
 
 _LONG_SCHEMA = "sheet_id bigint, given_name string, n bigint, year string"
@@ -24,7 +23,9 @@ def store_long_table(sheets: DataFrame, output: str) -> None:
     """
     narrow = (wide.select_years(sheets, years) for years in wide.decades(sheets))
     long = union_inputs(*map(wide.unpivot_years, narrow))
-    long.write.parquet(output, mode="overwrite", partitionBy="year")
+    # The folders get the same names, but the writer sorts numbers much faster than texts.
+    by_number = long.withColumn("year", F.col("year").cast("int"))
+    by_number.write.parquet(output, mode="overwrite", partitionBy="year")
 
 
 def read_long_table(spark: SparkSession, path: str, years: wide.Years | None = None) -> DataFrame:
@@ -47,6 +48,6 @@ def extract_prefix(
 def report_name_totals(sheets: DataFrame, output: str) -> DataFrame:
     """Write ``name<TAB>total`` lines in byte order into a new folder; return the numbered rows."""
     require_absent(sheets.sparkSession, output)
-    totals = materialize(name_totals(sheets))
-    write_key_value(sort_by_key(totals, "given_name"), output)
-    return row_numbers(totals, [], ["given_name"], "row_no", sampled_ranges(totals, ["given_name"]))
+    totals = sort_and_number(name_totals(sheets), ["given_name"], "row_no")
+    write_key_value(totals.drop("row_no"), output)
+    return totals

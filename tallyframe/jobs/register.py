@@ -25,8 +25,9 @@ def load_sheets(sheets: DataFrame, output: str) -> None:
     register = register_table(sheets.sparkSession, output)
     loaded = AppendTable(sheets.sparkSession, f"{output}/sheets", "sheet_id bigint")
     version = register.changes.next_version()
-    fresh = sheets.join(loaded.read(range(version)), "sheet_id", "left_anti")
-    loaded.replace(fresh.select("sheet_id").distinct(), version)
+    offered = sheets.select("sheet_id").distinct()
+    loaded.replace(offered.join(loaded.read(range(version)), "sheet_id", "left_anti"), version)
+    fresh = sheets.join(loaded.read([version]), "sheet_id", "left_semi")
 
     # Apart from the sums, the distinct count shuffles two columns per row and not all of them.
     by_name = named(fresh).groupBy("given_name")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyframe.cluster import materialize
 from tallyframe.functions.plane import VIEW
 from tallyframe.operators import images, results
+from tallyframe.operators.keyed import join_back
 from tallyframe.operators.pixels import render_rows, views
 from tallyframe.operators.requests import (
     distinct_views,
@@ -63,7 +64,7 @@ def _store(rendered: DataFrame, requests: DataFrame, output: str) -> DataFrame:
 def view_store(spark: SparkSession, path: str) -> AppendTable:
     """One image per distinct view."""
     view = "width int, height int, max_iterations int, zoom double, offset_x double, offset_y double"
-    return AppendTable(spark, f"{path}/views", f"{view}, png binary")
+    return AppendTable(spark, f"{path}/views", f"{view}, png binary, gray_sum bigint")
 
 
 def answer_from_store(requests: DataFrame, output: str) -> DataFrame:
@@ -75,10 +76,9 @@ def answer_from_store(requests: DataFrame, output: str) -> DataFrame:
     store, view = view_store(requests.sparkSession, output), list(VIEW)
     wanted = materialize(distinct_views(requests))
     absent = wanted.join(store.read(), view, "left_anti")
-    store.append(images.render_images(absent.withColumnRenamed("source_work_id", "work_id")))
-    stored = store.read().join(wanted, view)
-    sums = images.describe_images(stored, "source_work_id").select("source_work_id", "gray_sum")
-    answered = views(requests).join(wanted.join(sums, "source_work_id"), view)
+    rendered = images.render_images(absent.withColumnRenamed("source_work_id", "work_id"))
+    store.append(images.describe_images(rendered))
+    answered = join_back(views(requests), wanted.join(store.read().drop("png"), view), view)
     return answered.select("work_id", "source_work_id", "n_requests", "gray_sum")
 
 
@@ -112,6 +112,7 @@ def repair_rasters(row_results: DataFrame, requests: DataFrame, output: str) ->
             computed.withColumn("computed", F.lit(True))
         )
     )
-    rows = table.read().join(valid, "work_id", "left_semi")
+    rows = table.read().withColumn("width", F.size("pixels"))
     computed_rows = rows.groupBy("work_id").agg(F.count_if("computed").alias("computed_rows"))
-    return computed_rows.join(results.checksums(rows, "work_id"), "work_id")
+    summary = computed_rows.join(results.checksums(rows, "work_id"), "work_id")
+    return summary.join(valid, "work_id", "left_semi")

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.cluster import materialize
-from tallyframe.operators.names import named, row_people
-from tallyframe.operators.wide import YEARS, year_columns
+from tallyframe.operators.keyed import join_back
+from tallyframe.operators.names import decade_sums, named, people_sum
+from tallyframe.operators.wide import YEARS
 from tallyframe.sinks.files import replace_table
 
 _LONGEST_ENDING = 4
@@ -23,8 +24,8 @@ _HELD_OUT_ONE_IN = 5
 
 def mean_years(sheets: DataFrame) -> DataFrame:
     """``(given_name, mean_year)`` for each borne name."""
-    terms = (f"{int(year)}D * greatest(`{name}`, 0)" for year, name in year_columns(sheets).items())
-    mean_year = F.try_divide(F.sum(F.expr(" + ".join(terms))), F.sum(row_people(sheets)))
+    year_sum = F.expr(" + ".join(decade_sums(sheets, "{year}D * greatest({cell}, 0)")))
+    mean_year = F.try_divide(year_sum, people_sum(sheets))
     means = named(sheets).groupBy("given_name").agg(mean_year.alias("mean_year"))
     return means.filter(F.col("mean_year").isNotNull())
 
@@ -40,13 +41,13 @@ def _endings() -> Column:
 
 def fit_endings(names: DataFrame) -> DataFrame:
     """The model ``(ending, n_names, year_sum)`` for rows ``(given_name, mean_year)``."""
-    # Decimal sums do not depend on the order of their terms.
-    year_sum = F.sum(F.col("mean_year").cast("decimal(8,4)")).cast("double")
+    # Sums of whole years do not depend on the order of their terms.
     return (
-        names.withColumn("tail", _tail())
+        names.groupBy(_tail().alias("tail"))
+        .agg(F.count("*").alias("n_names"), F.sum(F.rint("mean_year")).alias("year_sum"))
         .withColumn("ending", _endings())
         .groupBy("ending")
-        .agg(F.count("*").alias("n_names"), year_sum.alias("year_sum"))
+        .agg(F.sum("n_names").alias("n_names"), F.sum("year_sum").alias("year_sum"))
     )
 
 
@@ -71,7 +72,7 @@ def predict_years(names: DataFrame, model: DataFrame) -> DataFrame:
         .agg(F.aggregate(shortest_first, middle, refine).alias("estimate"))
     )
     predicted = F.coalesce("estimate", middle).alias("predicted_year")
-    return tailed.join(per_tail, "tail", "left").select(*names.columns, predicted)
+    return join_back(tailed, per_tail, ["tail"], "left").select(*names.columns, predicted)
 
 
 def learn_eras(sheets: DataFrame, output: str) -> DataFrame:

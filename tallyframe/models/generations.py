@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.cluster import materialize
-from tallyframe.operators.names import curve_total, named, row_people
-from tallyframe.operators.wide import decades
+from tallyframe.operators.names import curve_total, decade_sums, named
 from tallyframe.sinks.files import replace_table
 
 
 def decade_profiles(sheets: DataFrame) -> DataFrame:
     """``(given_name, people, profile)`` per borne name: the share of its people in each decade."""
-    per_decade = (F.sum(row_people(sheets, years)) for years in decades(sheets))
     return (
         named(sheets)
         .groupBy("given_name")
-        .agg(F.array(*per_decade).alias("profile"))
+        .agg(F.array(*map(F.expr, decade_sums(sheets))).alias("profile"))
         .withColumn("people", curve_total("profile"))
         .filter("people > 0")
         .select("given_name", "people", F.expr("transform(profile, n -> n / people) AS profile"))
@@ -32,10 +32,14 @@ def learn_generations(sheets: DataFrame, output: str, k: int = 8) -> DataFrame:
     Every name weighs the same, however many bear it. Returns ``(given_name, people, cluster_id)``.
     """
     names = materialize(decade_profiles(sheets)).withColumn("features", array_to_vector("profile"))
-    if names.isEmpty():
-        return names.select("given_name", "people", F.lit(0).alias("cluster_id"))
-    model = KMeans(k=k, seed=0, maxIter=100, tol=0.003, predictionCol="cluster_id").fit(names)
-    centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
+    lowest, highest = names.agg(F.min("profile"), F.max("profile")).collect()[0]
+    if lowest == highest:
+        # MLlib cannot fit fewer than two different points.
+        centres, clustered = [lowest] if lowest else [], names.withColumn("cluster_id", F.lit(0))
+    else:
+        model = KMeans(k=k, seed=0, maxIter=100, tol=0.003, predictionCol="cluster_id").fit(names)
+        centres, clustered = [c.tolist() for c in model.clusterCenters()], model.transform(names)
+    numbered = F.posexplode(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
     one_row = sheets.sparkSession.range(1, numPartitions=1)
-    replace_table(one_row.select(F.posexplode(centres).alias("cluster_id", "centre")), output)
-    return model.transform(names).select("given_name", "people", "cluster_id")
+    replace_table(one_row.select(numbered.alias("cluster_id", "centre")), output)
+    return clustered.select("given_name", "people", "cluster_id")

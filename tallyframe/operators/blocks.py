@@ -24,6 +24,7 @@ from tallyframe.operators.sequences import explode_range
 # A band holds at most this many pixels, and fewer if they could take more than this many steps.
 _BAND_PIXELS = 1 << 15
 _BAND_STEPS = 1 << 27
+_FEWEST_PIXELS = 256
 # Small blocks are computed together, up to this many pixels, to keep NumPy's arrays long.
 _POOL_PIXELS = 1 << 18
 
@@ -32,7 +33,8 @@ Points = tuple[np.ndarray, np.ndarray]
 
 def band_pixels() -> Column:
     """The most pixels that one band of a request holds."""
-    return F.expr(f"greatest(1, least({_BAND_PIXELS}, {_BAND_STEPS} div max_iterations))")
+    affordable = f"least({_BAND_PIXELS}, {_BAND_STEPS} div max_iterations)"
+    return F.expr(f"greatest({_FEWEST_PIXELS}, {affordable})")
 
 
 def bands(requests: DataFrame, first_y: Column | int = 0, stop_y: Column | None = None) -> DataFrame:

@@ -14,20 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.cluster import materialize
+from tallyframe.cluster import materialize, small_table_rows
 
-# A remainder of this many edges (4 MB) is labelled in one step rather than by more passes.
-SMALL_GRAPH = 250_000
 
-
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every end of the ``bigint`` edges ``(a, b)``.
 
-    A component is named after one of its nodes.
+    A component is named after one of its nodes. Once the remaining edges are counted to be a
+    small table, they are labelled in one step rather than by further passes.
     """
     edges = materialize(edges.select("a", "b"))
     passes = []
-    while edges.count() > small_graph:
+    while edges.count() > small_table_rows(edges.sparkSession):
         passes.append(materialize(_choose_representatives(edges, seed=len(passes))))
         edges = materialize(_contract(edges, passes[-1]))
     labels = materialize(edges.coalesce(1).mapInArrow(_label_edges, "node long, component long"))

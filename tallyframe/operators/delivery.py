@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.cluster import materialize
 from tallyframe.operators.messages import relayed
 from tallyframe.operators.presence import client_breaks, client_changes, lasting, session_steps
-from tallyframe.operators.running import running, sampled_ranges
+from tallyframe.operators.running import Ranges, running
 from tallyframe.operators.sequences import explode_range
 
 # At equal times the ends of intervals come before messages, which makes intervals half-open.
@@ -35,9 +35,9 @@ def _timeline(messages: DataFrame, intervals: DataFrame, start: str, end: str) -
     return events.withColumn("never", F.col("at").isNull())
 
 
-def _timeline_ranges(messages: DataFrame, sessions: DataFrame) -> Column:
+def _timeline_ranges(messages: DataFrame, sessions: DataFrame) -> Ranges:
     raw = _timeline(messages, _spans(sessions), *_SESSION_ENDS)
-    return sampled_ranges(raw, ["hub_id", *_TIMELINE_ORDER])
+    return Ranges.sample(raw, ["hub_id", *_TIMELINE_ORDER])
 
 
 def _spans(sessions: DataFrame, *extra: str) -> DataFrame:
@@ -62,7 +62,7 @@ def _is_message() -> Column:
     return F.col("kind") == _MESSAGE
 
 
-def fan_out(messages: DataFrame, sessions: DataFrame, ranges: Column | None = None) -> DataFrame:
+def fan_out(messages: DataFrame, sessions: DataFrame, ranges: Ranges | None = None) -> DataFrame:
     """One row per delivery: the message's columns, ``session_id``, ``client_id`` and ``seq``.
 
     Each ``msg_id`` must occur once. ``seq`` is the message's place in the session's list.

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyframe.functions import png
@@ -62,25 +60,20 @@ def render_tiles(requests: DataFrame, side: int = 64) -> DataFrame:
     )
 
 
-def describe_images(images: DataFrame, *keys: str) -> DataFrame:
-    """Decode each ``png`` into its size and checksums, to verify what was stored.
+def describe_images(images: DataFrame) -> DataFrame:
+    """Decode each ``png`` and add its size and checksums, to verify what was stored.
 
     ``gray_weighted`` weighs each pixel by its row-major place from 1, so it also notices
     pixels that changed places. It is null where it exceeds 64 bits.
     """
     figures = StructType.fromDDL(_FIGURES)
-    arrow_figures = to_arrow_schema(figures)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [_figures(file.as_py()) for file in batch["png"]]
-            measured = pa.RecordBatch.from_pylist(rows, arrow_figures)
-            yield pa.record_batch(
-                [*batch.select(keys).columns, *measured.columns], [*keys, *arrow_figures.names]
-            )
-
-    schema = StructType([*images.select(*keys).schema, *figures])
-    return images.select(*keys, "png").mapInArrow(describe, schema)
+    arrow_type = to_arrow_type(figures)
+
+    def describe(files: pa.Array) -> pa.Array:
+        return pa.array([_figures(file.as_py()) for file in files], arrow_type)
+
+    described = images.drop(*figures.names).withColumn("_of", F.arrow_udf(describe, figures)("png"))
+    return described.select("*", "_of.*").drop("_of")
 
 
 def _figures(file: bytes) -> dict:

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.cluster import materialize
+
+_HASH_SLOTS = 1 << 21
+
 
 def sum_by_key(rows: DataFrame, key: str, value: str) -> DataFrame:
     """``(key, total)``. Tasks sum their own rows first, so a hot key costs one row per task."""
@@ -29,6 +33,28 @@ def union_inputs(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def join_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Give each row the figures of its key, also where one key has a large share of the rows.
+
+    Adaptive execution broadcasts a summary that turns out small and otherwise splits hot
+    keys. It can split only if both sides come straight from a shuffle, hence the storing.
+    """
+    return rows.join(materialize(summary), list(keys), how)
+
+
+def likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs in ``members``, and a few others, found without a shuffle.
+
+    Keys are compared by hash slot. There are only `_HASH_SLOTS` of those, so the occupied
+    ones are safe to broadcast however many members there are.
+    """
+    slot = F.pmod(F.hash(key), F.lit(_HASH_SLOTS)).alias("_slot")
+    occupied = F.broadcast(members.select(slot).distinct())
+    return rows.select("*", slot).join(occupied, "_slot", "left_semi").drop("_slot")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

@@ -2,33 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.cluster import materialize
 from tallyframe.functions.text import initial
-from tallyframe.operators.names import people_per_name, row_people
+from tallyframe.operators.keyed import likely_members
+from tallyframe.operators.names import people_per_name, people_sum
 from tallyframe.operators.words import initial_histogram, tokenize
 
-_HASH_SLOTS = 1 << 21
-
-
-def _hash_slot(column: str) -> Column:
-    return F.pmod(F.hash(column), F.lit(_HASH_SLOTS)).alias("slot")
-
 
 def name_mentions(sheets: DataFrame, lines: DataFrame) -> DataFrame:
     """``(given_name, people, mentions, n_files)``: how often each name occurs as a word.
 
-    Most words are no names and are dropped ahead of the shuffle, by the set of hash slots
-    that names occupy. That set has at most `_HASH_SLOTS` rows, so it is safe to broadcast.
+    Most words are no names, and are dropped ahead of the shuffle.
     """
     names = materialize(people_per_name(sheets))
-    occupied = names.select(_hash_slot("given_name")).distinct()
+    words = tokenize(lines).select(F.col("token").alias("given_name"), "file_id")
     mentions = (
-        tokenize(lines)
-        .select(F.col("token").alias("given_name"), "file_id", _hash_slot("token"))
-        .join(F.broadcast(occupied), "slot", "left_semi")
+        likely_members(words, names, "given_name")
         .groupBy("given_name", "file_id")
         .count()
         .groupBy("given_name")
@@ -40,15 +32,12 @@ def name_mentions(sheets: DataFrame, lines: DataFrame) -> DataFrame:
 def initial_shares(lines: DataFrame, sheets: DataFrame) -> DataFrame:
     """Each initial's words and people, and their shares of all words and all people."""
     words = initial_histogram(lines).withColumnRenamed("n", "n_tokens")
-    people = sheets.filter(F.col("given_name") != "").select(
-        initial("given_name").alias("initial"), row_people(sheets).alias("people")
-    )
-    both = materialize(
-        words.unionByName(people, allowMissingColumns=True)
-        .groupBy("initial")
-        .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("people").alias("people"))
-        .fillna(0)
+    people = (
+        sheets.filter(F.col("given_name") != "")
+        .groupBy(initial("given_name").alias("initial"))
+        .agg(people_sum(sheets).alias("people"))
     )
+    both = materialize(words.join(people, "initial", "full").fillna(0))
     all_tokens, all_people = both.agg(F.sum("n_tokens"), F.sum("people")).collect()[0]
     return both.withColumns(
         {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.clock import hour_start
 from tallyframe.functions.text import chat_line, is_blank, or_empty
-from tallyframe.operators.running import row_numbers, sampled_ranges
+from tallyframe.operators.running import Ranges, row_numbers
 
 
 def drop_blank(rows: DataFrame, column: str = "message") -> DataFrame:
@@ -35,7 +35,7 @@ def relayed(messages: DataFrame, *payload: str) -> DataFrame:
 def transcript(messages: DataFrame) -> DataFrame:
     """Each hub's relayed lines, numbered by ``seq`` in the order sent."""
     order = ["sent_at", "msg_id"]
-    ranges = sampled_ranges(messages, ["hub_id", *order])
+    ranges = Ranges.sample(messages, ["hub_id", *order])
     numbered = row_numbers(relayed(messages, "line"), ["hub_id"], order, "seq", ranges)
     return numbered.select("msg_id", "hub_id", "sent_at", "seq", "line")
 

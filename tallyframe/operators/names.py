@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.cluster import materialize
 from tallyframe.operators.keyed import top_per_key
 from tallyframe.operators.wide import (
-    Years,
+    decades,
     explode_cells,
     year_array,
     year_columns,
@@ -27,15 +27,27 @@ def named(sheets: DataFrame) -> DataFrame:
     return sheets.filter(F.col("given_name").isNotNull())
 
 
-def row_people(sheets: DataFrame, years: Years | None = None) -> Column:
-    """The sum of a row's positive cells, in the chosen years or in all."""
-    columns = year_columns(sheets, years).values()
-    return F.expr(" + ".join(f"greatest(`{name}`, 0L)" for name in columns))
+def decade_sums(sheets: DataFrame, term: str = "greatest({cell}, 0L)") -> list[str]:
+    """Per decade, the SQL aggregate that sums a ``term`` of each ``{cell}`` and its ``{year}``.
+
+    A single sum over all columns would become one method too long for the JVM to compile.
+    """
+    columns = year_columns(sheets)
+    terms = (
+        (term.format(cell=f"`{columns[year]}`", year=int(year)) for year in decade)
+        for decade in decades(sheets)
+    )
+    return [f"sum({' + '.join(decade)})" for decade in terms]
+
+
+def people_sum(sheets: DataFrame) -> Column:
+    """The aggregate that sums the positive cells of all years."""
+    return F.expr(" + ".join(decade_sums(sheets)))
 
 
 def people_per_name(sheets: DataFrame) -> DataFrame:
     """``(given_name, people)`` over all years."""
-    return named(sheets).groupBy("given_name").agg(F.sum(row_people(sheets)).alias("people"))
+    return named(sheets).groupBy("given_name").agg(people_sum(sheets).alias("people"))
 
 
 def name_curves(sheets: DataFrame) -> DataFrame:
@@ -51,16 +63,11 @@ def curve_total(counts: Column | str) -> Column:
     return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, n: total + n)
 
 
-def _positive_cells(sheets: DataFrame) -> DataFrame:
-    cells = explode_cells(sheets.select(year_array(sheets).alias("cells")), "cells")
-    return cells.filter(F.col("n") > 0)
-
-
 def name_totals(sheets: DataFrame) -> DataFrame:
     """``(given_name, total)`` over all sheets and years."""
-    columns = [f"`{name}`" for name in year_columns(sheets).values()]
-    cell_sum = " + ".join(f"coalesce({column}, 0L)" for column in columns)
-    total = F.expr(f"sum(if(coalesce({', '.join(columns)}) IS NULL, NULL, {cell_sum}))")
+    cells = ", ".join(f"`{name}`" for name in year_columns(sheets).values())
+    cell_sum = " + ".join(decade_sums(sheets, "coalesce({cell}, 0L)"))
+    total = F.expr(f"if(count(coalesce({cells})) > 0, {cell_sum}, NULL)")
     return named(sheets).groupBy("given_name").agg(total.alias("total"))
 
 
@@ -92,7 +99,7 @@ def yearly_movers(sheets: DataFrame, k: int = 5) -> DataFrame:
 def name_profiles(sheets: DataFrame) -> DataFrame:
     """When each borne name appeared, peaked and faded, and its bearers' median year of birth."""
     years = year_span(sheets)
-    curves = materialize(name_curves(sheets)).filter(F.array_max("counts") > 0)
+    curves = name_curves(sheets).filter(F.array_max("counts") > 0)
     described = curves.withColumns(
         {
             "people": curve_total("counts"),
@@ -148,20 +155,22 @@ def diversity_per_year(sheets: DataFrame) -> DataFrame:
     return summary.select(year_label(year_span(sheets)), *summary.columns[1:])
 
 
-def cell_quantiles(
-    sheets: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2000
-) -> DataFrame:
+def cell_quantiles(sheets: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """``(year, pct, n_cells, estimate)`` over each year's positive cells.
 
-    The estimate's rank is off by at most ``n_cells / accuracy``.
+    Cells are small whole numbers that repeat a lot, so their histogram is a better summary
+    than a quantile sketch: it merges just as well, is built faster, and has no error.
     """
-    estimates = F.percentile_approx("n", [percent / 100 for percent in percents], accuracy)
-    per_year = (
-        _positive_cells(sheets)
-        .groupBy("position")
-        .agg(F.count("*").alias("n_cells"), estimates.cast("array<bigint>").alias("estimates"))
-    )
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates"))
-    return per_year.select("*", by_percent.alias("pct", "estimate")).select(
-        year_label(year_span(sheets)), "pct", "n_cells", "estimate"
+    cells = explode_cells(sheets.select(year_array(sheets).alias("cells")), "cells").filter("n > 0")
+    year = Window.partitionBy("position")
+    ranks = {"n_cells": F.sum("count").over(year), "up_to": F.sum("count").over(year.orderBy("n"))}
+    return (
+        cells.groupBy("position", "n")
+        .count()
+        .withColumns(ranks)
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .filter("up_to * 100 >= n_cells * pct")
+        .groupBy("position", "pct", "n_cells")
+        .agg(F.min("n").cast("bigint").alias("estimate"))
+        .select(year_label(year_span(sheets)), "pct", "n_cells", "estimate")
     )

@@ -70,7 +70,10 @@ def parse_positional(lines: DataFrame, years: range = YEARS) -> DataFrame:
 
 def bad_lines(lines: DataFrame, years: range = YEARS) -> DataFrame:
     """The lines that cannot be read, with ``n_fields``, ``reason`` and their first bad cell."""
-    bad = parse_positional(lines, years).filter(F.col("reason").isNotNull())
+    # One match clears the plainly good lines, so that only the few others are taken apart.
+    plainly_good = rf"\A[^,]*+(?:,\d{{1,9}}+){{{len(years)}}}+(?:,|\r?\z)"
+    suspects = lines.filter(~F.col("line").rlike(plainly_good))
+    bad = parse_positional(suspects, years).filter(F.col("cells").isNull())
     failing = F.transform(F.slice("fields", 2, len(years)), lambda text: as_integer(text).isNull())
     first_bad = F.when(F.col("reason") == "not_integer", F.array_position(failing, True))
     return bad.withColumn("first_bad", first_bad.cast("int")).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.keyed import likely_members
 from tallyframe.operators.names import curve_total, named
 from tallyframe.operators.wide import (
     explode_cells,
@@ -45,12 +46,10 @@ def answer_prefix_requests(requests: DataFrame, sheets: DataFrame) -> DataFrame:
     years = year_span(sheets)
     lengths = requests.agg(F.collect_set(F.length("name_prefix"))).collect()[0][0]
     sums = [F.expr(f"sum(`{name}`) AS `{name}`") for name in year_columns(sheets).values()]
+    per_name = named(sheets).groupBy("given_name").agg(*sums)
+    beginnings = per_name.withColumn("name_prefix", _prefixes("given_name", lengths))
     per_prefix = (
-        named(sheets)
-        .groupBy("given_name")
-        .agg(*sums)
-        .withColumn("name_prefix", _prefixes("given_name", lengths))
-        .join(requests.select("name_prefix").distinct(), "name_prefix", "left_semi")
+        likely_members(beginnings, requests, "name_prefix")
         .groupBy("name_prefix")
         .agg(F.count("*").alias("n_names"), year_array(sheets, "sum({})").alias("totals"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.clock import day_start
-from tallyframe.operators.running import running, sampled_ranges
+from tallyframe.operators.running import Ranges, running
 
 
 def lasting(sessions: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def _levels(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("step").alias("step"), (F.max("step") > 0).alias("has_start")
     )
     earlier = {"live_before": (F.sum, F.col("step")), "previous_at": (F.max, F.col("at"))}
-    swept = running(instants, keys, ["at"], earlier, ranges=sampled_ranges(steps, [*keys, "at"]))
+    swept = running(instants, keys, ["at"], earlier, ranges=Ranges.sample(steps, [*keys, "at"]))
     return swept.fillna(0, ["live_before"]).withColumn("live", F.col("live_before") + F.col("step"))
 
 

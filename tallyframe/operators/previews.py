@@ -1,52 +1,104 @@
-"""Ever coarser previews of rasters, from the image rows received so far."""
+"""Ever coarser previews of rasters, from the image rows received so far.
+
+Rows are cut into square tiles and shuffled once, as arrays. Halving a tile again and again
+gives all of its cells in a few array additions, where an aggregation would hash every pixel
+once per level. Cells larger than a tile need only one sum per piece of a row.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyframe.cluster import task_count
 from tallyframe.operators.results import usable_results
 
-_TILE_LEVEL = 7
+_CELLS = "work_id bigint, level_no int, cell_x int, cell_y int, n_pixels bigint, mean_count double"
+_TILE_LEVEL = 8
 _TILE_SIDE = 1 << _TILE_LEVEL
+_TILES_PER_BATCH = 32
 
 
 def preview_levels(results: DataFrame, requests: DataFrame) -> DataFrame:
-    """``(work_id, level_no, cell_x, cell_y, n_pixels, mean_count)`` for cells of side 2^level.
+    """One row per cell of side ``2 ** level_no`` that has a pixel, with their plain mean.
 
-    Levels go up until one cell covers the image. Rows are cut into square tiles and shuffled
-    once, as arrays; all cells inside a tile are then summed where the tile lies. Larger
-    cells need only one sum per piece of a row.
+    Levels go up from 1 until one cell covers the image.
     """
-    top_level = F.length(F.bin(F.greatest("width", "height") - 1))
-    rows = usable_results(results, requests).withColumn("top_level", top_level)
-    tile = ["work_id", "top_level", "tile_x", "tile_y"]
     pieces = (
-        rows.select("work_id", "top_level", "y", "pixels")
-        .distinct()
-        .selectExpr("*", f"explode(sequence(0, (size(pixels) - 1) >> {_TILE_LEVEL})) AS tile_x")
-        .withColumn("tile_y", F.shiftright("y", _TILE_LEVEL))
-        .withColumn("pixels", F.slice("pixels", F.col("tile_x") * _TILE_SIDE + 1, _TILE_SIDE))
-        .repartition(task_count(results.sparkSession), *tile)
-    )
-    pixels = pieces.select(*tile, "y", F.posexplode("pixels").alias("x", "total")).withColumns(
-        {"x": F.col("tile_x") * _TILE_SIDE + F.col("x"), "n_pixels": F.lit(1)}
+        usable_results(results, requests)
+        .selectExpr("*", f"explode(sequence(0, (width - 1) >> {_TILE_LEVEL})) AS tile_x")
+        .selectExpr(
+            "work_id",
+            "length(bin(greatest(width, height) - 1)) AS top_level",
+            "tile_x",
+            f"y >> {_TILE_LEVEL} AS tile_y",
+            "y",
+            f"slice(pixels, tile_x * {_TILE_SIDE} + 1, {_TILE_SIDE}) AS pixels",
+        )
     )
-    smallest = _sum_cells(pixels, tile, 0, "array(1)")
-    small = _sum_cells(smallest, tile, 1, f"sequence(1, least(top_level, {_TILE_LEVEL}))")
-    tiles = _sum_cells(pixels.filter(f"top_level > {_TILE_LEVEL}"), tile, 0, f"array({_TILE_LEVEL})")
-    large = _sum_cells(tiles, ["work_id"], _TILE_LEVEL, f"sequence({_TILE_LEVEL + 1}, top_level)")
-    return small.unionByName(large, allowMissingColumns=True).selectExpr(
-        "work_id", "level_no", "x AS cell_x", "y AS cell_y", "n_pixels", "total / n_pixels AS mean_count"
+    return _cells_within_tiles(pieces).unionByName(_cells_above_tiles(pieces))
+
+
+def _cells_above_tiles(pieces: DataFrame) -> DataFrame:
+    sums = {"n": F.size("pixels"), "total": F.expr("aggregate(pixels, 0L, (sum, n) -> sum + n)")}
+    cell = (F.expr(f"tile_{axis} >> (level_no - {_TILE_LEVEL}) AS cell_{axis}") for axis in "xy")
+    return (
+        pieces.filter(F.col("top_level") > _TILE_LEVEL)
+        .withColumns(sums)
+        .drop("pixels")
+        .distinct()
+        .selectExpr("*", f"explode(sequence({_TILE_LEVEL + 1}, top_level)) AS level_no")
+        .groupBy("work_id", "level_no", *cell)
+        .agg(F.sum("n").alias("n_pixels"), (F.sum("total") / F.sum("n")).alias("mean_count"))
     )
 
 
-def _sum_cells(cells: DataFrame, keys: list[str], from_level: int, levels: str) -> DataFrame:
-    """Add up cells of one level into those of each level in the SQL array ``levels``."""
-    x, y = (F.expr(f"{axis} >> (level_no - {from_level}) AS {axis}") for axis in "xy")
+def _cells_within_tiles(pieces: DataFrame) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_CELLS))
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _TILES_PER_BATCH):
+                some = batch.slice(at, _TILES_PER_BATCH)
+                tiles = zip(some.drop_columns("rows").to_pylist(), some["rows"])
+                levels = [level for tile, rows in tiles for level in _levels(tile, rows.values)]
+                yield pa.record_batch([np.concatenate(parts) for parts in zip(*levels)], schema)
+
     return (
-        cells.withColumn("level_no", F.explode(F.expr(levels)))
-        .groupBy(*keys, "level_no", x, y)
-        .agg(F.sum("n_pixels").alias("n_pixels"), F.sum("total").alias("total"))
+        pieces.groupBy("work_id", "top_level", "tile_x", "tile_y")
+        .agg(F.collect_set(F.struct("y", "pixels")).alias("rows"))
+        .mapInArrow(shrink, _CELLS)
     )
+
+
+def _halve(values: np.ndarray) -> np.ndarray:
+    """Add up neighbouring pairs along the first axis; an odd last one stays alone."""
+    halved = values[::2].copy(order="K")
+    halved[: len(values) // 2] += values[1::2]
+    return halved
+
+
+def _levels(tile: dict, rows: pa.StructArray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The columns of `_CELLS` for each level inside one tile."""
+    y = rows.field("y").to_numpy() % _TILE_SIDE
+    values = rows.field("pixels").flatten().to_numpy().reshape(len(y), -1)
+    sums = np.zeros((y.max() + 1, values.shape[1]), np.int64)
+    sums[y] = values
+    n_rows, n_columns = np.bincount(y), np.ones(values.shape[1], np.int64)
+    for level in range(1, min(tile["top_level"], _TILE_LEVEL) + 1):
+        sums, n_rows, n_columns = _halve(_halve(sums).T).T, _halve(n_rows), _halve(n_columns)
+        sizes = n_rows[:, None] * n_columns
+        cell_y, cell_x = filled = np.nonzero(sizes)
+        yield (
+            np.full(len(cell_x), tile["work_id"]),
+            np.full(len(cell_x), level),
+            cell_x + (tile["tile_x"] << (_TILE_LEVEL - level)),
+            cell_y + (tile["tile_y"] << (_TILE_LEVEL - level)),
+            sizes[filled],
+            sums[filled] / sizes[filled],
+        )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.plane import VIEW, is_finite, pixel_count
-from tallyframe.operators.running import row_numbers, sampled_ranges
+from tallyframe.operators.running import sort_and_number
 
 # Request column -> its name in a query string.
 _PARAMETERS = {
@@ -93,6 +93,5 @@ def _value(column: str, text: Column) -> Column:
 def number_calls(parsed: DataFrame) -> DataFrame:
     """The accepted calls as requests, with ``work_id`` counting from 0 in order of arrival."""
     accepted = parsed.filter(F.col("reason").isNull()).select("call_id", "received_at", *VIEW)
-    arrival = ["received_at", "call_id"]
-    numbered = row_numbers(accepted, [], arrival, "place", sampled_ranges(accepted, arrival))
-    return numbered.selectExpr("place - 1 AS work_id", "received_at AS requested_at", *VIEW, "call_id")
+    numbered = sort_and_number(accepted, ["received_at", "call_id"], "work_id", start=0)
+    return numbered.selectExpr("work_id", "received_at AS requested_at", *VIEW, "call_id")

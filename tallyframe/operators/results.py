@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.cluster import small_table_rows
 from tallyframe.functions.arrays import has_no_nulls
 from tallyframe.functions.clock import micros_between
-from tallyframe.operators.running import running
+from tallyframe.operators.running import Ranges, running
 
 _ROWS_PER_RANGE = 1 << 14
+_ROWS_PER_LANE = 64
+_MAX_LANES = 4096
 
 
 def sized_requests(requests: DataFrame) -> DataFrame:
@@ -21,9 +24,30 @@ def sized_requests(requests: DataFrame) -> DataFrame:
     return requests.filter((F.col("width") > 0) & (F.col("height") > 0))
 
 
-def sound_length() -> Column:
-    """The length of ``pixels``, or -1 if it is null or holds a null."""
-    return F.when(has_no_nulls(F.col("pixels")), F.size("pixels")).otherwise(-1)
+def measured(results: DataFrame) -> DataFrame:
+    """Add ``length``: that of ``pixels``, or -1 if it is null or holds a null.
+
+    Stored results that have the column keep it, so that checking them reads no pixels.
+    """
+    if "length" in results.columns:
+        return results
+    length = F.when(has_no_nulls(F.col("pixels")), F.size("pixels")).otherwise(-1)
+    return results.drop("width", "height").withColumn("length", length)
+
+
+def _with_requests(results: DataFrame, requests: DataFrame) -> DataFrame:
+    """Left join on ``work_id`` that never brings all rows of a huge image to one task.
+
+    Requests are broadcast if they are counted to be few. Otherwise an image's rows are dealt
+    out over lanes, and its request is repeated in as many lanes as its height reaches.
+    """
+    sized = sized_requests(requests)
+    if requests.count() <= small_table_rows(requests.sparkSession):
+        return results.join(F.broadcast(sized), "work_id", "left")
+    lane = F.expr(f"y div {_ROWS_PER_LANE} % {_MAX_LANES}")
+    lanes = F.expr(f"sequence(0, least((height - 1) div {_ROWS_PER_LANE}, {_MAX_LANES - 1}))")
+    repeated = sized.withColumn("lane", F.explode(lanes)).hint("merge")
+    return results.withColumn("lane", lane).join(repeated, ["work_id", "lane"], "left").drop("lane")
 
 
 def check_results(results: DataFrame, requests: DataFrame) -> DataFrame:
@@ -31,14 +55,9 @@ def check_results(results: DataFrame, requests: DataFrame) -> DataFrame:
 
     Pixels are measured ahead of the join, so they pass through it only if a caller wants them.
     """
-    fault = (
-        F.when(F.col("width").isNull(), "no_sized_request")
-        .when(~F.col("y").between(0, F.col("height") - 1), "outside_image")
-        .when(F.col("length") != F.col("width"), "damaged")
-    )
-    measured = results.drop("width", "height").withColumn("length", sound_length())
-    joined = measured.join(sized_requests(requests), "work_id", "left")
-    return joined.withColumn("fault", fault).drop("length")
+    is_requested = F.col("y").between(0, F.coalesce("height", F.lit(0)) - 1)
+    fault = F.when(~is_requested, "not_requested").when(F.expr("length != width"), "damaged")
+    return _with_requests(measured(results), requests).withColumn("fault", fault).drop("length")
 
 
 def usable_results(results: DataFrame, requests: DataFrame) -> DataFrame:
@@ -47,31 +66,39 @@ def usable_results(results: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def assemble_rasters(results: DataFrame, requests: DataFrame) -> DataFrame:
-    """``(work_id, width, height, pixels)``, row-major, for requests that have all their rows."""
-    return merge_rows(usable_results(results, requests), "work_id", "width", "height")
+    """``(work_id, width, height, pixels)``, row-major, for requests that have all their rows.
+
+    Rows are counted first, so those of unfinished images are never gathered. A finished one
+    becomes a single value and has to fit in a task; `raster_strips` has no such limit.
+    """
+    size = ["work_id", "width", "height"]
+    rows = usable_results(results, requests).select(*size, "y", "pixels").distinct()
+    complete = rows.groupBy(*size).count().filter("count = height")
+    return rows.join(complete, size, "left_semi").groupBy(*size).agg(_row_major())
 
 
-def merge_rows(rows: DataFrame, *keys: str) -> DataFrame:
-    """Join usable rows into one ``pixels`` array per complete raster; ``keys`` include ``height``.
+def raster_strips(rows: DataFrame, *keys: str, strip_pixels: int = 1 << 21) -> DataFrame:
+    """``(*keys, y, pixels)``: distinct rows joined into row-major strips, each from its ``y`` on.
 
-    A raster is a single value and has to fit in one task. Larger ones stay image rows.
+    ``keys`` include ``width``. An image of ordinary size is one strip.
     """
-    gathered = rows.groupBy(*keys).agg(F.collect_set(F.struct("y", "pixels")).alias("rows"))
-    complete = gathered.filter(F.size("rows") == F.col("height"))
-    return complete.select(*keys, F.flatten(F.sort_array("rows")["pixels"]).alias("pixels"))
+    strip = F.expr(f"y div greatest({strip_pixels} div width, 1) AS strip")
+    return rows.groupBy(*keys, strip).agg(F.min("y").alias("y"), _row_major()).drop("strip")
+
+
+def _row_major() -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct("y", "pixels")))
+    return F.flatten(in_order["pixels"]).alias("pixels")
 
 
 def checksums(rows: DataFrame, *keys: str) -> DataFrame:
-    """``(*keys, count_sum, count_weighted)`` over rows ``(y, pixels)``.
+    """``(*keys, count_sum, count_weighted)`` over rows or strips ``(width, y, pixels)``.
 
-    The weight of a value is its row-major place from 1.
+    The weight of a value is its row-major place from 1. A weighted sum beyond 64 bits is null.
     """
-    values = rows.withColumn("start", F.col("y").cast("bigint") * F.size("pixels")).select(
-        *keys, "start", F.posexplode("pixels").alias("x", "value")
-    )
+    values = rows.selectExpr(*keys, "bigint(y) * width AS start", "posexplode(pixels) AS (at, n)")
     return values.groupBy(*keys).agg(
-        F.sum("value").alias("count_sum"),
-        F.sum(F.col("value") * (F.col("start") + F.col("x") + 1)).alias("count_weighted"),
+        F.expr("sum(n) AS count_sum"), F.expr("try_sum(n * (start + at + 1)) AS count_weighted")
     )
 
 
@@ -94,7 +121,7 @@ def gaps_between(seen: DataFrame, requests: DataFrame) -> DataFrame:
         ["work_id"],
         ["y"],
         before={"above": (F.max, F.when(F.col("usable"), F.col("y")))},
-        ranges=F.expr(f"y div {_ROWS_PER_RANGE}"),
+        ranges=Ranges.by(F.expr(f"y div {_ROWS_PER_RANGE}")),
     ).withColumn("first_y", F.coalesce(F.col("above") + 1, F.lit(0)))
     return (
         marked.filter("NOT usable OR y > first_y")

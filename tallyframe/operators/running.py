@@ -8,48 +8,83 @@ the aggregates of the key's other ranges.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyframe.cluster import materialize, task_count
+from tallyframe.cluster import materialize, small_table_rows, task_count
 
 # Result column -> (F.sum, F.min or F.max, the value that it aggregates).
 Aggregates = Mapping[str, tuple[Callable[[str], Column], Column]]
 
 _RANGES_PER_TASK = 4
-_MAX_RANGES = 1 << 15
+_MAX_DEPTH = 14
 _SAMPLES_PER_RANGE = 16
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# `monotonically_increasing_id` counts a partition's rows in this many low bits.
+_SERIAL_BITS = 33
 
 
-def sampled_ranges(like: DataFrame, columns: Sequence[str]) -> Column:
-    """A range number that never falls as ``columns`` rise, cutting ``like`` into even parts.
+@dataclass(frozen=True)
+class Ranges:
+    """A rule that gives each row a range number, which must not fall along a key's order.
 
-    The cuts come from a sample of bounded size and are then fixed in the plan, so a retried
-    task finds the same ranges. They affect only balance, never results, so ``like`` may be
-    any cheap table with a similar spread of values.
+    The ``steps`` compute the column ``_range`` one after another; with none, all is one range.
     """
-    n_ranges = min(_RANGES_PER_TASK * task_count(like.sparkSession), _MAX_RANGES)
-    position = F.struct(*columns)
-    population = like.select(*columns)
-    sample = population.sample(min(1.0, n_ranges * _SAMPLES_PER_RANGE / (like.count() or 1)), 0)
-    in_order = F.sort_array(F.collect_list(position))
-    step = F.ceil(F.size(in_order) / n_ranges)
-    evenly_spaced = F.filter(in_order, lambda _, index: index % step == 0)
-    cuts_json = sample.agg(F.to_json(evenly_spaced, _MICROSECONDS)).collect()[0][0]
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(population.schema), _MICROSECONDS)
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        is_beyond = F.try_element_at(cuts, passed + stride) <= position
-        return F.when(is_beyond, passed + stride).otherwise(passed)
-
-    strides = [1 << bit for bit in reversed(range(n_ranges.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), bisect)
+    steps: tuple[dict[str, Column], ...] = ()
+
+    @classmethod
+    def sample(cls, like: DataFrame, columns: Sequence[str], always: bool = False) -> Ranges:
+        """Ranges that rise with ``columns`` and cut ``like`` into even parts, unless it is small.
+
+        The cuts come from a sample of bounded size and are then fixed in the plan, so a retried
+        task finds the same ranges. They affect only balance, never results, so ``like`` may be
+        any cheap table of similar size and spread; if its rows are yet to be multiplied,
+        ask for cuts ``always``.
+        """
+        spark, n_rows = like.sparkSession, max(like.count(), 1)
+        if n_rows <= small_table_rows(spark) and not always:
+            return cls()
+        depth = min((_RANGES_PER_TASK * task_count(spark) - 1).bit_length(), _MAX_DEPTH)
+        population = like.select(*columns)
+        sample = population.sample(min(1.0, (_SAMPLES_PER_RANGE << depth) / n_rows), seed=0)
+        in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("rows"))
+        starts = f"transform(sequence(0L, {(1 << depth) - 1}), i -> get(rows, int(i * size(rows) >> {depth})))"
+        as_json = in_order.select(F.to_json(F.expr(starts), _MICROSECONDS)).collect()[0][0]
+        cuts = F.from_json(F.lit(as_json), ArrayType(population.schema), _MICROSECONDS)
+
+        # A binary search, unrolled so that it runs in generated code.
+        steps = [{"_range": F.lit(0)}]
+        for stride in (1 << bit for bit in reversed(range(depth))):
+            steps.append({"_cut": F.get(cuts, F.expr(f"_range + {stride}"))})
+            steps.append({"_range": F.expr(f"_range + if({_reaches_cut(columns)}, {stride}, 0)")})
+        return cls(tuple(steps))
+
+    @classmethod
+    def by(cls, number: Column) -> Ranges:
+        """Ranges for an order whose own values say how many rows can lie between two of them."""
+        return cls(({"_range": number},))
+
+    def assign(self, rows: DataFrame, name: str = "_range") -> DataFrame:
+        """Add each row's range number as a column."""
+        numbered = reduce(lambda table, step: table.withColumns(step), self.steps, rows)
+        return numbered.drop("_cut").withColumnRenamed("_range", name)
+
+
+def _reaches_cut(columns: Sequence[str]) -> str:
+    """SQL for whether a row sorts at or after ``_cut``, with nulls first."""
+    first_difference = (
+        f"WHEN NOT _cut.`{name}` <=> `{name}` THEN _cut.`{name}` IS NULL OR _cut.`{name}` < `{name}`"
+        for name in columns
+    )
+    return f"CASE {' '.join(first_difference)} ELSE true END"
 
 
 def running(
@@ -58,20 +93,18 @@ def running(
     order: Sequence[str],
     before: Aggregates | None = None,
     after: Aggregates | None = None,
-    ranges: Column | None = None,
+    ranges: Ranges | None = None,
 ) -> DataFrame:
     """Add aggregates over the key's rows strictly ``before`` and ``after`` each row.
 
-    An aggregate over no rows is null. ``order`` must tell the rows of a key apart, and
-    ``ranges`` must not fall along it. Without ``ranges`` the rows are stored and sampled.
+    An aggregate over no rows is null. ``order`` must tell the rows of a key apart.
+    Without ``ranges``, the rows are stored and sampled.
     """
     before, after = before or {}, after or {}
+    aggregates = {**before, **after}
     if ranges is None:
         rows = materialize(rows)
-        ranges = sampled_ranges(rows, [*keys, *order])
-    aggregates = {**before, **after}
-    values = {name: value for name, (_, value) in aggregates.items()}
-    valued = rows.withColumns({**values, "_range": ranges})
+        ranges = Ranges.sample(rows, [*keys, *order])
 
     def accumulate(table: DataFrame, partition: Sequence[str], by: Sequence[str]) -> DataFrame:
         others = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)
@@ -84,13 +117,16 @@ def running(
             }
         )
 
+    values = {name: value for name, (_, value) in aggregates.items()}
+    valued = rows.withColumns({**values, "_is_row": F.lit(True)})
+    if not ranges.steps:
+        return accumulate(valued, keys, order).drop("_is_row")
+    valued = ranges.assign(valued)
     per_range = valued.groupBy(*keys, "_range").agg(
         *(aggregate(name).alias(name) for name, (aggregate, _) in aggregates.items())
     )
     carried = accumulate(per_range.withColumn("_is_row", F.lit(False)), keys, ["_range"])
-    opened = valued.withColumn("_is_row", F.lit(True)).unionByName(
-        carried, allowMissingColumns=True
-    )
+    opened = valued.unionByName(carried, allowMissingColumns=True)
     return accumulate(opened, [*keys, "_range"], order).filter("_is_row").drop("_is_row", "_range")
 
 
@@ -99,8 +135,25 @@ def row_numbers(
     keys: Sequence[str],
     order: Sequence[str],
     name: str,
-    ranges: Column | None = None,
+    ranges: Ranges | None = None,
 ) -> DataFrame:
-    """Number each key's rows from 1, without gaps; with no keys, number the whole table."""
+    """Number each key's rows from 1, without gaps."""
     counted = running(rows, keys, order, before={name: (F.sum, F.lit(1))}, ranges=ranges)
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+
+
+def sort_and_number(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """The whole table, stored in ``order`` and numbered from ``start`` without gaps.
+
+    Each partition of an ordinary distributed sort counts its own rows, and only the sizes of
+    the partitions are collected to find where each one begins.
+    """
+    stored = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _SERIAL_BITS).cast("int")
+    sizes = dict(stored.groupBy(partition).count().collect())
+    shifts = []
+    for number in range(max(sizes, default=0) + 1):
+        shifts.append(f"{start - (number << _SERIAL_BITS)}L")
+        start += sizes.get(number, 0)
+    shift = F.get(F.expr(f"array({', '.join(shifts)})"), partition)
+    return stored.withColumn(name, F.col(name) + shift)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.cluster import materialize
 from tallyframe.operators.components import connected_components
+from tallyframe.operators.keyed import join_back
 from tallyframe.operators.names import people_per_name
 
 _DIGEST_LENGTH = 64
@@ -53,7 +54,7 @@ def spelling_groups(sheets: DataFrame, min_length: int = 6) -> DataFrame:
         F.count("*").alias("group_size"),
         F.sum("people").alias("group_people"),
     )
-    return members.join(groups, "component").select("given_name", *groups.columns[1:])
+    return join_back(members, groups, ["component"]).select("given_name", *groups.columns[1:])
 
 
 def _edit_links(names: DataFrame) -> DataFrame:

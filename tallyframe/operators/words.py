@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.cluster import materialize
 from tallyframe.functions.clock import hour_folder, hour_start
 from tallyframe.functions.text import initial, tokens, tuple_line
 from tallyframe.operators.keyed import count_by_key, sum_by_key, top_per_key
-from tallyframe.operators.running import row_numbers, sampled_ranges
+from tallyframe.operators.running import Ranges, row_numbers
 
 _ARRIVAL_ORDER = ("arrived_at", "file_id", "line_no")
 
@@ -54,7 +54,7 @@ def word_history(lines: DataFrame) -> DataFrame:
 
 
 def running_counts(
-    rows: DataFrame, key: str, order_by: Sequence[str], ranges: Column | None = None
+    rows: DataFrame, key: str, order_by: Sequence[str], ranges: Ranges | None = None
 ) -> DataFrame:
     """Add ``n``, the count that a row's key has reached at that row.
 
@@ -65,9 +65,9 @@ def running_counts(
 
 def initial_running_counts(lines: DataFrame) -> DataFrame:
     """``(file_id, line_no, pos, initial, n)``: stored text replayed in order of arrival."""
-    ranged = lines.withColumn("stretch", sampled_ranges(lines, _ARRIVAL_ORDER))
-    initials = first_char(tokenize(ranged)).drop("token")
-    counted = running_counts(initials, "initial", [*_ARRIVAL_ORDER, "pos"], F.col("stretch"))
+    ranged = Ranges.sample(lines, _ARRIVAL_ORDER, always=True).assign(lines, "stretch")
+    initials, ranges = first_char(tokenize(ranged)).drop("token"), Ranges.by(F.col("stretch"))
+    counted = running_counts(initials, "initial", [*_ARRIVAL_ORDER, "pos"], ranges)
     return counted.select("file_id", "line_no", "pos", "initial", "n")
 
 

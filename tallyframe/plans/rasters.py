@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyframe.cluster import scratch_path
 from tallyframe.jobs.rendering import repair_rasters
@@ -45,8 +44,8 @@ def raster_gather_stream(spark: SparkSession, tables: str) -> DataFrame:
     rows, output = load_stream(spark, tables, "row_results"), scratch_path(spark, "rasters")
     requests = load(spark, tables, "render_requests")
     streams.start_raster_gathering(rows, requests, output).awaitTermination()
-    as_one_row = streams.raster_table(spark, output).read().withColumn("y", F.lit(0))
-    return results.checksums(as_one_row, "work_id", "width", "height", "completed_at")
+    released = streams.raster_table(spark, output).read()
+    return results.checksums(released, "work_id", "width", "height", "completed_at")
 
 
 RASTER_GATHER_STREAM_SQL = f"""WITH {_USABLE}

@@ -109,7 +109,7 @@ SELECT work_id, y, list(iterations ORDER BY x) AS pixels FROM pixels GROUP BY AL
 def render_images(spark: SparkSession, tables: str) -> DataFrame:
     """The size and checksums of each request's stored PNG, once decoded."""
     stored = jobs.store_images(_requests(spark, tables), scratch_path(spark, "images"))
-    return describe_images(stored, "work_id").drop("black_pixels")
+    return describe_images(stored).select("work_id", "width", "height", "gray_sum", "gray_weighted")
 
 
 RENDER_IMAGES_SQL = f"""WITH RECURSIVE {PIXELS_SQL}
@@ -123,7 +123,7 @@ def render_images_stream(spark: SparkSession, tables: str) -> DataFrame:
     requests, output = load_stream(spark, tables, "render_requests"), scratch_path(spark, "served")
     start_image_service(requests, output).awaitTermination()
     answers = answer_table(spark, output).read()
-    rendered = describe_images(answers.filter("status = 'rendered'"), "work_id", "status")
+    rendered = describe_images(answers.filter("status = 'rendered'"))
     both = rendered.unionByName(answers.filter("status = 'refused'"), allowMissingColumns=True)
     return both.select("work_id", "status", "gray_sum", "black_pixels")
 
@@ -137,9 +137,8 @@ FROM render_requests LEFT JOIN pixels USING (work_id) GROUP BY work_id"""
 def render_image_tiles(spark: SparkSession, tables: str) -> DataFrame:
     """The size and gray sum of every stored tile of 64 by 64 pixels, once decoded."""
     stored = jobs.store_tiles(_requests(spark, tables), scratch_path(spark, "tiles"))
-    tile = ["work_id", "tile_x", "tile_y"]
-    return describe_images(stored, *tile).selectExpr(
-        *tile, "width AS tile_width", "height AS tile_height", "gray_sum"
+    return describe_images(stored).selectExpr(
+        "work_id", "tile_x", "tile_y", "width AS tile_width", "height AS tile_height", "gray_sum"
     )
 
 

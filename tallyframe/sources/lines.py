@@ -22,14 +22,19 @@ def path_list(paths: Paths) -> list[str]:
 
 
 def _read_text(spark: SparkSession, paths: Paths, recursive: bool) -> DataFrame:
-    """Only line feeds end lines; by default Spark would also cut at a stray carriage return."""
-    return spark.read.text(path_list(paths), lineSep="\n", recursiveFileLookup=recursive)
+    """Only line feeds end lines; by default Spark would also cut at a stray carriage return.
+
+    A file under two of the inputs counts twice, which one recursive listing would not give.
+    """
+    listings = [[path] for path in path_list(paths)] if recursive else [path_list(paths)]
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=recursive)
+    columns = ("_metadata.file_path", "_metadata.file_block_start AS split", "value AS line")
+    return union_inputs(*(reader.text(listing).selectExpr(*columns) for listing in listings))
 
 
 def read_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
     """``(file_path, line)`` for files and folders, with subfolders if ``recursive``."""
-    text = _read_text(spark, paths, recursive)
-    return text.select("_metadata.file_path", F.col("value").alias("line"))
+    return _read_text(spark, paths, recursive).drop("split")
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
@@ -39,14 +44,7 @@ def read_numbered_lines(spark: SparkSession, paths: Paths, recursive: bool = Fal
     only the splits' line counts are brought together.
     """
     text = _read_text(spark, paths, recursive)
-    scanned = materialize(
-        text.select(
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
+    scanned = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
     splits = scanned.groupBy("file_path", "split").agg(
         F.max("serial").alias("last_serial"), F.count("*").alias("n_lines")
     )

@@ -40,13 +40,13 @@ def start_image_service(
 
 
 def raster_table(spark: SparkSession, path: str) -> AppendTable:
-    """The complete rasters, with ``pixels`` in row-major order."""
-    return AppendTable(spark, f"{path}/rasters", f"{_RASTER}, pixels array<int>")
+    """The complete rasters in row-major order; a huge one is several strips, each from ``y`` on."""
+    return AppendTable(spark, f"{path}/rasters", f"{_RASTER}, y int, pixels array<int>")
 
 
 def set_aside_table(spark: SparkSession, path: str) -> AppendTable:
     """The row results that belong in no raster, with their ``fault``."""
-    schema = "work_id bigint, y int, pixels array<int>, received_at timestamp_ntz, fault string"
+    schema = "work_id bigint, y int, received_at timestamp_ntz, fault string"
     return AppendTable(spark, f"{path}/set_aside", schema)
 
 
@@ -59,7 +59,8 @@ def start_raster_gathering(
     drop copies. So a row count per work tells when it is complete, and does so only once.
     """
     spark, sizes = row_results.sparkSession, requests.select(*_SIZE)
-    received = AppendTable(spark, f"{output}/received", row_results.schema)
+    fresh = results.measured(row_results).dropDuplicates(["work_id", "y"])
+    received = AppendTable(spark, f"{output}/received", fresh.schema)
     rasters, set_aside = raster_table(spark, output), set_aside_table(spark, output)
     progress_schema = f"{_RASTER}, n_rows bigint, first_batch bigint"
     progress = KeyedTable(spark, f"{output}/progress", progress_schema, ["work_id"])
@@ -73,15 +74,14 @@ def start_raster_gathering(
         arrived = checked.filter("fault IS NULL").selectExpr(
             *_SIZE, "received_at AS completed_at", "1 AS n_rows", f"{number} AS first_batch"
         )
-        touched = materialize(_sum_progress(arrived))
-        advanced = _sum_progress(touched.unionByName(progress.read(keys_of=touched)))
+        touched = _sum_progress(arrived)
+        advanced = materialize(_sum_progress(touched.unionByName(progress.read(keys_of=touched))))
         complete = advanced.filter("n_rows = height")
         oldest = complete.agg(F.coalesce(F.min("first_batch"), F.lit(number))).collect()[0][0]
         rows = results.usable_results(received.read(range(oldest, number + 1)), complete)
-        rasters.append(results.merge_rows(rows, *_SIZE, "completed_at"), number)
+        rasters.append(results.raster_strips(rows, *_SIZE, "completed_at"), number)
         progress.upsert(advanced, number)
 
-    fresh = row_results.dropDuplicates(["work_id", "y"])
     return start(fresh, gather, checkpoint_of(output), interval)
 
 
@@ -142,9 +142,8 @@ def _missing_per_band(
 ) -> DataFrame:
     deadline = f"requested_at + INTERVAL {patience_seconds} SECONDS AS deadline"
     waiting = results.sized_requests(requests).selectExpr(*_SIZE, deadline)
-    arrival = F.struct("y", results.sound_length().alias("length"), "received_at")
-    arrivals = row_results.filter("y >= 0").select(
-        "work_id", F.expr(f"y div {band_rows} * {band_rows} AS y0"), arrival.alias("arrival")
+    arrivals = results.measured(row_results.filter("y >= 0")).selectExpr(
+        "work_id", f"y - y % {band_rows} AS y0", "struct(y, length, received_at) AS arrival"
     )
     request_parts = (F.max(column).alias(column) for column in ("width", "height", "deadline"))
     bands = (
