@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyframe.cluster import job_session
+from tallyframe.folders import require_apart
 from tallyframe.jobs import chat, counting, names, register, rendering, sheets
 from tallyframe.models import era, forecast, generations, render_cost
 from tallyframe.plans.catalog import PLANS
@@ -26,9 +28,6 @@ from tallyframe.streaming import counting as counting_streams
 from tallyframe.streaming import rendering as rendering_streams
 from tallyframe.streaming.sheets import start_year_totals
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Units of a duration and the ways to write them; a bare number means milliseconds.
 _UNITS = {
     "milliseconds": ("", "ms", "milli", "millis", "millisecond", "milliseconds"),
@@ -164,12 +163,12 @@ def _add_text_job(commands, name: str, job: Callable, read: Callable[..., DataFr
 
 def _add_table_job(commands, name: str, job: Callable, readers: dict[str, Callable]) -> None:
     def run(spark: SparkSession, args: argparse.Namespace):
-        tables = (read(spark, getattr(args, table), table) for table, read in readers.items())
+        tables = (readers[table](spark, path, table) for table, path in zip(readers, args.input))
         return job(*tables, args.output, **_given_options(args))
 
     command = _add_command(commands, name, job)
     for table in readers:
-        command.add_argument(table, help="the path of this Parquet table")
+        command.add_argument("input", action="append", metavar=table, help="a Parquet table")
     command.add_argument("output", help="the output folder")
     command.set_defaults(run=run)
 
@@ -211,10 +210,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
-        spark = SparkSession.builder.appName(f"tallyframe {args.command}").getOrCreate()
-        # Vocabularies and seen ids never expire, so state belongs on disk and not on the heap.
-        if spark.conf.get(_STATE_STORE, None) is None:
-            spark.conf.set(_STATE_STORE, _ROCKS_DB)
+        spark = job_session(f"tallyframe {args.command}")
+        if "input" in args:
+            require_apart(spark, args.input, args.output)
         outcome = args.run(spark, args)
         if isinstance(outcome, StreamingQuery):
             outcome.awaitTermination()

@@ -1,4 +1,4 @@
-"""What jobs ask of the cluster: its width and its shared scratch folder."""
+"""What jobs ask of the cluster: a session, its width and its shared scratch folder."""
 
 from __future__ import annotations
 
@@ -10,6 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 SMALL_TABLE_ROWS = "spark.tallyframe.smallTableRows"
 
+_AT_START = {
+    # Streams store intermediate results in every batch; Spark removes those it is done with.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every expression costs a dozen calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_SET = {
+    # Vocabularies and seen ids never expire, so state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def job_session(name: str) -> SparkSession:
+    """A session for the command line. The library itself works with any session."""
+    spark = SparkSession.builder.appName(name).config(map=_AT_START).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
 
 def small_table_rows(spark: SparkSession) -> int:
     """Up to how many rows a table may be broadcast, or left whole where it would be split."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,19 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
+def require_apart(spark: SparkSession, inputs: Iterable[str], output: str) -> None:
+    """Refuse an output that would replace an input, or be read as input by the next run."""
+
+    def qualified(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    target = qualified(output)
+    for source in map(qualified, inputs):
+        if source.startswith(target) or target.startswith(source):
+            raise ValueError(f"the output {target} and the input {source} overlap")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder, sorted; none if the folder is missing."""
     file_system, location = _locate(spark, path)

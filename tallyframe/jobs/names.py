@@ -30,7 +30,8 @@ def store_long_table(sheets: DataFrame, output: str) -> None:
 
 def read_long_table(spark: SparkSession, path: str, years: wide.Years | None = None) -> DataFrame:
     """``(sheet_id, given_name, year, n)``; only the folders of the chosen years are read."""
-    long = spark.read.schema(_LONG_SCHEMA).parquet(path).select("sheet_id", "given_name", "year", "n")
+    stored = spark.read.schema(_LONG_SCHEMA).parquet(path)
+    long = stored.select("sheet_id", "given_name", "year", "n")
     return long if years is None else wide.filter_years(long, years)
 
 

@@ -41,7 +41,7 @@ def take_in_calls(calls: DataFrame, output: str) -> DataFrame:
 
 def store_images(requests: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` with one PNG per valid request, and quarantine the invalid ones."""
-    return _store(images.render_images(requests), requests, output)
+    return _store(images.render_images(requests).sortWithinPartitions("work_id"), requests, output)
 
 
 def store_tiles(requests: DataFrame, output: str, side: int = 64) -> DataFrame:
@@ -63,7 +63,9 @@ def _store(rendered: DataFrame, requests: DataFrame, output: str) -> DataFrame:
 
 def view_store(spark: SparkSession, path: str) -> AppendTable:
     """One image per distinct view."""
-    view = "width int, height int, max_iterations int, zoom double, offset_x double, offset_y double"
+    view = (
+        "width int, height int, max_iterations int, zoom double, offset_x double, offset_y double"
+    )
     return AppendTable(spark, f"{path}/views", f"{view}, png binary, gray_sum bigint")
 
 

@@ -37,7 +37,7 @@ def learn_generations(sheets: DataFrame, output: str, k: int = 8) -> DataFrame:
         # MLlib cannot fit fewer than two different points.
         centres, clustered = [lowest] if lowest else [], names.withColumn("cluster_id", F.lit(0))
     else:
-        model = KMeans(k=k, seed=0, maxIter=100, tol=0.003, predictionCol="cluster_id").fit(names)
+        model = KMeans(k=k, seed=0, maxIter=100, tol=0.01, predictionCol="cluster_id").fit(names)
         centres, clustered = [c.tolist() for c in model.clusterCenters()], model.transform(names)
     numbered = F.posexplode(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
     one_row = sheets.sparkSession.range(1, numPartitions=1)

@@ -37,10 +37,13 @@ def band_pixels() -> Column:
     return F.expr(f"greatest({_FEWEST_PIXELS}, {affordable})")
 
 
-def bands(requests: DataFrame, first_y: Column | int = 0, stop_y: Column | None = None) -> DataFrame:
+def bands(
+    requests: DataFrame, first_y: Column | int = 0, stop_y: Column | None = None
+) -> DataFrame:
     """Blocks of whole image rows, or of parts of one row where even that is too much."""
     n_rows = F.greatest(F.floor(band_pixels() / F.col("width")), F.lit(1))
-    return _cut(requests, band_pixels(), n_rows, first_y, F.col("height") if stop_y is None else stop_y)
+    stop_y = F.col("height") if stop_y is None else stop_y
+    return _cut(requests, band_pixels(), n_rows, first_y, stop_y)
 
 
 def tiles(requests: DataFrame, side: int) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Totals, orders and unions over keyed rows."""
+"""Totals, orders, unions and joins over keyed rows, none of which a hot key can overload."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,25 @@ def union_inputs(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with the same key are equal in all columns.
+
+    Each task drops its own copies before the shuffle, so a row repeated without end is no hot
+    key. Spark does that by itself for tables but not for streams, which remember their keys.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+    keys = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
+
+
 def join_back(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

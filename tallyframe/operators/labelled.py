@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.cluster import materialize
 from tallyframe.functions.csv import (
     COLUMN_TYPES,
     as_integer,
@@ -24,7 +25,7 @@ from tallyframe.operators.positional import (
     parse_positional,
     skip_header,
 )
-from tallyframe.operators.wide import NAME_LABEL, YEARS
+from tallyframe.operators.wide import NAME_LABEL, YEARS, explode_cells
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -69,9 +70,8 @@ def _labels(headers: DataFrame) -> DataFrame:
 
 def _column_statistics(lines: DataFrame) -> DataFrame:
     """One row per file and field position. Catalyst computes only the figures that are used."""
-    values = skip_header(lines).select(
-        "file_id", F.posexplode(unquoted_fields(F.col("line"))).alias("field", "text")
-    )
+    records = skip_header(lines).withColumn("values", unquoted_fields(F.col("line")))
+    values = explode_cells(records, "values", "file_id").toDF("file_id", "field", "text")
     typed = values.filter(F.col("text") != "").withColumns(
         {"n": as_integer(F.col("text")), "type_rank": type_rank(F.col("text"))}
     )
@@ -128,23 +128,27 @@ def prefix_total(
 
 
 def compare_readings(lines: DataFrame, year: int, years: range = YEARS) -> DataFrame:
-    """Each file's total for a year ``by_position`` and ``by_label``, and whether they ``agree``."""
-    by_position = (
+    """Each file's total for a year ``by_position`` and ``by_label``, and whether they ``agree``.
+
+    Headers put the year in only a few different places, so every file is summed at each of
+    those places in one pass, and its own header then picks the sum that applies.
+    """
+    place = (F.array_position(F.split("header", ","), str(year)) - 1).cast("int")
+    files = materialize(file_headers(lines).select("file_id", place.alias("place")))
+    places = files.agg(F.collect_set("place")).collect()[0][0]
+    at_places = [F.sum(as_integer(F.get("values", place))) for place in places]
+    sums = (
         parse_positional(lines, years)
+        .withColumn("values", unquoted_fields(F.col("line")))
         .groupBy("file_id")
-        .agg(F.sum(F.col("cells")[years.index(year)]).alias("by_position"))
+        .agg(
+            F.sum(F.col("cells")[years.index(year)]).alias("by_position"),
+            F.map_from_arrays(F.lit(places), F.array(*at_places)).alias("at_place"),
+        )
     )
-    by_label = _column_statistics(lines).withColumnRenamed("total", "by_label")
-    field = (F.array_position(F.split("header", ","), str(year)) - 1).cast("int")
+    by_label = F.try_element_at(F.col("at_place").cast("map<int, bigint>"), "place")
     return (
-        file_headers(lines)
-        .select("file_id", field.alias("field"))
-        .join(by_position, "file_id", "left")
-        .join(by_label, ["file_id", "field"], "left")
-        .select(
-            "file_id",
-            "by_position",
-            "by_label",
-            F.col("by_position").eqNullSafe(F.col("by_label")).alias("agree"),
-        )
+        files.join(sums, "file_id", "left")
+        .select("file_id", "by_position", by_label.alias("by_label"))
+        .withColumn("agree", F.expr("by_position <=> by_label"))
     )

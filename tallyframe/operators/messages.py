@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.clock import hour_start
 from tallyframe.functions.text import chat_line, is_blank, or_empty
+from tallyframe.operators.keyed import drop_copies
 from tallyframe.operators.running import Ranges, row_numbers
 
 
@@ -27,9 +28,7 @@ def relayed(messages: DataFrame, *payload: str) -> DataFrame:
     choice, so that texts are shuffled only for those who need them.
     """
     lines = format_messages(drop_blank(messages)).withColumn("n_bytes", F.octet_length("line"))
-    chosen = lines.select("msg_id", "hub_id", "sent_at", *payload)
-    # A stream remembers just the ids; a table is better served by hashing whole rows.
-    return chosen.dropDuplicates(["msg_id"]) if messages.isStreaming else chosen.distinct()
+    return drop_copies(lines.select("msg_id", "hub_id", "sent_at", *payload), ["msg_id"])
 
 
 def transcript(messages: DataFrame) -> DataFrame:
@@ -46,18 +45,17 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
     A message states two facts about its hour: that it exists, and that its sender spoke.
     Counting distinct facts needs no set of senders, which would grow with a hub's crowd.
     """
-    blank = F.col("blank")
 
-    def fact(kind, subject):
+    def fact(kind: str, subject: str) -> Column:
         return F.struct(F.lit(kind).alias("kind"), or_empty(F.col(subject)).alias("subject"))
 
-    facts = F.when(blank, F.array(fact("blank", "msg_id"))).otherwise(
+    facts = F.when(is_blank(F.col("message")), F.array(fact("blank", "msg_id"))).otherwise(
         F.array(fact("kept", "msg_id"), fact("sender", "sender"))
     )
+    hour = hour_start(F.col("sent_at")).alias("hour_start")
+    stated = messages.select("hub_id", hour, F.inline(facts))
     return (
-        messages.withColumn("blank", is_blank(F.col("message")))
-        .select("hub_id", hour_start(F.col("sent_at")).alias("hour_start"), F.inline(facts))
-        .distinct()
+        drop_copies(stated, stated.columns)
         .groupBy("hub_id", "hour_start")
         .agg(
             F.count_if(F.col("kind") == "kept").alias("n_kept"),

@@ -86,7 +86,7 @@ def yearly_movers(sheets: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` names that rose most and the ``k`` that fell most since the year before."""
     counts = explode_cells(name_curves(sheets), "counts", "given_name", "counts")
     delta = F.col("n") - F.get("counts", F.col("position") - 1)
-    changes = counts.select("position", "given_name", "n", delta.alias("delta")).filter("delta != 0")
+    changes = counts.withColumn("delta", delta).filter("delta != 0").drop("counts")
     directed = changes.withColumn("direction", F.when(F.col("delta") > 0, "up").otherwise("down"))
     movers = top_per_key(
         directed, ["position", "direction"], [F.abs("delta").desc(), "given_name"], k

@@ -44,6 +44,7 @@ def answer_prefix_requests(requests: DataFrame, sheets: DataFrame) -> DataFrame:
     distinct prefix, so a popular or empty prefix is not paid for once per request.
     """
     years = year_span(sheets)
+    # At most one number per character of the longest prefix, however many requests there are.
     lengths = requests.agg(F.collect_set(F.length("name_prefix"))).collect()[0][0]
     sums = [F.expr(f"sum(`{name}`) AS `{name}`") for name in year_columns(sheets).values()]
     per_name = named(sheets).groupBy("given_name").agg(*sums)

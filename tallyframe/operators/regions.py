@@ -23,17 +23,19 @@ _REGION = "work_id bigint, top_y int, top_x int, n_pixels bigint, min_x int, max
 _X_BITS = 32
 
 
-def capped_regions(results: DataFrame, requests: DataFrame, band_pixels: int = 1 << 18) -> DataFrame:
+def capped_regions(
+    results: DataFrame, requests: DataFrame, band_pixels: int = 1 << 18
+) -> DataFrame:
     """One row per 4-connected region: its top left pixel, its size and its bounds."""
-    rows = usable_results(results, requests).select(
-        "work_id", "y", "width", "height", "max_iterations", "pixels"
-    )
-    runs = rows.mapInArrow(_find_runs, "work_id long, y int, width int, height int, cuts array<int>")
+    usable = usable_results(results, requests)
+    rows = usable.select("work_id", "y", "width", "max_iterations", "pixels")
+    runs = rows.mapInArrow(_find_runs, "work_id bigint, y int, width int, cuts array<int>")
     band_rows = f"greatest({band_pixels} div width, 1)"
     is_seam = F.expr(f"y > 0 AND y % {band_rows} = 0")
     own_band = F.expr(f"y div {band_rows}")
     in_bands = F.when(is_seam, F.array(own_band - 1, own_band)).otherwise(F.array(own_band))
-    band_row = F.struct("y", is_seam.alias("is_seam"), (own_band == F.col("band")).alias("is_own"), "cuts")
+    is_own = own_band == F.col("band")
+    band_row = F.struct("y", is_seam.alias("is_seam"), is_own.alias("is_own"), "cuts")
     bands = (
         runs.withColumn("band", F.explode(in_bands))
         .groupBy("work_id", "band")

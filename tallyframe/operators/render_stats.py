@@ -45,7 +45,10 @@ def cost_summary(requests: DataFrame) -> DataFrame:
 
 
 def count_histogram(requests: DataFrame) -> DataFrame:
-    """``(work_id, iterations, n_pixels, share_up_to)`` for each count that occurs in a render."""
+    """``(work_id, iterations, n_pixels, share_up_to)`` for each count that occurs in a render.
+
+    The windows stay small: it takes over n * n / 2 steps to produce n different counts.
+    """
     histogram = pixel_counts(requests).groupBy("work_id", "iterations").count()
     render = Window.partitionBy("work_id")
     share = F.sum("count").over(render.orderBy("iterations")) / F.sum("count").over(render)

@@ -56,7 +56,8 @@ class Ranges:
         population = like.select(*columns)
         sample = population.sample(min(1.0, (_SAMPLES_PER_RANGE << depth) / n_rows), seed=0)
         in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("rows"))
-        starts = f"transform(sequence(0L, {(1 << depth) - 1}), i -> get(rows, int(i * size(rows) >> {depth})))"
+        nth_start = f"n -> get(rows, int(n * size(rows) >> {depth}))"
+        starts = f"transform(sequence(0L, {(1 << depth) - 1}), {nth_start})"
         as_json = in_order.select(F.to_json(F.expr(starts), _MICROSECONDS)).collect()[0][0]
         cuts = F.from_json(F.lit(as_json), ArrayType(population.schema), _MICROSECONDS)
 
@@ -81,8 +82,8 @@ class Ranges:
 def _reaches_cut(columns: Sequence[str]) -> str:
     """SQL for whether a row sorts at or after ``_cut``, with nulls first."""
     first_difference = (
-        f"WHEN NOT _cut.`{name}` <=> `{name}` THEN _cut.`{name}` IS NULL OR _cut.`{name}` < `{name}`"
-        for name in columns
+        f"WHEN NOT _cut.{name} <=> {name} THEN _cut.{name} IS NULL OR _cut.{name} < {name}"
+        for name in map("`{}`".format, columns)
     )
     return f"CASE {' '.join(first_difference)} ELSE true END"
 

@@ -16,7 +16,7 @@ def distinct_words(lines: DataFrame, precision: int = 13) -> DataFrame:
     The standard error is about ``1.04 / sqrt(2 ** precision)``. The text is read once: the
     figures for all days come from merging the daily sketches.
     """
-    words = first_char(tokenize(lines.select(F.col("arrived_at").cast("date").alias("day"), "line")))
+    words = first_char(tokenize(lines.selectExpr("date(arrived_at) AS day", "line")))
     daily = words.groupBy("day", "initial").agg(
         F.count("*").alias("n_tokens"), F.hll_sketch_agg("token", precision).alias("sketch")
     )

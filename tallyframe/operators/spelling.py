@@ -45,7 +45,8 @@ def spelling_groups(sheets: DataFrame, min_length: int = 6) -> DataFrame:
     Names shorter than ``min_length`` stay alone, since one letter often makes them another name.
     """
     names = materialize(people_per_name(sheets).withColumn("node", F.monotonically_increasing_id()))
-    components = connected_components(_edit_links(names.filter(F.length("given_name") >= min_length)))
+    linkable = names.filter(F.length("given_name") >= min_length)
+    components = connected_components(_edit_links(linkable))
     members = names.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )

@@ -72,8 +72,8 @@ def initial_running_counts(lines: DataFrame) -> DataFrame:
 
 
 def initial_counts_by_hour(lines: DataFrame) -> DataFrame:
-    """``(hour_folder, initial, n, line)``: counts as they stood after each hour that raised them."""
-    words = first_char(tokenize(lines.select(hour_start(F.col("arrived_at")).alias("hour"), "line")))
+    """``(hour_folder, initial, n, line)``: the counts after each hour that raised them."""
+    words = first_char(tokenize(lines.withColumn("hour", hour_start(F.col("arrived_at")))))
     hourly = words.groupBy("hour", "initial").count()
     so_far = F.sum("count").over(Window.partitionBy("initial").orderBy("hour"))
     return hourly.select(

@@ -60,11 +60,11 @@ FROM cells WHERE given_name IS NOT NULL GROUP BY given_name"""
 
 
 def name_register_merge(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored register after a load of the earlier sheets and then one of all sheets."""
+    """The stored register after two loads: the earlier sheets, and then the later ones."""
     sheets, output = _sheets(spark, tables), scratch_path(spark, "register")
-    middle = sheets.agg(F.avg("sheet_id")).collect()[0][0]
-    load_sheets(sheets.filter(F.col("sheet_id") <= int(middle or 0)), output)
-    load_sheets(sheets, output)
+    is_earlier = F.col("sheet_id") <= int(sheets.agg(F.avg("sheet_id")).collect()[0][0] or 0)
+    load_sheets(sheets.filter(is_earlier), output)
+    load_sheets(sheets.filter(~is_earlier), output)
     return register_table(spark, output).read()
 
 

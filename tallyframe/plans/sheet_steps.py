@@ -69,7 +69,8 @@ UNION_INPUTS_SQL = "SELECT * FROM csv_lines UNION ALL SELECT * FROM export_lines
 
 def drop_positions(spark: SparkSession, tables: str) -> DataFrame:
     """The exports as text columns, without the second, third and last two."""
-    labels = ["given_name", "extra_1", "extra_2", *(f"y{y}" for y in wide.YEARS), "extra_3", "extra_4"]
+    years = (f"y{year}" for year in wide.YEARS)
+    labels = ["given_name", "extra_1", "extra_2", *years, "extra_3", "extra_4"]
     lines = positional.split_fields(positional.skip_header(load(spark, tables, "export_lines")))
     columns = lines.selectExpr(*(f"get(fields, {i}) AS {label}" for i, label in enumerate(labels)))
     return wide.drop_positions(columns)
@@ -117,7 +118,8 @@ def sum_by_key(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.sum_by_key(unpivot_years(spark, tables), "sheet_id", "n")
 
 
-SUM_BY_KEY_SQL = f"WITH {CELLS_SQL} SELECT sheet_id, sum(n)::BIGINT AS total FROM cells GROUP BY ALL"
+SUM_BY_KEY_SQL = f"""WITH {CELLS_SQL}
+SELECT sheet_id, sum(n)::BIGINT AS total FROM cells GROUP BY ALL"""
 
 
 def sort_by_key(spark: SparkSession, tables: str) -> DataFrame:
@@ -141,7 +143,8 @@ def people_per_year(spark: SparkSession, tables: str) -> DataFrame:
     return wide.people_per_year(_sheets(spark, tables))
 
 
-PEOPLE_PER_YEAR_SQL = f"WITH {CELLS_SQL} SELECT year, sum(n)::BIGINT AS total FROM cells GROUP BY ALL"
+PEOPLE_PER_YEAR_SQL = f"""WITH {CELLS_SQL}
+SELECT year, sum(n)::BIGINT AS total FROM cells GROUP BY ALL"""
 
 
 def people_with_prefix(spark: SparkSession, tables: str) -> DataFrame:

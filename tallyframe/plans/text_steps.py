@@ -1,4 +1,4 @@
-"""Single steps of the counting and chat jobs, each run alone so that its result can be inspected."""
+"""Single steps of the counting and chat jobs, each run alone to inspect its result."""
 
 from __future__ import annotations
 
@@ -109,7 +109,8 @@ SELECT msg_id, coalesce(sender, '') || ': ' || message AS line FROM chat_message
 
 def fan_out(spark: SparkSession, tables: str) -> DataFrame:
     """The sessions that were connected for each submitted message, blank ones included."""
-    submitted = load(spark, tables, "chat_messages").select("msg_id", "hub_id", "sent_at").distinct()
+    logged = load(spark, tables, "chat_messages").select("msg_id", "hub_id", "sent_at")
+    submitted = keyed.drop_copies(logged, ["msg_id"])
     deliveries = delivery.fan_out(materialize(submitted), load(spark, tables, "chat_sessions"))
     return deliveries.select("msg_id", "session_id", "client_id")
 

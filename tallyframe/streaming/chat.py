@@ -44,7 +44,9 @@ def _sessions_around(messages: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "hub_id bigint, hour_start timestamp_ntz, n_kept bigint, n_blank bigint, n_senders bigint"
+    schema = (
+        "hub_id bigint, hour_start timestamp_ntz, n_kept bigint, n_blank bigint, n_senders bigint"
+    )
     return KeyedTable(spark, f"{path}/traffic", schema, ["hub_id", "hour_start"])
 
 

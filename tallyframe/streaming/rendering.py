@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.cluster import materialize
 from tallyframe.operators import results
 from tallyframe.operators.images import render_images
+from tallyframe.operators.keyed import drop_copies
 from tallyframe.operators.requests import refused_requests
 from tallyframe.operators.sequences import explode_range
 from tallyframe.sinks.commits import AppendTable, KeyedTable
@@ -59,7 +62,7 @@ def start_raster_gathering(
     drop copies. So a row count per work tells when it is complete, and does so only once.
     """
     spark, sizes = row_results.sparkSession, requests.select(*_SIZE)
-    fresh = results.measured(row_results).dropDuplicates(["work_id", "y"])
+    fresh = drop_copies(results.measured(row_results), ["work_id", "y"])
     received = AppendTable(spark, f"{output}/received", fresh.schema)
     rasters, set_aside = raster_table(spark, output), set_aside_table(spark, output)
     progress_schema = f"{_RASTER}, n_rows bigint, first_batch bigint"
@@ -97,12 +100,13 @@ def _alert_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, f"{path}/alerts", _ALERT, ["work_id"])
 
 
-def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+def read_alerts(spark: SparkSession, path: str, now: datetime | None = None) -> DataFrame:
     """``(work_id, deadline, rows_missing)`` for the renders that lack rows received in time.
 
-    While the streams run, those whose deadline is still ahead are only waiting.
+    While the streams run, pass the time in UTC to leave out those that are not due yet.
     """
-    return _alert_table(spark, path).read().filter("rows_missing > 0")
+    lacking = _alert_table(spark, path).read().filter("rows_missing > 0")
+    return lacking if now is None else lacking.filter(f"deadline < TIMESTAMP_NTZ '{now}'")
 
 
 def start_overdue_watch(
@@ -129,7 +133,8 @@ def start_overdue_watch(
         tall = changed.filter(F.col("height") > band_rows)
         band_table.upsert(tall, number)
         bands = band_table.read().join(tall, "work_id", "left_semi")
-        summed = bands.groupBy("work_id", "deadline").agg(F.sum("rows_missing").alias("rows_missing"))
+        all_missing = F.sum("rows_missing").alias("rows_missing")
+        summed = bands.groupBy("work_id", "deadline").agg(all_missing)
         short = changed.filter(F.col("height") <= band_rows).select(*summed.columns)
         alerts.upsert(summed.unionByName(short), number)
 
@@ -152,6 +157,7 @@ def _missing_per_band(
         .groupBy("work_id", "y0")
         .agg(*request_parts, F.collect_set("arrival").alias("arrivals"))
     )
-    in_time = "filter(arrivals, a -> a.y < height AND a.length = width AND a.received_at <= deadline)"
+    counts = "a.y < height AND a.length = width AND a.received_at <= deadline"
+    in_time = f"filter(arrivals, a -> {counts})"
     missing = F.expr(f"least(height - y0, {band_rows}) - size({in_time})")
     return bands.filter("deadline IS NOT NULL").withColumn("rows_missing", missing).drop("arrivals")

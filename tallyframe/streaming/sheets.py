@@ -13,7 +13,8 @@ from tallyframe.streaming.batches import checkpoint_of, start
 
 
 def totals_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, f"{path}/totals", "year string, total bigint, n_lines bigint", ["year"])
+    schema = "year string, total bigint, n_lines bigint"
+    return KeyedTable(spark, f"{path}/totals", schema, ["year"])
 
 
 def start_year_totals(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:

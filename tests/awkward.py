@@ -57,7 +57,7 @@ def _dirty_lines(make) -> list[str]:
         *(make(name) for name in _NAMES),
         *(make("MAJA", last=cell) for cell in _CELLS),
         *(make("MAJA", first=cell) for cell in _CELLS),
-        *[make("MAJA"), make("MAJA"), make("MAJA") + ",9", make("MAJA") + ",", make("MAJA") + "\r\r"],
+        *(make("MAJA") + ending for ending in ["", "", ",9", ",", "\r\r"]),
         *["", "\r", "\ufeff", "MAJA", "MAJA,1", "a,b,c,d", "a,b,c,d,e", ",,,,", '"a,b",c,d,e'],
         *["\ufeff\ufeff" + make("MAJA"), ",".join(['"1"'] * 3000)],
     ]
@@ -123,11 +123,13 @@ def _prefix_requests() -> list[tuple]:
 def _text_lines(rng: random.Random) -> list[tuple]:
     lines = [
         *[None, "", " \t ", "hello world hello you", "Anna anna, ŠÁRKA", "\ufeffmark"],
-        *[" a\tb\x0bc d\xa0e\f😀x \rŽofie ", "( ) , (a,1) a,1) \u2028x \x85 \x00 \u0301a", "w" * 20000],
+        *[" a\tb\x0bc d\xa0e\f😀x \rŽofie ", "w" * 20000],
+        "( ) , (a,1) a,1) \N{LINE SEPARATOR}x \x85 \x00 \N{COMBINING ACUTE ACCENT}a",
         *(" ".join(rng.choices(["MARIE", "MA", "M", "Ａ", "😀"], k=9)) for _ in range(40)),
         " ".join(f"m{n % 14}" for n in range(2000)),
     ]
-    return [(n % 4, n, at(rng.choice([0, 0, 150, 150, 1500])), line) for n, line in enumerate(lines)]
+    times = [at(minutes) for minutes in (0, 0, 150, 150, 1500)]
+    return [(n % 4, n, rng.choice(times), line) for n, line in enumerate(lines)]
 
 
 def _count_log_lines(rng: random.Random) -> list[tuple]:
@@ -158,7 +160,8 @@ def _render_calls() -> list[tuple]:
 
 _VIEWS = [
     *[(1, 1, 5, 1.0, 0.0, 0.0), (4, 4, 10, 1.0, 0.0, 0.0), (4, 4, 10, 1.0, -0.0, 0.0)],
-    *[(4, 4, 10, 1.0, 0.0, -0.0), (65, 66, 40, 1.5, -0.5, 0.0), (9, 7, 5000, 900.0, -0.7453, 0.1127)],
+    *[(4, 4, 10, 1.0, 0.0, -0.0), (65, 66, 40, 1.5, -0.5, 0.0)],
+    (9, 7, 5000, 900.0, -0.7453, 0.1127),
     *[(1, 300, 20, 1.0, 2.0, 0.0), (33000, 2, 3, 1.0, 0.0, 0.0), (3, 3, 1, 1.0, 0.0, 0.0)],
     *[(300, 3, INT_MAX, 9.0, 1.0, 1.0), (2, 2, 300, 1e9, 0.0, 0.0), (4, 2, 7, 1e-310, 0.0, 0.0)],
     *[(2, 2, 17, 1e308, -2.0, 0.0), (3, 2, 16, 1.0, 1e308, -1e308), (5, 1100, 4, 1.0, 0.0, 0.0)],
@@ -176,11 +179,14 @@ def _row_results(rng: random.Random) -> list[tuple]:
     rows = [(999, 0, 1, 1, [1], START)]
     for work_id, requested_at, width, height, cap, *_ in _render_requests():
         is_spoiled = work_id % 4 == 2
-        for y in [] if work_id == 3 else [-INT_MAX - 1, -1, *range(height), max(height, 0), INT_MAX]:
+        outside = [-INT_MAX - 1, -1, max(height, 0), INT_MAX]
+        for y in [] if work_id == 3 else [*range(height), *outside]:
             pixels = rng.choices([1, -INT_MAX - 1, cap], [8, 0.01, 10], k=max(width, 0))
             if is_spoiled and rng.random() < 0.3:
-                pixels = rng.choice([None, [], pixels[1:], [*pixels, 1], [*pixels[1:], None], "lost"])
-            delay = timedelta(microseconds=rng.choice([-7, 10, 60_000_000, 60_000_001]) * (work_id % 3))
+                damaged = [None, [], pixels[1:], [*pixels, 1], [*pixels[1:], None]]
+                pixels = rng.choice([*damaged, "lost"])
+            micros = rng.choice([-7, 10, 60_000_000, 60_000_001])
+            delay = timedelta(microseconds=micros * (work_id % 3))
             if pixels != "lost":
                 rows += [(work_id, y, 7, 7, pixels, requested_at + delay)] * rng.choice([1, 1, 2])
     rng.shuffle(rows)
@@ -199,7 +205,8 @@ def _chat_sessions(rng: random.Random) -> list[tuple]:
 
 
 def _chat_messages(rng: random.Random) -> list[tuple]:
-    texts = [None, "", " \t\n", "\xa0\x85\u2003\u3000", "\u200b", "\x1c", " hi ", "a\nb", "čau 😀", "ok"]
+    blank = [None, "", " \t\n", "\xa0\x85\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"]
+    texts = [*blank, "\N{ZERO WIDTH SPACE}", "\x1c", " hi ", "a\nb", "čau 😀", "ok"]
     rows = []
     for msg_id in rng.sample(range(1000), 260):
         hub, sent_at = rng.choice([1, 1, 1, 2, 4]), at(60 * rng.randrange(-2, 90))
@@ -208,7 +215,7 @@ def _chat_messages(rng: random.Random) -> list[tuple]:
 
 
 def _input_files() -> list[tuple]:
-    paths = ["a/b/x.txt", "a/y.txt", "loose.txt", "a/b/x.txt", "/root.txt", "a//z", "č d/e/", "ab/c"]
+    paths = ["a/b/x.txt", "a/y.txt", "loose.txt", "a/b/x.txt", "/top.txt", "a//z", "č d/e/", "ab/c"]
     return [*enumerate(paths), (99, "empty/none.txt")]
 
 

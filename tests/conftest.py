@@ -9,6 +9,8 @@ from tallyframe.cluster import SMALL_TABLE_ROWS
 from tests import awkward
 from tests.helpers import settings, write_tables
 
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,7 +23,7 @@ def spark():
         .config("spark.sql.session.timeZone", "America/New_York")
         # Tests run many tiny jobs, which these settings get going sooner.
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", QUICK_JIT)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

@@ -17,7 +17,7 @@ def messages_at(spark, *minutes):
 
 
 def sessions_of(spark, *spans):
-    rows = [(n, 1, client, at(start), end and at(end)) for n, (client, start, end) in enumerate(spans)]
+    rows = [(n, 1, who, at(start), end and at(end)) for n, (who, start, end) in enumerate(spans)]
     return frame(spark, rows, "chat_sessions")
 
 
@@ -37,15 +37,18 @@ def test_sessions_are_half_open_and_see_no_history(spark, tmp_path):
 
 
 def test_touching_and_overlapping_sessions_leave_no_break(spark):
-    sessions = sessions_of(spark, ("a", 0, 10), ("a", 10, 30), ("a", 15, 20), ("a", 40, None), ("a", 50, 60))
+    spans = [(0, 10), (10, 30), (15, 20), (40, None), (50, 60)]
+    sessions = sessions_of(spark, *(("a", *span) for span in spans))
     messages = messages_at(spark, 17, 30, 39, 40)
     assert delivery.missed_messages(messages, sessions).collect() == [(1, "a", at(30), at(40), 2)]
-    assert bag(delivery.audience(messages, sessions)) == bag([(1, 1, 2, 1), (2, 1, 0, 0), (3, 1, 0, 0), (4, 1, 1, 1)])
+    reached = [(1, 1, 2, 1), (2, 1, 0, 0), (3, 1, 0, 0), (4, 1, 1, 1)]
+    assert bag(delivery.audience(messages, sessions)) == bag(reached)
 
 
 def test_a_days_peak_can_be_its_opening_midnight(spark):
     sessions = sessions_of(spark, ("a", -60, 10), ("b", -30, 20), ("c", 10, 30))
-    assert bag(daily_peaks(sessions)) == bag([(1, at(-1).date(), 2, at(-30)), (1, at(0).date(), 2, at(0))])
+    expected = [(1, at(-1).date(), 2, at(-30)), (1, at(0).date(), 2, at(0))]
+    assert bag(daily_peaks(sessions)) == bag(expected)
 
 
 def test_hourly_traffic_also_runs_as_a_batch(spark, awkward_tables):

@@ -10,7 +10,8 @@ from tallyframe import cli
 
 def test_too_few_arguments_end_the_process_with_a_usage_line():
     command = [sys.executable, "-m", "tallyframe", "year-totals", "only-one"]
-    done = subprocess.run(command, capture_output=True, text=True, cwd=Path(__file__).parents[1], timeout=120)
+    root = Path(__file__).parents[1]
+    done = subprocess.run(command, capture_output=True, text=True, cwd=root, timeout=120)
     assert done.returncode == 2 and done.stderr.startswith("usage: tallyframe year-totals")
 
 
@@ -36,7 +37,8 @@ def test_a_missing_input_gives_status_1(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("text", "interval"), [("250", "250 milliseconds"), ("10s", "10 seconds"), ("2 Min", "2 minutes")]
+    ("text", "interval"),
+    [("250", "250 milliseconds"), ("10s", "10 seconds"), ("2 Min", "2 minutes")],
 )
 def test_durations(text, interval):
     assert cli.duration(text) == interval

@@ -17,7 +17,8 @@ def hour_lines(output) -> list[str]:
 
 def test_batch_runs_read_subfolders_and_leave_earlier_output(tmp_path):
     write_files(tmp_path, {"x/a.txt": "Ab ab,\r\n", "x/sub/b.txt": "Ab", "y.txt": "(x"})
-    arguments = ["--input", f"{tmp_path}/x", "--input", f"{tmp_path}/y.txt", "--output", f"{tmp_path}/out"]
+    inputs = ["--input", f"{tmp_path}/x", "--input", f"{tmp_path}/y.txt"]
+    arguments = [*inputs, "--output", f"{tmp_path}/out"]
     assert main(["count-initials", *arguments]) == 0
     initials = ["((,1)", "(A,2)", "(a,1)"]
     assert hour_lines(tmp_path / "out") == initials
@@ -50,7 +51,8 @@ def test_a_running_stream_picks_up_new_files_and_a_second_one_appends(spark, tmp
     finally:
         query.stop()
     assert hour_lines(output) == ["(a,1)", "(a,2)"]
-    run_initials(spark, folder, output, "1 second", f"{tmp_path}/other", drain=True).awaitTermination()
+    second = run_initials(spark, folder, output, "1 second", f"{tmp_path}/other", drain=True)
+    second.awaitTermination()
     assert hour_lines(output) == ["(a,1)", "(a,1)", "(a,2)", "(a,2)"]
 
 
@@ -76,14 +78,18 @@ def test_a_backfill_touches_only_its_hours_and_can_be_repeated(spark, tmp_path):
 
 def test_hour_folders_compact_into_latest_counts(spark, tmp_path):
     # The last line is torn on purpose.
-    run = write_files(tmp_path / "run", {"2025-01-01--00/p": "(,,9)\n", "2025-01-01--01/p": "(,,10)\n(,,1"})
+    files = {"2025-01-01--00/p": "(,,9)\n", "2025-01-01--01/p": "(,,10)\n(,,1"}
+    run = write_files(tmp_path / "run", files)
     assert main(["compact-counts", run, f"{tmp_path}/out"]) == 0
-    assert latest_table(spark, f"{tmp_path}/out", "string").read().collect() == [(run, ",", 10, "2025-01-01--01")]
+    latest = latest_table(spark, f"{tmp_path}/out", "string").read()
+    assert latest.collect() == [(run, ",", 10, "2025-01-01--01")]
     assert [row.line for row in quarantined(spark, tmp_path / "out", "lines").collect()] == ["(,,1"]
 
 
 def test_replayed_counts_never_lower_the_latest(spark, tmp_path):
-    compact_log(frame(spark, [(1, "h2", f"({key},5)") for key in "abcd"], "count_log_lines"), str(tmp_path))
-    replay = frame(spark, [(1, "h3", "(a,4)"), (1, "h1", "(b,5)"), (1, "h3", "(c,6)")], "count_log_lines")
+    first = frame(spark, [(1, "h2", f"({key},5)") for key in "abcd"], "count_log_lines")
+    compact_log(first, str(tmp_path))
+    lines = [(1, "h3", "(a,4)"), (1, "h1", "(b,5)"), (1, "h3", "(c,6)")]
+    replay = frame(spark, lines, "count_log_lines")
     expected = [(1, "a", 5, "h2"), (1, "b", 5, "h1"), (1, "c", 6, "h3"), (1, "d", 5, "h2")]
     assert bag(compact_log(replay, str(tmp_path))) == bag(expected)

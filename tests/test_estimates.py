@@ -48,12 +48,14 @@ def test_cell_quantiles(spark, any_tables):
         for pct in (50, 90, 99)
         if cells
     }
-    assert sorted(names.approx_name_count_quantiles(spark, any_tables).collect()) == sorted(expected)
+    quantiles = names.approx_name_count_quantiles(spark, any_tables)
+    assert sorted(quantiles.collect()) == sorted(expected)
 
 
 @pytest.mark.parametrize("block_size", [1024, 32])
 def test_similar_curves(spark, any_tables, block_size):
-    borne = {name: c / np.linalg.norm(c) for name, c in brute_force.curves(any_tables).items() if c.any()}
+    curves = brute_force.curves(any_tables)
+    borne = {name: curve / np.linalg.norm(curve) for name, curve in curves.items() if curve.any()}
     place, unit = {name: at for at, name in enumerate(borne)}, np.array(list(borne.values()))
     cosines = unit @ unit.T
     np.fill_diagonal(cosines, -1)
@@ -67,7 +69,8 @@ def test_similar_curves(spark, any_tables, block_size):
 
 @pytest.mark.parametrize("n_names", [0, 1, 3])
 def test_few_names_get_all_the_others(spark, n_names):
-    sheets = frame(spark, [name_row(1, f"N{n}", y1950=n + 1) for n in range(n_names)], "name_counts")
+    rows = [name_row(1, f"N{n}", y1950=n + 1) for n in range(n_names)]
+    sheets = frame(spark, rows, "name_counts")
     assert similar_curves(sheets).count() == n_names * (n_names - 1)
 
 

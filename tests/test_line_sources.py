@@ -53,5 +53,6 @@ def test_words_keep_their_order_and_repeats(spark):
 
 def test_only_five_characters_separate_words(spark):
     lines = frame(spark, [(" a\tb\x0bc d\xa0e\f😀x \r\nŽofie ",), (None,), (" \t ",)], "line string")
-    assert [row.token for row in tokenize(lines).collect()] == ["a", "b\x0bc", "d\xa0e", "😀x", "Žofie"]
+    words = [row.token for row in tokenize(lines).collect()]
+    assert words == ["a", "b\x0bc", "d\xa0e", "😀x", "Žofie"]
     assert dict(initial_histogram(lines).collect()) == dict.fromkeys("abd😀Ž", 1)

@@ -32,12 +32,13 @@ def test_generations_are_tight_and_stable(spark, sheets, medium_tables, tmp_path
     centres = np.array([profiles[cluster == number].mean(axis=0) for number in range(8)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == cluster) >= 0.95
-    assert ((profiles - centres[cluster]) ** 2).sum() <= 0.5 * profiles.var(axis=0).sum() * len(rows)
+    within = ((profiles - centres[cluster]) ** 2).sum()
+    assert within <= 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
     saved = [centre for _, centre in sorted(spark.read.parquet(str(tmp_path)).collect())]
     np.testing.assert_allclose(saved, centres, atol=0.05)
 
 
-def test_forecast_beats_last_year_and_ignores_the_tested_year(spark, sheets, medium_tables, tmp_path):
+def test_forecast_beats_last_year_and_ignores_the_test_year(spark, sheets, medium_tables, tmp_path):
     result = forecast.learn_forecast(sheets, str(tmp_path))
     curves = brute_force.curves(medium_tables).items()
     assert bag(result.drop("predicted")) == bag((n, *c[-2:]) for n, c in curves if c[:-1].any())
@@ -89,7 +90,8 @@ def test_cost_model_beats_the_geometric_mean(spark, medium_tables, tmp_path):
 def test_cost_model_on_awkward_requests(spark, tmp_path):
     requests = TABLES["render_requests"]
     views = {work_id: view for work_id, _, *view in requests if brute_force.is_valid(*view)}
-    rows = render_cost.learn_costs(frame(spark, requests, "render_requests"), str(tmp_path)).collect()
+    table = frame(spark, requests, "render_requests")
+    rows = render_cost.learn_costs(table, str(tmp_path)).collect()
     assert sorted(row.work_id for row in rows) == sorted(views)
     for row in rows:
         assert row.mean_count == pytest.approx(brute_force.render(*views[row.work_id]).mean())

@@ -26,7 +26,8 @@ def test_chosen_years_of_the_long_table_are_read_alone(spark, sheets, tmp_path):
 
 def test_the_extract_holds_awkward_names_intact(spark, tmp_path):
     given = ['MA,"X" ', "MA\nX", "MA\rX", "MA\\", 'MA\\"', "MAŽ\t"]
-    sheets = frame(spark, [name_row(1, name, y2016=None) for name in [*given, "EVA", None]], "name_counts")
+    rows = [name_row(1, name, y2016=None) for name in [*given, "EVA", None]]
+    sheets = frame(spark, rows, "name_counts")
     names.extract_prefix(sheets, str(tmp_path), "E")
     names.extract_prefix(sheets.coalesce(1), str(tmp_path))
     (file,) = tmp_path.glob("part-*")
@@ -47,7 +48,9 @@ def test_name_totals_ascend_within_and_across_files(spark, small_tables, tmp_pat
         names.report_name_totals(sheets, str(output))
 
 
-def test_the_register_survives_stopped_and_repeated_loads(spark, sheets, awkward_tables, tmp_path, monkeypatch):
+def test_the_register_survives_stopped_and_repeated_loads(
+    spark, sheets, awkward_tables, tmp_path, monkeypatch
+):
     path = str(tmp_path)
     load_sheets(sheets.filter("sheet_id IN (1, 4)"), path)
     earlier = bag(register_table(spark, path).read())

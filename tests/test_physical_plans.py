@@ -20,12 +20,16 @@ def test_a_prefix_total_reads_two_columns_and_pushes_its_filter(spark, small_tab
     assert "ReadSchema: struct<given_name:string,y2016:int>" in plan
 
 
-@pytest.mark.parametrize("name", ["top_names_per_year", "name_yearly_movers", "top_words_per_initial"])
+@pytest.mark.parametrize(
+    "name", ["top_names_per_year", "name_yearly_movers", "top_words_per_initial"]
+)
 def test_top_lists_are_cut_before_the_shuffle(spark, small_tables, name):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(PLANS[name](spark, small_tables)))
 
 
-@pytest.mark.parametrize("name", ["text_tokens", "csv_bad_lines", "unpivot_positional", "unpivot_years"])
+@pytest.mark.parametrize(
+    "name", ["text_tokens", "csv_bad_lines", "unpivot_positional", "unpivot_years"]
+)
 def test_row_by_row_steps_need_neither_a_shuffle_nor_python(spark, small_tables, name):
     assert not re.search("Exchange|Python|Arrow", physical_plan(PLANS[name](spark, small_tables)))
 
@@ -42,7 +46,7 @@ def test_the_feed_joins_on_pages_and_never_on_the_hub_alone(spark, small_tables)
     assert re.search(r"SortMergeJoin \[hub_id#\d+L, page#", plan)
 
 
-def test_many_requests_are_neither_broadcast_nor_joined_by_work_alone(spark, small_tables, as_if_large):
+def test_many_requests_are_not_broadcast_or_joined_by_work_alone(spark, small_tables, as_if_large):
     inputs = (load(spark, small_tables, name) for name in ("row_results", "render_requests"))
     plan = physical_plan(results.check_results(*inputs))
     assert "Broadcast" not in plan and re.search(r"SortMergeJoin \[work_id#\d+L, lane#", plan)

@@ -34,15 +34,26 @@ def flood_fill(results: list[tuple], requests: list[tuple]) -> list[tuple]:
 def test_regions_match_a_flood_fill(spark, request, tables, band_pixels):
     folder, inputs = request.getfixturevalue(tables), ("row_results", "render_requests")
     expected = flood_fill(*(table_rows(folder, name) for name in inputs))
-    assert bag(capped_regions(*(load(spark, folder, name) for name in inputs), band_pixels)) == bag(expected)
+    regions = capped_regions(*(load(spark, folder, name) for name in inputs), band_pixels)
+    assert bag(regions) == bag(expected)
 
 
 def test_a_spiral_is_one_region_and_diagonals_connect_nothing(spark, as_if_large):
-    picture = ["#######.#", "......##.", "#####.#.#", "#...#.#..", "#.###.#..", "#.....#..", "#######.."]
-    results = [(1, y, 0, 0, [9 if c == "#" else 1 for c in row], START) for y, row in enumerate(picture)]
+    picture = [
+        "#######.#",
+        "......##.",
+        "#####.#.#",
+        "#...#.#..",
+        "#.###.#..",
+        "#.....#..",
+        "#######..",
+    ]
+    counts = [[9 if mark == "#" else 1 for mark in row] for row in picture]
+    results = [(1, y, 0, 0, row, START) for y, row in enumerate(counts)]
     requests = frame(spark, [(1, START, 9, 7, 9, 1.0, 0.0, 0.0)], "render_requests")
     regions = capped_regions(frame(spark, results, "row_results"), requests, band_pixels=1)
-    assert bag(regions) == bag([(1, 0, 0, 32, 0, 7, 6), (1, 0, 8, 1, 8, 8, 0), (1, 2, 8, 1, 8, 8, 2)])
+    expected = [(1, 0, 0, 32, 0, 7, 6), (1, 0, 8, 1, 8, 8, 0), (1, 2, 8, 1, 8, 8, 2)]
+    assert bag(regions) == bag(expected)
 
 
 def test_contraction_handles_paths_stars_loops_and_repeats(spark, as_if_large):

@@ -1,7 +1,6 @@
 """Escape counts, PNG files and the jobs that store them."""
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
@@ -16,7 +15,7 @@ from tallyframe.plans.rasters import RASTER_REPAIR_SQL
 from tallyframe.sources.tables import load
 from tallyframe.streaming import rendering as streams
 from tests import brute_force
-from tests.awkward import INT_MAX, START
+from tests.awkward import INT_MAX, START, at
 from tests.compare import assert_matches_sql
 from tests.helpers import bag, frame, quarantined, write_tables
 
@@ -29,6 +28,8 @@ KNOWN_VIEWS = {
     (64, 48, 200, 50.0, -0.75, 0.1): (471978, 2131, 182041),
     (1200, 900, 1000, 1.0, 0.0, 0.0): (105775562, 102079, 248864746),
 }
+# Each of these rows is computed in two parts, which meet inside the set.
+LONG_ROWS = (50_000, 2, 30, 1.0, -0.7, 0.5)
 TINY = (4, 4, 10, 1.0, 0.0, 0.0)
 TINY_COUNTS = [[1, 1, 1, 1], [1, 3, 10, 2], [1, 10, 10, 2], [1, 3, 10, 2]]
 
@@ -45,11 +46,13 @@ def gray_image(view) -> np.ndarray:
 @given(st.lists(st.tuples(st.complex_numbers(max_magnitude=2.5), st.integers(1, 400)), min_size=1))
 def test_counts_equal_plain_iteration(points):
     c, caps = map(np.array, zip(*points))
-    assert count_steps(c.real, c.imag, caps).tolist() == [brute_force.escape_count(*p) for p in points]
+    expected = [brute_force.escape_count(*point) for point in points]
+    assert count_steps(c.real, c.imag, caps).tolist() == expected
 
 
 def test_shortcuts_hold_at_the_edges_of_the_known_interior():
-    turns = np.exp(2j * np.pi * np.arange(48) / 48) * (1 + np.array([[-1e-2], [-1e-5], [0], [1e-5], [1e-2]]))
+    radii = 1 + np.array([-1e-2, -1e-5, 0, 1e-5, 1e-2])
+    turns = np.outer(radii, np.exp(2j * np.pi * np.arange(48) / 48))
     c = np.concatenate([turns / 2 - turns**2 / 4, turns / 4 - 1]).ravel()
     expected = [brute_force.escape_count(complex(point), 3000) for point in c]
     assert count_steps(c.real, c.imag, np.full(len(c), 3000)).tolist() == expected
@@ -62,7 +65,8 @@ def test_cycles_end_the_work_under_a_huge_cap():
 
 @given(arrays(np.uint8, array_shapes(min_dims=2, max_dims=2, min_side=2, max_side=40)))
 def test_png_bands_join_into_a_valid_file(gray):
-    bands = [png.compress_band(gray[:1, :1]), png.compress_band(gray[:1, 1:], False), png.compress_band(gray[1:])]
+    first_row = [png.compress_band(gray[:1, :1]), png.compress_band(gray[:1, 1:], False)]
+    bands = [*first_row, png.compress_band(gray[1:])]
     for file in (png.encode(gray), png.join_bands(*gray.shape[::-1], bands)):
         np.testing.assert_array_equal(brute_force.read_png(file), gray)
         np.testing.assert_array_equal(np.concatenate(list(png.decode(file))), gray.ravel())
@@ -77,7 +81,7 @@ def test_known_views(spark):
 
 
 def test_the_small_steps_give_the_same_rows_as_the_fast_route(spark):
-    requests = requests_for(spark, TINY, (600, 2, 2**20, 1.0, 0.0, 3.3), (0, 1, 1, 1.0, 0.0, 0.0))
+    requests = requests_for(spark, TINY, LONG_ROWS, (0, 1, 1, 1.0, 0.0, 0.0))
     stepwise = pixels.scanlines(pixels.escape_counts(pixels.to_plane(pixels.pixel_grid(requests))))
     assert bag(stepwise) == bag(pixels.render_rows(requests))
     assert [row.pixels for row in sorted(stepwise.filter("work_id = 0").collect())] == TINY_COUNTS
@@ -89,15 +93,18 @@ def test_deepening_stops_long_before_a_huge_cap(spark):
 
 
 def test_stored_images_are_lossless_and_replaced_on_a_rerun(spark, tmp_path):
-    views = [(300, 250, 30, 1.0, -0.5, 0.0), (600, 2, 2**20, 1.0, 0.0, 3.3), (3, 3, 0, 1.0, 0.0, 0.0)]
-    tables = write_tables(tmp_path, {"render_requests": [(n, START, *v) for n, v in enumerate(views)]})
+    views = [(300, 250, 30, 1.0, -0.5, 0.0), LONG_ROWS, (3, 3, 0, 1.0, 0.0, 0.0)]
+    requests = [(work_id, START, *view) for work_id, view in enumerate(views)]
+    tables = write_tables(tmp_path, {"render_requests": requests})
     for _ in range(2):
         assert main(["render", f"{tables}/render_requests.parquet", f"{tmp_path}/images"]) == 0
-    assert sorted(row.work_id for row in spark.read.parquet(f"{tmp_path}/images").collect()) == [0, 1]
+    stored = spark.read.parquet(f"{tmp_path}/images")
+    assert sorted(row.work_id for row in stored.collect()) == [0, 1]
     for work_id in (0, 1):
         file = tmp_path / f"{work_id}.png"
         assert main(["fetch-image", f"{tmp_path}/images", str(work_id), str(file)]) == 0
-        np.testing.assert_array_equal(brute_force.read_png(file.read_bytes()), gray_image(views[work_id]))
+        decoded = brute_force.read_png(file.read_bytes())
+        np.testing.assert_array_equal(decoded, gray_image(views[work_id]))
     refused = quarantined(spark, tmp_path / "images", "requests")
     assert refused.select("work_id", "reason").collect() == [(2, "bad_cap")]
 
@@ -113,15 +120,18 @@ def test_tiles_laid_side_by_side_are_the_image(spark, tmp_path):
 def test_a_rerun_renders_only_new_views(spark, tmp_path):
     jobs.answer_from_store(requests_for(spark, TINY, TINY), str(tmp_path))
     later = requests_for(spark, (4, 4, 10, 1.0, -0.0, 0.0), (1, 1, 5, 1.0, 0.0, 0.0))
-    assert bag(jobs.answer_from_store(later, str(tmp_path))) == bag([(0, 0, 1, 2580), (1, 1, 1, 204)])
+    answers = jobs.answer_from_store(later, str(tmp_path))
+    assert bag(answers) == bag([(0, 0, 1, 2580), (1, 1, 1, 204)])
     store = jobs.view_store(spark, str(tmp_path))
-    assert [[row.width for row in store.read([v]).collect()] for v in store.versions()] == [[4], [1]]
+    commits = [store.read([version]).collect() for version in store.versions()]
+    assert [[row.width for row in commit] for commit in commits] == [[4], [1]]
 
 
 def test_refused_calls_are_quarantined_with_the_reason(spark, tmp_path):
     good = "width=4&height=3&maxIterations=9&zoom=1&offsetX=-0&offsetY=0"
     strings = [good, None, good[8:], f"{good}&ZOOM=1", good.replace("=9", "=0")]
-    jobs.take_in_calls(frame(spark, [(n, START, s) for n, s in enumerate(strings)], "render_calls"), str(tmp_path))
+    calls = frame(spark, [(n, START, text) for n, text in enumerate(strings)], "render_calls")
+    jobs.take_in_calls(calls, str(tmp_path))
     (request,) = spark.read.parquet(str(tmp_path)).collect()
     assert request == (0, START, 4, 3, 9, 1.0, 0.0, 0.0, 0) and str(request.offset_x) == "0.0"
     assert [row.reason for row in sorted(quarantined(spark, tmp_path, "calls").collect())] == [
@@ -132,8 +142,8 @@ def test_refused_calls_are_quarantined_with_the_reason(spark, tmp_path):
     ]
 
 
-def test_repair_prefers_received_rows_and_changes_nothing_on_a_rerun(spark, awkward_tables, tmp_path):
-    rows, requests = (load(spark, awkward_tables, name) for name in ("row_results", "render_requests"))
+def test_repair_prefers_received_rows_and_a_rerun_adds_nothing(spark, awkward_tables, tmp_path):
+    rows, requests = (load(spark, awkward_tables, t) for t in ("row_results", "render_requests"))
     for received in (rows.filter("y < 2"), rows, rows):
         summary = jobs.repair_rasters(received, requests, str(tmp_path))
     assert_matches_sql(summary, RASTER_REPAIR_SQL, awkward_tables)
@@ -142,10 +152,12 @@ def test_repair_prefers_received_rows_and_changes_nothing_on_a_rerun(spark, awkw
 
 def test_a_raster_is_released_with_its_last_row_and_only_then(spark, tmp_path):
     def send(*rows):
-        write_tables(tmp_path, {"row_results": [(w, y, 4, 4, values, START) for w, y, values in rows]})
+        sent = [(work_id, y, 4, 4, values, START) for work_id, y, values in rows]
+        write_tables(tmp_path, {"row_results": sent})
         inputs = (f"{tmp_path}/{name}.parquet" for name in ("row_results", "render_requests"))
         assert main(["watch-rows", *inputs, f"{tmp_path}/out"]) == 0
-        return [row.pixels for row in streams.raster_table(spark, f"{tmp_path}/out").read().collect()]
+        released = streams.raster_table(spark, f"{tmp_path}/out").read()
+        return [row.pixels for row in released.collect()]
 
     write_tables(tmp_path, {"render_requests": [(0, START, *TINY), (1, START, *TINY)]})
     rows = [(0, y, values) for y, values in enumerate(TINY_COUNTS)]
@@ -157,14 +169,29 @@ def test_a_raster_is_released_with_its_last_row_and_only_then(spark, tmp_path):
 
 
 def test_a_large_raster_is_kept_in_strips(spark):
-    rows = frame(spark, [(2, y, [y, -y]) for y in (4, 2, 0, 3, 1)], "width int, y int, pixels array<int>")
+    shuffled = [(2, y, [y, -y]) for y in (4, 2, 0, 3, 1)]
+    rows = frame(spark, shuffled, "width int, y int, pixels array<int>")
     strips = results.raster_strips(rows, "width", strip_pixels=5)
     assert bag(strips) == bag([(2, 0, [0, 0, 1, -1]), (2, 2, [2, -2, 3, -3]), (2, 4, [4, -4])])
-    assert results.checksums(strips, "width").collect() == results.checksums(rows, "width").collect()
+    assert bag(results.checksums(strips, "width")) == bag(results.checksums(rows, "width"))
 
 
 def test_missing_rows_of_an_enormous_image_are_never_listed(spark, as_if_large):
     requests = requests_for(spark, (1, INT_MAX, 9, 1.0, 0.0, 0.0))
-    rows = frame(spark, [(0, y, 1, 1, values, START) for y, values in [(7, None), (2**30, [1])]], "row_results")
+    rows = frame(spark, [(0, 7, 1, 1, None, START), (0, 2**30, 1, 1, [1], START)], "row_results")
     expected = [(0, 0, 2**30 - 1, 1), (0, 2**30 + 1, INT_MAX - 1, 0)]
     assert bag(results.missing_rows(rows, requests)) == bag(expected)
+
+
+def test_an_alert_is_due_after_its_deadline_and_withdrawn_by_rows_read_late(spark, tmp_path):
+    def send(rows, requests=()):
+        sent = [(0, y, 4, 4, TINY_COUNTS[y], at(0.5)) for y in rows]
+        write_tables(tmp_path, {"row_results": sent, "render_requests": requests})
+        inputs = (f"{tmp_path}/{name}.parquet" for name in ("row_results", "render_requests"))
+        assert main(["watch-overdue", *inputs, f"{tmp_path}/out"]) == 0
+
+    send([0], [(0, START, *TINY)])
+    assert streams.read_alerts(spark, f"{tmp_path}/out", at(0.9)).collect() == []
+    assert streams.read_alerts(spark, f"{tmp_path}/out", at(1.1)).collect() == [(0, at(1), 3)]
+    send([1, 2, 3])
+    assert streams.read_alerts(spark, f"{tmp_path}/out").collect() == []

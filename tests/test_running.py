@@ -14,10 +14,8 @@ from tests.helpers import bag, frame, settings
 def events(spark):
     rng = random.Random(5)
     times = [None, at(0), at(150), at(150.00000002), at(-1e8)]
-    rows = [
-        (rng.choice(["hot"] * 6 + [None, "", '"', "😀", "Ａ"]), rng.choice(times), n, rng.choice([None, -2, 5]))
-        for n in range(600)
-    ]
+    keys = ["hot"] * 6 + [None, "", '"', "😀", "Ａ"]
+    rows = [(rng.choice(keys), rng.choice(times), n, rng.choice([None, -2, 5])) for n in range(600)]
     return frame(spark, rows, "key string, at timestamp_ntz, id int, amount int")
 
 
@@ -25,7 +23,8 @@ def events(spark):
 def test_split_windows_equal_plain_ones_wherever_the_cuts_fall(events, sampled):
     ranges = Ranges.sample(events.filter(sampled), ["key", "at", "id"], always=True)
     amount = F.col("amount")
-    result = running(events, ["key"], ["at", "id"], {"sum": (F.sum, amount)}, {"min": (F.min, amount)}, ranges)
+    before, after = {"sum": (F.sum, amount)}, {"min": (F.min, amount)}
+    result = running(events, ["key"], ["at", "id"], before, after, ranges)
     in_order = Window.partitionBy("key").orderBy("at", "id")
     expected = events.select(
         "*",
@@ -43,13 +42,15 @@ def test_a_hot_key_with_tied_times_is_cut_evenly(spark, as_if_large):
 
 def test_row_numbers_restart_for_each_key(events, as_if_large):
     expected = F.row_number().over(Window.partitionBy("key").orderBy("at", "id"))
-    assert bag(row_numbers(events, ["key"], ["at", "id"], "n")) == bag(events.withColumn("n", expected))
+    numbered = row_numbers(events, ["key"], ["at", "id"], "n")
+    assert bag(numbered) == bag(events.withColumn("n", expected))
 
 
 @pytest.mark.parametrize("n_rows", [0, 3, 1000])
 def test_numbering_a_whole_table_spans_partitions(spark, n_rows):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        numbered = sort_and_number(spark.range(n_rows).selectExpr("-id AS id"), ["id"], "n", start=0)
+        descending = spark.range(n_rows).selectExpr("-id AS id")
+        numbered = sort_and_number(descending, ["id"], "n", start=0)
     assert numbered.collect() == [(n + 1 - n_rows, n) for n in range(n_rows)]
 
 

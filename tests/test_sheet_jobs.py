@@ -5,6 +5,7 @@ import csv
 import pytest
 
 from tallyframe.cli import main
+from tallyframe.jobs.sheets import prepare_exports
 from tallyframe.plans.sheets import PREFIX_TOTAL_JOB_SQL, YEAR_TOTALS_JOB_SQL
 from tallyframe.streaming.sheets import totals_table
 from tests.awkward import HEADER, export_line, sheet_line
@@ -42,15 +43,17 @@ def test_the_sample_sheets_give_the_same_totals_from_files(small_tables, tmp_pat
     folder = text_files(tmp_path / "in", files)
     assert main(["year-totals", *(f"{folder}/{name}" for name in files), f"{tmp_path}/years"]) == 0
     assert main(["prefix-total", folder, f"{tmp_path}/prefix"]) == 0
-    years, prefix = (run_sql(sql, small_tables) for sql in (YEAR_TOTALS_JOB_SQL, PREFIX_TOTAL_JOB_SQL))
-    assert written_lines(tmp_path / "years") == sorted("{year}\t{total}".format(**row) for row in years.to_pylist())
+    years = run_sql(YEAR_TOTALS_JOB_SQL, small_tables).to_pylist()
+    prefix = run_sql(PREFIX_TOTAL_JOB_SQL, small_tables)
+    assert written_lines(tmp_path / "years") == sorted(map("{year}\t{total}".format_map, years))
     assert written_lines(tmp_path / "prefix/tuples") == [f"(2016,{prefix['total'][0]})"]
 
 
 def test_year_totals_quarantine_bad_lines_and_refuse_an_existing_folder(spark, sheets, output):
     assert main(["year-totals", sheets, str(output)]) == 0
     assert main(["year-totals", f"{sheets}/b.csv", str(output)]) == 1
-    assert written_lines(output) == ["1900\t14", *(f"{y}\t0" for y in range(1901, 2016)), "2016\t542"]
+    between = (f"{year}\t0" for year in range(1901, 2016))
+    assert written_lines(output) == ["1900\t14", *between, "2016\t542"]
     (bad,) = quarantined(spark, output, "lines").collect()
     assert (bad.line, bad.reason) == ("footnote", "short") and bad.file_path.endswith("a.csv")
 
@@ -68,7 +71,8 @@ def test_prefix_total_replaces_both_outputs_and_reports_what_it_left_out(spark,
     assert written_lines(output / "csv") == ["sum(2016)", "40"]
     assert written_lines(output / "tuples") == ["(2016,40)"]
     assert quarantined(spark, output, "files").collect() == [("b.csv", None, "no_header")]
-    assert quarantined(spark, output, "lines").drop("line").collect() == [("a.csv", 4, "broken_quoting")]
+    broken = quarantined(spark, output, "lines").drop("line")
+    assert broken.collect() == [("a.csv", 4, "broken_quoting")]
 
 
 def test_sheets_combine_by_label(spark, tmp_path, output):
@@ -81,7 +85,7 @@ def test_sheets_combine_by_label(spark, tmp_path, output):
 def test_sheets_unpivot_into_a_table(spark, sheets, output):
     assert main(["unpivot-sheets", sheets, str(output)]) == 0
     assert spark.read.parquet(f"{output}/cells").count() == 3 * 117
-    assert quarantined(spark, output, "lines").select("file_id", "line_no").collect() == [("a.csv", 3)]
+    assert [row[:2] for row in quarantined(spark, output, "lines").collect()] == [("a.csv", 3)]
 
 
 def test_watched_sheets_add_up_across_runs(spark, sheets, tmp_path, output):
@@ -95,7 +99,8 @@ def test_watched_sheets_add_up_across_runs(spark, sheets, tmp_path, output):
 
 def test_prepared_exports_keep_their_order_and_are_replaced_on_a_rerun(spark, tmp_path, output):
     long = [f'"N,{n}",a,"b,b", {n},c,d\r' for n in range(500)]
-    folder = text_files(tmp_path / "in", {"long.csv": long, "odd.csv": ["a,b,c,d", 'x",1,2,3,4', "A,,,,"]})
+    odd = ["a,b,c,d", 'x",1,2,3,4', "A,,,,"]
+    folder = text_files(tmp_path / "in", {"long.csv": long, "odd.csv": odd})
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert [main(["prepare-exports", folder, str(output)]) for _ in range(2)] == [0, 0]
     assert len(list(output.glob("file_id=long.csv/part-*"))) > 1
@@ -107,7 +112,8 @@ def test_prepared_exports_keep_their_order_and_are_replaced_on_a_rerun(spark, tm
 
 
 def test_the_export_report_runs_the_whole_chain(spark, tmp_path, output):
-    lines = [export_line('"MAX, ""M"""', '"3"'), export_line("EVA"), export_line("MAJA", "x"), "a,b", '"']
+    good = [export_line('"MAX, ""M"""', '"3"'), export_line("EVA")]
+    lines = [*good, export_line("MAJA", "x"), "a,b", '"']
     assert main(["export-report", text_files(tmp_path / "in", {"a.csv": lines}), str(output)]) == 0
     report = written_lines(output / "report")
     assert report[:3] == ["year,total,prefix_total,prefix_share", "1900,4,3,0.75", "1901,0,0,"]
@@ -116,3 +122,19 @@ def test_the_export_report_runs_the_whole_chain(spark, tmp_path, output):
     assert [(r[0], r[1], len(r)) for r in records] == [('MAX, "M"', "3", 118), ("EVA", "1", 118)]
     reasons = [row.reason for row in quarantined(spark, output, "lines").collect()]
     assert reasons == ["not_integer", "field_count", "broken_quoting"]
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_shuffled_lines_are_written_in_order(spark, output, id_type):
+    line_no = "id * 37 % 400"
+    lines = spark.range(400).selectExpr(
+        f"{id_type}(id % 2) AS file_id", f"{line_no} AS line_no", f"({line_no}) || ',,,,' AS line"
+    )
+    prepare_exports(lines, str(output))
+    assert written_lines(output / "file_id=1") == [str(n) for n in range(1, 400, 2)]
+
+
+@pytest.mark.parametrize("target", ["sheets", ".", "sheets/../sheets/inner"])
+def test_an_output_that_overlaps_the_input_is_refused(sheets, tmp_path, target):
+    assert main(["prepare-exports", sheets, f"{tmp_path}/{target}"]) == 1
+    assert sorted(path.name for path in (tmp_path / "sheets").iterdir()) == ["a.csv", "b.csv"]

@@ -4,7 +4,6 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tallyframe import folders
 from tallyframe.sinks import files, hourly
@@ -72,7 +71,7 @@ def test_a_version_is_committed_once_and_a_failed_one_is_invisible(spark, tmp_pa
     table.append(spark.range(1), 0)
     table.append(spark.range(5, 9), 0)
     with pytest.raises(Exception, match="made-up failure"):
-        table.append(spark.range(9).filter(F.expr("assert_true(id < 8, 'made-up failure') IS NULL")))
+        table.append(spark.range(9).filter("assert_true(id < 8, 'made-up failure') IS NULL"))
     assert table.read().collect() == [(0,)]
     table.append(spark.range(1, 2))
     assert (table.versions(), bag(table.read())) == ([0, 1], bag([(0,), (1,)]))

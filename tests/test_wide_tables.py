@@ -87,7 +87,8 @@ def test_split_fields_takes_its_separator_literally(spark):
 
 
 def test_drop_positions_trims_an_export(spark):
-    raw = frame(spark, [tuple("EVA,a,b,1,2,3,c,d".split(","))], ",".join(f"c{n} string" for n in range(8)))
+    schema = ", ".join(f"c{n} string" for n in range(8))
+    raw = frame(spark, [tuple("EVA,a,b,1,2,3,c,d".split(","))], schema)
     assert wide.drop_positions(raw).collect() == [("EVA", "1", "2", "3")]
 
 
