@@ -9,7 +9,17 @@ from tallyframe.cluster import SMALL_TABLE_ROWS
 from tests import awkward
 from tests.helpers import settings, write_tables
 
-QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Tests run thousands of tiny jobs; these settings cut the fixed cost of each.
+QUICK_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -21,10 +31,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # This zone skips an hour within the tables' time span, which must not change a result.
         .config("spark.sql.session.timeZone", "America/New_York")
-        # Tests run many tiny jobs, which these settings get going sooner.
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_JIT)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_JOBS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
