@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_RENAMES = 16
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -44,9 +47,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file, creating the folder that it moves into."""
-    file_system, destination = _locate(spark, target)
-    file_system.mkdirs(destination.getParent())
-    if not file_system.rename(_locate(spark, source)[1], destination):
-        raise OSError(f"could not move {source} to {target}")
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder's files into another folder, several at a time and each atomically."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+
+    def move(name: str) -> None:
+        if not file_system.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+    file_system.mkdirs(destination)
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(move, list_names(spark, source)))

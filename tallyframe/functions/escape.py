@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 # Points stepped together; their working arrays fit a core's cache.
-_CHUNK = 12_288
+_CHUNK = 1 << 14
 # Most steps between two removals of finished points. Step tallies are single bytes.
 _LONGEST_BURST = 120
 # Distance kept from the edge of a known interior region, far above any rounding error.

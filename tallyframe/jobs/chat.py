@@ -9,5 +9,5 @@ from tallyframe.sinks.files import replace_table
 
 
 def store_feed(messages: DataFrame, sessions: DataFrame, output: str) -> DataFrame:
-    """Replace ``output`` with the lines that each connection saw, and return that table."""
+    """Store the chat lines that each connection saw, replacing earlier output."""
     return replace_table(message_feed(messages, sessions), output)

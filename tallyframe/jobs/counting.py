@@ -52,9 +52,10 @@ def latest_table(spark: SparkSession, path: str, run_type: str = "bigint") -> Ke
 
 
 def compact_log(log: DataFrame, output: str) -> DataFrame:
-    """Upsert each counter's latest count, quarantine torn lines, and return the whole table.
+    """Compact the output of counting runs to the latest count per key.
 
     Stored counts compete with the new lines, so replaying an old stretch lowers none.
+    Torn lines are quarantined. Returns the whole of `latest_table`.
     """
     table = latest_table(log.sparkSession, output, dict(log.dtypes)["run_id"])
     offered = materialize(count_logs.latest_counts(count_logs.parse_log(log)))

@@ -14,16 +14,12 @@ from tallyframe.sinks.files import replace_table, write_csv, write_key_value, wr
 from tallyframe.sinks.quarantine import fail_on_any, quarantine
 
 
-def _in_year_order(totals: DataFrame, years: range) -> DataFrame:
-    """Telling Spark that there is a row per year at most spares the sort its sampling pass."""
-    return sort_by_key(totals, "year").limit(len(years))
-
-
 def prepare_exports(lines: DataFrame, output: str) -> DataFrame:
-    """Trim numbered export lines into name sheets, replacing earlier output; return those lines.
+    """Trim raw exports into name sheets, replacing earlier output.
 
     Each export gets a folder ``file_id=<id>``. A large one is written as several parts,
     which hold its lines in order when read in the order of their names.
+    Takes and returns ``(file_id, line_no, line)``.
     """
     checked = materialize(exports.trim_exports(lines))
     prepared = checked.filter(F.col("reason").isNull()).drop("reason")
@@ -36,8 +32,9 @@ def prepare_exports(lines: DataFrame, output: str) -> DataFrame:
 def report_year_totals(
     lines: DataFrame, output: str, strict: bool = False, years: range = YEARS
 ) -> None:
-    """Write ``year<TAB>total`` lines, in year order, into a folder that must be new.
+    """Total the people born in each year, taking years from the positions of fields.
 
+    Writes ``year<TAB>total`` lines, in year order, into a folder that must be new.
     Bad lines are quarantined; if ``strict``, the first one fails the job before it writes.
     """
     require_absent(lines.sparkSession, output)
@@ -45,7 +42,7 @@ def report_year_totals(
     if strict:
         fail_on_any(bad)
     totals = positional.year_totals(lines, years).select("year", "total")
-    write_key_value(_in_year_order(totals, years), output)
+    write_key_value(sort_by_key(totals, "year"), output)
     if not strict:
         quarantine(bad, output, "lines")
 
@@ -53,10 +50,11 @@ def report_year_totals(
 def report_prefix_total(
     lines: DataFrame, output: str, prefix: str = "MA", year: int = 2016, strict: bool = False
 ) -> DataFrame:
-    """Total one year for a name prefix over numbered sheet lines; return ``(year, total)``.
+    """Total the people of one year whose name has a prefix, in sheets with headers.
 
     The total replaces ``csv`` (under the header ``sum(<year>)``) and ``tuples`` in ``output``.
     Files without the standard header are reported, or fail the job if ``strict``.
+    Takes ``(file_id, line_no, line)`` and returns ``(year, total)``.
     """
     if year not in YEARS:
         raise ValueError(f"name sheets have no year {year}")
@@ -84,13 +82,14 @@ def report_exports(
     sheet = cells_to_columns(good.withColumnRenamed("given_name", NAME_LABEL), NAME_LABEL, years)
     write_csv(sheet, f"{output}/records")
     quarantine(parsed.filter("reason IS NOT NULL").drop("given_name", "cells"), output, "lines")
-    write_csv(_in_year_order(exports.year_report(good, prefix, years), years), f"{output}/report")
+    write_csv(sort_by_key(exports.year_report(good, prefix, years), "year"), f"{output}/report")
 
 
 def combine_sheets(lines: DataFrame, output: str) -> DataFrame:
-    """Total numbered sheet lines by header label; write the totals as CSV and return them.
+    """Total each year over sheets whose columns differ, matching them by header label.
 
-    Files without a usable header are reported in the quarantine.
+    Takes ``(file_id, line_no, line)``. The totals replace ``output`` as CSV and are returned;
+    files without a usable header are reported in the quarantine.
     """
     headers = materialize(labelled.file_headers(lines))
     totals = materialize(labelled.totals_by_label(lines, headers))
@@ -115,5 +114,5 @@ def screened_cells(
 
 
 def store_cells(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """Replace ``cells`` in ``output`` with one row per name and year of the good lines."""
+    """Store one row per name and year of the good lines, as ``cells`` in the output."""
     return replace_table(screened_cells(lines, output, strict), f"{output}/cells")

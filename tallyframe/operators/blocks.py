@@ -26,7 +26,7 @@ _BAND_PIXELS = 1 << 15
 _BAND_STEPS = 1 << 27
 _FEWEST_PIXELS = 256
 # Small blocks are computed together, up to this many pixels, to keep NumPy's arrays long.
-_POOL_PIXELS = 1 << 18
+_POOL_PIXELS = 1 << 19
 
 Points = tuple[np.ndarray, np.ndarray]
 

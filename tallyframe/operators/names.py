@@ -59,8 +59,9 @@ def name_curves(sheets: DataFrame) -> DataFrame:
     return named(sheets).groupBy("given_name").agg(counts.alias("counts"))
 
 
-def curve_total(counts: Column | str) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, n: total + n)
+def curve_total(counts: str) -> Column:
+    """The sum of an array column, with nulls as 0."""
+    return F.expr(f"aggregate({counts}, 0L, (total, n) -> total + coalesce(n, 0))")
 
 
 def name_totals(sheets: DataFrame) -> DataFrame:

@@ -94,6 +94,8 @@ def render_rows(
         return rows.selectExpr("work_id", "y0 + row AS y", "x0 AS x", segment)
 
     valid, is_long = valid_requests(requests), F.col("width") > band_pixels()
-    joined = scanlines(segments(valid.filter(is_long)), "pixels")
     whole = segments(valid.filter(~is_long)).drop("x")
+    if valid.filter(is_long).isEmpty():
+        return whole
+    joined = scanlines(segments(valid.filter(is_long)), "pixels")
     return whole.unionByName(joined.withColumn("pixels", F.flatten("pixels")))

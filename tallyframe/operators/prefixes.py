@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.keyed import likely_members
 from tallyframe.operators.names import curve_total, named
-from tallyframe.operators.wide import (
-    explode_cells,
-    year_array,
-    year_columns,
-    year_label,
-    year_span,
-)
+from tallyframe.operators.wide import explode_cells, year_array, year_label, year_span
 
 
 def _prefixes(name: str, lengths: list[int]) -> Column:
@@ -46,22 +40,22 @@ def answer_prefix_requests(requests: DataFrame, sheets: DataFrame) -> DataFrame:
     years = year_span(sheets)
     # At most one number per character of the longest prefix, however many requests there are.
     lengths = requests.agg(F.collect_set(F.length("name_prefix"))).collect()[0][0]
-    sums = [F.expr(f"sum(`{name}`) AS `{name}`") for name in year_columns(sheets).values()]
-    per_name = named(sheets).groupBy("given_name").agg(*sums)
+    per_name = named(sheets).groupBy("given_name").agg(year_array(sheets, "sum({})").alias("sums"))
+    sums = ", ".join(f"sum(sums[{position}])" for position in range(len(years)))
     beginnings = per_name.withColumn("name_prefix", _prefixes("given_name", lengths))
     per_prefix = (
         likely_members(beginnings, requests, "name_prefix")
         .groupBy("name_prefix")
-        .agg(F.count("*").alias("n_names"), year_array(sheets, "sum({})").alias("totals"))
+        .agg(F.count("*").alias("n_names"), F.expr(f"array({sums})").alias("totals"))
     )
     first, last = F.greatest("first_year", F.lit(years[0])), F.least("last_year", F.lit(years[-1]))
-    asked = F.filter("totals", lambda n, at: n.isNotNull() & (at + years[0]).between(first, last))
+    asked = F.when(first <= last, F.slice("totals", first - years[0] + 1, last - first + 1))
     return (
         requests.join(per_prefix, "name_prefix", "left")
         .withColumn("asked", asked)
         .select(
             "request_id",
             F.coalesce("n_names", F.lit(0)).alias("n_names"),
-            F.when(F.size("asked") > 0, curve_total("asked")).alias("total"),
+            F.when(F.array_max("asked").isNotNull(), curve_total("asked")).alias("total"),
         )
     )

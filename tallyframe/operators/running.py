@@ -20,7 +20,7 @@ from tallyframe.cluster import materialize, small_table_rows, task_count
 # Result column -> (F.sum, F.min or F.max, the value that it aggregates).
 Aggregates = Mapping[str, tuple[Callable[[str], Column], Column]]
 
-_RANGES_PER_TASK = 4
+_RANGES_PER_TASK = 8
 _MAX_DEPTH = 14
 _SAMPLES_PER_RANGE = 16
 _MICROSECONDS = {

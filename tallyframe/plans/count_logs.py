@@ -1,4 +1,7 @@
-"""Queries over what earlier counting runs wrote (``count_log_lines``)."""
+"""Queries over what earlier counting runs wrote (``count_log_lines``).
+
+The command ``compact-counts`` reads such lines from the hour folders themselves.
+"""
 
 from __future__ import annotations
 

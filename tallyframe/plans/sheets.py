@@ -1,4 +1,9 @@
-"""Queries over the raw lines of name sheets (``csv_lines``) and exports (``export_lines``)."""
+"""Queries over the raw lines of name sheets (``csv_lines``) and exports (``export_lines``).
+
+The tables hold files line by line. The commands ``prepare-exports``, ``export-report``,
+``year-totals``, ``watch-year-totals``, ``prefix-total``, ``unpivot-sheets`` and
+``combine-sheets`` run the same jobs on the files themselves.
+"""
 
 from __future__ import annotations
 

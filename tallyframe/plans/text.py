@@ -1,4 +1,8 @@
-"""Queries over plain text (``text_lines``)."""
+"""Queries over plain text (``text_lines``).
+
+The table holds files line by line. The commands ``count-initials`` and ``count-words`` run the
+same counting jobs on folders of text files, the former also as a stream.
+"""
 
 from __future__ import annotations
 

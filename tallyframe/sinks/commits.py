@@ -69,7 +69,7 @@ class AppendTable:
         chosen = self.versions() if versions is None else versions
         if not chosen:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return self.spark.range(0).select(*nulls).filter("false")
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, chosen))
 
     def _folder(self, version: int) -> str:

@@ -92,5 +92,4 @@ def _append(lines: DataFrame, path: str, write_id: str | None, rows_per_file: in
     for partition in folders.list_names(spark, staging):
         if partition.startswith("hour_folder="):
             hour = partition.removeprefix("hour_folder=")
-            for name in folders.list_names(spark, f"{staging}/{partition}"):
-                folders.move(spark, f"{staging}/{partition}/{name}", f"{path}/{hour}/{name}")
+            folders.move_files(spark, f"{staging}/{partition}", f"{path}/{hour}")

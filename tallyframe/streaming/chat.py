@@ -21,7 +21,10 @@ def feed_table(spark: SparkSession, path: str) -> AppendTable:
 def start_feed(
     messages: DataFrame, sessions: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each new message to `feed_table`, once for every session that was connected."""
+    """Relay each arriving message to every session that was connected when it was sent.
+
+    Deliveries are appended to `feed_table`; a copy is never delivered, however late it comes.
+    """
     fresh = relayed(messages, "line")
     log = AppendTable(messages.sparkSession, f"{output}/relayed", fresh.schema)
     feed = feed_table(messages.sparkSession, output)
@@ -53,6 +56,9 @@ def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_hourly_traffic(
     messages: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `traffic_table` current; a late message corrects the hour in which it was sent."""
+    """Keep each hub's hourly traffic current as messages arrive.
+
+    A late message corrects the hour in which it was sent in `traffic_table`.
+    """
     table = traffic_table(messages.sparkSession, output)
     return start(hourly_traffic(messages), table.upsert, checkpoint_of(output), interval, "update")

@@ -105,6 +105,9 @@ def word_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_word_table(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `word_table` current, writing only the words that each batch changed."""
+    """Keep a count per word as text arrives.
+
+    Each batch writes only the words that it changed to `word_table`.
+    """
     table = word_table(lines.sparkSession, output)
     return start(words.word_history(lines), table.upsert, checkpoint_of(output), interval, "update")

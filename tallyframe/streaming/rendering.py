@@ -31,7 +31,10 @@ def answer_table(spark: SparkSession, path: str) -> AppendTable:
 def start_image_service(
     requests: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append exactly one image or one refusal per arriving request to `answer_table`."""
+    """Give each arriving request exactly one image or one refusal.
+
+    Both go to `answer_table`, in one commit per batch.
+    """
     answers = answer_table(requests.sparkSession, output)
 
     def answer(batch: DataFrame, number: int) -> None:
@@ -56,16 +59,17 @@ def set_aside_table(spark: SparkSession, path: str) -> AppendTable:
 def start_raster_gathering(
     row_results: DataFrame, requests: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each raster to `raster_table` in the batch that brings its last row.
+    """Gather image rows as they arrive, and release each raster with its last row.
 
     Pixels wait in a table and not in the state store, which holds only the keys needed to
     drop copies. So a row count per work tells when it is complete, and does so only once.
+    Only the batches that brought its rows are then read again, to fill `raster_table`.
     """
     spark, sizes = row_results.sparkSession, requests.select(*_SIZE)
     fresh = drop_copies(results.measured(row_results), ["work_id", "y"])
     received = AppendTable(spark, f"{output}/received", fresh.schema)
     rasters, set_aside = raster_table(spark, output), set_aside_table(spark, output)
-    progress_schema = f"{_RASTER}, n_rows bigint, first_batch bigint"
+    progress_schema = f"{_RASTER}, n_rows bigint, batches array<bigint>"
     progress = KeyedTable(spark, f"{output}/progress", progress_schema, ["work_id"])
 
     def gather(batch: DataFrame, number: int) -> None:
@@ -74,25 +78,26 @@ def start_raster_gathering(
             return
         checked = results.check_results(received.read([number]), sizes)
         set_aside.append(checked.filter("fault IS NOT NULL"), number)
-        arrived = checked.filter("fault IS NULL").selectExpr(
-            *_SIZE, "received_at AS completed_at", "1 AS n_rows", f"{number} AS first_batch"
-        )
-        touched = _sum_progress(arrived)
-        advanced = materialize(_sum_progress(touched.unionByName(progress.read(keys_of=touched))))
+        advanced = materialize(_advance(progress.read(), checked.filter("fault IS NULL"), number))
         complete = advanced.filter("n_rows = height")
-        oldest = complete.agg(F.coalesce(F.min("first_batch"), F.lit(number))).collect()[0][0]
-        rows = results.usable_results(received.read(range(oldest, number + 1)), complete)
+        needed = complete.select(F.explode("batches")).agg(F.collect_set("col")).collect()[0][0]
+        rows = results.usable_results(received.read(needed), complete)
         rasters.append(results.raster_strips(rows, *_SIZE, "completed_at"), number)
         progress.upsert(advanced, number)
 
     return start(fresh, gather, checkpoint_of(output), interval)
 
 
-def _sum_progress(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*_SIZE).agg(
-        F.max("completed_at").alias("completed_at"),
-        F.sum("n_rows").alias("n_rows"),
-        F.min("first_batch").alias("first_batch"),
+def _advance(progress: DataFrame, rows: DataFrame, number: int) -> DataFrame:
+    """The new progress of the works to which batch ``number`` brought these rows."""
+    added = rows.groupBy(*_SIZE).agg(
+        F.max("received_at").alias("last_at"), F.count("*").alias("n_added")
+    )
+    return added.join(progress, list(_SIZE), "left").selectExpr(
+        *_SIZE,
+        "greatest(completed_at, last_at) AS completed_at",
+        "coalesce(n_rows, 0) + n_added AS n_rows",
+        f"array_append(coalesce(batches, array()), {number}L) AS batches",
     )
 
 
@@ -117,8 +122,9 @@ def start_overdue_watch(
     patience_seconds: int = 60,
     band_rows: int = 1024,
 ) -> StreamingQuery:
-    """Keep `read_alerts` current from two streams that may be read in any order.
+    """Raise an alert for each render that still lacks rows a while after it was requested.
 
+    The two streams may be read in any order; `read_alerts` gives the current alerts.
     A row that was received in time but is read late withdraws its part of the alert. State
     is kept per band of rows, so that a tall image is no hot key; only such images need the
     stored figures of their other bands.

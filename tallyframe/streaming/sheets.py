@@ -18,7 +18,10 @@ def totals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_year_totals(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Add each batch's good lines to `totals_table`, and quarantine its bad ones."""
+    """Keep the year totals current as sheets arrive, and quarantine bad lines.
+
+    Each batch is added to `totals_table`.
+    """
     totals = totals_table(lines.sparkSession, output)
     refused = AppendTable(
         lines.sparkSession, quarantine_path(output, "lines"), bad_lines(lines).schema

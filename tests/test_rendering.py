@@ -92,6 +92,11 @@ def test_deepening_stops_long_before_a_huge_cap(spark):
     assert 1 < len(rounds) < 6
 
 
+def test_deepening_an_all_black_view_goes_up_to_the_largest_cap(spark):
+    rounds = render_stats.deepen(requests_for(spark, (2, 2, INT_MAX, 99.0, 0.0, 0.0))).collect()
+    assert sorted(rounds) == [(0, n, min(8 << n, INT_MAX), 4) for n in range(1, 29)]
+
+
 def test_stored_images_are_lossless_and_replaced_on_a_rerun(spark, tmp_path):
     views = [(300, 250, 30, 1.0, -0.5, 0.0), LONG_ROWS, (3, 3, 0, 1.0, 0.0, 0.0)]
     requests = [(work_id, START, *view) for work_id, view in enumerate(views)]

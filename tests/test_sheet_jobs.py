@@ -138,3 +138,10 @@ def test_shuffled_lines_are_written_in_order(spark, output, id_type):
 def test_an_output_that_overlaps_the_input_is_refused(sheets, tmp_path, target):
     assert main(["prepare-exports", sheets, f"{tmp_path}/{target}"]) == 1
     assert sorted(path.name for path in (tmp_path / "sheets").iterdir()) == ["a.csv", "b.csv"]
+
+
+def test_prepared_exports_feed_the_year_totals(tmp_path, output):
+    exports = text_files(tmp_path / "in", {name: [export_line("EVA")] for name in ("a", "b")})
+    assert main(["prepare-exports", exports, f"{tmp_path}/sheets"]) == 0
+    assert main(["year-totals", f"{tmp_path}/sheets", str(output)]) == 0
+    assert written_lines(output)[::116] == ["1900\t2", "2016\t4"]

@@ -1,5 +1,6 @@
 import itertools
 import re
+from pathlib import Path
 
 import pytest
 from hypothesis import given
@@ -56,9 +57,15 @@ def test_rolling_keeps_lines_whole_and_files_small(lengths, max_bytes):
 
 def test_a_write_that_stops_between_files_is_finished_by_its_replay(spark, tmp_path, monkeypatch):
     lines = spark.range(4, numPartitions=4).selectExpr("string(id) AS line")
-    moves = iter([folders.move, folders.move])
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(folders, "move", lambda *args: next(moves)(*args))
+
+    def move_two_and_stop(_, source, target):
+        Path(target).mkdir()
+        for file in sorted(Path(source).glob("part-*"))[:2]:
+            file.rename(Path(target, file.name))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "move_files", move_two_and_stop)
         hourly.write_hourly(lines, str(tmp_path), write_id="batch")
     monkeypatch.setattr(hourly, "current_hour", lambda: "2999-01-01--00")
     hourly.write_hourly(lines, str(tmp_path), write_id="batch")
