@@ -13,7 +13,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyframe.cluster import materialize, small_table_rows, task_count
 
@@ -23,10 +22,6 @@ Aggregates = Mapping[str, tuple[Callable[[str], Column], Column]]
 _RANGES_PER_TASK = 8
 _MAX_DEPTH = 14
 _SAMPLES_PER_RANGE = 16
-_MICROSECONDS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _SERIAL_BITS = 33
 
@@ -44,7 +39,7 @@ class Ranges:
     def sample(cls, like: DataFrame, columns: Sequence[str], always: bool = False) -> Ranges:
         """Ranges that rise with ``columns`` and cut ``like`` into even parts, unless it is small.
 
-        The cuts come from a sample of bounded size and are then fixed in the plan, so a retried
+        The cuts come from a sample of bounded size and are then stored, so that a retried
         task finds the same ranges. They affect only balance, never results, so ``like`` may be
         any cheap table of similar size and spread; if its rows are yet to be multiplied,
         ask for cuts ``always``.
@@ -53,13 +48,12 @@ class Ranges:
         if n_rows <= small_table_rows(spark) and not always:
             return cls()
         depth = min((_RANGES_PER_TASK * task_count(spark) - 1).bit_length(), _MAX_DEPTH)
-        population = like.select(*columns)
-        sample = population.sample(min(1.0, (_SAMPLES_PER_RANGE << depth) / n_rows), seed=0)
+        fraction = min(1.0, (_SAMPLES_PER_RANGE << depth) / n_rows)
+        sample = like.select(*columns).sample(fraction, seed=0)
         in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("rows"))
         nth_start = f"n -> get(rows, int(n * size(rows) >> {depth}))"
         starts = f"transform(sequence(0L, {(1 << depth) - 1}), {nth_start})"
-        as_json = in_order.select(F.to_json(F.expr(starts), _MICROSECONDS)).collect()[0][0]
-        cuts = F.from_json(F.lit(as_json), ArrayType(population.schema), _MICROSECONDS)
+        cuts = materialize(in_order.selectExpr(f"{starts} AS cuts")).scalar()
 
         # A binary search, unrolled so that it runs in generated code.
         steps = [{"_range": F.lit(0)}]
