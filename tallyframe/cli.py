@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import re
+import sys
 import traceback
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -21,6 +22,7 @@ from tallyframe.folders import require_apart
 from tallyframe.jobs import chat, counting, names, register, rendering, sheets
 from tallyframe.models import era, forecast, generations, render_cost
 from tallyframe.plans.catalog import PLANS
+from tallyframe.sinks.quarantine import quarantine_sizes
 from tallyframe.sources.lines import read_hour_folders, read_lines, read_numbered_lines, watch_lines
 from tallyframe.sources.tables import read_table, watch_table
 from tallyframe.streaming import chat as chat_streams
@@ -216,6 +218,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         outcome = args.run(spark, args)
         if isinstance(outcome, StreamingQuery):
             outcome.awaitTermination()
+        if "output" in args:
+            for path, n_rows in quarantine_sizes(spark, args.output).items():
+                print(f"quarantined: {n_rows} in {path}", file=sys.stderr)
     except Exception:
         traceback.print_exc()
         return 1

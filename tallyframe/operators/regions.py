@@ -30,27 +30,29 @@ def capped_regions(
     usable = usable_results(results, requests)
     rows = usable.select("work_id", "y", "width", "max_iterations", "pixels")
     runs = rows.mapInArrow(_find_runs, "work_id bigint, y int, width int, cuts array<int>")
+    labelled = _bands(runs, band_pixels).mapInArrow(_label_bands, f"{_REGION}, seams array<bigint>")
+    pieces = materialize(labelled.withColumn("node", F.monotonically_increasing_id()))
+    inner = pieces.filter(F.size("seams") == 0).drop("seams", "node")
+    return inner.unionByName(_join_pieces(pieces.filter(F.size("seams") > 0)))
+
+
+def _bands(runs: DataFrame, band_pixels: int) -> DataFrame:
+    """The distinct ``rows`` of each band in order. A seam row is also lent to the band above."""
     band_rows = f"greatest({band_pixels} div width, 1)"
     is_seam = F.expr(f"y > 0 AND y % {band_rows} = 0")
     own_band = F.expr(f"y div {band_rows}")
     in_bands = F.when(is_seam, F.array(own_band - 1, own_band)).otherwise(F.array(own_band))
     is_own = own_band == F.col("band")
     band_row = F.struct("y", is_seam.alias("is_seam"), is_own.alias("is_own"), "cuts")
-    bands = (
+    return (
         runs.withColumn("band", F.explode(in_bands))
         .groupBy("work_id", "band")
         .agg(F.sort_array(F.collect_set(band_row)).alias("rows"))
     )
-    pieces = materialize(
-        bands.mapInArrow(_label_bands, f"{_REGION}, seams array<bigint>").withColumn(
-            "node", F.monotonically_increasing_id()
-        )
-    )
-    inner = pieces.filter(F.size("seams") == 0).drop("seams", "node")
-    return inner.unionByName(_join_pieces(pieces.filter(F.size("seams") > 0)))
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
+    """Merge pieces into regions. Every run on a seam belongs to exactly two pieces."""
     links = (
         pieces.select("work_id", "node", F.explode("seams").alias("run"))
         .groupBy("work_id", "run")
@@ -112,10 +114,12 @@ def _label_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last = rows.field("cuts").flatten().to_numpy().reshape(-1, 2).T
         has_row_above = np.r_[False, (np.diff(y) == 1) & (np.diff(band) == 0)]
         touching = _touching_runs(row, first, last, has_row_above)
+        # Runs are in row-major order, so the lowest run of a piece is its top left one.
         tops, piece = np.unique(lowest_connected(len(row), *touching), return_inverse=True)
 
         by_piece = np.argsort(piece, kind="stable")
         starts = np.searchsorted(piece[by_piece], np.arange(len(tops)))
+        # A lent row's pixels are counted by the band that owns it.
         sizes = (last - first + 1).astype(np.int64) * is_own[row]
         on_seam = by_piece[is_seam[row[by_piece]]]
         seams = y[row[on_seam]].astype(np.int64) << _X_BITS | first[on_seam]

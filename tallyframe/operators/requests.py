@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.plane import VIEW, is_finite, pixel_count
+from tallyframe.operators.keyed import drop_copies
 from tallyframe.operators.running import sort_and_number
 
 # Request column -> its name in a query string.
@@ -65,7 +66,7 @@ def parse_calls(calls: DataFrame) -> DataFrame:
         for column, name in _PARAMETERS.items()
     }
     parsed = (
-        calls.distinct()
+        drop_copies(calls, ["call_id"])
         .withColumn("given", F.struct(*(texts.alias(column) for column, texts in given.items())))
         .withColumns({column: _value(column, F.get(f"given.{column}", 0)) for column in VIEW})
     )

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.cluster import small_table_rows
+from tallyframe.cluster import materialize, small_table_rows
 from tallyframe.functions.arrays import has_no_nulls
 from tallyframe.functions.clock import micros_between
 from tallyframe.operators.running import Ranges, running
 
+SIZE = ("work_id", "width", "height")
+
 _ROWS_PER_RANGE = 1 << 14
 _ROWS_PER_LANE = 64
 _MAX_LANES = 4096
@@ -65,16 +67,24 @@ def usable_results(results: DataFrame, requests: DataFrame) -> DataFrame:
     return check_results(results, requests).filter(F.col("fault").isNull()).drop("fault")
 
 
+def _complete_rows(results: DataFrame, requests: DataFrame) -> DataFrame:
+    """The distinct rows of the requests that have them all; no other image is ever gathered."""
+    present = usable_results(results, requests).select(*SIZE, "y").distinct()
+    complete = materialize(present.groupBy(*SIZE).count().filter("count = height"))
+    return usable_results(results, complete).select(*SIZE, "y", "pixels").distinct()
+
+
 def assemble_rasters(results: DataFrame, requests: DataFrame) -> DataFrame:
     """``(work_id, width, height, pixels)``, row-major, for requests that have all their rows.
 
-    Rows are counted first, so those of unfinished images are never gathered. A finished one
-    becomes a single value and has to fit in a task; `raster_strips` has no such limit.
+    A raster is a single value and has to fit in a task; `assemble_strips` has no such limit.
     """
-    size = ["work_id", "width", "height"]
-    rows = usable_results(results, requests).select(*size, "y", "pixels").distinct()
-    complete = rows.groupBy(*size).count().filter("count = height")
-    return rows.join(complete, size, "left_semi").groupBy(*size).agg(_row_major())
+    return _complete_rows(results, requests).groupBy(*SIZE).agg(_row_major())
+
+
+def assemble_strips(results: DataFrame, requests: DataFrame, strip_pixels: int) -> DataFrame:
+    """`assemble_rasters` in pieces of whole rows, each from its ``y`` on."""
+    return raster_strips(_complete_rows(results, requests), *SIZE, strip_pixels=strip_pixels)
 
 
 def raster_strips(rows: DataFrame, *keys: str, strip_pixels: int = 1 << 21) -> DataFrame:

@@ -20,6 +20,7 @@ from tallyframe.cluster import materialize, small_table_rows, task_count
 Aggregates = Mapping[str, tuple[Callable[[str], Column], Column]]
 
 _RANGES_PER_TASK = 8
+# There are 2 ** depth ranges, so the sample has about 260,000 rows at the very most.
 _MAX_DEPTH = 14
 _SAMPLES_PER_RANGE = 16
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.

@@ -80,17 +80,20 @@ def _signatures(counts: pa.Array, orderings: int) -> pa.Array:
 
 
 def _nearest_in_block(block: pa.Table, k: int) -> pa.Table:
+    """Each name's ``k`` best in its block: chosen in single precision, then scored in double."""
     curves = _matrix(block["counts"].combine_chunks())
     curves /= np.linalg.norm(curves, axis=1, keepdims=True)
-    cosines = curves @ curves.T
-    np.fill_diagonal(cosines, -1.0)
-    k = min(k, len(curves) - 1)
-    own = np.repeat(np.arange(len(curves)), k)
-    other = np.argpartition(-cosines, k, axis=1)[:, :k].ravel()
+    rough, everyone = curves.astype(np.float32), np.arange(len(curves))
+    scores = rough @ rough.T
+    chosen = [everyone]
+    for _ in range(min(k, len(curves) - 1)):
+        scores[everyone, chosen[-1]] = -1.0
+        chosen.append(scores.argmax(axis=1))
+    own, other = np.tile(everyone, len(chosen) - 1), np.concatenate(chosen)[len(curves) :]
     return pa.table(
         {
             "given_name": block["given_name"].take(own),
             "similar_name": block["given_name"].take(other),
-            "similarity": np.minimum(cosines[own, other], 1.0),
+            "similarity": np.minimum(np.vecdot(curves[own], curves[other]), 1.0),
         }
     )

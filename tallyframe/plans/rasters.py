@@ -39,6 +39,17 @@ SELECT work_id, width, height, flatten(list(pixels ORDER BY y)) AS pixels
 FROM usable GROUP BY work_id, width, height HAVING count(*) = height"""
 
 
+def raster_strips(spark: SparkSession, tables: str) -> DataFrame:
+    """Each complete raster in strips of up to 4,096 pixels or one row, so that any size fits."""
+    return results.assemble_strips(*_inputs(spark, tables), strip_pixels=4096)
+
+
+RASTER_STRIPS_SQL = f"""WITH {_USABLE}
+SELECT work_id, width, height, min(y) AS y, flatten(list(pixels ORDER BY y)) AS pixels
+FROM (SELECT * FROM usable QUALIFY count(*) OVER (PARTITION BY work_id) = height)
+GROUP BY work_id, width, height, y // greatest(4096 // width, 1)"""
+
+
 def raster_gather_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The checksums of the rasters released while all rows arrived as a stream."""
     rows, output = load_stream(spark, tables, "row_results"), scratch_path(spark, "rasters")

@@ -1,8 +1,10 @@
-"""Where batch jobs put the input that they refuse."""
+"""Where jobs put the input that they refuse."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyframe.folders import list_names
 
 
 class BadInputError(ValueError):
@@ -19,6 +21,13 @@ def quarantine(refused: DataFrame, output: str, kind: str) -> None:
     refused.write.parquet(quarantine_path(output, kind), mode="overwrite")
 
 
+def quarantine_sizes(spark: SparkSession, output: str) -> dict[str, int]:
+    """The number of rows in each of an output's quarantine folders."""
+    kinds = list_names(spark, quarantine_path(output, ""))
+    paths = (quarantine_path(output, kind) for kind in kinds)
+    return {path: spark.read.parquet(path).count() for path in paths}
+
+
 def fail_on_any(refused: DataFrame) -> None:
     """Raise `BadInputError` with one of the refused rows, if there are any."""
     example = refused.first()

@@ -13,11 +13,11 @@ from tallyframe.operators import results
 from tallyframe.operators.images import render_images
 from tallyframe.operators.keyed import drop_copies
 from tallyframe.operators.requests import refused_requests
+from tallyframe.operators.results import SIZE
 from tallyframe.operators.sequences import explode_range
 from tallyframe.sinks.commits import AppendTable, KeyedTable
 from tallyframe.streaming.batches import checkpoint_of, start
 
-_SIZE = ("work_id", "width", "height")
 _RASTER = "work_id bigint, width int, height int, completed_at timestamp_ntz"
 _ALERT = "work_id bigint, deadline timestamp_ntz, rows_missing bigint"
 
@@ -65,7 +65,7 @@ def start_raster_gathering(
     drop copies. So a row count per work tells when it is complete, and does so only once.
     Only the batches that brought its rows are then read again, to fill `raster_table`.
     """
-    spark, sizes = row_results.sparkSession, requests.select(*_SIZE)
+    spark, sizes = row_results.sparkSession, requests.select(*SIZE)
     fresh = drop_copies(results.measured(row_results), ["work_id", "y"])
     received = AppendTable(spark, f"{output}/received", fresh.schema)
     rasters, set_aside = raster_table(spark, output), set_aside_table(spark, output)
@@ -82,7 +82,7 @@ def start_raster_gathering(
         complete = advanced.filter("n_rows = height")
         needed = complete.select(F.explode("batches")).agg(F.collect_set("col")).collect()[0][0]
         rows = results.usable_results(received.read(needed), complete)
-        rasters.append(results.raster_strips(rows, *_SIZE, "completed_at"), number)
+        rasters.append(results.raster_strips(rows, *SIZE, "completed_at"), number)
         progress.upsert(advanced, number)
 
     return start(fresh, gather, checkpoint_of(output), interval)
@@ -90,11 +90,11 @@ def start_raster_gathering(
 
 def _advance(progress: DataFrame, rows: DataFrame, number: int) -> DataFrame:
     """The new progress of the works to which batch ``number`` brought these rows."""
-    added = rows.groupBy(*_SIZE).agg(
+    added = rows.groupBy(*SIZE).agg(
         F.max("received_at").alias("last_at"), F.count("*").alias("n_added")
     )
-    return added.join(progress, list(_SIZE), "left").selectExpr(
-        *_SIZE,
+    return added.join(progress, list(SIZE), "left").selectExpr(
+        *SIZE,
         "greatest(completed_at, last_at) AS completed_at",
         "coalesce(n_rows, 0) + n_added AS n_rows",
         f"array_append(coalesce(batches, array()), {number}L) AS batches",
@@ -152,7 +152,7 @@ def _missing_per_band(
     row_results: DataFrame, requests: DataFrame, patience_seconds: int, band_rows: int
 ) -> DataFrame:
     deadline = f"requested_at + INTERVAL {patience_seconds} SECONDS AS deadline"
-    waiting = results.sized_requests(requests).selectExpr(*_SIZE, deadline)
+    waiting = results.sized_requests(requests).selectExpr(*SIZE, deadline)
     arrivals = results.measured(row_results.filter("y >= 0")).selectExpr(
         "work_id", f"y - y % {band_rows} AS y0", "struct(y, length, received_at) AS arrival"
     )

@@ -82,8 +82,9 @@ def test_sheets_combine_by_label(spark, tmp_path, output):
     assert quarantined(spark, output, "files").collect() == [("c", "JMÉNO,x", "unexpected_header")]
 
 
-def test_sheets_unpivot_into_a_table(spark, sheets, output):
+def test_sheets_unpivot_into_a_table(spark, sheets, output, capsys):
     assert main(["unpivot-sheets", sheets, str(output)]) == 0
+    assert f"quarantined: 1 in {output}" in capsys.readouterr().err
     assert spark.read.parquet(f"{output}/cells").count() == 3 * 117
     assert [row[:2] for row in quarantined(spark, output, "lines").collect()] == [("a.csv", 3)]
 
