@@ -35,14 +35,13 @@ def report_year_totals(
     """Total the people born in each year, taking years from the positions of fields.
 
     Writes ``year<TAB>total`` lines, in year order, into a folder that must be new.
-    Bad lines are quarantined; if ``strict``, the first one fails the job before it writes.
+    Bad lines are quarantined; if ``strict``, any one fails the job before it writes.
     """
     require_absent(lines.sparkSession, output)
-    bad = positional.bad_lines(lines, years)
+    totals, bad = positional.tally_years(lines, years)
     if strict:
         fail_on_any(bad)
-    totals = positional.year_totals(lines, years).select("year", "total")
-    write_key_value(sort_by_key(totals, "year"), output)
+    write_key_value(sort_by_key(totals.select("year", "total"), "year"), output)
     if not strict:
         quarantine(bad, output, "lines")
 
@@ -58,15 +57,15 @@ def report_prefix_total(
     """
     if year not in YEARS:
         raise ValueError(f"name sheets have no year {year}")
-    headers = materialize(labelled.file_headers(lines))
-    refused = labelled.refused_files(headers, labelled.is_standard_header())
+    digest = materialize(labelled.digest_for_prefix(lines, prefix, year))
+    refused = labelled.refused_files(labelled.first_headers(digest), labelled.is_standard_header())
     if strict:
         fail_on_any(refused)
-    total = materialize(labelled.prefix_total(lines, headers, prefix, year))
+    total = materialize(labelled.prefix_total(digest, year))
     write_csv(total.agg(F.sum("total").alias(f"sum({year})")), f"{output}/csv")
     write_tuples(total, f"{output}/tuples")
     quarantine(refused, output, "files")
-    quarantine(labelled.badly_quoted(lines), output, "lines")
+    quarantine(labelled.badly_quoted(digest), output, "lines")
     return total
 
 

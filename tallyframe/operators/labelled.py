@@ -21,20 +21,28 @@ from tallyframe.operators.keyed import sum_by_key
 from tallyframe.operators.positional import (
     HEADER_PREFIX,
     clean_lines,
-    parse_counts,
     parse_positional,
     skip_header,
 )
 from tallyframe.operators.wide import NAME_LABEL, YEARS, explode_cells
 
 
+def _with_header(lines: DataFrame) -> DataFrame:
+    """The cleaned lines with ``header``: the line itself if it is one, else null."""
+    header = F.when(F.col("line").startswith(HEADER_PREFIX), F.col("line"))
+    return clean_lines(lines).withColumn("header", header)
+
+
+def first_headers(candidates: DataFrame) -> DataFrame:
+    """Reduce ``(file_id, line_no, header)`` to each file's ``header`` at its lowest line."""
+    return candidates.groupBy("file_id").agg(F.min_by("header", "line_no").alias("header"))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """``(file_id, header)`` per file; ``header`` is null unless the first line is one."""
-    header = F.when(F.col("line").startswith(HEADER_PREFIX), F.col("line"))
-    candidates = clean_lines(lines).select("file_id", "line_no", header.alias("header"))
     # A hash aggregate thins the rows out before `min_by`, which has to sort for a text result.
-    firsts = candidates.groupBy("file_id", "header").agg(F.min("line_no").alias("line_no"))
-    return firsts.groupBy("file_id").agg(F.min_by("header", "line_no").alias("header"))
+    earliest = F.min("line_no").alias("line_no")
+    return first_headers(_with_header(lines).groupBy("file_id", "header").agg(earliest))
 
 
 def is_standard_header(years: range = YEARS) -> Column:
@@ -58,12 +66,6 @@ def refused_files(headers: DataFrame, is_usable: Column) -> DataFrame:
     return headers.filter(~is_usable).withColumn("reason", reason)
 
 
-def badly_quoted(lines: DataFrame) -> DataFrame:
-    """The lines that are no complete CSV record."""
-    broken = skip_header(lines).filter(~is_well_quoted(F.col("line")))
-    return broken.withColumn("reason", F.lit("broken_quoting"))
-
-
 def _labels(headers: DataFrame) -> DataFrame:
     return headers.select("file_id", F.posexplode(F.split("header", ",")).alias("field", "label"))
 
@@ -112,19 +114,41 @@ def totals_by_label(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def prefix_total(
-    lines: DataFrame, headers: DataFrame, prefix: str, year: int, years: range = YEARS
-) -> DataFrame:
-    """``(year, total)`` for a name prefix in files with the standard header, if any name has it."""
-    line = F.col("line")
-    candidates = skip_header(lines).filter(line.startswith(prefix) | line.startswith('"'))
-    matching = candidates.select("file_id", unquoted_fields(line).alias("fields")).filter(
-        F.col("fields")[0].startswith(prefix)
+def digest_for_prefix(lines: DataFrame, prefix: str, year: int) -> DataFrame:
+    """Boil the lines down, in one scan, to what a prefix total and its quarantines need.
+
+    Per file, that is a row for each different ``header``, one for each ``broken`` line, and
+    one with the ``total`` of the records that ``match``, assuming the standard header.
+    """
+    line, is_record = F.col("line"), F.col("header").isNull()
+    is_broken = is_record & ~is_well_quoted(line)
+    may_match = is_record & (line.startswith(prefix) | line.startswith('"'))
+    is_match = F.col("values")[0].startswith(prefix)
+    cell = as_integer(F.get("values", YEARS.index(year) + 1))
+    return (
+        _with_header(lines)
+        .withColumn("broken", F.when(is_broken, F.struct("line_no", "line")))
+        .withColumn("values", F.when(may_match, unquoted_fields(line)))
+        .groupBy("file_id", "header", "broken")
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.bool_or(is_match).alias("match"),
+            F.sum(F.when(is_match, cell)).alias("total"),
+        )
     )
-    cells = matching.select("file_id", F.get("fields", years.index(year) + 1).alias("text"))
-    per_file = sum_by_key(parse_counts(cells, ["text"], strict=False), "file_id", "text")
-    accepted = per_file.join(headers.filter(is_standard_header(years)), "file_id", "left_semi")
-    return sum_by_key(accepted.withColumn("year", F.lit(str(year))), "year", "total")
+
+
+def prefix_total(digest: DataFrame, year: int) -> DataFrame:
+    """``(year, total)`` over a digest's files with the standard header, if any record matches."""
+    accepted = first_headers(digest).filter(is_standard_header())
+    matches = digest.filter("match").join(accepted, "file_id", "left_semi")
+    return sum_by_key(matches.withColumn("year", F.lit(str(year))), "year", "total")
+
+
+def badly_quoted(digest: DataFrame) -> DataFrame:
+    """A digest's lines that are no complete CSV record."""
+    broken = digest.filter("broken IS NOT NULL")
+    return broken.selectExpr("file_id", "broken.*", "'broken_quoting' AS reason")
 
 
 def compare_readings(lines: DataFrame, year: int, years: range = YEARS) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.cluster import materialize
 from tallyframe.functions.csv import all_integers, as_integer, clean_line
 from tallyframe.operators.wide import NAME_LABEL, YEARS, explode_cells, year_label
 
@@ -60,28 +61,29 @@ def with_cells(rows: DataFrame, first_field: int, n_cells: int) -> DataFrame:
 
 
 def parse_positional(lines: DataFrame, years: range = YEARS) -> DataFrame:
-    """Add ``fields``, ``given_name``, and either ``cells`` or the ``reason`` for having none."""
+    """Add ``fields``, ``given_name`` and ``cells``, which is null for a bad line."""
     parsed = with_cells(split_fields(skip_header(lines)), 2, len(years))
-    reason = F.when(F.size("fields") <= len(years), "short").when(
-        F.col("cells").isNull(), "not_integer"
-    )
-    return parsed.withColumns({"given_name": F.col("fields")[0], "reason": reason})
+    return parsed.withColumn("given_name", F.col("fields")[0])
 
 
 def bad_lines(lines: DataFrame, years: range = YEARS) -> DataFrame:
     """The lines that cannot be read, with ``n_fields``, ``reason`` and their first bad cell."""
     # One match clears the plainly good lines, so that only the few others are taken apart.
     plainly_good = rf"\A[^,]*+(?:,\d{{1,9}}+){{{len(years)}}}+(?:,|\r?\z)"
-    suspects = lines.filter(~F.col("line").rlike(plainly_good))
-    bad = parse_positional(suspects, years).filter(F.col("cells").isNull())
+    suspects = split_fields(skip_header(lines.filter(~F.col("line").rlike(plainly_good))))
+    is_short = F.size("fields") <= len(years)
     failing = F.transform(F.slice("fields", 2, len(years)), lambda text: as_integer(text).isNull())
-    first_bad = F.when(F.col("reason") == "not_integer", F.array_position(failing, True))
-    return bad.withColumn("first_bad", first_bad.cast("int")).select(
-        *lines.columns,
-        F.size("fields").alias("n_fields"),
-        "reason",
-        year_label(years, F.col("first_bad") - 1).alias("bad_year"),
-        F.get("fields", "first_bad").alias("bad_text"),
+    first_bad = F.when(~is_short, F.array_position(failing, True).cast("int"))
+    return (
+        suspects.withColumn("first_bad", first_bad)
+        .filter("NOT first_bad <=> 0")
+        .select(
+            *lines.columns,
+            F.size("fields").alias("n_fields"),
+            F.when(is_short, "short").otherwise("not_integer").alias("reason"),
+            year_label(years, F.col("first_bad") - 1).alias("bad_year"),
+            F.get("fields", "first_bad").alias("bad_text"),
+        )
     )
 
 
@@ -92,10 +94,23 @@ def unpivot_positional(lines: DataFrame, years: range = YEARS) -> DataFrame:
     return cells.select(*keep, year_label(years), "given_name", F.col("n").cast("bigint"))
 
 
-def year_totals(lines: DataFrame, years: range = YEARS) -> DataFrame:
-    """``(year, total, n_lines)`` over the good lines; ``n_lines`` counts the non-zero cells."""
-    cells = explode_cells(parse_positional(lines, years), "cells")
-    totals = cells.groupBy("position").agg(
-        F.sum("n").alias("total"), F.count_if(F.col("n") != 0).alias("n_lines")
+def tally_years(lines: DataFrame, years: range = YEARS) -> tuple[DataFrame, DataFrame]:
+    """``(year, total, n_lines)`` over the good lines, and the `bad_lines`, from one reading.
+
+    ``n_lines`` counts the non-zero cells. Bad lines pass through the aggregation as groups
+    of their own, equal ones counted in ``n_copies``, which spares a second scan.
+    """
+    parsed = parse_positional(lines.withColumn("raw", F.struct(*lines.columns)), years)
+    tally = materialize(
+        parsed.selectExpr("cells", "if(cells IS NULL, raw, NULL) AS refused")
+        .selectExpr("refused", "posexplode_outer(cells) AS (position, n)")
+        .groupBy("position", "refused")
+        .agg(
+            F.sum("n").alias("total"),
+            F.count_if(F.col("n") != 0).alias("n_lines"),
+            F.count("*").alias("n_copies"),
+        )
     )
-    return totals.select(year_label(years), "total", "n_lines")
+    totals = tally.filter("refused IS NULL").select(year_label(years), "total", "n_lines")
+    refused = tally.filter("refused IS NOT NULL").select("refused.*", "n_copies")
+    return totals, bad_lines(refused, years)

@@ -23,30 +23,29 @@ _POSITIVE = (*_WHOLE, "zoom")
 _DIGITS = r"\A[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
-
-def _status() -> Column:
-    return (
-        F.when((F.col("width") < 1) | (F.col("height") < 1), "bad_size")
-        .when(F.col("max_iterations") < 1, "bad_cap")
-        .when((F.col("zoom") <= 0) | ~is_finite(F.col("zoom")), "bad_zoom")
-        .when(~is_finite(F.col("offset_x")) | ~is_finite(F.col("offset_y")), "bad_offset")
-        .otherwise("ok")
-    )
+# Spark orders NaN above infinity, so comparing with infinity catches both.
+_STATUS = """CASE
+    WHEN width < 1 OR height < 1 THEN 'bad_size'
+    WHEN max_iterations < 1 THEN 'bad_cap'
+    WHEN zoom <= 0 OR zoom >= double('inf') THEN 'bad_zoom'
+    WHEN greatest(abs(offset_x), abs(offset_y)) >= double('inf') THEN 'bad_offset'
+    ELSE 'ok'
+END"""
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """``(work_id, status, n_pixels)``: ``ok`` and the size, or the request's first fault."""
-    n_pixels = F.when(_status() == "ok", pixel_count())
-    return requests.select("work_id", _status().alias("status"), n_pixels.alias("n_pixels"))
+    n_pixels = F.when(F.col("status") == "ok", pixel_count()).alias("n_pixels")
+    return requests.withColumn("status", F.expr(_STATUS)).select("work_id", "status", n_pixels)
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
-    return requests.filter(_status() == "ok")
+    return requests.filter(f"{_STATUS} = 'ok'")
 
 
 def refused_requests(requests: DataFrame) -> DataFrame:
     """The requests that cannot be rendered, with the ``reason``."""
-    return requests.withColumn("reason", _status()).filter(F.col("reason") != "ok")
+    return requests.withColumn("reason", F.expr(_STATUS)).filter("reason != 'ok'")
 
 
 def distinct_views(requests: DataFrame) -> DataFrame:

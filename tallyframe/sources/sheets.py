@@ -46,7 +46,7 @@ def read_positional_csv(
     pruning cannot remove it.
     """
     parsed = parse_positional(read_lines(spark, paths), years)
-    fault = F.format_string("%s line in %s: %s", "reason", "file_path", "line")
+    fault = F.format_string("bad line in %s: %s", "file_path", "line")
     is_good = F.col("cells").isNotNull()
     checked = parsed.filter(F.assert_true(is_good, fault).isNull() if strict else is_good)
     return cells_to_columns(checked, "given_name", years)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyframe.operators.positional import bad_lines, year_totals
+from tallyframe.operators.positional import tally_years
 from tallyframe.sinks.commits import AppendTable, KeyedTable
 from tallyframe.sinks.quarantine import quarantine_path
 from tallyframe.streaming.batches import checkpoint_of, start
@@ -23,13 +23,12 @@ def start_year_totals(lines: DataFrame, output: str, interval: str | None = None
     Each batch is added to `totals_table`.
     """
     totals = totals_table(lines.sparkSession, output)
-    refused = AppendTable(
-        lines.sparkSession, quarantine_path(output, "lines"), bad_lines(lines).schema
-    )
 
     def add(batch: DataFrame, number: int) -> None:
-        refused.append(bad_lines(batch), number)
-        both = year_totals(batch).unionByName(totals.read())
+        added, bad = tally_years(batch)
+        refused = AppendTable(lines.sparkSession, quarantine_path(output, "lines"), bad.schema)
+        refused.append(bad, number)
+        both = added.unionByName(totals.read())
         sums = (F.sum(column).alias(column) for column in ("total", "n_lines"))
         totals.upsert(both.groupBy("year").agg(*sums), number)
 

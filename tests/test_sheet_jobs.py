@@ -5,11 +5,12 @@ import csv
 import pytest
 
 from tallyframe.cli import main
-from tallyframe.jobs.sheets import prepare_exports
-from tallyframe.plans.sheets import PREFIX_TOTAL_JOB_SQL, YEAR_TOTALS_JOB_SQL
+from tallyframe.jobs.sheets import prepare_exports, report_year_totals
+from tallyframe.plans.sheets import CSV_BAD_LINES_SQL, PREFIX_TOTAL_JOB_SQL, YEAR_TOTALS_JOB_SQL
+from tallyframe.sources.tables import load
 from tallyframe.streaming.sheets import totals_table
 from tests.awkward import HEADER, export_line, sheet_line
-from tests.compare import run_sql
+from tests.compare import assert_matches_sql, run_sql
 from tests.helpers import bag, quarantined, settings, table_rows, write_files, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -146,3 +147,17 @@ def test_prepared_exports_feed_the_year_totals(tmp_path, output):
     assert main(["prepare-exports", exports, f"{tmp_path}/sheets"]) == 0
     assert main(["year-totals", f"{tmp_path}/sheets", str(output)]) == 0
     assert written_lines(output)[::116] == ["1900\t2", "2016\t4"]
+
+
+def test_the_quarantine_holds_every_bad_line_with_its_copies(spark, awkward_tables, output):
+    report_year_totals(load(spark, awkward_tables, "csv_lines").select("line"), str(output))
+    each = quarantined(spark, output, "lines").selectExpr("*", "explode(sequence(1, n_copies))")
+    expected = f"SELECT * EXCLUDE (file_id, line_no) FROM ({CSV_BAD_LINES_SQL})"
+    assert_matches_sql(each.drop("line", "n_copies", "col"), expected, awkward_tables)
+
+
+def test_prepared_and_quarantined_lines_are_all_lines(spark, awkward_tables, output):
+    lines = load(spark, awkward_tables, "export_lines")
+    prepared = prepare_exports(lines, str(output))
+    both = prepared.unionByName(quarantined(spark, output, "lines").drop("reason"))
+    assert bag(both.drop("line")) == bag(lines.drop("line"))
