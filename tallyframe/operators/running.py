@@ -56,11 +56,13 @@ class Ranges:
         starts = f"transform(sequence(0L, {(1 << depth) - 1}), {nth_start})"
         cuts = materialize(in_order.selectExpr(f"{starts} AS cuts")).scalar()
 
-        # A binary search, unrolled so that it runs in generated code.
-        steps = [{"_range": F.lit(0)}]
-        for stride in (1 << bit for bit in reversed(range(depth))):
-            steps.append({"_cut": F.get(cuts, F.expr(f"_range + {stride}"))})
-            steps.append({"_range": F.expr(f"_range + if({_reaches_cut(columns)}, {stride}, 0)")})
+        # A binary search, unrolled so that it runs in generated code. Comparing whole structs
+        # keeps each step to one call; column by column, the method gets too long to compile.
+        steps = [{"_range": F.lit(0), "_position": F.struct(*columns)}]
+        for bit in reversed(range(depth)):
+            further = F.expr(f"_range + {1 << bit}")
+            is_reached = F.get(cuts, further) <= F.col("_position")
+            steps.append({"_range": F.when(is_reached, further).otherwise(F.col("_range"))})
         return cls(tuple(steps))
 
     @classmethod
@@ -71,16 +73,7 @@ class Ranges:
     def assign(self, rows: DataFrame, name: str = "_range") -> DataFrame:
         """Add each row's range number as a column."""
         numbered = reduce(lambda table, step: table.withColumns(step), self.steps, rows)
-        return numbered.drop("_cut").withColumnRenamed("_range", name)
-
-
-def _reaches_cut(columns: Sequence[str]) -> str:
-    """SQL for whether a row sorts at or after ``_cut``, with nulls first."""
-    first_difference = (
-        f"WHEN NOT _cut.{name} <=> {name} THEN _cut.{name} IS NULL OR _cut.{name} < {name}"
-        for name in map("`{}`".format, columns)
-    )
-    return f"CASE {' '.join(first_difference)} ELSE true END"
+        return numbered.drop("_position").withColumnRenamed("_range", name)
 
 
 def running(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.cluster import materialize, scratch_path, shared_folder
 from tallyframe.operators import delivery, results, wide
 from tallyframe.operators.keyed import join_back
+from tallyframe.operators.running import Ranges
 from tallyframe.plans.catalog import PLANS
 from tallyframe.sources.tables import load
 from tests.helpers import physical_plan, settings
@@ -52,6 +53,17 @@ def test_many_requests_are_not_broadcast_or_joined_by_work_alone(spark, small_ta
     assert "Broadcast" not in plan and re.search(r"SortMergeJoin \[work_id#\d+L, lane#", plan)
 
 
+def test_the_search_among_a_large_clusters_ranges_stays_small(spark, small_tables):
+    lines = load(spark, small_tables, "text_lines")
+    wide_cluster = {"spark.sql.shuffle.partitions": 4000, "spark.sql.adaptive.enabled": False}
+    with settings(spark, wide_cluster):
+        ranged = Ranges.sample(lines, lines.columns, always=True).assign(lines)
+        code = spark._jvm.PythonSQLUtils.explainString(ranged._jdf.queryExecution(), "codegen")
+    assert len(physical_plan(ranged)) < 50_000
+    # The JVM leaves methods of more than 8,000 bytes to its interpreter.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
 def test_joining_figures_back_splits_a_hot_key(spark, as_if_large):
     rows = spark.range(60_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     eager = {
