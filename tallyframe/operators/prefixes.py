@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.keyed import likely_members
+from tallyframe.operators.keyed import join_back, likely_members
 from tallyframe.operators.names import curve_total, named
 from tallyframe.operators.wide import explode_cells, year_array, year_label, year_span
 
@@ -51,7 +51,7 @@ def answer_prefix_requests(requests: DataFrame, sheets: DataFrame) -> DataFrame:
     first, last = F.greatest("first_year", F.lit(years[0])), F.least("last_year", F.lit(years[-1]))
     asked = F.when(first <= last, F.slice("totals", first - years[0] + 1, last - first + 1))
     return (
-        requests.join(per_prefix, "name_prefix", "left")
+        join_back(requests, per_prefix, ["name_prefix"], "left")
         .withColumn("asked", asked)
         .select(
             "request_id",

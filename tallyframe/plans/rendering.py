@@ -200,13 +200,13 @@ ESCAPE_DEEPENING_SQL = f"""WITH RECURSIVE {PIXELS_SQL}, caps AS (
     SELECT work_id, round_no, cap, max_iterations, count(*) AS n_pixels,
            count(*) FILTER (iterations >= cap) AS capped_pixels
     FROM pixels JOIN caps USING (work_id) GROUP BY ALL
-), judged AS (
+), marked AS (
     SELECT *, cap = max_iterations OR capped_pixels = 0 OR capped_pixels < n_pixels AND 100 * (
         lag(capped_pixels) OVER (PARTITION BY work_id ORDER BY round_no) - capped_pixels
     ) < n_pixels AS is_last
     FROM counted
 )
-SELECT work_id, round_no, cap::INTEGER AS cap, capped_pixels FROM judged
+SELECT work_id, round_no, cap::INTEGER AS cap, capped_pixels FROM marked
 QUALIFY round_no <= min(round_no) FILTER (is_last) OVER (PARTITION BY work_id)"""
 
 

@@ -41,7 +41,8 @@ def read_numbered_lines(spark: SparkSession, paths: Paths, recursive: bool = Fal
     """``(file_id, line_no, line)``, where the id is the path below the files' common folder.
 
     Large files are still read in parallel splits: each split numbers its own lines, and
-    only the splits' line counts are brought together.
+    only the splits' line counts are brought together. The lines are stored once on the way,
+    since a second scan might cut the files differently.
     """
     text = _read_text(spark, paths, recursive)
     scanned = materialize(text.withColumn("serial", F.monotonically_increasing_id()))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.cluster import materialize
 from tallyframe.operators.delivery import fan_out
+from tallyframe.operators.keyed import join_back
 from tallyframe.operators.messages import hourly_traffic, relayed
 from tallyframe.sinks.commits import AppendTable, KeyedTable
 from tallyframe.streaming.batches import checkpoint_of, start
@@ -39,11 +40,11 @@ def start_feed(
 
 def _sessions_around(messages: DataFrame, sessions: DataFrame) -> DataFrame:
     """The sessions that overlap the time in which these messages were sent on their hub."""
-    busy = messages.groupBy(F.col("hub_id").alias("busy_hub")).agg(
+    busy = messages.groupBy("hub_id").agg(
         F.min("sent_at").alias("earliest"), F.max("sent_at").alias("latest")
     )
     overlaps = "connected_at <= latest AND (disconnected_at IS NULL OR disconnected_at > earliest)"
-    return sessions.join(busy, F.expr(f"hub_id = busy_hub AND {overlaps}"), "left_semi")
+    return join_back(sessions, busy, ["hub_id"]).filter(overlaps).select(*sessions.columns)
 
 
 def traffic_table(spark: SparkSession, path: str) -> KeyedTable:

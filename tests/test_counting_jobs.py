@@ -56,9 +56,9 @@ def test_a_running_stream_picks_up_new_files_and_a_second_one_appends(spark, tmp
     assert hour_lines(output) == ["(a,1)", "(a,1)", "(a,2)", "(a,2)"]
 
 
-def test_rolled_files_account_for_every_update(spark, small_tables):
-    updates = run_sql(INITIAL_UPDATES_STREAM_SQL, small_tables).to_pylist()
-    files = rolling_output_files(spark, small_tables).collect()
+def test_rolled_files_account_for_every_update(spark, any_tables):
+    updates = run_sql(INITIAL_UPDATES_STREAM_SQL, any_tables).to_pylist()
+    files = rolling_output_files(spark, any_tables).collect()
     assert sum(file.n_lines for file in files) == len(updates)
     text = "".join("({initial},{n})\n".format(**update) for update in updates)
     assert sum(file.n_bytes for file in files) == len(text.encode())

@@ -107,3 +107,23 @@ def test_name_models_cope_with_next_to_no_data(spark, tmp_path, learn, n_names):
     rows += [name_row(1, "EVA", y1950=3)] * n_names
     result = learn(frame(spark, rows, "name_counts"), str(tmp_path)).collect()
     assert len(result) == n_names and all(np.isfinite(row[-1]) for row in result)
+
+
+def test_name_models_on_awkward_names(spark, awkward_tables, as_if_large, tmp_path):
+    sheets, output = load(spark, awkward_tables, "name_counts"), str(tmp_path)
+    curves = {name: c for name, c in brute_force.curves(awkward_tables).items() if c.any()}
+
+    clusters = generations.learn_generations(sheets, output).collect()
+    assert bag(row[:2] for row in clusters) == bag((name, c.sum()) for name, c in curves.items())
+    of_the_fifties = [row for row in clusters if curves[row[0]][50:60].sum() == row.people]
+    assert len(of_the_fifties) > 1 and len({row.cluster_id for row in of_the_fifties}) == 1
+
+    forecasts = forecast.learn_forecast(sheets, output).collect()
+    known = ((name, *c[-2:]) for name, c in curves.items() if c[:-1].any())
+    assert bag(row[:3] for row in forecasts) == bag(known)
+    assert all(0 <= row.predicted < np.inf for row in forecasts)
+
+    eras = era.learn_eras(sheets, output).collect()
+    means = {name: np.average(range(1900, 2017), weights=c) for name, c in curves.items()}
+    assert dict(row[:2] for row in eras) == pytest.approx(means)
+    assert all(1900 <= row.predicted_year <= 2016 for row in eras)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
 import inspect
 import itertools
 import random
@@ -13,22 +12,24 @@ from pyspark.errors import StreamingQueryException
 
 from tallyframe.plans.catalog import PLANS, sql_of
 from tallyframe.sinks import hourly
-from tallyframe.sinks.commits import KeyedTable
 from tallyframe.streaming.batches import checkpoint_of
 from tests.awkward import TABLES
 from tests.compare import assert_matches_sql
 from tests.helpers import settings, write_tables
 
-STREAMED_TABLES = {
-    "year_totals_stream": ["csv_lines"],
-    "initial_counts_stream": ["text_lines"],
-    "initial_updates_stream": ["text_lines"],
-    "word_counts_upsert_stream": ["text_lines"],
-    "render_images_stream": ["render_requests"],
-    "raster_gather_stream": ["row_results"],
-    "render_overdue_stream": ["row_results", "render_requests"],
-    "message_feed_stream": ["chat_messages"],
-    "chat_hourly_traffic_stream": ["chat_messages"],
+UPSERT = "tallyframe.sinks.commits.KeyedTable.upsert"
+
+# Stream -> the tables that arrive, and the step in which one of its batches is made to crash.
+STREAMS = {
+    "year_totals_stream": (["csv_lines"], UPSERT),
+    "initial_counts_stream": (["text_lines"], "tallyframe.folders.move_files"),
+    "initial_updates_stream": (["text_lines"], UPSERT),
+    "word_counts_upsert_stream": (["text_lines"], UPSERT),
+    "render_images_stream": (["render_requests"], "tallyframe.sinks.commits.write_once"),
+    "raster_gather_stream": (["row_results"], UPSERT),
+    "render_overdue_stream": (["row_results", "render_requests"], UPSERT),
+    "message_feed_stream": (["chat_messages"], "tallyframe.streaming.chat.fan_out"),
+    "chat_hourly_traffic_stream": (["chat_messages"], UPSERT),
 }
 
 
@@ -40,17 +41,18 @@ def forget_last_commit(output: Path) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-def fail(*_):
+def fail(*_args, **_options):
     raise RuntimeError("a crash made up for the test")
 
 
 def test_every_stream_is_covered():
-    assert set(STREAMED_TABLES) == {name for name in PLANS if name.endswith("_stream")}
+    assert set(STREAMS) == {name for name in PLANS if name.endswith("_stream")}
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
+@pytest.mark.parametrize("name", STREAMS)
 def test_result_survives_replays_and_crashes(spark, tmp_path, monkeypatch, name):
-    plan, output, streamed = PLANS[name], tmp_path / "output", STREAMED_TABLES[name]
+    plan, output = PLANS[name], tmp_path / "output"
+    streamed, crash_point = STREAMS[name]
     hours = (f"2030-01-01--{hour:02d}" for hour in itertools.count())
     monkeypatch.setattr(hourly, "current_hour", lambda: next(hours))
     monkeypatch.setattr(inspect.getmodule(plan), "scratch_path", lambda *_: str(output))
@@ -63,8 +65,8 @@ def test_result_survives_replays_and_crashes(spark, tmp_path, monkeypatch, name)
             return plan(spark, tables)
 
     run_with_third(0)
-    with monkeypatch.context() as patch, contextlib.suppress(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", fail)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(crash_point, fail)
         run_with_third(1)
     run_with_third(2)
     forget_last_commit(output)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyframe.operators import keyed, positional, wide
+from tallyframe.operators import keyed, labelled, positional, wide
 from tallyframe.sources.sheets import read_positional_csv, read_wide_csv
 from tests.helpers import bag, frame, write_files
 
@@ -74,6 +74,12 @@ def test_positional_reading_fails_on_a_bad_line_even_if_no_cell_is_used(spark, t
         read_positional_csv(spark, folder, YEARS).count()
 
 
+def test_readings_are_compared_when_no_file_has_a_header(spark):
+    lines = frame(spark, [(1, 1, "EVA,1,2,3"), (2, 1, "")], "csv_lines")
+    expected = [(1, 3, None, False), (2, None, None, True)]
+    assert bag(labelled.compare_readings(lines, 2016, YEARS)) == bag(expected)
+
+
 def test_parse_counts(spark):
     texts = frame(spark, [("+07",), (None,), (" 7",)], "n string")
     assert positional.parse_counts(texts, ["n"], strict=False).collect() == [(7,), (None,), (None,)]
