@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe import folders
+
 SMALL_TABLE_ROWS = "spark.tallyframe.smallTableRows"
 
 _AT_START = {
@@ -73,6 +76,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in the shared folder, which lasts until the end of the block."""
+    return folders.temporary(spark, shared_folder(spark), label)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,18 @@ def require_apart(spark: SparkSession, inputs: Iterable[str], output: str) -> No
             raise ValueError(f"the output {target} and the input {source} overlap")
 
 
+@contextmanager
+def temporary(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a fresh name inside ``parent``, and remove it after the block."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder, sorted; none if the folder is missing."""
     file_system, location = _locate(spark, path)
