@@ -7,33 +7,29 @@ expectation, so the number of passes is logarithmic however long the paths are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.cluster import materialize, small_table_rows
+from tallyframe.cluster import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every end of the ``bigint`` edges ``(a, b)``.
 
-    A component is named after one of its nodes. Once the remaining edges are counted to be a
-    small table, they are labelled in one step rather than by further passes.
+    A component is named after one of its nodes.
     """
     edges = materialize(edges.select("a", "b"))
     passes = []
-    while edges.count() > small_table_rows(edges.sparkSession):
+    while not passes or not edges.isEmpty():
         passes.append(materialize(_choose_representatives(edges, seed=len(passes))))
         edges = materialize(_contract(edges, passes[-1]))
-    labels = materialize(edges.coalesce(1).mapInArrow(_label_edges, "node long, component long"))
+    labels = passes.pop().toDF("node", "component")
     for chosen in reversed(passes):
         merged = chosen.join(labels.toDF("representative", "component"), "representative", "left")
         component = F.coalesce("component", "representative").alias("component")
-        labels = materialize(merged.select("node", component))
-    return labels
+        labels = merged.select("node", component)
+    return materialize(labels) if passes else labels
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
@@ -56,14 +52,6 @@ def _contract(edges: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
-def _label_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if ends:
-        nodes, indices = np.unique(np.hstack(ends), return_inverse=True)
-        lowest = lowest_connected(len(nodes), *indices.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "component": nodes[lowest]})
-
-
 def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of the nodes ``0..n_nodes-1``, the lowest node that the edges connect it to."""
     lowest = np.arange(n_nodes)
