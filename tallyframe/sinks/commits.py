@@ -2,12 +2,14 @@
 
 Each commit is an ordinary Spark write into its own ``version=<n>`` folder, and counts once
 Spark has put ``_SUCCESS`` there. A write that stops midway is therefore invisible, and a
-streaming batch that uses its id as the version lands exactly once. A table has one writer.
+streaming batch that uses its id as the version lands exactly once. A table has one writer,
+and its versions count from 0 without gaps, so the newest is found without listing any folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,15 +43,14 @@ class AppendTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def versions(self) -> list[int]:
-        """The commits in order, up to the newest one that is finished."""
-        names = folders.list_names(self.spark, self.path)
-        found = sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
-        while found and not self.has(found[-1]):
-            found.pop()
-        return found
+        """The finished commits in order."""
+        return list(range(self.next_version()))
 
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda v: not self.has(v))
 
     def has(self, version: int) -> bool:
         return is_written(self.spark, self._folder(version))
@@ -82,8 +83,9 @@ class AppendTable:
 class KeyedTable:
     """The latest row per key.
 
-    An upsert writes only its own rows. Every ``compact_every`` commits the table is written
-    out whole as a snapshot, which bounds what a reader has to merge.
+    An upsert writes only its own rows. Every ``compact_every`` commits are merged into one, every
+    ``compact_every`` such merges into one again, and so on. So a row is rewritten, and a reader
+    has layers to merge, only a logarithmic number of times in the age of the table.
     """
 
     def __init__(
@@ -92,25 +94,44 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        compact_every: int = 16,
+        compact_every: int = 8,
     ):
+        self.path = path
         self.keys = list(keys)
         self.compact_every = compact_every
         self.changes = AppendTable(spark, f"{path}/changes", schema)
-        self.snapshots = AppendTable(spark, f"{path}/snapshots", self.changes.schema)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, given at most once per key, unless that version is in."""
+        version = self.changes.next_version() if version is None else version
         self.changes.append(rows, version)
-        _, recent = self._live_versions()
-        if len(recent) >= self.compact_every:
-            self.snapshots.append(self.read(), recent[-1])
+        stop, span = version + 1, self.compact_every
+        while stop % span == 0:
+            if not self._merged(span).has(version // span):
+                self._merged(span).append(self._latest(stop - span, stop), version // span)
+            span *= self.compact_every
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only those whose key occurs in ``keys_of``."""
-        snapshot, recent = self._live_versions()
-        layers = [self.snapshots.read([version]) for version in snapshot]
-        layers += [self.changes.read([version]) for version in recent]
+        return self._latest(0, self.changes.next_version(), keys_of)
+
+    def _merged(self, span: int) -> AppendTable:
+        """The table whose every version stands for ``span`` commits."""
+        path = f"{self.path}/merged-{span}" if span > 1 else self.changes.path
+        return AppendTable(self.changes.spark, path, self.changes.schema)
+
+    def _layers(self, start: int, stop: int) -> Iterator[DataFrame]:
+        """The fewest stored tables that hold these commits, the oldest first."""
+        while start < stop:
+            span, wider = 1, self.compact_every
+            while start % wider == 0 and start + wider <= stop:
+                span = wider if self._merged(wider).has(start // wider) else span
+                wider *= self.compact_every
+            yield self._merged(span).read([start // span])
+            start += span
+
+    def _latest(self, start: int, stop: int, keys_of: DataFrame | None = None) -> DataFrame:
+        layers = list(self._layers(start, stop))
         if not layers:
             return self.changes.read([])
         rows = union_inputs(*(part.withColumn("_age", F.lit(-n)) for n, part in enumerate(layers)))
@@ -121,8 +142,3 @@ class KeyedTable:
             newest = F.min_by(F.struct(*(c for c in columns if c not in self.keys)), "_age")
             rows = rows.groupBy(*self.keys).agg(newest.alias("_row")).select(*self.keys, "_row.*")
         return rows.select(*columns)
-
-    def _live_versions(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the changes since."""
-        snapshot = self.snapshots.versions()[-1:]
-        return snapshot, [v for v in self.changes.versions() if v > max(snapshot, default=-1)]

@@ -28,7 +28,8 @@ def start_year_totals(lines: DataFrame, output: str, interval: str | None = None
         added, bad = tally_years(batch)
         refused = AppendTable(lines.sparkSession, quarantine_path(output, "lines"), bad.schema)
         refused.append(bad, number)
-        both = added.unionByName(totals.read())
+        # Every commit holds all years, so the one before is enough.
+        both = added.unionByName(totals.changes.read(range(number)[-1:]))
         sums = (F.sum(column).alias(column) for column in ("total", "n_lines"))
         totals.upsert(both.groupBy("year").agg(*sums), number)
 
