@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_PARALLEL_RENAMES = 16
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -41,16 +39,17 @@ def require_apart(spark: SparkSession, inputs: Iterable[str], output: str) -> No
             raise ValueError(f"the output {target} and the input {source} overlap")
 
 
-@contextmanager
-def temporary(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """Make a folder with a fresh name inside ``parent``, and remove it after the block."""
-    path = f"{parent}/{label}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    try:
-        yield path
-    finally:
-        file_system.delete(location, True)
+def common_folder(spark: SparkSession, paths: Iterable[str]) -> str:
+    """The innermost folder around all of these, as it is written in URLs, with a final slash."""
+
+    def folder(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        location = file_system.makeQualified(location)
+        while not location.isRoot() and not file_system.isDirectory(location):
+            location = location.getParent()
+        return location.toUri().getRawPath()
+
+    return posixpath.commonpath(list(map(folder, paths))).rstrip("/") + "/"
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -61,14 +60,31 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder's files into another folder, several at a time and each atomically."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a whole folder, in one step, to a path that does not exist yet."""
     (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    require_absent(spark, target)
+    file_system.mkdirs(file_system.makeQualified(destination).getParent())
+    if not file_system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
 
-    def move(name: str) -> None:
-        if not file_system.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")):
-            raise OSError(f"could not move {name} from {source} to {target}")
 
-    file_system.mkdirs(destination)
-    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(move, list_names(spark, source)))
+@contextmanager
+def temporary(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a fresh name inside ``parent``, and remove it after the block."""
+    path = posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+@contextmanager
+def published_at_once(spark: SparkSession, output: str) -> Iterator[str]:
+    """A path to write to, which becomes the new folder ``output`` only if the block succeeds."""
+    require_absent(spark, output)
+    with temporary(spark, posixpath.dirname(output.rstrip("/")), "_staging") as folder:
+        yield f"{folder}/output"
+        move(spark, f"{folder}/output", output)

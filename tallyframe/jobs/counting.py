@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.cluster import materialize
-from tallyframe.folders import exists
 from tallyframe.functions.text import tuple_parts
-from tallyframe.operators import count_logs, words
+from tallyframe.operators import count_logs, count_runs, words
 from tallyframe.sinks.commits import KeyedTable
 from tallyframe.sinks.files import tuple_lines
-from tallyframe.sinks.hourly import write_hourly, write_to_hours
+from tallyframe.sinks.hourly import Rolling, replace_in_hours, write_hourly
 from tallyframe.sinks.quarantine import quarantine
 from tallyframe.sources.lines import read_hour_folders
 
 
-def count_initials(lines: DataFrame, output: str) -> None:
+def count_initials(lines: DataFrame, output: str, rolling: Rolling = Rolling()) -> None:
     """Append the number of words per first character to the folder of the current hour."""
-    write_hourly(tuple_lines(words.initial_histogram(lines)), output)
+    write_hourly(tuple_lines(words.initial_histogram(lines)), output, rolling)
 
 
-def count_words(lines: DataFrame, output: str) -> None:
+def count_words(lines: DataFrame, output: str, rolling: Rolling = Rolling()) -> None:
     """Append the count of each whole word to the folder of the current hour."""
-    write_hourly(tuple_lines(words.word_histogram(lines)), output)
+    write_hourly(tuple_lines(words.word_histogram(lines)), output, rolling)
 
 
 def read_counts(spark: SparkSession, output: str, key: str) -> DataFrame:
@@ -34,14 +34,11 @@ def read_counts(spark: SparkSession, output: str, key: str) -> DataFrame:
 def backfill_hours(lines: DataFrame, output: str) -> DataFrame:
     """Write each initial's count after every hour of arrival into that hour's folder.
 
-    Lines that a folder has already are not written again, and nothing is removed.
+    This replaces what earlier backfills wrote for those hours, and nothing else.
     Returns ``(hour_folder, initial, n, line)``.
     """
-    spark = lines.sparkSession
-    hourly = absent = materialize(words.initial_counts_by_hour(lines))
-    if exists(spark, output):
-        absent = hourly.join(read_hour_folders(spark, output), ["hour_folder", "line"], "left_anti")
-    write_to_hours(absent, output)
+    hourly = materialize(words.initial_counts_by_hour(lines))
+    replace_in_hours(hourly, output, "backfill")
     return hourly
 
 
@@ -62,3 +59,34 @@ def compact_log(log: DataFrame, output: str) -> DataFrame:
     table.upsert(count_logs.latest_counts(offered.unionByName(table.read(keys_of=offered))))
     quarantine(count_logs.malformed_lines(log), output, "lines")
     return table.read()
+
+
+def consolidate_runs(runs: DataFrame, log: DataFrame, output: str) -> DataFrame:
+    """Add counting runs to the stored totals of their output folders, each input once.
+
+    A run that finished later replaces the counts of its input, whenever it is loaded. Only the
+    folders that these runs appended to are summed again. Every step can be repeated, so a load
+    that stops is simply run again. Returns all ``(output_folder, count_key, n_inputs, total)``.
+    """
+
+    def table(name: str, schema: str, *keys: str) -> KeyedTable:
+        return KeyedTable(runs.sparkSession, f"{output}/{name}", schema, keys)
+
+    run = "output_folder string, input_id bigint, finished_at timestamp_ntz, run_id bigint"
+    total = "output_folder string, count_key string, n_inputs bigint, total bigint"
+    inputs = table("inputs", run, *count_runs.INPUT)
+    counts = table("counts", "run_id bigint, count_key string, n bigint", *count_logs.COUNTER)
+    totals = table("totals", total, "output_folder", "count_key")
+
+    def touched(stored: KeyedTable) -> DataFrame:
+        return stored.read().join(runs, "output_folder", "left_semi")
+
+    current = materialize(count_runs.current_runs(touched(inputs).unionByName(runs, True)))
+    offered = counts.read().unionByName(count_logs.parse_log(log).drop("hour_folder"))
+    finals = materialize(count_runs.final_counts(offered).join(current, "run_id", "left_semi"))
+    counts.upsert(finals.join(runs, "run_id", "left_semi"))
+    inputs.upsert(current)
+    summed = materialize(count_runs.folder_totals(current, finals))
+    gone = touched(totals).filter("n_inputs > 0").join(summed, totals.keys, "left_anti")
+    totals.upsert(summed.unionByName(gone.withColumn("n_inputs", F.lit(0))))
+    return totals.read().filter("n_inputs > 0")

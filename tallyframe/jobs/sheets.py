@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.cluster import materialize
-from tallyframe.folders import require_absent
+from tallyframe.folders import published_at_once
 from tallyframe.operators import exports, labelled, positional
 from tallyframe.operators.keyed import sort_by_key
+from tallyframe.operators.splits import place_columns
 from tallyframe.operators.wide import NAME_LABEL, YEARS, cells_to_columns
 from tallyframe.sinks.files import replace_table, write_csv, write_key_value, write_tuples
 from tallyframe.sinks.quarantine import fail_on_any, quarantine
@@ -17,15 +18,16 @@ from tallyframe.sinks.quarantine import fail_on_any, quarantine
 def prepare_exports(lines: DataFrame, output: str) -> DataFrame:
     """Trim raw exports into name sheets, replacing earlier output.
 
-    Each export gets a folder ``file_id=<id>``. A large one is written as several parts,
-    which hold its lines in order when read in the order of their names.
-    Takes and returns ``(file_id, line_no, line)``.
+    Each export gets a folder ``file_id=<id>``, which the other jobs read as one file. A large one
+    is several parts, which hold its lines in the order of their paths. Lines that come in splits
+    are written split by split, without a shuffle. Returns the trimmed lines.
     """
-    checked = materialize(exports.trim_exports(lines))
-    prepared = checked.filter(F.col("reason").isNull()).drop("reason")
-    in_order = prepared.orderBy("file_id", "line_no").select("file_id", "line")
-    in_order.write.mode("overwrite").partitionBy("file_id").text(output)
-    quarantine(checked.filter(F.col("reason").isNotNull()), output, "lines")
+    prepared = exports.trim_exports(lines).filter(F.col("reason").isNull()).drop("reason")
+    place = place_columns(lines)
+    sort = prepared.sortWithinPartitions if "split" in place else prepared.orderBy
+    in_order = sort(*place, "line_no").select(*place, "line")
+    in_order.write.mode("overwrite").partitionBy(*place).text(output)
+    quarantine(exports.untrimmable_lines(lines), output, "lines")
     return prepared
 
 
@@ -34,39 +36,51 @@ def report_year_totals(
 ) -> None:
     """Total the people born in each year, taking years from the positions of fields.
 
-    Writes ``year<TAB>total`` lines, in year order, into a folder that must be new.
-    Bad lines are quarantined; if ``strict``, any one fails the job before it writes.
+    Writes ``year<TAB>total`` lines, in year order, into a folder that must be new and that appears
+    only when all is written. Bad lines are quarantined; if ``strict``, any one fails the job.
     """
-    require_absent(lines.sparkSession, output)
-    totals, bad = positional.tally_years(lines, years)
-    if strict:
-        fail_on_any(bad)
-    write_key_value(sort_by_key(totals.select("year", "total"), "year"), output)
-    if not strict:
-        quarantine(bad, output, "lines")
+    with published_at_once(lines.sparkSession, output) as staging:
+        totals, bad = positional.tally_years(lines, years)
+        if strict:
+            fail_on_any(bad)
+        write_key_value(sort_by_key(totals.select("year", "total"), "year"), staging)
+        if not strict:
+            quarantine(bad, staging, "lines")
 
 
 def report_prefix_total(
-    lines: DataFrame, output: str, prefix: str = "MA", year: int = 2016, strict: bool = False
+    lines: DataFrame,
+    output: str,
+    prefix: str = "MA",
+    year: int = 2016,
+    strict: bool = False,
+    by_label: bool = False,
 ) -> DataFrame:
     """Total the people of one year whose name has a prefix, in sheets with headers.
 
     The total replaces ``csv`` (under the header ``sum(<year>)``) and ``tuples`` in ``output``.
-    Files without the standard header are reported, or fail the job if ``strict``.
-    Takes ``(file_id, line_no, line)`` and returns ``(year, total)``.
+    A file needs the standard header, or with ``by_label`` any header that has the year once.
+    Other files are reported, or fail the job if ``strict``. Returns ``(year, total)`` if any
+    record matches, and with ``by_label`` always one row ``(year, n_files, total)``.
     """
-    if year not in YEARS:
+    if not by_label and year not in YEARS:
         raise ValueError(f"name sheets have no year {year}")
-    digest = materialize(labelled.digest_for_prefix(lines, prefix, year))
-    refused = labelled.refused_files(labelled.first_headers(digest), labelled.is_standard_header())
+    field = None if by_label else YEARS.index(year) + 1
+    is_usable = labelled.has_label(year) if by_label else labelled.is_standard_header()
+    digest = materialize(labelled.digest_for_prefix(lines, prefix, field))
+    headers = labelled.first_headers(digest)
+    accepted, refused = headers.filter(is_usable), labelled.refused_files(headers, is_usable)
     if strict:
         fail_on_any(refused)
-    total = materialize(labelled.prefix_total(digest, year))
+    total = materialize(labelled.prefix_total(digest, accepted, year))
     write_csv(total.agg(F.sum("total").alias(f"sum({year})")), f"{output}/csv")
     write_tuples(total, f"{output}/tuples")
     quarantine(refused, output, "files")
     quarantine(labelled.badly_quoted(digest), output, "lines")
-    return total
+    if not by_label:
+        return total
+    files = accepted.select(F.lit(str(year)).alias("year"), F.count("*").alias("n_files"))
+    return files.withColumn("total", total.select("total").scalar())
 
 
 def report_exports(
@@ -76,12 +90,13 @@ def report_exports(
 
     The trimmed good records replace ``records`` in ``output``, and the totals ``report``.
     """
-    parsed = materialize(exports.parse_exports(lines, years))
+    parsed = exports.parse_exports(lines, years)
     good = parsed.filter(F.col("reason").isNull())
     sheet = cells_to_columns(good.withColumnRenamed("given_name", NAME_LABEL), NAME_LABEL, years)
     write_csv(sheet, f"{output}/records")
-    quarantine(parsed.filter("reason IS NOT NULL").drop("given_name", "cells"), output, "lines")
-    write_csv(sort_by_key(exports.year_report(good, prefix, years), "year"), f"{output}/report")
+    report, refused = exports.year_report(parsed, prefix, years)
+    quarantine(refused, output, "lines")
+    write_csv(sort_by_key(report, "year"), f"{output}/report")
 
 
 def combine_sheets(lines: DataFrame, output: str) -> DataFrame:
@@ -97,6 +112,13 @@ def combine_sheets(lines: DataFrame, output: str) -> DataFrame:
     return totals
 
 
+def screened_export_columns(lines: DataFrame, output: str) -> DataFrame:
+    """The exports as text columns, once misquoted and misshapen lines are quarantined."""
+    records = exports.export_records(lines)
+    quarantine(records.filter("reason IS NOT NULL").drop("fields"), output, "lines")
+    return exports.export_columns(records)
+
+
 def screened_cells(
     lines: DataFrame, output: str, strict: bool = False, years: range = YEARS
 ) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.cluster import materialize
 from tallyframe.functions.csv import unquoted_fields, written_fields
 from tallyframe.operators.positional import clean_lines, skip_header, with_cells
-from tallyframe.operators.wide import YEARS, explode_cells, year_label
+from tallyframe.operators.sequences import computed_once
+from tallyframe.operators.splits import place_columns, with_true_numbers
+from tallyframe.operators.wide import YEARS, year_label
 
 _FIRST_COUNT_FIELD = 4
 _FIELDS_BESIDE_COUNTS = 5
@@ -21,7 +24,7 @@ def trim_exports(lines: DataFrame) -> DataFrame:
     n_counts = F.size("fields") - _FIELDS_BESIDE_COUNTS
     reason = F.when(F.col("fields").isNull(), "broken_quoting").when(n_counts < 0, "short")
     trimmed = F.concat_ws(",", F.col("fields")[0], F.slice("fields", _FIRST_COUNT_FIELD, n_counts))
-    return (
+    return computed_once(
         clean_lines(lines)
         .withColumn("fields", written_fields(F.col("line")))
         .withColumn("reason", reason)
@@ -30,20 +33,42 @@ def trim_exports(lines: DataFrame) -> DataFrame:
     )
 
 
+def untrimmable_lines(lines: DataFrame) -> DataFrame:
+    """``(file_id, line_no, line, reason)`` for the lines that `trim_exports` cannot trim."""
+    refused = F.when(F.col("reason").isNotNull(), F.struct("line_no", "line", "reason"))
+    digest = materialize(
+        trim_exports(lines)
+        .groupBy(*place_columns(lines), refused.alias("refused"))
+        .agg(F.min("line_no").alias("line_no"), F.count("*").alias("n_lines"))
+    )
+    bad = digest.filter("refused IS NOT NULL").select(*place_columns(lines), "refused.*")
+    return with_true_numbers(bad, digest)
+
+
+def export_records(lines: DataFrame, years: range = YEARS) -> DataFrame:
+    """Skip headers, and add each record's ``fields`` and, if they are unsound, a ``reason``."""
+    is_misshapen = F.size("fields") != len(years) + _FIELDS_BESIDE_COUNTS
+    reason = F.when(F.col("fields").isNull(), "broken_quoting").when(is_misshapen, "field_count")
+    records = skip_header(lines).withColumn("fields", unquoted_fields(F.col("line")))
+    return records.withColumn("reason", reason)
+
+
+def export_columns(records: DataFrame, years: range = YEARS) -> DataFrame:
+    """The sound `export_records` as a table with one text column per field."""
+    labels = ["given_name", "extra_1", "extra_2", *(f"y{y}" for y in years), "extra_3", "extra_4"]
+    sound = computed_once(records).filter(F.col("reason").isNull())
+    return sound.selectExpr(*(f"fields[{at}] AS {label}" for at, label in enumerate(labels)))
+
+
 def parse_exports(lines: DataFrame, years: range = YEARS) -> DataFrame:
     """Skip headers, and give each record ``given_name`` and ``cells``, or else a ``reason``.
 
     Only refused records keep their ``line``.
     """
-    records = skip_header(lines).withColumn("fields", unquoted_fields(F.col("line")))
-    reason = (
-        F.when(F.col("fields").isNull(), "broken_quoting")
-        .when(F.size("fields") != len(years) + _FIELDS_BESIDE_COUNTS, "field_count")
-        .when(F.col("cells").isNull(), "not_integer")
-    )
+    reason = F.coalesce("reason", F.when(F.col("cells").isNull(), "not_integer"))
     is_good = F.col("reason").isNull()
-    return (
-        with_cells(records, _FIRST_COUNT_FIELD, len(years))
+    return computed_once(
+        with_cells(export_records(lines, years), _FIRST_COUNT_FIELD, len(years))
         .withColumn("reason", reason)
         .withColumns(
             {
@@ -56,16 +81,26 @@ def parse_exports(lines: DataFrame, years: range = YEARS) -> DataFrame:
     )
 
 
-def year_report(records: DataFrame, prefix: str, years: range = YEARS) -> DataFrame:
-    """``(year, total, prefix_total, prefix_share)`` for the output of `parse_exports`."""
-    marked = records.withColumn("matches", F.col("given_name").startswith(prefix))
-    totals = (
-        explode_cells(marked, "cells", "matches")
-        .groupBy("position")
+def year_report(parsed: DataFrame, prefix: str, years: range = YEARS) -> tuple[DataFrame, DataFrame]:
+    """``(year, total, prefix_total, prefix_share)``, and the refused records, from one reading.
+
+    Takes the output of `parse_exports`. Equal refused rows are counted in ``n_copies``.
+    """
+    as_given = F.struct(*(name for name in parsed.columns if name not in ("given_name", "cells")))
+    tally = materialize(
+        parsed.select(
+            F.when(F.col("reason").isNotNull(), as_given).alias("refused"),
+            F.col("given_name").startswith(prefix).alias("matches"),
+            "cells",
+        )
+        .select("refused", "matches", F.posexplode_outer("cells").alias("position", "n"))
+        .groupBy("position", "refused")
         .agg(
             F.sum("n").alias("total"),
             F.sum(F.when(F.col("matches"), F.col("n")).otherwise(0)).alias("prefix_total"),
+            F.count("*").alias("n_copies"),
         )
     )
     share = F.try_divide("prefix_total", "total").alias("prefix_share")
-    return totals.select(year_label(years), "total", "prefix_total", share)
+    report = tally.filter("refused IS NULL").select(year_label(years), "total", "prefix_total", share)
+    return report, tally.filter("refused IS NOT NULL").select("refused.*", "n_copies")

@@ -1,7 +1,7 @@
 """Name sheet lines read as quoted CSV records under their own file's header.
 
-Input tables are ``(file_id, line_no, line)``. Records are summed per file and column before
-they meet their headers, so lines are never shuffled and a huge file is no hot key.
+Input tables are ``(file_id, line_no, line)``, perhaps in splits. Records are summed per file and
+column before they meet their headers, so lines are never shuffled and a huge file is no hot key.
 """
 
 from __future__ import annotations
@@ -24,25 +24,28 @@ from tallyframe.operators.positional import (
     parse_positional,
     skip_header,
 )
+from tallyframe.operators.splits import place_columns, with_true_numbers
 from tallyframe.operators.wide import NAME_LABEL, YEARS, explode_cells
 
 
-def _with_header(lines: DataFrame) -> DataFrame:
+def _with_header(lines: DataFrame, also_quoted: bool = False) -> DataFrame:
     """The cleaned lines with ``header``: the line itself if it is one, else null."""
-    header = F.when(F.col("line").startswith(HEADER_PREFIX), F.col("line"))
-    return clean_lines(lines).withColumn("header", header)
+    line = F.col("line")
+    is_quoted = F.lit(also_quoted) & line.startswith(f'"{NAME_LABEL}",')
+    return clean_lines(lines).withColumn("header", F.when(line.startswith(HEADER_PREFIX) | is_quoted, line))
 
 
 def first_headers(candidates: DataFrame) -> DataFrame:
     """Reduce ``(file_id, line_no, header)`` to each file's ``header`` at its lowest line."""
-    return candidates.groupBy("file_id").agg(F.min_by("header", "line_no").alias("header"))
+    place = F.struct(*place_columns(candidates), "line_no")
+    return candidates.groupBy("file_id").agg(F.min_by("header", place).alias("header"))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """``(file_id, header)`` per file; ``header`` is null unless the first line is one."""
     # A hash aggregate thins the rows out before `min_by`, which has to sort for a text result.
     earliest = F.min("line_no").alias("line_no")
-    return first_headers(_with_header(lines).groupBy("file_id", "header").agg(earliest))
+    return first_headers(_with_header(lines).groupBy(*place_columns(lines), "header").agg(earliest))
 
 
 def is_standard_header(years: range = YEARS) -> Column:
@@ -60,6 +63,12 @@ def is_year_header() -> Column:
     )
 
 
+def has_label(year: int) -> Column:
+    """Whether ``header`` is a record that names the year exactly once."""
+    labels = F.filter(unquoted_fields(F.col("header")), lambda label: label == str(year))
+    return F.size(labels).eqNullSafe(1)
+
+
 def refused_files(headers: DataFrame, is_usable: Column) -> DataFrame:
     """The files whose header is not usable, with the ``reason``."""
     reason = F.when(F.col("header").isNull(), "no_header").otherwise("unexpected_header")
@@ -114,41 +123,41 @@ def totals_by_label(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def digest_for_prefix(lines: DataFrame, prefix: str, year: int) -> DataFrame:
+def digest_for_prefix(lines: DataFrame, prefix: str, field: int | None = None) -> DataFrame:
     """Boil the lines down, in one scan, to what a prefix total and its quarantines need.
 
-    Per file, that is a row for each different ``header``, one for each ``broken`` line, and
-    one with the ``total`` of the records that ``match``, assuming the standard header.
+    Per file or split, that is a row for each different ``header``, one for each ``broken`` line,
+    and for the records with the prefix, the ``total`` of the given ``field`` or of each one.
     """
-    line, is_record = F.col("line"), F.col("header").isNull()
-    is_broken = is_record & ~is_well_quoted(line)
-    may_match = is_record & (line.startswith(prefix) | line.startswith('"'))
-    is_match = F.col("values")[0].startswith(prefix)
-    cell = as_integer(F.get("values", YEARS.index(year) + 1))
+    line, values = F.col("line"), F.col("values")
+    may_match = F.col("header").isNull() & (line.startswith(prefix) | line.startswith('"'))
+    wanted = values if field is None else F.array(F.get(values, field))
     return (
-        _with_header(lines)
-        .withColumn("broken", F.when(is_broken, F.struct("line_no", "line")))
+        _with_header(lines, also_quoted=True)
+        .withColumn("broken", F.when(~is_well_quoted(line), F.struct("line_no", "line")))
         .withColumn("values", F.when(may_match, unquoted_fields(line)))
-        .groupBy("file_id", "header", "broken")
+        .select("*", F.posexplode_outer(F.when(values[0].startswith(prefix), wanted)))
+        .withColumn("field", F.col("pos") + (field or 0))
+        .groupBy(*place_columns(lines), "header", "broken", "field")
         .agg(
             F.min("line_no").alias("line_no"),
-            F.bool_or(is_match).alias("match"),
-            F.sum(F.when(is_match, cell)).alias("total"),
+            F.expr("count_if(coalesce(pos, 0) = 0) AS n_lines"),
+            F.sum(as_integer(F.col("col"))).alias("total"),
         )
     )
 
 
-def prefix_total(digest: DataFrame, year: int) -> DataFrame:
-    """``(year, total)`` over a digest's files with the standard header, if any record matches."""
-    accepted = first_headers(digest).filter(is_standard_header())
-    matches = digest.filter("match").join(accepted, "file_id", "left_semi")
+def prefix_total(digest: DataFrame, accepted: DataFrame, year: int) -> DataFrame:
+    """``(year, total)`` of a digest over the ``accepted`` headers' files, if any record matches."""
+    field = F.array_position(unquoted_fields(F.col("header")), str(year)) - 1
+    matches = digest.join(accepted.withColumn("field", field), ["file_id", "field"], "left_semi")
     return sum_by_key(matches.withColumn("year", F.lit(str(year))), "year", "total")
 
 
 def badly_quoted(digest: DataFrame) -> DataFrame:
     """A digest's lines that are no complete CSV record."""
-    broken = digest.filter("broken IS NOT NULL")
-    return broken.selectExpr("file_id", "broken.*", "'broken_quoting' AS reason")
+    broken = digest.filter("broken IS NOT NULL").select(*place_columns(digest), "broken.*")
+    return with_true_numbers(broken, digest).withColumn("reason", F.lit("broken_quoting"))
 
 
 def compare_readings(lines: DataFrame, year: int, years: range = YEARS) -> DataFrame:

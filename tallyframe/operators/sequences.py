@@ -1,4 +1,4 @@
-"""Expanding a row into one row per number of a range."""
+"""Generators: a row per number of a range, and rows that filters cannot pass."""
 
 from __future__ import annotations
 
@@ -20,3 +20,8 @@ def explode_range(
     coarse = F.when(start < stop, F.sequence(start, stop - 1, stride))
     fine = F.sequence(F.col(name), F.least(F.col(name) + stride, stop) - 1, step)
     return rows.withColumn(name, F.explode(coarse)).withColumn(name, F.explode(fine))
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows. Catalyst would otherwise copy their costly columns into a later filter."""
+    return rows.select(F.inline_outer(F.array(F.struct("*"))))

@@ -65,10 +65,20 @@ def running_counts(
 
 def initial_running_counts(lines: DataFrame) -> DataFrame:
     """``(file_id, line_no, pos, initial, n)``: stored text replayed in order of arrival."""
+    return _replay(lines, "initial")
+
+
+def word_running_counts(lines: DataFrame) -> DataFrame:
+    """`initial_running_counts` for whole words, with ``token`` in place of ``initial``."""
+    return _replay(lines, "token")
+
+
+def _replay(lines: DataFrame, key: str) -> DataFrame:
+    """Ranges are cut on the lines, so that the far more numerous words need not be stored."""
     ranged = Ranges.sample(lines, _ARRIVAL_ORDER, always=True).assign(lines, "stretch")
-    initials, ranges = first_char(tokenize(ranged)).drop("token"), Ranges.by(F.col("stretch"))
-    counted = running_counts(initials, "initial", [*_ARRIVAL_ORDER, "pos"], ranges)
-    return counted.select("file_id", "line_no", "pos", "initial", "n")
+    words, ranges = first_char(tokenize(ranged)), Ranges.by(F.col("stretch"))
+    counted = running_counts(words, key, [*_ARRIVAL_ORDER, "pos"], ranges)
+    return counted.select("file_id", "line_no", "pos", key, "n")
 
 
 def initial_counts_by_hour(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries over what earlier counting runs wrote (``count_log_lines``).
+"""Queries over what earlier counting runs wrote (``count_log_lines``, ``count_run_lines``).
 
 The command ``compact-counts`` reads such lines from the hour folders themselves.
 """
@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.cluster import scratch_path
-from tallyframe.jobs.counting import compact_log
+from tallyframe.jobs.counting import compact_log, consolidate_runs
 from tallyframe.operators.count_logs import hourly_growth, lost_and_repeated, parse_log
+from tallyframe.operators.count_runs import compare_runs
 from tallyframe.sources.tables import load
 
 _UPDATES = r"""
@@ -61,3 +62,48 @@ FROM seen QUALIFY last_n >= first_n
 UNION ALL
 SELECT run_id, count_key, min(n), max(n), 'repeated' FROM repeats GROUP BY run_id, count_key, island
 """
+
+_FINALS = f"""{_UPDATES.replace("count_log_lines", "count_run_lines")}, finals AS (
+    SELECT run_id, count_key, max(n) AS n FROM updates GROUP BY ALL
+)"""
+
+
+def count_log_run_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each run agrees with the others that counted its input into its folder."""
+    counts = parse_log(load(spark, tables, "count_run_lines"))
+    return compare_runs(load(spark, tables, "count_runs"), counts)
+
+
+COUNT_LOG_RUN_COMPARISON_SQL = f"""WITH {_FINALS}, runs AS (
+    SELECT *, min(run_id) OVER same AS first_run, count(*) OVER same AS group_runs FROM count_runs
+    WINDOW same AS (PARTITION BY output_folder, input_id, if(input_id IS NULL, run_id, NULL))
+), grid AS (
+    SELECT *, count(*) OVER (PARTITION BY first_run, count_key, n) AS same_value
+    FROM runs
+    LEFT JOIN (SELECT DISTINCT first_run, count_key FROM runs JOIN finals USING (run_id)) USING (first_run)
+    LEFT JOIN finals USING (run_id, count_key)
+), outcomes AS (
+    SELECT run_id, output_folder, input_id, first_run, group_runs, count(n) AS n_keys,
+           list(n ORDER BY count_key) AS outcome,
+           count(count_key) FILTER (2 * same_value <= group_runs) AS minority_keys
+    FROM grid GROUP BY ALL
+)
+SELECT run_id, output_folder, input_id, n_keys, group_runs,
+       count(*) OVER (PARTITION BY first_run, outcome) AS agreeing_runs, minority_keys
+FROM outcomes"""
+
+
+def count_runs_consolidate(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored total per output folder and key, over the latest finished run of each input."""
+    runs, log = load(spark, tables, "count_runs"), load(spark, tables, "count_run_lines")
+    return consolidate_runs(runs, log, scratch_path(spark, "totals"))
+
+
+COUNT_RUNS_CONSOLIDATE_SQL = f"""WITH {_FINALS}, latest AS (
+    SELECT * FROM count_runs WHERE finished_at IS NOT NULL AND input_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY output_folder, input_id ORDER BY finished_at DESC, run_id DESC
+    ) = 1
+)
+SELECT output_folder, count_key, count(*) AS n_inputs, try_cast(sum(n) AS BIGINT) AS total
+FROM latest JOIN finals USING (run_id) GROUP BY ALL"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.cluster import scratch_path
 from tallyframe.functions.text import tuple_parts
+from tallyframe.jobs.sheets import screened_export_columns
 from tallyframe.operators import keyed, positional, wide
 from tallyframe.plans.names import CELLS_SQL
 from tallyframe.plans.sheets import CSV_UNPIVOT_POSITIONAL_SQL, lines_sql
@@ -68,17 +69,14 @@ UNION_INPUTS_SQL = "SELECT * FROM csv_lines UNION ALL SELECT * FROM export_lines
 
 
 def drop_positions(spark: SparkSession, tables: str) -> DataFrame:
-    """The exports as text columns, without the second, third and last two."""
-    years = (f"y{year}" for year in wide.YEARS)
-    labels = ["given_name", "extra_1", "extra_2", *years, "extra_3", "extra_4"]
-    lines = positional.split_fields(positional.skip_header(load(spark, tables, "export_lines")))
-    columns = lines.selectExpr(*(f"get(fields, {i}) AS {label}" for i, label in enumerate(labels)))
-    return wide.drop_positions(columns)
+    """The exports' sound records as text columns, without the second, third and last two."""
+    lines, output = load(spark, tables, "export_lines"), scratch_path(spark, "columns")
+    return wide.drop_positions(screened_export_columns(lines, output))
 
 
 DROP_POSITIONS_SQL = f"""WITH {lines_sql("export_lines")}
-SELECT parts[1] AS given_name, {", ".join(f"parts[{y - 1896}] AS y{y}" for y in wide.YEARS)}
-FROM body"""
+SELECT fields[1] AS given_name, {", ".join(f"fields[{y - 1896}] AS y{y}" for y in wide.YEARS)}
+FROM body WHERE len(fields) = 122"""
 
 
 def filter_prefix(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,8 +104,8 @@ UNPIVOT_YEARS_SQL = f"WITH {CELLS_SQL} SELECT * FROM cells"
 
 
 def filter_years(spark: SparkSession, tables: str) -> DataFrame:
-    """The cells of the years 1900, 1950 and 2016."""
-    return wide.filter_years(unpivot_years(spark, tables), _CHOSEN_YEARS)
+    """The cells of the years 1900, 1950 and 2016. Selecting them first prunes the scan."""
+    return wide.filter_years(wide.unpivot_years(select_years(spark, tables)), _CHOSEN_YEARS)
 
 
 FILTER_YEARS_SQL = f"{UNPIVOT_YEARS_SQL} WHERE year IN ('1900', '1950', '2016')"

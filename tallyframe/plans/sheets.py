@@ -123,6 +123,21 @@ WHERE starts_with(fields[1], 'MA') AND file_id IN (
 HAVING count(*) > 0"""
 
 
+def prefix_total_by_label(spark: SparkSession, tables: str) -> DataFrame:
+    """People born in 2016 whose name starts with MA, wherever a sheet's header has that year."""
+    lines, output = load(spark, tables, "csv_lines"), scratch_path(spark, "prefix")
+    return jobs.report_prefix_total(lines, output, by_label=True)
+
+
+PREFIX_TOTAL_BY_LABEL_SQL = f"""WITH {_SHEETS}, accepted AS (
+    SELECT file_id, list_position(fields, '2016') AS place FROM first_lines
+    WHERE fields[1] = 'JMÉNO' AND len([f FOR f IN fields IF f = '2016']) = 1
+)
+SELECT '2016' AS year, (SELECT count(*) FROM accepted) AS n_files,
+       sum(field_values[place])::BIGINT AS total
+FROM lines JOIN accepted USING (file_id) WHERE starts_with(fields[1], 'MA')"""
+
+
 def csv_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every line that would fail the strict year totals, with its first fault."""
     return positional.bad_lines(load(spark, tables, "csv_lines")).drop("line")

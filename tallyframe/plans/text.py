@@ -13,7 +13,7 @@ from tallyframe.cluster import scratch_path
 from tallyframe.jobs import counting as jobs
 from tallyframe.operators import listing, mentions, sketches, words
 from tallyframe.plans.names import CELLS_SQL
-from tallyframe.sources.lines import read_lines
+from tallyframe.sources.lines import hour_folder_of, read_lines
 from tallyframe.sources.tables import load, load_stream
 from tallyframe.streaming import counting as streams
 
@@ -94,11 +94,11 @@ SELECT initial, row_number() OVER (PARTITION BY initial) AS n FROM words"""
 def rolling_output_files(spark: SparkSession, tables: str) -> DataFrame:
     """The files into which a stream of count updates was rolled, with their lines and bytes."""
     written = read_lines(spark, _write_updates(spark, tables), recursive=True)
-    folder, name = (F.split_part("file_path", F.lit("/"), F.lit(part)) for part in (-2, -1))
+    name = F.substring_index("file_path", "/", -1).alias("file_name")
     sizes = written.groupBy("file_path").agg(
         F.count("*").alias("n_lines"), F.sum(F.octet_length("line") + 1).alias("n_bytes")
     )
-    return sizes.select(folder.alias("hour_folder"), name.alias("file_name"), "n_lines", "n_bytes")
+    return sizes.select(hour_folder_of("file_path"), name, "n_lines", "n_bytes")
 
 
 def word_counts_upsert_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -59,8 +59,7 @@ WORD_HISTOGRAM_SQL = WORD_COUNTS_JOB_SQL
 
 def running_counts(spark: SparkSession, tables: str) -> DataFrame:
     """For every word, how often that very word had occurred by then."""
-    order = ["arrived_at", "file_id", "line_no", "pos"]
-    return words.running_counts(tokenize(spark, tables), "token", order).drop("arrived_at")
+    return words.word_running_counts(load(spark, tables, "text_lines"))
 
 
 RUNNING_COUNTS_SQL = f"""WITH {WORDS_SQL}
@@ -83,7 +82,7 @@ STREAM_COUNTS_SQL = WORD_COUNTS_JOB_SQL
 def write_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """The word counts as read back from rolled files in the folder of the current hour."""
     output = scratch_path(spark, "hourly")
-    hourly.write_hourly(tuple_lines(word_histogram(spark, tables)), output, hourly.Rolling())
+    hourly.write_hourly(tuple_lines(word_histogram(spark, tables)), output)
     return read_counts(spark, output, "token")
 
 

@@ -1,8 +1,9 @@
-"""Appending text lines to folders named ``yyyy-MM-dd--HH``.
+"""Adding text lines to folders named ``yyyy-MM-dd--HH``.
 
-A write first lands in ``_writes/<id>``, hidden from readers, and its finished files are then
-moved into their hour folders. The emptied folder stays behind as a receipt: repeating a write
-with the same id only moves what is left, so a replay adds nothing, even in a later hour.
+A write first lands in ``_writes/<id>``, hidden from readers. Its files of each hour are then
+published together, by one rename, as the folder ``<hour>/<id>``. What stays behind is a receipt:
+repeating a write with the same id only publishes what is left, so a replay adds nothing, even in
+a later hour.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,48 +24,62 @@ from tallyframe.sinks.commits import write_once
 
 @dataclass(frozen=True)
 class Rolling:
-    """When an output file is closed. The end of a write closes its files in any case."""
+    """When an output file is closed. The end of its hour or of the write closes it in any case."""
 
     max_bytes: int = 1 << 20
     max_seconds: float = 10.0
+    clock: Callable[[], float] = time.time
 
-    def cut(
-        self, texts: Iterable[bytes], clock: Callable[[], float] = time.monotonic
-    ) -> Iterator[bytes]:
-        """Regroup runs of whole lines into files. Only a single line can exceed the size."""
+    def cut(self, texts: Iterable[bytes]) -> Iterator[tuple[str, bytes]]:
+        """Regroup runs of whole lines into files, each with the hour in which it was opened.
+
+        Only a single line can exceed the size.
+        """
         open_file, opened_at = b"", 0.0
         for text in texts:
-            if not open_file:
-                opened_at = clock()
+            now = self.clock()
+            is_over = now - opened_at >= self.max_seconds or hour_of(now) != hour_of(opened_at)
+            if open_file and is_over:
+                yield hour_of(opened_at), open_file
+            if is_over or not open_file:
+                open_file, opened_at = b"", now
             open_file += text
             while len(open_file) >= self.max_bytes:
                 end = open_file.rfind(b"\n", 0, self.max_bytes) + 1 or open_file.find(b"\n") + 1
-                yield open_file[:end]
-                open_file, opened_at = open_file[end:], clock()
-            if open_file and clock() - opened_at >= self.max_seconds:
-                yield open_file
-                open_file = b""
+                yield hour_of(opened_at), open_file[:end]
+                open_file, opened_at = open_file[end:], now
         if open_file:
-            yield open_file
+            yield hour_of(opened_at), open_file
 
 
-def current_hour() -> str:
-    return datetime.now(timezone.utc).strftime("%Y-%m-%d--%H")
+def hour_of(seconds: float) -> str:
+    """The name of the folder, in UTC, for a time since the epoch."""
+    return time.strftime("%Y-%m-%d--%H", time.gmtime(seconds))
 
 
 def write_hourly(
-    lines: DataFrame, path: str, rolling: Rolling | None = None, write_id: str | None = None
+    lines: DataFrame, path: str, rolling: Rolling = Rolling(), write_id: str | None = None
 ) -> None:
-    """Append the column ``line`` to the folder of the hour of writing (UTC)."""
-    contents = lines.select("line") if rolling is None else _file_contents(lines, rolling)
-    dated = contents.withColumn("hour_folder", F.lit(current_hour()))
-    _append(dated, path, write_id, rows_per_file=0 if rolling is None else 1)
+    """Append the column ``line``; each file goes to the hour in which its task opened it."""
+    write_id = write_id or uuid.uuid4().hex
+    files = _file_contents(lines, rolling)
+    for hour, staged in _stage(files, f"{path}/_writes/{write_id}", maxRecordsPerFile=1):
+        folders.move(lines.sparkSession, staged, f"{path}/{hour}/{write_id}")
+
 
+def replace_in_hours(lines: DataFrame, path: str, name: str) -> None:
+    """Make each ``line`` part of the folder ``name`` in the hour that its ``hour_folder`` names.
 
-def write_to_hours(lines: DataFrame, path: str) -> None:
-    """Append each ``line`` to the folder that its ``hour_folder`` names."""
+    In those hours, an earlier folder of that name is moved to the write's receipt. Other folders
+    and other hours are left alone.
+    """
+    spark, receipt = lines.sparkSession, f"{path}/_writes/{uuid.uuid4().hex}"
     dated = lines.select("line", "hour_folder").hint("rebalance", "hour_folder")
-    _append(dated, path, write_id=None, rows_per_file=0)
+    for hour, staged in _stage(dated, receipt):
+        target = f"{path}/{hour}/{name}"
+        if folders.exists(spark, target):
+            folders.move(spark, target, f"{receipt}/replaced/{hour}")
+        folders.move(spark, staged, target)
 
 
 def _file_contents(lines: DataFrame, rolling: Rolling) -> DataFrame:
@@ -76,20 +90,16 @@ def _file_contents(lines: DataFrame, rolling: Rolling) -> DataFrame:
         return pc.binary_join(whole, b"\n")[0].as_py() + b"\n"
 
     def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in rolling.cut(as_text(batch) for batch in batches if batch.num_rows):
-            yield pa.record_batch({"line": pa.array([content[:-1]], pa.binary())})
+        for hour, content in rolling.cut(as_text(batch) for batch in batches if batch.num_rows):
+            yield pa.record_batch({"line": [content[:-1]], "hour_folder": [hour]})
 
-    packed = lines.select("line").mapInArrow(roll, "line binary")
-    return packed.select(F.col("line").cast("string"))
+    packed = lines.select("line").mapInArrow(roll, "line binary, hour_folder string")
+    return packed.withColumn("line", F.col("line").cast("string"))
 
 
-def _append(lines: DataFrame, path: str, write_id: str | None, rows_per_file: int) -> None:
-    spark = lines.sparkSession
-    staging = f"{path}/_writes/{write_id or uuid.uuid4().hex}"
-    write_once(
-        lines, staging, format="text", partitionBy="hour_folder", maxRecordsPerFile=rows_per_file
-    )
-    for partition in folders.list_names(spark, staging):
+def _stage(lines: DataFrame, receipt: str, **options) -> Iterator[tuple[str, str]]:
+    """Write the lines, unless that is done, and give each hour's folder that is still there."""
+    write_once(lines, receipt, format="text", partitionBy="hour_folder", **options)
+    for partition in folders.list_names(lines.sparkSession, receipt):
         if partition.startswith("hour_folder="):
-            hour = partition.removeprefix("hour_folder=")
-            folders.move_files(spark, f"{staging}/{partition}", f"{path}/{hour}")
+            yield partition.removeprefix("hour_folder="), f"{receipt}/{partition}"

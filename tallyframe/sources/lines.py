@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import os.path
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyframe.cluster import materialize, task_count
+from tallyframe.folders import common_folder
 from tallyframe.operators.keyed import union_inputs
+from tallyframe.operators.splits import with_true_numbers
 
 Paths = str | Sequence[str]
 
@@ -21,47 +22,64 @@ def path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _read_text(spark: SparkSession, paths: Paths, recursive: bool) -> DataFrame:
-    """Only line feeds end lines; by default Spark would also cut at a stray carriage return.
+def _scan(spark: SparkSession, paths: Paths, recursive: bool) -> DataFrame:
+    """Only line feeds end lines; by default Spark would also cut at a stray carriage return."""
+    text = spark.read.options(lineSep="\n", recursiveFileLookup=recursive).text(paths)
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line")
+
+
+def read_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
+    """``(file_path, line)`` for files and folders, with subfolders if ``recursive``.
 
     A file under two of the inputs counts twice, which one recursive listing would not give.
     """
-    listings = [[path] for path in path_list(paths)] if recursive else [path_list(paths)]
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=recursive)
-    columns = ("_metadata.file_path", "_metadata.file_block_start AS split", "value AS line")
-    return union_inputs(*(reader.text(listing).selectExpr(*columns) for listing in listings))
+    listings = path_list(paths) if recursive else [path_list(paths)]
+    scans = (_scan(spark, listing, recursive) for listing in listings)
+    return union_inputs(*scans).select("file_path", "line")
 
 
-def read_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
-    """``(file_path, line)`` for files and folders, with subfolders if ``recursive``."""
-    return _read_text(spark, paths, recursive).drop("split")
+def read_split_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
+    """``(file_id, split, line_no, line)`` as `tallyframe.operators.splits` describes it.
+
+    The id is the path below the inputs' common folder. The parts in a folder ``file_id=<id>``,
+    as `tallyframe.jobs.sheets.prepare_exports` writes them, are one file of that name.
+    """
+    root = common_folder(spark, path_list(paths))
+    below_root = F.substr("file_path", F.instr("file_path", root) + len(root))
+    decoded = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    path = F.when(F.col("file_path").contains("%"), decoded).otherwise(below_root)
+    is_part = F.col("file_path").contains("/file_id=")
+    # Where the input is such a folder itself, no name is left below it.
+    whole = F.regexp_replace("path", r"(^|/)file_id=([^/]*)/.*|^(?!.*file_id=).*", "$1$2")
+    file_id = F.when(is_part, whole).otherwise(F.col("path")).alias("file_id")
+    offset = F.lpad(F.col("file_block_start").cast("string"), 15, "0")
+    return union_inputs(
+        *(
+            _scan(spark, source, recursive)
+            .withColumn("path", path)
+            .select(
+                file_id,
+                F.concat_ws("-", F.lit(f"{nth:04d}"), F.when(is_part, F.col("path")), offset).alias("split"),
+                F.monotonically_increasing_id().alias("line_no"),
+                "line",
+            )
+            for nth, source in enumerate(path_list(paths))
+        )
+    )
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
-    """``(file_id, line_no, line)``, where the id is the path below the files' common folder.
+    """``(file_id, line_no, line)``: `read_split_lines` with a true number on every line.
 
-    Large files are still read in parallel splits: each split numbers its own lines, and
-    only the splits' line counts are brought together. The lines are stored once on the way,
-    since a second scan might cut the files differently.
+    That takes a stored copy of the lines, so use it only where every number is wanted.
     """
-    text = _read_text(spark, paths, recursive)
-    scanned = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
-    splits = scanned.groupBy("file_path", "split").agg(
-        F.max("serial").alias("last_serial"), F.count("*").alias("n_lines")
-    )
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = materialize(
-        splits.select("file_path", "split", (last_line_no - F.col("last_serial")).alias("shift"))
-    )
-    outermost = shifts.agg(F.min("file_path"), F.max("file_path")).first()
-    root_length = os.path.commonprefix([path or "" for path in outermost]).rfind("/") + 1
-    relative_url = F.substr("file_path", F.lit(root_length + 1))
-    files = shifts.withColumn(
-        "file_id", F.url_decode(F.replace(relative_url, F.lit("+"), F.lit("%2B")))
-    )
-    return scanned.join(files, ["file_path", "split"]).select(
-        "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
-    )
+    lines = materialize(read_split_lines(spark, paths, recursive))
+    return with_true_numbers(lines, lines.withColumn("n_lines", F.lit(1)))
+
+
+def hour_folder_of(file_path: str) -> Column:
+    """The innermost folder named ``yyyy-MM-dd--HH`` in a path; empty if there is none."""
+    return F.regexp_extract(file_path, r"\A.*/(\d{4}-\d\d-\d\d--\d\d)/", 1).alias("hour_folder")
 
 
 def read_hour_folders(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -72,9 +90,7 @@ def read_hour_folders(spark: SparkSession, paths: Paths) -> DataFrame:
     return union_inputs(
         *(
             read_lines(spark, path, recursive=True).select(
-                F.lit(path).alias("run_id"),
-                F.split_part("file_path", F.lit("/"), F.lit(-2)).alias("hour_folder"),
-                "line",
+                F.lit(path).alias("run_id"), hour_folder_of("file_path"), "line"
             )
             for path in path_list(paths)
         )

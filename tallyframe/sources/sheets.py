@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyframe.operators.positional import parse_positional
+from tallyframe.functions.csv import as_integer, unquoted_fields
+from tallyframe.operators.labelled import file_headers
+from tallyframe.operators.positional import parse_positional, skip_header
 from tallyframe.operators.wide import YEARS, cells_to_columns
-from tallyframe.sources.lines import Paths, path_list, read_lines
+from tallyframe.sources.lines import Paths, path_list, read_lines, read_split_lines
 
 
 def read_wide_csv(
@@ -21,7 +25,8 @@ def read_wide_csv(
 
     Every file's header is checked, so that one with reordered columns fails the read
     rather than crediting its counts to the wrong years. ``multi_line`` allows line breaks
-    inside quoted fields, at the price of one task per file.
+    inside quoted fields, at the price of one task per file. For sheets in several parts, see
+    `read_prepared_csv`.
     """
     return spark.read.csv(
         path_list(paths),
@@ -36,6 +41,22 @@ def read_wide_csv(
     )
 
 
+def read_prepared_csv(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Sheets with one and the same header, also prepared exports, whose later parts lack it.
+
+    All columns but the name are integers, or null where a cell is none. Lines with broken quoting
+    are left out. A sheet without that header fails the read.
+    """
+    lines = read_split_lines(spark, paths)
+    headers = [row.header for row in file_headers(lines).select("header").distinct().take(2)]
+    if len(headers) != 1 or headers[0] is None:
+        raise ValueError(f"the sheets must all start with the same header, not with {headers}")
+    name, *labels = next(csv.reader(headers))
+    records = skip_header(lines).select(unquoted_fields(F.col("line")).alias("fields")).dropna()
+    counts = (as_integer(F.get("fields", at)).alias(label) for at, label in enumerate(labels, 1))
+    return records.select(F.col("fields")[0].alias(name), *counts)
+
+
 def read_positional_csv(
     spark: SparkSession, paths: Paths, years: range = YEARS, strict: bool = True
 ) -> DataFrame:

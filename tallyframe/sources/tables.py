@@ -8,6 +8,7 @@ from tallyframe.operators.wide import YEARS
 from tallyframe.sources.lines import file_stream
 
 _NUMBERED_LINES = "file_id bigint, line_no bigint, line string"
+_COUNT_LINES = "run_id bigint, hour_folder string, line string"
 
 SCHEMAS = {
     "input_files": "file_id bigint, file_path string",
@@ -16,7 +17,12 @@ SCHEMAS = {
     "name_counts": "sheet_id bigint, given_name string, " + ", ".join(f"y{y} int" for y in YEARS),
     "prefix_requests": "request_id bigint, name_prefix string, first_year int, last_year int",
     "text_lines": "file_id bigint, line_no bigint, arrived_at timestamp_ntz, line string",
-    "count_log_lines": "run_id bigint, hour_folder string, line string",
+    "count_log_lines": _COUNT_LINES,
+    "count_run_lines": _COUNT_LINES,
+    "count_runs": (
+        "run_id bigint, output_folder string, input_id bigint, "
+        "started_at timestamp_ntz, finished_at timestamp_ntz"
+    ),
     "render_calls": "call_id bigint, received_at timestamp_ntz, query_string string",
     "render_requests": (
         "work_id bigint, requested_at timestamp_ntz, width int, height int, "

@@ -26,14 +26,20 @@ def initials(lines: DataFrame) -> DataFrame:
 
 
 def start_changed_counts(
-    stream: DataFrame, key: str, output: str, interval: str | None = None
+    stream: DataFrame,
+    key: str,
+    output: str,
+    interval: str | None = None,
+    checkpoint: str | None = None,
+    rolling: Rolling = Rolling(),
 ) -> StreamingQuery:
     """After each batch, append one ``(key,count)`` line for every key that occurred in it."""
 
     def publish(changed: DataFrame, number: int) -> None:
-        write_hourly(tuple_lines(changed), output, write_id=batch_name(changed, number))
+        write_hourly(tuple_lines(changed), output, rolling, batch_name(changed, number))
 
-    return start(count_by_key(stream, key), publish, checkpoint_of(output), interval, "update")
+    checkpoint = checkpoint or checkpoint_of(output)
+    return start(count_by_key(stream, key), publish, checkpoint, interval, "update")
 
 
 def start_count_updates(
@@ -85,6 +91,7 @@ def run_initials(
     discovery_interval: str | None = None,
     checkpoint: str | None = None,
     drain: bool = False,
+    rolling: Rolling = Rolling(),
 ) -> StreamingQuery | None:
     """Count the words in and below the ``inputs`` by their first character.
 
@@ -92,11 +99,11 @@ def run_initials(
     it starts a stream that writes every update; ``drain`` ends it once no file is left.
     """
     if discovery_interval is None:
-        count_initials(read_lines(spark, inputs, recursive=True), output)
+        count_initials(read_lines(spark, inputs, recursive=True), output, rolling)
         return None
     interval = None if drain else discovery_interval
     stream = initials(watch_lines(spark, inputs))
-    return start_count_updates(stream, "initial", output, interval, checkpoint)
+    return start_count_updates(stream, "initial", output, interval, checkpoint, rolling)
 
 
 def word_table(spark: SparkSession, path: str) -> KeyedTable:
