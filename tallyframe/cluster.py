@@ -47,13 +47,13 @@ def task_count(spark: SparkSession) -> int:
     return max(asked, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, min_tasks: int = 1) -> DataFrame:
     """Deal out rows that are small in bytes but stand for much work.
 
     Adaptive execution sizes tasks by bytes and would pack such rows into a single task;
     it leaves an explicit partition count alone.
     """
-    return rows.repartition(task_count(rows.sparkSession))
+    return rows.repartition(max(task_count(rows.sparkSession), min_tasks))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.cluster import materialize
+from tallyframe.folders import exists
 from tallyframe.functions.plane import VIEW
 from tallyframe.operators import images, results
 from tallyframe.operators.keyed import join_back
@@ -24,6 +25,9 @@ from tallyframe.sinks.commits import AppendTable, KeyedTable
 from tallyframe.sinks.files import replace_table
 from tallyframe.sinks.quarantine import quarantine
 
+# A prime, so that ids which rise in even steps still fill all buckets.
+_BUCKETS = 31
+
 
 def take_in_calls(calls: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` with the accepted calls as a request table, and quarantine the others.
@@ -41,26 +45,46 @@ def take_in_calls(calls: DataFrame, output: str) -> DataFrame:
 
 def store_images(requests: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` with one PNG per valid request, and quarantine the invalid ones."""
-    return _store(images.render_images(requests).sortWithinPartitions("work_id"), requests, output)
+    stored = _store_by_work(images.render_images(requests), output)
+    quarantine(refused_requests(requests), output, "requests")
+    return stored
 
 
 def store_tiles(requests: DataFrame, output: str, side: int = 64) -> DataFrame:
     """Replace ``output`` with each valid request's PNG tiles, and quarantine the invalid ones."""
-    tiles = images.render_tiles(requests, side).sortWithinPartitions("work_id", "tile_y", "tile_x")
-    return _store(tiles, requests, output)
+    stored = _store_by_work(images.render_tiles(requests, side), output, "tile_y", "tile_x")
+    quarantine(refused_requests(requests), output, "requests")
+    return stored
 
 
 def store_scanlines(requests: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` with each valid request's rows of counts; quarantine the invalid ones."""
-    return _store(render_rows(views(requests)), requests, output)
-
-
-def _store(rendered: DataFrame, requests: DataFrame, output: str) -> DataFrame:
-    stored = replace_table(rendered, output)
+    stored = replace_table(render_rows(views(requests)), output)
     quarantine(refused_requests(requests), output, "requests")
     return stored
 
 
+def publish_images(row_results: DataFrame, requests: DataFrame, output: str) -> DataFrame:
+    """Replace ``output`` with one PNG per request whose rows have all come back from workers."""
+    return _store_by_work(images.images_from_rows(row_results, requests), output)
+
+
+def find_work(spark: SparkSession, path: str, work_id: int) -> DataFrame:
+    """The image or the tiles of one request. Only its bucket is listed and opened."""
+    bucket = f"{path}/bucket={work_id % _BUCKETS}"
+    if not exists(spark, bucket):
+        return spark.read.parquet(path).drop("bucket").limit(0)
+    return spark.read.parquet(bucket).filter(F.col("work_id") == work_id)
+
+
+def _store_by_work(rows: DataFrame, output: str, *order: str) -> DataFrame:
+    """Write a folder per bucket of work ids, in which files are sorted so that a lookup skips."""
+    bucketed = rows.withColumn("bucket", F.pmod("work_id", F.lit(_BUCKETS)))
+    in_order = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "work_id", *order)
+    in_order.write.parquet(output, mode="overwrite", partitionBy="bucket")
+    return rows.sparkSession.read.schema(bucketed.schema).parquet(output).drop("bucket")
+
+
 def view_store(spark: SparkSession, path: str) -> AppendTable:
     """One image per distinct view."""
     view = (

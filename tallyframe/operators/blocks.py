@@ -7,6 +7,7 @@ request is just many blocks, so it is spread out like any other work.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -27,6 +28,9 @@ _BAND_STEPS = 1 << 27
 _FEWEST_PIXELS = 256
 # Small blocks are computed together, up to this many pixels, to keep NumPy's arrays long.
 _POOL_PIXELS = 1 << 19
+# A task gets about a minute of work if all its pixels reach their cap, so a retry is cheap.
+_TASK_STEPS = 1 << 34
+_MAX_TASKS = 1 << 17
 
 Points = tuple[np.ndarray, np.ndarray]
 
@@ -85,11 +89,12 @@ def compute(
     data_type: str = "array<int>",
     finish: Callable[[dict, np.ndarray], object] = lambda block, counts: counts,
     points: Callable[[dict], Points] = _block_points,
+    n_points: int | None = None,
 ) -> DataFrame:
     """Add the column ``name``: by default each block's escape counts in row-major order.
 
     ``finish`` turns the counts into something smaller before they leave Python, and
-    ``points`` picks other points of a view than those of a rectangle.
+    ``points`` picks up to ``n_points`` other points of a view than those of a rectangle.
     """
     field = StructField(name, DataType.fromDDL(data_type))
     arrow_type = to_arrow_type(field.dataType)
@@ -102,7 +107,14 @@ def compute(
                 yield batch.slice(done, len(pool)).append_column(name, pa.array(values, arrow_type))
                 done += len(pool)
 
-    return spread(blocks).mapInArrow(run, StructType([*blocks.schema, field]))
+    return spread_by_work(blocks, n_points).mapInArrow(run, StructType([*blocks.schema, field]))
+
+
+def spread_by_work(blocks: DataFrame, n_points: int | None = None) -> DataFrame:
+    """Deal the blocks out to all cores, or to more tasks if they may take many steps."""
+    steps = f"sum(double(max_iterations) * {n_points or 'block_width * block_height'})"
+    n_tasks = (blocks.selectExpr(steps).first()[0] or 0) / _TASK_STEPS
+    return spread(blocks, math.ceil(min(n_tasks, _MAX_TASKS)))
 
 
 def _pools(blocks: Iterable[dict], points: Callable[[dict], Points]) -> Iterator[list[tuple]]:

@@ -1,4 +1,4 @@
-"""Render requests as tables of gray PNG files."""
+"""Render requests, and the rows that workers return for them, as tables of gray PNG files."""
 
 from __future__ import annotations
 
@@ -14,9 +14,11 @@ from tallyframe.functions.escape import gray_levels
 from tallyframe.functions.plane import VIEW
 from tallyframe.operators.blocks import bands, compute, tiles
 from tallyframe.operators.pixels import views
+from tallyframe.operators.results import SIZE, raster_strips, usable_results
 
 _FIGURES = "width int, height int, gray_sum bigint, gray_weighted bigint, black_pixels bigint"
 _BIGINT_MAX = 2**63 - 1
+_STRIP_PIXELS = 1 << 16
 
 
 def _gray(block: dict, counts: np.ndarray) -> np.ndarray:
@@ -45,6 +47,37 @@ def render_images(requests: DataFrame) -> DataFrame:
     return gathered.select("work_id", *VIEW, file.alias("png"))
 
 
+def images_from_rows(row_results: DataFrame, requests: DataFrame) -> DataFrame:
+    """``(work_id, png)`` for each request whose rows have all come back sound.
+
+    Rows are taken as received, if all their counts lie between 0 and a positive cap. They are
+    compressed in strips, and only the compressed bytes of an image meet.
+    """
+    image = [*SIZE, "max_iterations"]
+    rows = (
+        usable_results(row_results, requests.filter("max_iterations > 0"))
+        .filter("array_min(pixels) >= 0 AND array_max(pixels) <= max_iterations")
+        .select(*image, "y", "pixels")
+        .distinct()
+    )
+    band = F.arrow_udf(_compress_strips, png.BAND_TYPE)("width", "max_iterations", "pixels")
+    strips = raster_strips(rows, *image, strip_pixels=_STRIP_PIXELS).withColumn("band", band)
+    gathered = strips.groupBy(*SIZE).agg(
+        F.sort_array(F.collect_list(F.struct("strip", "band")))["band"].alias("bands"),
+        F.expr("sum(size(pixels) div width) AS n_rows"),
+    )
+    file = F.arrow_udf(_join, "binary")("width", "height", "bands")
+    return gathered.filter("n_rows = height").select("work_id", file.alias("png"))
+
+
+def _compress_strips(widths: pa.Array, caps: pa.Array, strips: pa.Array) -> pa.Array:
+    grays = (
+        gray_levels(counts.values.to_numpy(), cap).reshape(-1, width)
+        for width, cap, counts in zip(widths.to_pylist(), caps.to_pylist(), strips)
+    )
+    return pa.array([png.compress_band(gray) for gray in grays])
+
+
 def render_tiles(requests: DataFrame, side: int = 64) -> DataFrame:
     """``(work_id, tile_x, tile_y, png)``; laid side by side, the tiles are the whole image."""
     if side < 1:

@@ -43,6 +43,11 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     if not rows.isStreaming:
         return rows.distinct()
+    return thin_copies(rows, keys).dropDuplicates(list(keys))
+
+
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies that lie close together, without a shuffle."""
     keys = list(keys)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +56,7 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
+    return rows.mapInArrow(thin, rows.schema)
 
 
 def join_back(

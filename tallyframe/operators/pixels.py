@@ -11,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.cluster import spread
 from tallyframe.functions.escape import count_steps
 from tallyframe.functions.plane import VIEW, gray_level, plane_position
-from tallyframe.operators.blocks import band_pixels, bands, compute
+from tallyframe.operators.blocks import band_pixels, bands, compute, spread_by_work
 from tallyframe.operators.requests import valid_requests
 
 
@@ -32,7 +31,7 @@ def _locate(pixels: DataFrame, *keep: str) -> DataFrame:
 def pixel_grid(requests: DataFrame) -> DataFrame:
     """One row ``(work_id, <view>, x, y)`` per pixel of each valid request."""
     indices = F.expr("explode(sequence(0, block_width * block_height - 1))")
-    return _locate(spread(bands(views(requests))).withColumn("index", indices))
+    return _locate(spread_by_work(bands(views(requests))).withColumn("index", indices))
 
 
 def to_plane(pixels: DataFrame) -> DataFrame:

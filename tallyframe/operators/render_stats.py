@@ -71,7 +71,7 @@ def probe(requests: DataFrame, n_probes: int) -> DataFrame:
         y, x = np.divmod(chosen, view["width"])
         return plane_points(view, x, y)
 
-    return compute(views(requests), points=points)
+    return compute(views(requests), points=points, n_points=n_probes)
 
 
 def capped_share(requests: DataFrame, n_probes: int = 768) -> DataFrame:

@@ -37,14 +37,15 @@ def measured(results: DataFrame) -> DataFrame:
     return results.drop("width", "height").withColumn("length", length)
 
 
-def _with_requests(results: DataFrame, requests: DataFrame) -> DataFrame:
+def _with_requests(results: DataFrame, requests: DataFrame, at_most: int | None) -> DataFrame:
     """Left join on ``work_id`` that never brings all rows of a huge image to one task.
 
     Requests are broadcast if they are counted to be few. Otherwise an image's rows are dealt
     out over lanes, and its request is repeated in as many lanes as its height reaches.
     """
     sized = sized_requests(requests)
-    if requests.count() <= small_table_rows(requests.sparkSession):
+    n_requests = requests.count() if at_most is None else at_most
+    if n_requests <= small_table_rows(requests.sparkSession):
         return results.join(F.broadcast(sized), "work_id", "left")
     lane = F.expr(f"y div {_ROWS_PER_LANE} % {_MAX_LANES}")
     lanes = F.expr(f"sequence(0, least((height - 1) div {_ROWS_PER_LANE}, {_MAX_LANES - 1}))")
@@ -52,19 +53,21 @@ def _with_requests(results: DataFrame, requests: DataFrame) -> DataFrame:
     return results.withColumn("lane", lane).join(repeated, ["work_id", "lane"], "left").drop("lane")
 
 
-def check_results(results: DataFrame, requests: DataFrame) -> DataFrame:
+def check_results(results: DataFrame, requests: DataFrame, at_most: int | None = None) -> DataFrame:
     """Every result with its request's columns and a ``fault``, which is null if it is usable.
 
     Pixels are measured ahead of the join, so they pass through it only if a caller wants them.
+    A caller who knows that there are ``at_most`` so many requests spares counting them.
     """
     is_requested = F.col("y").between(0, F.coalesce("height", F.lit(0)) - 1)
     fault = F.when(~is_requested, "not_requested").when(F.expr("length != width"), "damaged")
-    return _with_requests(measured(results), requests).withColumn("fault", fault).drop("length")
+    joined = _with_requests(measured(results), requests, at_most)
+    return joined.withColumn("fault", fault).drop("length")
 
 
-def usable_results(results: DataFrame, requests: DataFrame) -> DataFrame:
+def usable_results(results: DataFrame, requests: DataFrame, at_most: int | None = None) -> DataFrame:
     """The usable results with their request's columns; copies are still in."""
-    return check_results(results, requests).filter(F.col("fault").isNull()).drop("fault")
+    return check_results(results, requests, at_most).filter(F.col("fault").isNull()).drop("fault")
 
 
 def _complete_rows(results: DataFrame, requests: DataFrame) -> DataFrame:
@@ -79,21 +82,25 @@ def assemble_rasters(results: DataFrame, requests: DataFrame) -> DataFrame:
 
     A raster is a single value and has to fit in a task; `assemble_strips` has no such limit.
     """
-    return _complete_rows(results, requests).groupBy(*SIZE).agg(_row_major())
+    rows = usable_results(results, requests).select(*SIZE, "y", "pixels").distinct()
+    gathered = rows.groupBy(*SIZE).agg(_row_major(), F.count("*").alias("n_rows"))
+    return gathered.filter("n_rows = height").drop("n_rows")
 
 
 def assemble_strips(results: DataFrame, requests: DataFrame, strip_pixels: int) -> DataFrame:
-    """`assemble_rasters` in pieces of whole rows, each from its ``y`` on."""
+    """`assemble_rasters` in the pieces of `raster_strips`."""
     return raster_strips(_complete_rows(results, requests), *SIZE, strip_pixels=strip_pixels)
 
 
 def raster_strips(rows: DataFrame, *keys: str, strip_pixels: int = 1 << 21) -> DataFrame:
-    """``(*keys, y, pixels)``: distinct rows joined into row-major strips, each from its ``y`` on.
+    """``(*keys, strip, n_strips, y, pixels)``: distinct rows joined into row-major strips.
 
-    ``keys`` include ``width``. An image of ordinary size is one strip.
+    ``keys`` include the size. An image of any size is ``n_strips`` strips, numbered from 0, and
+    each holds the whole rows from its ``y`` on.
     """
-    strip = F.expr(f"y div greatest({strip_pixels} div width, 1) AS strip")
-    return rows.groupBy(*keys, strip).agg(F.min("y").alias("y"), _row_major()).drop("strip")
+    n_rows = f"greatest({strip_pixels} div width, 1)"
+    numbers = f"int(y div {n_rows}) AS strip", f"int((height - 1) div {n_rows} + 1) AS n_strips"
+    return rows.groupBy(*keys, *map(F.expr, numbers)).agg(F.min("y").alias("y"), _row_major())
 
 
 def _row_major() -> Column:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.cluster import scratch_path
-from tallyframe.jobs.rendering import repair_rasters
+from tallyframe.jobs.rendering import publish_images, repair_rasters
 from tallyframe.operators import results
+from tallyframe.operators.images import describe_images
 from tallyframe.operators.previews import preview_levels
 from tallyframe.operators.regions import capped_regions
 from tallyframe.plans.rendering import PIXELS_SQL
@@ -45,9 +46,27 @@ def raster_strips(spark: SparkSession, tables: str) -> DataFrame:
 
 
 RASTER_STRIPS_SQL = f"""WITH {_USABLE}
-SELECT work_id, width, height, min(y) AS y, flatten(list(pixels ORDER BY y)) AS pixels
+SELECT work_id, width, height, y // greatest(4096 // width, 1) AS strip,
+       (count(*) OVER (PARTITION BY work_id))::INTEGER AS n_strips,
+       min(y) AS y, flatten(list(pixels ORDER BY y)) AS pixels
 FROM (SELECT * FROM usable QUALIFY count(*) OVER (PARTITION BY work_id) = height)
-GROUP BY work_id, width, height, y // greatest(4096 // width, 1)"""
+GROUP BY work_id, width, height, strip"""
+
+
+def raster_publish_images(spark: SparkSession, tables: str) -> DataFrame:
+    """The size and checksums of the PNG stored for each complete raster, once decoded."""
+    stored = publish_images(*_inputs(spark, tables), scratch_path(spark, "images"))
+    return describe_images(stored).select("work_id", "width", "height", "gray_sum", "gray_weighted")
+
+
+RASTER_PUBLISH_IMAGES_SQL = f"""WITH {_USABLE}, shaded AS (
+    SELECT received.*, if(n = max_iterations, 0, 255 - n::BIGINT * 255 // max_iterations) AS gray
+    FROM received JOIN sized USING (work_id)
+    WHERE max_iterations > 0 AND n BETWEEN 0 AND max_iterations
+)
+SELECT work_id, width, height, sum(gray)::BIGINT AS gray_sum,
+       try_cast(sum(gray * (y::BIGINT * width + x + 1)) AS BIGINT) AS gray_weighted
+FROM shaded GROUP BY ALL HAVING count(*) = width::BIGINT * height"""
 
 
 def raster_gather_stream(spark: SparkSession, tables: str) -> DataFrame:

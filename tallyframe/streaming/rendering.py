@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyframe.cluster import materialize
+from tallyframe.functions.clock import micros_between
 from tallyframe.operators import results
 from tallyframe.operators.images import render_images
-from tallyframe.operators.keyed import drop_copies
+from tallyframe.operators.keyed import drop_copies, thin_copies
 from tallyframe.operators.requests import refused_requests
 from tallyframe.operators.results import SIZE
 from tallyframe.operators.sequences import explode_range
@@ -19,7 +22,9 @@ from tallyframe.sinks.commits import AppendTable, KeyedTable
 from tallyframe.streaming.batches import checkpoint_of, start
 
 _RASTER = "work_id bigint, width int, height int, completed_at timestamp_ntz"
-_ALERT = "work_id bigint, deadline timestamp_ntz, rows_missing bigint"
+_WAITING_BUCKETS = 1024
+# A row's place in its band, length and arrival; or the band's rows, their width and the deadline.
+_EVENT = ("row", "length", "time")
 
 
 def answer_table(spark: SparkSession, path: str) -> AppendTable:
@@ -46,8 +51,9 @@ def start_image_service(
 
 
 def raster_table(spark: SparkSession, path: str) -> AppendTable:
-    """The complete rasters in row-major order; a huge one is several strips, each from ``y`` on."""
-    return AppendTable(spark, f"{path}/rasters", f"{_RASTER}, y int, pixels array<int>")
+    """The complete rasters, each as the ``n_strips`` rows of `results.raster_strips`."""
+    strip = "strip int, n_strips int, y int, pixels array<int>"
+    return AppendTable(spark, f"{path}/rasters", f"{_RASTER}, {strip}")
 
 
 def set_aside_table(spark: SparkSession, path: str) -> AppendTable:
@@ -63,46 +69,57 @@ def start_raster_gathering(
 
     Pixels wait in a table and not in the state store, which holds only the keys needed to
     drop copies. So a row count per work tells when it is complete, and does so only once.
-    Only the batches that brought its rows are then read again, to fill `raster_table`.
+    A batch reads its own rows, the requests in their range of ids, and the counts of the works
+    that are still unfinished. To fill `raster_table`, it also reads the buckets of the works
+    that it completes, in the earlier batches that brought their rows.
     """
-    spark, sizes = row_results.sparkSession, requests.select(*SIZE)
-    fresh = drop_copies(results.measured(row_results), ["work_id", "y"])
+    spark, sizes, n_requests = row_results.sparkSession, requests.select(*SIZE), requests.count()
+    bucket = F.pmod(F.hash("work_id"), F.lit(_WAITING_BUCKETS))
+    fresh = drop_copies(results.measured(row_results), ["work_id", "y"]).withColumn("bucket", bucket)
     received = AppendTable(spark, f"{output}/received", fresh.schema)
     rasters, set_aside = raster_table(spark, output), set_aside_table(spark, output)
     progress_schema = f"{_RASTER}, n_rows bigint, batches array<bigint>"
-    progress = KeyedTable(spark, f"{output}/progress", progress_schema, ["work_id"])
+    progress = AppendTable(spark, f"{output}/progress", progress_schema)
 
     def gather(batch: DataFrame, number: int) -> None:
-        received.append(batch, number)
-        if progress.changes.has(number):
+        received.append(batch.sortWithinPartitions("bucket"), number)
+        if rasters.has(number):
             return
-        checked = results.check_results(received.read([number]), sizes)
+        rows = received.read([number])
+        first_id, last_id = rows.agg(F.min("work_id"), F.max("work_id")).first()
+        asked = sizes.filter(F.col("work_id").between(first_id, last_id))
+        checked = results.check_results(rows, asked, n_requests)
         set_aside.append(checked.filter("fault IS NOT NULL"), number)
-        advanced = materialize(_advance(progress.read(), checked.filter("fault IS NULL"), number))
-        complete = advanced.filter("n_rows = height")
-        needed = complete.select(F.explode("batches")).agg(F.collect_set("col")).collect()[0][0]
-        rows = results.usable_results(received.read(needed), complete)
-        rasters.append(results.raster_strips(rows, *SIZE, "completed_at"), number)
-        progress.upsert(advanced, number)
+        unfinished = progress.read(range(number)[-1:]).filter("n_rows < height")
+        progress.append(_advance(unfinished, checked.filter("fault IS NULL"), number), number)
+
+        complete = progress.read([number]).filter("n_rows = height")
+        waited = complete.withColumn("batch", F.explode("batches")).filter(F.col("batch") < number)
+        batches, buckets = waited.agg(F.collect_set("batch"), F.collect_set(bucket)).first()
+        waiting = received.read(batches).filter(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        whole = results.usable_results(rows.union(waiting), complete, n_requests)
+        rasters.append(results.raster_strips(whole, *SIZE, "completed_at"), number)
 
     return start(fresh, gather, checkpoint_of(output), interval)
 
 
-def _advance(progress: DataFrame, rows: DataFrame, number: int) -> DataFrame:
-    """The new progress of the works to which batch ``number`` brought these rows."""
+def _advance(unfinished: DataFrame, rows: DataFrame, number: int) -> DataFrame:
+    """The progress of these works and of those to which batch ``number`` brought these rows."""
     added = rows.groupBy(*SIZE).agg(
         F.max("received_at").alias("last_at"), F.count("*").alias("n_added")
     )
-    return added.join(progress, list(SIZE), "left").selectExpr(
+    return added.join(unfinished, list(SIZE), "full").selectExpr(
         *SIZE,
         "greatest(completed_at, last_at) AS completed_at",
-        "coalesce(n_rows, 0) + n_added AS n_rows",
-        f"array_append(coalesce(batches, array()), {number}L) AS batches",
+        "coalesce(n_rows, 0) + coalesce(n_added, 0) AS n_rows",
+        f"if(n_added > 0, array_append(coalesce(batches, array()), {number}L), batches) AS batches",
     )
 
 
-def _alert_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, f"{path}/alerts", _ALERT, ["work_id"])
+def alert_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The bands of image rows, each from its ``y0`` on, that lack rows or once did."""
+    schema = "work_id bigint, y0 bigint, deadline timestamp_ntz, rows_missing bigint"
+    return KeyedTable(spark, f"{path}/alerts", schema, ["work_id", "y0"])
 
 
 def read_alerts(spark: SparkSession, path: str, now: datetime | None = None) -> DataFrame:
@@ -110,7 +127,8 @@ def read_alerts(spark: SparkSession, path: str, now: datetime | None = None) ->
 
     While the streams run, pass the time in UTC to leave out those that are not due yet.
     """
-    lacking = _alert_table(spark, path).read().filter("rows_missing > 0")
+    bands = alert_table(spark, path).read().filter("rows_missing > 0")
+    lacking = bands.groupBy("work_id", "deadline").agg(F.sum("rows_missing").alias("rows_missing"))
     return lacking if now is None else lacking.filter(f"deadline < TIMESTAMP_NTZ '{now}'")
 
 
@@ -125,45 +143,55 @@ def start_overdue_watch(
     """Raise an alert for each render that still lacks rows a while after it was requested.
 
     The two streams may be read in any order; `read_alerts` gives the current alerts.
-    A row that was received in time but is read late withdraws its part of the alert. State
-    is kept per band of rows, so that a tall image is no hot key; only such images need the
-    stored figures of their other bands.
+    A row that was received in time but is read late withdraws its part of the alert. State is
+    kept per band of rows, so that a tall image is no hot key, and is one bit per row once the
+    request is known. Only changes are written, so a render that is found whole costs nothing.
     """
-    alerts = _alert_table(requests.sparkSession, output)
-    band_table = KeyedTable(
-        requests.sparkSession, f"{output}/bands", f"{_ALERT}, y0 bigint", ["work_id", "y0"]
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    deadline = micros_between(epoch, F.col("requested_at")) + patience_seconds * 1_000_000
+    bands = explode_range(results.sized_requests(requests), "y0", 0, F.col("height"), band_rows)
+    expected = bands.withColumn("time", deadline).selectExpr(
+        "work_id", "y0", "true", f"least(height - y0, {band_rows})", "width", "time"
     )
-
-    def update(batch: DataFrame, number: int) -> None:
-        changed = materialize(batch)
-        tall = changed.filter(F.col("height") > band_rows)
-        band_table.upsert(tall, number)
-        bands = band_table.read().join(tall, "work_id", "left_semi")
-        all_missing = F.sum("rows_missing").alias("rows_missing")
-        summed = bands.groupBy("work_id", "deadline").agg(all_missing)
-        short = changed.filter(F.col("height") <= band_rows).select(*summed.columns)
-        alerts.upsert(summed.unionByName(short), number)
-
-    bands = _missing_per_band(row_results, requests, patience_seconds, band_rows)
-    return start(bands, update, checkpoint_of(output), interval, "update")
-
-
-def _missing_per_band(
-    row_results: DataFrame, requests: DataFrame, patience_seconds: int, band_rows: int
-) -> DataFrame:
-    deadline = f"requested_at + INTERVAL {patience_seconds} SECONDS AS deadline"
-    waiting = results.sized_requests(requests).selectExpr(*SIZE, deadline)
-    arrivals = results.measured(row_results.filter("y >= 0")).selectExpr(
-        "work_id", f"y - y % {band_rows} AS y0", "struct(y, length, received_at) AS arrival"
+    sound = results.measured(row_results).filter("y >= 0 AND length > 0")
+    arrivals = sound.withColumn("time", micros_between(epoch, F.col("received_at"))).selectExpr(
+        "work_id", f"y - y % {band_rows}", "false", f"y % {band_rows}", "length", "time"
     )
-    request_parts = (F.max(column).alias(column) for column in ("width", "height", "deadline"))
-    bands = (
-        explode_range(waiting, "y0", 0, F.col("height"), band_rows)
-        .unionByName(arrivals, allowMissingColumns=True)
-        .groupBy("work_id", "y0")
-        .agg(*request_parts, F.collect_set("arrival").alias("arrivals"))
+    columns = ["work_id", "y0", "is_request", *_EVENT]
+    events = expected.toDF(*columns).union(thin_copies(arrivals.toDF(*columns), columns))
+    changes = events.groupBy("work_id", "y0").applyInPandasWithState(
+        _watch_band,
+        "work_id bigint, y0 bigint, time bigint, rows_missing bigint",
+        "request array<bigint>, missing binary, early array<array<bigint>>",
+        "update",
+        GroupStateTimeout.NoTimeout,
     )
-    counts = "a.y < height AND a.length = width AND a.received_at <= deadline"
-    in_time = f"filter(arrivals, a -> {counts})"
-    missing = F.expr(f"least(height - y0, {band_rows}) - size({in_time})")
-    return bands.filter("deadline IS NOT NULL").withColumn("rows_missing", missing).drop("arrivals")
+    alerts = changes.withColumn("deadline", epoch + F.expr("time * INTERVAL 1 MICROSECOND"))
+    table = alert_table(requests.sparkSession, output)
+    return start(alerts, table.upsert, checkpoint_of(output), interval, "update")
+
+
+def _watch_band(
+    band: tuple[int, int], events: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Tick off a band's rows. Those that come ``early``, before their request, wait for it."""
+    request, missing, early = state.get if state.exists else ([], b"", [])
+    before = missing = int.from_bytes(missing)
+    arrivals = set(map(tuple, early))
+    for some in events:
+        for is_request, *event in zip(*(some[name].tolist() for name in ("is_request", *_EVENT))):
+            if not is_request:
+                arrivals.add(tuple(event))
+            elif not request:
+                request, missing = event, (1 << event[0]) - 1
+    if not request:
+        state.update(([], b"", list(map(list, arrivals))))
+        return
+    n_rows, width, deadline = request
+    for row, length, time in arrivals:
+        if length == width and time <= deadline:
+            missing &= ~(1 << row)
+    state.update((request, missing.to_bytes((n_rows + 7) // 8), []))
+    if missing != before:
+        columns = ["work_id", "y0", "time", "rows_missing"]
+        yield pd.DataFrame([(*band, deadline, missing.bit_count())], columns=columns)
