@@ -111,6 +111,11 @@ def message_feed(messages: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def inbox_totals(messages: DataFrame, sessions: DataFrame) -> DataFrame:
     """``(session_id, n_messages, n_bytes, first_at, last_at)`` for every session."""
+    return hub_inboxes(messages, sessions).drop("hub_id")
+
+
+def hub_inboxes(messages: DataFrame, sessions: DataFrame) -> DataFrame:
+    """`inbox_totals` with each session's ``hub_id``."""
     sent_at = F.when(_is_message(), F.col("at"))
     events = running(
         _timeline(relayed(messages, "n_bytes"), _spans(sessions), *_SESSION_ENDS),
@@ -127,7 +132,7 @@ def inbox_totals(messages: DataFrame, sessions: DataFrame) -> DataFrame:
     got_any = _total_within("n_messages") > 0
     return (
         events.filter(~_is_message())
-        .groupBy("session_id")
+        .groupBy("hub_id", "session_id")
         .agg(
             _total_within("n_messages"),
             _total_within("n_bytes"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.cluster import scratch_path
 from tallyframe.jobs.chat import store_feed
 from tallyframe.operators import delivery
+from tallyframe.operators.conversations import conversations
 from tallyframe.operators.messages import transcript
 from tallyframe.operators.presence import daily_peaks
 from tallyframe.sources.tables import load, load_stream
@@ -46,6 +47,30 @@ SELECT msg_id, hub_id, sent_at,
 FROM kept"""
 
 
+def chat_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each hub's conversations between pauses of over 30 minutes, and who saw how much of them."""
+    return conversations(_messages(spark, tables), _sessions(spark, tables))
+
+
+CHAT_CONVERSATIONS_SQL = f"""WITH {DELIVERIES_SQL}, marked AS (
+    SELECT *, sent_at > lag(sent_at) OVER hub + INTERVAL 30 MINUTE AS is_new
+    FROM kept WINDOW hub AS (PARTITION BY hub_id ORDER BY sent_at)
+), numbered AS (
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY hub_id ORDER BY sent_at) AS nth FROM marked
+), talks AS (
+    SELECT hub_id, nth, min(sent_at) AS started_at, max(sent_at) AS ended_at,
+           count(*) AS n_messages, count(DISTINCT coalesce(sender, '')) AS n_senders
+    FROM numbered GROUP BY ALL
+), seen AS (
+    SELECT hub_id, nth, session_id, count(*) AS n_seen
+    FROM numbered JOIN deliveries USING (hub_id, msg_id) GROUP BY ALL
+)
+SELECT hub_id, started_at, ended_at, n_messages, n_senders,
+       count(*) FILTER (n_seen = n_messages) AS whole_sessions,
+       count(*) FILTER (n_seen < n_messages) AS partial_sessions
+FROM talks LEFT JOIN seen USING (hub_id, nth) GROUP BY ALL"""
+
+
 def message_feed(spark: SparkSession, tables: str) -> DataFrame:
     """The stored list of chat lines that each connection sees."""
     output = scratch_path(spark, "feed")

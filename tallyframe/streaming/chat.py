@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,12 +39,20 @@ def start_feed(
 
 
 def _sessions_around(messages: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The sessions that overlap the time in which these messages were sent on their hub."""
-    busy = messages.groupBy("hub_id").agg(
-        F.min("sent_at").alias("earliest"), F.max("sent_at").alias("latest")
-    )
-    overlaps = "connected_at <= latest AND (disconnected_at IS NULL OR disconnected_at > earliest)"
-    return join_back(sessions, busy, ["hub_id"]).filter(overlaps).select(*sessions.columns)
+    """The sessions that overlap the time in which these messages were sent on their hub.
+
+    The time of the whole batch is a constant, so the scan skips the files of other times.
+    """
+
+    def overlaps(earliest: Column, latest: Column) -> Column:
+        end = F.col("disconnected_at")
+        return (F.col("connected_at") <= latest) & (end.isNull() | (end > earliest))
+
+    span = [F.min("sent_at").alias("earliest"), F.max("sent_at").alias("latest")]
+    bounds = messages.agg(*(time.cast("string") for time in span)).first()
+    recent = sessions.filter(overlaps(*(F.lit(time).cast("timestamp_ntz") for time in bounds)))
+    on_busy_hubs = join_back(recent, messages.groupBy("hub_id").agg(*span), ["hub_id"])
+    return on_busy_hubs.filter(overlaps(F.col("earliest"), F.col("latest"))).select(sessions.columns)
 
 
 def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
