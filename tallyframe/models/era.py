@@ -16,7 +16,6 @@ from tallyframe.operators.names import decade_sums, named, people_sum
 from tallyframe.operators.wide import YEARS
 from tallyframe.sinks.files import replace_table
 
-_LONGEST_ENDING = 4
 # How many names' worth of weight the shorter ending's estimate keeps.
 _PRIOR_WEIGHT = 2.0
 _HELD_OUT_ONE_IN = 5
@@ -30,8 +29,8 @@ def mean_years(sheets: DataFrame) -> DataFrame:
     return means.filter(F.col("mean_year").isNotNull())
 
 
-def _tail() -> Column:
-    return F.right(F.upper(F.trim("given_name")), F.lit(_LONGEST_ENDING))
+def _tail(length: int) -> Column:
+    return F.right(F.upper(F.trim("given_name")), F.lit(length))
 
 
 def _endings() -> Column:
@@ -39,11 +38,14 @@ def _endings() -> Column:
     return F.expr("explode(transform(sequence(0, length(tail)), n -> right(tail, n)))")
 
 
-def fit_endings(names: DataFrame) -> DataFrame:
-    """The model ``(ending, n_names, year_sum)`` for rows ``(given_name, mean_year)``."""
+def fit_endings(names: DataFrame, longest_ending: int = 4) -> DataFrame:
+    """The model ``(ending, n_names, year_sum)`` for rows ``(given_name, mean_year)``.
+
+    It looks at no more than the last ``longest_ending`` characters of a name.
+    """
     # Sums of whole years do not depend on the order of their terms.
     return (
-        names.groupBy(_tail().alias("tail"))
+        names.groupBy(_tail(longest_ending).alias("tail"))
         .agg(F.count("*").alias("n_names"), F.sum(F.rint("mean_year")).alias("year_sum"))
         .withColumn("ending", _endings())
         .groupBy("ending")
@@ -62,7 +64,8 @@ def predict_years(names: DataFrame, model: DataFrame) -> DataFrame:
         F.collect_list(F.struct(F.length("ending"), "n_names", "year_sum"))
     )
     middle = F.lit((YEARS[0] + YEARS[-1]) / 2)
-    tailed = names.withColumn("tail", _tail())
+    longest_ending = model.agg(F.max(F.length("ending"))).first()[0] or 0
+    tailed = names.withColumn("tail", _tail(longest_ending))
     per_tail = (
         tailed.select("tail")
         .distinct()
@@ -75,11 +78,12 @@ def predict_years(names: DataFrame, model: DataFrame) -> DataFrame:
     return join_back(tailed, per_tail, ["tail"], "left").select(*names.columns, predicted)
 
 
-def learn_eras(sheets: DataFrame, output: str) -> DataFrame:
+def learn_eras(sheets: DataFrame, output: str, longest_ending: int = 4) -> DataFrame:
     """Learn from four fifths of the names, save the model, and score them all.
 
     Returns ``(given_name, mean_year, held_out, predicted_year)``.
     """
     held_out = F.crc32(F.col("given_name").cast("binary")) % _HELD_OUT_ONE_IN == 0
     names = materialize(mean_years(sheets).withColumn("held_out", held_out))
-    return predict_years(names, replace_table(fit_endings(names.filter("NOT held_out")), output))
+    model = fit_endings(names.filter("NOT held_out"), longest_ending)
+    return predict_years(names, replace_table(model, output))

@@ -28,14 +28,18 @@ def _features(target: str) -> Column:
     return F.expr(f"array({', '.join(map(average, _STRETCHES))})")
 
 
-def fit_forecast(curves: DataFrame, training_years: int = 8) -> LinearModel:
-    """Learn from how the last ``training_years`` of each curve followed the years before."""
-    targets = F.expr(f"sequence(greatest(size(counts) - {training_years}, 0), size(counts) - 1)")
+def fit_forecast(curves: DataFrame, half_life_years: float = 20) -> LinearModel:
+    """Learn from how every year of each curve followed the years before.
+
+    A year weighs half as much as the one that came ``half_life_years`` later.
+    """
+    targets = F.expr("sequence(0, size(counts) - 1)")
     examples = curves.withColumn("target", F.explode(targets)).withColumn(
         "features", _features("target")
     )
-    change = F.expr("log1p(counts[target]) - features[0]")
-    return LinearModel.fit(materialize(examples.select("features", change.alias("label"))))
+    change = "log1p(counts[target]) - features[0] AS label"
+    weight = f"pow(0.5, (size(counts) - target) / {half_life_years}) AS weight"
+    return LinearModel.fit(examples.selectExpr("features", change, weight))
 
 
 def forecast(curves: DataFrame, model: LinearModel) -> DataFrame:
@@ -46,7 +50,7 @@ def forecast(curves: DataFrame, model: LinearModel) -> DataFrame:
     return described.withColumn("predicted", predicted).drop("features")
 
 
-def learn_forecast(sheets: DataFrame, output: str) -> DataFrame:
+def learn_forecast(sheets: DataFrame, output: str, half_life_years: float = 20) -> DataFrame:
     """Learn without the table's last year, save the model, and test it on that year.
 
     Returns ``(given_name, previous, actual, predicted)`` for the names borne before it.
@@ -57,7 +61,7 @@ def learn_forecast(sheets: DataFrame, output: str) -> DataFrame:
         .withColumns({"actual": F.col("counts")[n_known], "counts": F.slice("counts", 1, n_known)})
         .filter(F.array_max("counts") > 0)
     )
-    model = fit_forecast(known)
+    model = fit_forecast(known, half_life_years)
     model.save(sheets.sparkSession, output)
     previous = F.element_at("counts", -1).alias("previous")
     return forecast(known, model).select("given_name", previous, "actual", "predicted")

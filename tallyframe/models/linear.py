@@ -20,11 +20,11 @@ class LinearModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> LinearModel:
-        """Least squares for ``(features, label)``, slightly ridged. No examples predict 0."""
+        """Least squares for ``(features, label, weight)``, slightly ridged. No rows predict 0."""
         if examples.isEmpty():
             return cls(0.0, ())
-        vectors = examples.select(array_to_vector("features").alias("features"), "label")
-        fitted = LinearRegression(solver="normal", regParam=1e-3).fit(vectors)
+        vectors = examples.withColumn("features", array_to_vector("features"))
+        fitted = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(vectors)
         weights = tuple(round(float(weight), _DECIMALS) for weight in fitted.coefficients)
         return cls(round(fitted.intercept, _DECIMALS), weights)
 

@@ -1,43 +1,70 @@
-"""Predicting a render's steps per pixel from its view, before it runs.
+"""Predicting a render's steps per pixel from its six parameters, without iterating any point.
 
-Cost changes abruptly with position, so the features include the counts at a handful of
-points that follow from the view. The model learns how to correct their mean, which tends
-to miss the few expensive pixels, given the cap and the zoom.
+Most of the set lies in two shapes with closed formulas, a cardioid and a disc. The features say
+how much of a view overlaps them and how near it comes. A random forest learns from rendered
+requests where that puts the mean count, on a log scale between 1 and the cap.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.cluster import materialize
+from tallyframe.cluster import materialize, task_count
 from tallyframe.functions.plane import pixel_count
-from tallyframe.models.linear import LinearModel
-from tallyframe.operators.render_stats import probe, total_steps
+from tallyframe.operators.pixels import views
+from tallyframe.operators.render_stats import total_steps
 
-_N_PROBES = 24
 _HELD_OUT_ONE_IN = 5
-_FEATURES = """array(
-    ln(aggregate(counts, 0D, (total, n) -> total + n) / size(counts)),
-    aggregate(counts, 0D, (total, n) -> total + ln(n)) / size(counts),
-    ln(array_max(counts)),
-    ln(max_iterations),
-    atan(ln(zoom))
+# Areas are summed over the centres of this many by this many parts of a view.
+_PARTS = 6
+# Roughly how far a point (x, y) lies outside the cardioid and the disc; negative inside.
+_OUTSIDE = """least(
+    hypot(p.x - 0.25D, p.y) - (1 - cos(atan2(p.y, p.x - 0.25D))) / 2,
+    hypot(p.x + 1, p.y) - 0.25D
 )"""
+_FEATURES = (
+    "ln(max_iterations)",
+    "ln(zoom)",
+    "atan(offset_x)",
+    "atan(abs(offset_y))",
+    "ln(least(width, height))",
+    "atan(array_min(outside))",
+    "atan(array_max(outside))",
+    "ln(1 + overlap * max_iterations) / ln(1D + max_iterations)",
+    *(f"size(filter(outside, distance -> distance < {near}))" for near in (0.0, 0.05, 0.3)),
+)
 
 
 def _describe(requests: DataFrame) -> DataFrame:
-    return probe(requests, _N_PROBES).withColumn("features", F.expr(_FEATURES)).drop("counts")
+    def coordinate(part: str, offset: str) -> str:
+        return f"(({part} + 0.5D) / {_PARTS} - 0.5D) * 4 / zoom + {offset}"
 
-
-def _score(described: DataFrame, model: LinearModel) -> DataFrame:
-    estimate = F.exp(F.col("features")[0] + model.predict(F.col("features")))
-    return described.withColumn(
-        "predicted", F.least(F.greatest(estimate, F.lit(1.0)), "max_iterations")
+    x, y = coordinate(f"n % {_PARTS}", "offset_x"), coordinate(f"n div {_PARTS}", "offset_y")
+    parts = f"transform(sequence(0, {_PARTS**2 - 1}), n -> named_struct('x', {x}, 'y', {y}))"
+    features = F.array(*(F.expr(feature).cast("double") for feature in _FEATURES))
+    return (
+        views(requests)
+        .withColumn("outside", F.expr(f"transform({parts}, p -> {_OUTSIDE})"))
+        .withColumn("overlap", F.expr("size(filter(outside, d -> d < 0)) / size(outside)"))
+        .withColumn("features", array_to_vector(features))
+        .drop("outside", "overlap")
     )
 
 
-def predict_costs(requests: DataFrame, model: LinearModel) -> DataFrame:
+def _score(described: DataFrame, model: RandomForestRegressionModel) -> DataFrame:
+    share = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
+    return model.transform(described).withColumn("predicted", F.pow("max_iterations", share))
+
+
+def load_model(path: str) -> RandomForestRegressionModel:
+    """The model that `learn_costs` saved."""
+    return RandomForestRegressionModel.load(f"{path}/forest")
+
+
+def predict_costs(requests: DataFrame, model: RandomForestRegressionModel) -> DataFrame:
     """``(work_id, predicted)`` for each valid request, at the same small cost for any size."""
     return _score(_describe(requests), model).select("work_id", "predicted")
 
@@ -45,15 +72,23 @@ def predict_costs(requests: DataFrame, model: LinearModel) -> DataFrame:
 def learn_costs(requests: DataFrame, output: str) -> DataFrame:
     """Render the requests, learn from four fifths of them, save the model, and score them all.
 
-    Returns ``(work_id, mean_count, held_out, predicted)``.
+    Returns ``(work_id, mean_count, held_out, predicted)``. With nothing to learn from, no model is
+    saved and the prediction is the root of the cap.
     """
     measured = materialize(
         _describe(requests)
         .join(total_steps(requests), "work_id")
         .withColumn("mean_count", F.col("total_steps") / pixel_count())
         .withColumn("held_out", F.col("work_id") % _HELD_OUT_ONE_IN == 0)
+        .repartition(task_count(requests.sparkSession), "work_id")
+        .sortWithinPartitions("work_id")
     )
-    miss = (F.ln("mean_count") - F.col("features")[0]).alias("label")
-    model = LinearModel.fit(measured.filter("NOT held_out").select("features", miss))
-    model.save(requests.sparkSession, output)
-    return _score(measured, model).select("work_id", "mean_count", "held_out", "predicted")
+    share = F.zeroifnull(F.try_divide(F.ln("mean_count"), F.ln("max_iterations")))
+    examples = measured.filter("NOT held_out").select("features", share.alias("label"))
+    if examples.isEmpty():
+        scored = measured.withColumn("predicted", F.sqrt("max_iterations"))
+    else:
+        model = RandomForestRegressor(numTrees=30, maxDepth=8, seed=0).fit(examples)
+        model.write().overwrite().save(f"{output}/forest")
+        scored = _score(measured, model)
+    return scored.select("work_id", "mean_count", "held_out", "predicted")
