@@ -3,37 +3,84 @@
 Curves with a high cosine tend to share their strongest years. Names are sorted by their
 list of strongest years, several times over with the years weighted a little differently,
 and each name is scored against its block of neighbours in every order. Blocks are cut by
-rank, so they have the same size however many names share a curve, and the work is linear.
+rank, so they have the same size however many names share a curve. The search adds orders until
+a sample of names, checked against all others, is as accurate as was asked for.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.cluster import materialize, task_count
-from tallyframe.operators.keyed import top_per_key
+from tallyframe.operators.keyed import top_per_key, union_inputs
 from tallyframe.operators.names import name_curves
 from tallyframe.operators.running import row_numbers
 
 _YEARS_PER_SIGNATURE = 6
 _WEIGHT_JITTER = 0.25
+_CHECKED_NAMES = 400
+_MAX_ORDERINGS = 512
 
 
 def similar_curves(
-    sheets: DataFrame, k: int = 5, orderings: int = 4, block_size: int = 1024
+    sheets: DataFrame,
+    k: int = 5,
+    tolerance: float = 0.05,
+    target_share: float = 0.96,
+    block_size: int = 256,
 ) -> DataFrame:
     """``(given_name, similar_name, similarity)``: ``k`` close names each, with the true cosine.
 
-    More ``orderings`` or a larger ``block_size`` find closer names, at a proportional cost.
+    The number of orders doubles until ``target_share`` of the checked names' rows are within
+    ``tolerance`` of the name's true ``k``-th best. If no number of orders does, the search fails.
     """
     if block_size <= k:
         raise ValueError("block_size must exceed k")
     curves = materialize(name_curves(sheets)).filter(F.array_max("counts") > 0)
-    n_names = curves.count()
-    n_blocks = max(1, n_names // block_size)
+    n_names, bounds = curves.count(), materialize(_true_bounds(curves, k))
+    is_close = (F.col("similarity") >= F.col("bound") - tolerance).cast("int")
+    found, orderings = [], range(2)
+    while orderings.stop <= _MAX_ORDERINGS:
+        candidates = union_inputs(*found, _search(curves, n_names, orderings, k, block_size))
+        pairs = (
+            candidates.repartition("given_name")
+            .groupBy("given_name", "similar_name")
+            .agg(F.max("similarity").alias("similarity"))
+        )
+        best = top_per_key(pairs, ["given_name"], [F.desc("similarity"), "similar_name"], k)
+        best = materialize(best.drop("place"))
+        share = best.join(F.broadcast(bounds), "given_name").agg(F.avg(is_close)).first()[0]
+        if share is None or share >= target_share:
+            return best
+        found, orderings = [best], range(orderings.stop, 2 * orderings.stop)
+    raise RuntimeError(f"only {share:.1%} of the rows are close enough; use a larger block_size")
+
+
+def _true_bounds(curves: DataFrame, k: int) -> DataFrame:
+    """``(given_name, bound)``: the true ``k``-th best similarity of a bounded sample of names."""
+    checked = curves.orderBy(F.xxhash64("given_name")).limit(_CHECKED_NAMES).toArrow()
+    names, counts = (checked[column].combine_chunks() for column in ("given_name", "counts"))
+
+    def best_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = _unit_curves(counts) @ _unit_curves(batch["counts"]).T
+            best = np.sort(scores)[:, -(k + 1) :]
+            own = np.arange(len(names)).repeat(best.shape[1])
+            yield pa.record_batch({"given_name": names.take(own), "similarity": best.ravel()})
+
+    # A name's very best is itself.
+    scores = curves.mapInArrow(best_of_each, "given_name string, similarity double")
+    best = top_per_key(scores, ["given_name"], [F.desc("similarity")], k + 1)
+    return best.groupBy("given_name").agg(F.min("similarity").alias("bound"))
+
+
+def _search(curves: DataFrame, n_names: int, orderings: range, k: int, block_size: int) -> DataFrame:
+    """Each name's ``k`` best within its block, for each of the numbered orders."""
 
     def sign(counts: pa.Array) -> pa.Array:
         return _signatures(counts, orderings)
@@ -41,48 +88,44 @@ def similar_curves(
     signatures = F.posexplode(F.arrow_udf(sign, "array<bigint>")("counts"))
     signed = curves.select("given_name", signatures.alias("ordering", "signature"))
     ranked = row_numbers(signed, ["ordering"], ["signature", "given_name"], "rank")
+    n_blocks = max(1, n_names // block_size)
     block = F.expr(f"(rank - 1) * {n_blocks} div {max(n_names, 1)}").alias("block")
-    candidates = (
+    return (
         ranked.select("given_name", "ordering", block)
         .join(curves, "given_name")
-        .repartition(task_count(sheets.sparkSession), "ordering", "block")
+        .repartition(task_count(curves.sparkSession), "ordering", "block")
         .groupBy("ordering", "block")
         .applyInArrow(
             lambda names: _nearest_in_block(names, k),
             "given_name string, similar_name string, similarity double",
         )
     )
-    pairs = (
-        candidates.repartition("given_name")
-        .groupBy("given_name", "similar_name")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    best_first = [F.desc("similarity"), "similar_name"]
-    return top_per_key(pairs, ["given_name"], best_first, k).drop("place")
 
 
-def _matrix(counts: pa.Array) -> np.ndarray:
-    return counts.flatten().to_numpy().reshape(len(counts), -1).astype(np.float64)
+def _unit_curves(counts: pa.Array) -> np.ndarray:
+    curves = counts.flatten().to_numpy().reshape(len(counts), -1).astype(np.float64)
+    return curves / np.linalg.norm(curves, axis=1, keepdims=True)
+
 
+def _signatures(counts: pa.Array, orderings: range) -> pa.Array:
+    """Per curve and ordering, its strongest years as the digits of one number.
 
-def _signatures(counts: pa.Array, orderings: int) -> pa.Array:
-    """Per curve and ordering, its strongest years as the digits of one number."""
-    curves = _matrix(counts)
+    Later orderings weigh the years more unevenly, to bring together what the first ones missed.
+    """
+    curves, signatures = _unit_curves(counts), []
     n_years = curves.shape[1]
-    weights = np.random.default_rng(0).lognormal(0, _WEIGHT_JITTER, (orderings, n_years))
     digit_values = n_years ** np.arange(min(_YEARS_PER_SIGNATURE, n_years))[::-1]
-    signatures = [
-        np.argsort(-curves * weight, kind="stable")[:, : len(digit_values)] @ digit_values
-        for weight in weights
-    ]
-    offsets = np.arange(len(counts) + 1, dtype=np.int32) * orderings
+    for ordering in orderings:
+        jitter = _WEIGHT_JITTER * np.log2(ordering + 2)
+        weighted = curves * np.random.default_rng(ordering).lognormal(0, jitter, n_years)
+        signatures.append(np.argsort(-weighted, kind="stable")[:, : len(digit_values)] @ digit_values)
+    offsets = np.arange(len(counts) + 1, dtype=np.int32) * len(orderings)
     return pa.ListArray.from_arrays(offsets, np.column_stack(signatures).ravel())
 
 
 def _nearest_in_block(block: pa.Table, k: int) -> pa.Table:
     """Each name's ``k`` best in its block: chosen in single precision, then scored in double."""
-    curves = _matrix(block["counts"].combine_chunks())
-    curves /= np.linalg.norm(curves, axis=1, keepdims=True)
+    curves = _unit_curves(block["counts"].combine_chunks())
     rough, everyone = curves.astype(np.float32), np.arange(len(curves))
     scores = rough @ rough.T
     chosen = [everyone]
