@@ -14,7 +14,6 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.cluster import job_session
@@ -22,8 +21,15 @@ from tallyframe.folders import require_apart
 from tallyframe.jobs import chat, counting, names, register, rendering, sheets
 from tallyframe.models import era, forecast, generations, render_cost
 from tallyframe.plans.catalog import PLANS
+from tallyframe.sinks.hourly import Rolling
 from tallyframe.sinks.quarantine import quarantine_sizes
-from tallyframe.sources.lines import read_hour_folders, read_lines, read_numbered_lines, watch_lines
+from tallyframe.sources.lines import (
+    read_hour_folders,
+    read_lines,
+    read_numbered_lines,
+    read_split_lines,
+    watch_lines,
+)
 from tallyframe.sources.tables import read_table, watch_table
 from tallyframe.streaming import chat as chat_streams
 from tallyframe.streaming import counting as counting_streams
@@ -54,17 +60,18 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
     "prefix": {"help": "the beginning of the names to count (default: MA)"},
     "year": {"type": int, "help": "the year of birth (default: 2016)"},
+    "by_label": {"action": "store_true", "help": "accept any header that has the year once"},
     "side": {"type": int, "help": "the side of a tile in pixels (default: 64)"},
     "interval": {"type": duration, "help": "keep running, and look for new input this often"},
 }
 
 # Jobs over any number of text files or folders: command -> (job, reader).
 TEXT_JOBS = {
-    "prepare-exports": (sheets.prepare_exports, read_numbered_lines),
+    "prepare-exports": (sheets.prepare_exports, read_split_lines),
     "export-report": (sheets.report_exports, read_lines),
     "year-totals": (sheets.report_year_totals, read_lines),
-    "prefix-total": (sheets.report_prefix_total, read_numbered_lines),
-    "combine-sheets": (sheets.combine_sheets, read_numbered_lines),
+    "prefix-total": (sheets.report_prefix_total, read_split_lines),
+    "combine-sheets": (sheets.combine_sheets, read_split_lines),
     "unpivot-sheets": (sheets.store_cells, read_numbered_lines),
     "compact-counts": (counting.compact_log, read_hour_folders),
     "watch-year-totals": (start_year_totals, watch_lines),
@@ -80,6 +87,10 @@ TABLE_JOBS = {
     "learn-forecast": (forecast.learn_forecast, {"name_counts": read_table}),
     "learn-eras": (era.learn_eras, {"name_counts": read_table}),
     "backfill-hours": (counting.backfill_hours, {"text_lines": read_table}),
+    "consolidate-runs": (
+        counting.consolidate_runs,
+        {"count_runs": read_table, "count_run_lines": read_table},
+    ),
     "watch-words": (counting_streams.start_word_table, {"text_lines": watch_table}),
     "take-in-calls": (rendering.take_in_calls, {"render_calls": read_table}),
     "render": (rendering.store_images, {"render_requests": read_table}),
@@ -92,6 +103,10 @@ TABLE_JOBS = {
         rendering.repair_rasters,
         {"row_results": read_table, "render_requests": read_table},
     ),
+    "publish-images": (
+        rendering.publish_images,
+        {"row_results": read_table, "render_requests": read_table},
+    ),
     "watch-rows": (
         rendering_streams.start_raster_gathering,
         {"row_results": watch_table, "render_requests": read_table},
@@ -111,23 +126,27 @@ TABLE_JOBS = {
 
 def _count_initials(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery | None:
     """Count the words of text files by first character, once or as new files arrive."""
+    rolling = Rolling(args.roll_bytes, args.roll_seconds)
     if args.per_batch:
         stream = counting_streams.initials(watch_lines(spark, args.input))
         interval = None if args.drain else args.discovery_interval
-        return counting_streams.start_changed_counts(stream, "initial", args.output, interval)
+        return counting_streams.start_changed_counts(
+            stream, "initial", args.output, interval, args.checkpoint, rolling
+        )
     return counting_streams.run_initials(
-        spark, args.input, args.output, args.discovery_interval, drain=args.drain
+        spark, args.input, args.output, args.discovery_interval, args.checkpoint, args.drain, rolling
     )
 
 
 def _count_words(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count how often each whole word occurs in text files."""
-    counting.count_words(read_lines(spark, args.input, recursive=True), args.output)
+    lines = read_lines(spark, args.input, recursive=True)
+    counting.count_words(lines, args.output, Rolling(args.roll_bytes, args.roll_seconds))
 
 
 def _fetch_image(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy one image out of the table that `render` wrote into a new local PNG file."""
-    found = spark.read.parquet(args.images).filter(F.col("work_id") == args.work_id).first()
+    """Copy one image that `render` or `publish-images` stored into a new local PNG file."""
+    found = rendering.find_work(spark, args.images, args.work_id).first()
     if found is None:
         raise LookupError(f"no image for work id {args.work_id}")
     with Path(args.file).open("xb") as file:
@@ -144,7 +163,8 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     for option in inspect.signature(function).parameters:
         if option in _OPTIONS:
-            command.add_argument(f"--{option}", default=argparse.SUPPRESS, **_OPTIONS[option])
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[option])
     command.set_defaults(run=function)
     return command
 
@@ -185,6 +205,10 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (initials, _add_command(commands, "count-words", _count_words)):
         command.add_argument("--input", action="extend", nargs="+", required=True)
         command.add_argument("--output", required=True)
+        for unit, limit in (("bytes", Rolling.max_bytes), ("seconds", Rolling.max_seconds)):
+            about = f"close an output file after so many {unit} (default: {limit})"
+            command.add_argument(f"--roll-{unit}", type=type(limit), default=limit, help=about)
+    initials.add_argument("--checkpoint", help="a folder of its own makes a stream count anew")
     initials.add_argument("--discovery-interval", **_OPTIONS["interval"])
     initials.add_argument("--drain", action="store_true", help="stop once no new file is left")
     initials.add_argument(
