@@ -142,6 +142,19 @@ def _count_log_lines(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _count_runs(rng: random.Random) -> list[tuple]:
+    folders, inputs, ends = ["out", "Out", ""], [1, 2, 3, None], [at(5), at(5), at(9), None]
+    runs = [(n, rng.choice(folders), rng.choice(inputs), START, rng.choice(ends)) for n in range(40)]
+    return runs + [(100 + n, "huge", n, START, START) for n in range(10)]
+
+
+def _count_run_lines(rng: random.Random) -> list[tuple]:
+    # Some lines are torn on purpose.
+    texts = ["(a,1)", "(a,1)", "(a,01)", "(a,2)", "(b,0)", "(,,3)", "(b,", "(,4)"]
+    lines = [(run, "h", rng.choice(texts)) for run in range(44) for _ in range(rng.randrange(4))]
+    return lines + [(100 + n, "h", f"(a,{'9' * 18})") for n in range(10)]
+
+
 def _render_calls() -> list[tuple]:
     good = "width=4&height=3&maxIterations=9&zoom=1.5&offsetX=-0.0&offsetY=2E-3"
     whole = ["0", "-1", "+1", "007", str(INT_MAX), str(INT_MAX + 1), "1.0", "", "4\n", "4=4", "%34"]
@@ -234,6 +247,8 @@ def build(seed: int) -> dict[str, list[tuple]]:
         "row_results": _row_results(rng),
         "chat_sessions": _chat_sessions(rng),
         "chat_messages": _chat_messages(rng),
+        "count_runs": _count_runs(rng),
+        "count_run_lines": _count_run_lines(rng),
     }
 
 

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from tallyframe.sinks.quarantine import quarantine_path
 from tallyframe.sources.tables import SCHEMAS
 
+HOUR_FILES = "????-??-??--??/*/part-*"
+
 
 def _arrow(rows: list[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))

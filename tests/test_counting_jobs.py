@@ -1,18 +1,18 @@
 import pytest
 
 from tallyframe.cli import main
-from tallyframe.jobs.counting import backfill_hours, compact_log, latest_table
+from tallyframe.jobs.counting import backfill_hours, compact_log, consolidate_runs, latest_table
 from tallyframe.plans.text import INITIAL_UPDATES_STREAM_SQL, rolling_output_files
 from tallyframe.streaming.counting import run_initials
 from tests.awkward import at
 from tests.compare import run_sql
-from tests.helpers import bag, frame, quarantined, write_files, written_lines
+from tests.helpers import HOUR_FILES, bag, frame, quarantined, write_files, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
 def hour_lines(output) -> list[str]:
-    return sorted(written_lines(output, "????-??-??--??/part-*"))
+    return sorted(written_lines(output, HOUR_FILES))
 
 
 def test_batch_runs_read_subfolders_and_leave_earlier_output(tmp_path):
@@ -26,6 +26,13 @@ def test_batch_runs_read_subfolders_and_leave_earlier_output(tmp_path):
     assert hour_lines(tmp_path / "out") == sorted([*initials, "((x,1)", "(Ab,2)", "(ab,,1)"])
 
 
+def test_batch_runs_roll_their_files(tmp_path):
+    folder, output = write_files(tmp_path / "in", {"a.txt": "a b c d e f g"}), tmp_path / "out"
+    assert main(["count-words", "--input", folder, "--output", str(output), "--roll-bytes", "12"]) == 0
+    assert len(hour_lines(output)) == 7
+    assert max(file.stat().st_size for file in output.glob(HOUR_FILES)) <= 12
+
+
 @pytest.mark.parametrize(
     ("mode", "first"),
     [([], ["(A,1)", "(A,2)", "(M,1)"]), (["--per-batch"], ["(A,2)", "(M,1)"])],
@@ -51,8 +58,8 @@ def test_a_running_stream_picks_up_new_files_and_a_second_one_appends(spark, tmp
     finally:
         query.stop()
     assert hour_lines(output) == ["(a,1)", "(a,2)"]
-    second = run_initials(spark, folder, output, "1 second", f"{tmp_path}/other", drain=True)
-    second.awaitTermination()
+    command = ["count-initials", "--input", folder, "--output", output, "--drain"]
+    assert main([*command, "--discovery-interval", "1s", "--checkpoint", f"{tmp_path}/other"]) == 0
     assert hour_lines(output) == ["(a,1)", "(a,1)", "(a,2)", "(a,2)"]
 
 
@@ -65,12 +72,13 @@ def test_rolled_files_account_for_every_update(spark, any_tables):
 
 
 def test_a_backfill_touches_only_its_hours_and_can_be_repeated(spark, tmp_path):
-    write_files(tmp_path, {"2025-03-09--01/part-old": "(z,9)\n"})
+    write_files(tmp_path, {"2025-03-09--00/part-a": "(y,1)\n", "2025-03-09--01/part-b": "(z,9)\n"})
     lines = frame(spark, [(1, 1, at(5), "a ab"), (2, 1, at(150), "a b")], "text_lines")
-    for _ in range(2):
-        backfill_hours(lines, str(tmp_path))
-    assert {f.name: sorted(written_lines(f)) for f in tmp_path.glob("2025*")} == {
-        "2025-03-09--00": ["(a,2)"],
+    without_late_text = lines.withColumn("line", lines["line"].substr(1, 1))
+    for given in (without_late_text, lines, lines):
+        backfill_hours(given, str(tmp_path))
+    assert {f.name: sorted(written_lines(f, "**/part-*")) for f in tmp_path.glob("2025*")} == {
+        "2025-03-09--00": ["(a,2)", "(y,1)"],
         "2025-03-09--01": ["(z,9)"],
         "2025-03-09--02": ["(a,3)", "(b,1)"],
     }
@@ -93,3 +101,16 @@ def test_replayed_counts_never_lower_the_latest(spark, tmp_path):
     replay = frame(spark, lines, "count_log_lines")
     expected = [(1, "a", 5, "h2"), (1, "b", 5, "h1"), (1, "c", 6, "h3"), (1, "d", 5, "h2")]
     assert bag(compact_log(replay, str(tmp_path))) == bag(expected)
+
+
+def test_a_rerun_input_replaces_its_counts_whenever_it_is_loaded(spark, tmp_path):
+    def load(*runs):
+        listed = [(run_id, "out", source, at(0), at(minute)) for run_id, source, minute, _ in runs]
+        lines = [(run_id, "h", line) for run_id, *_, written in runs for line in written.split()]
+        tables = frame(spark, listed, "count_runs"), frame(spark, lines, "count_run_lines")
+        return bag(consolidate_runs(*tables, str(tmp_path)).drop("output_folder"))
+
+    first = load((1, 7, 10, "(a,1) (a,2) (b,5)"), (2, 8, 10, "(a,10)"))
+    assert first == bag([("a", 2, 12), ("b", 1, 5)])
+    rerun, older = (3, 7, 20, "(a,3) (c,1)"), (4, 7, 5, "(a,99)")
+    assert load(rerun) == load(rerun, older) == bag([("a", 2, 13), ("c", 1, 1)])

@@ -52,7 +52,7 @@ def test_cell_quantiles(spark, any_tables):
     assert sorted(quantiles.collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("block_size", [1024, 32])
+@pytest.mark.parametrize("block_size", [256, 8])
 def test_similar_curves(spark, any_tables, block_size):
     curves = brute_force.curves(any_tables)
     borne = {name: curve / np.linalg.norm(curve) for name, curve in curves.items() if curve.any()}

@@ -25,6 +25,12 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     )
 
 
+def test_a_file_that_is_reached_twice_is_numbered_twice(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "x\ny"})
+    numbered = read_numbered_lines(spark, [folder, f"{folder}/a.csv"])
+    assert bag(numbered) == bag([("a.csv", 1, "x"), ("a.csv", 2, "y")] * 2)
+
+
 def test_empty_files_have_no_numbered_lines(spark, tmp_path):
     assert read_numbered_lines(spark, write_files(tmp_path, {"a.txt": ""})).collect() == []
 

@@ -12,7 +12,7 @@ from tallyframe.operators.names import name_curves
 from tallyframe.sources.tables import load
 from tests import brute_force
 from tests.awkward import TABLES, name_row
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, physical_plan
 
 
 @pytest.fixture
@@ -83,8 +83,12 @@ def test_cost_model_beats_the_geometric_mean(spark, medium_tables, tmp_path):
     assert (held_out == (work_id % 5 == 0)).all()
     baseline = np.abs(np.log(truth) - np.log(truth[~held_out]).mean())[held_out].mean()
     assert np.abs(np.log(predicted / truth))[held_out].mean() <= 0.7 * baseline
-    reloaded = render_cost.predict_costs(requests, LinearModel.load(spark, str(tmp_path)))
+    reloaded = render_cost.predict_costs(requests, render_cost.load_model(str(tmp_path)))
     assert bag(reloaded) == bag(result.select("work_id", "predicted"))
+    assert "Arrow" not in physical_plan(reloaded)
+
+    untrained = render_cost.learn_costs(requests.filter("work_id % 5 = 0"), f"{tmp_path}/none")
+    assert untrained.selectExpr("avg(abs(ln(predicted / mean_count)))").first()[0] > 0.7 * baseline
 
 
 def test_cost_model_on_awkward_requests(spark, tmp_path):

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.cluster import materialize, scratch_path, shared_folder
 from tallyframe.operators import delivery, results, wide
+from tallyframe.operators.blocks import bands, compute
 from tallyframe.operators.keyed import join_back
+from tallyframe.operators.pixels import render_rows, views
 from tallyframe.operators.running import Ranges
 from tallyframe.plans.catalog import PLANS
 from tallyframe.sources.tables import load
@@ -40,6 +42,25 @@ def test_rendering_shuffles_blocks_and_no_pixels(spark, small_tables):
     assert re.findall("MapInArrow|Exchange", plan) == ["MapInArrow", "Exchange"]
 
 
+def test_filtering_years_reads_five_columns(spark, small_tables):
+    plan = physical_plan(PLANS["filter_years"](spark, small_tables))
+    assert "struct<sheet_id:bigint,given_name:string,y1900:int,y1950:int,y2016:int>" in plan
+
+
+def test_assembling_renders_once_and_running_counts_store_no_words(spark, small_tables):
+    rasters = physical_plan(PLANS["assemble_rasters"](spark, small_tables))
+    rows = physical_plan(render_rows(views(load(spark, small_tables, "render_requests"))))
+    assert rasters.count("MapInArrow") == rows.count("MapInArrow") and "ExistingRDD" not in rasters
+    counts = physical_plan(PLANS["running_counts"](spark, small_tables))
+    assert set(re.findall(r"ExistingRDD\[(\w+)", counts)) <= {"cuts"}
+
+
+def test_render_tasks_grow_with_the_work(spark, small_tables):
+    one = views(load(spark, small_tables, "render_requests")).limit(1)
+    huge = one.withColumns(dict.fromkeys(["width", "height", "max_iterations"], F.lit(1 << 14)))
+    assert "RoundRobinPartitioning(256)" in physical_plan(compute(bands(huge)))
+
+
 def test_the_feed_joins_on_pages_and_never_on_the_hub_alone(spark, small_tables):
     inputs = (load(spark, small_tables, name) for name in ("chat_messages", "chat_sessions"))
     plan = physical_plan(delivery.message_feed(*inputs))

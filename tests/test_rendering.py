@@ -122,6 +122,23 @@ def test_tiles_laid_side_by_side_are_the_image(spark, tmp_path):
     np.testing.assert_array_equal(whole, gray_image(view))
 
 
+def test_a_lookup_opens_only_the_files_of_its_bucket(spark, tmp_path):
+    stored = jobs.store_images(requests_for(spark, *[TINY] * 5), str(tmp_path))
+    found = jobs.find_work(spark, str(tmp_path), 3)
+    assert [row.work_id for row in found.collect()] == [3]
+    assert (len(found.inputFiles()), len(stored.inputFiles())) == (1, 5)
+    assert jobs.find_work(spark, str(tmp_path), -1).isEmpty()
+
+
+def test_only_complete_rasters_are_published_and_as_received(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyframe.operators.images._STRIP_PIXELS", 2)
+    requests = requests_for(spark, *[(2, 2, 10, -1.0, 0.0, 0.0)] * 3)
+    sent = [(0, 1, [10, 5]), (0, 0, [0, 1]), (0, 0, [0, 1]), (1, 0, [1, 1]), (2, 0, [1, 1]), (2, 1, [1, 11])]
+    rows = frame(spark, [(work, y, 2, 2, counts, START) for work, y, counts in sent], "row_results")
+    (image,) = jobs.publish_images(rows, requests, str(tmp_path)).collect()
+    assert image.work_id == 0 and brute_force.read_png(image.png).tolist() == [[255, 230], [0, 128]]
+
+
 def test_a_rerun_renders_only_new_views(spark, tmp_path):
     jobs.answer_from_store(requests_for(spark, TINY, TINY), str(tmp_path))
     later = requests_for(spark, (4, 4, 10, 1.0, -0.0, 0.0), (1, 1, 5, 1.0, 0.0, 0.0))
@@ -173,11 +190,14 @@ def test_a_raster_is_released_with_its_last_row_and_only_then(spark, tmp_path):
     )
 
 
-def test_a_large_raster_is_kept_in_strips(spark):
-    shuffled = [(2, y, [y, -y]) for y in (4, 2, 0, 3, 1)]
-    rows = frame(spark, shuffled, "width int, y int, pixels array<int>")
-    strips = results.raster_strips(rows, "width", strip_pixels=5)
-    assert bag(strips) == bag([(2, 0, [0, 0, 1, -1]), (2, 2, [2, -2, 3, -3]), (2, 4, [4, -4])])
+def test_rasters_of_any_size_are_numbered_strips(spark):
+    shuffled = [(2, 5, y, [y, -y]) for y in (4, 2, 0, 3, 1)]
+    rows = frame(spark, shuffled, "width int, height int, y int, pixels array<int>")
+    strips = results.raster_strips(rows, "width", "height", strip_pixels=5)
+    assert bag(strips.drop("width", "height")) == bag(
+        [(0, 3, 0, [0, 0, 1, -1]), (1, 3, 2, [2, -2, 3, -3]), (2, 3, 4, [4, -4])]
+    )
+    assert [row[2:5] for row in results.raster_strips(rows, "width", "height").collect()] == [(0, 1, 0)]
     assert bag(results.checksums(strips, "width")) == bag(results.checksums(rows, "width"))
 
 

@@ -1,12 +1,14 @@
 """The jobs over sheet and export files, run through the command line on real files."""
 
 import csv
+from unittest.mock import Mock
 
 import pytest
 
 from tallyframe.cli import main
 from tallyframe.jobs.sheets import prepare_exports, report_year_totals
 from tallyframe.plans.sheets import CSV_BAD_LINES_SQL, PREFIX_TOTAL_JOB_SQL, YEAR_TOTALS_JOB_SQL
+from tallyframe.sources.sheets import read_prepared_csv
 from tallyframe.sources.tables import load
 from tallyframe.streaming.sheets import totals_table
 from tests.awkward import HEADER, export_line, sheet_line
@@ -15,6 +17,8 @@ from tests.helpers import bag, quarantined, settings, table_rows, write_files, w
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 4000}
+
 
 def text_files(folder, files: dict[str, list[str]]) -> str:
     return write_files(folder, {name: "\n".join(lines) + "\n" for name, lines in files.items()})
@@ -103,11 +107,12 @@ def test_prepared_exports_keep_their_order_and_are_replaced_on_a_rerun(spark, tm
     long = [f'"N,{n}",a,"b,b", {n},c,d\r' for n in range(500)]
     odd = ["a,b,c,d", 'x",1,2,3,4', "A,,,,"]
     folder = text_files(tmp_path / "in", {"long.csv": long, "odd.csv": odd})
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with settings(spark, SMALL_SPLITS):
         assert [main(["prepare-exports", folder, str(output)]) for _ in range(2)] == [0, 0]
-    assert len(list(output.glob("file_id=long.csv/part-*"))) > 1
-    assert written_lines(output / "file_id=long.csv") == [f'"N,{n}", {n}' for n in range(500)]
-    assert written_lines(output / "file_id=odd.csv") == ["A"]
+    assert len(list(output.glob("file_id=long.csv/*/part-*"))) > 1
+    expected = [f'"N,{n}", {n}' for n in range(500)]
+    assert written_lines(output, "file_id=long.csv/*/part-*") == expected
+    assert written_lines(output, "file_id=odd.csv/*/part-*") == ["A"]
     assert bag(quarantined(spark, output, "lines").drop("line")) == bag(
         [("odd.csv", 1, "short"), ("odd.csv", 2, "broken_quoting")]
     )
@@ -123,7 +128,7 @@ def test_the_export_report_runs_the_whole_chain(spark, tmp_path, output):
     assert header == HEADER.split(",")
     assert [(r[0], r[1], len(r)) for r in records] == [('MAX, "M"', "3", 118), ("EVA", "1", 118)]
     reasons = [row.reason for row in quarantined(spark, output, "lines").collect()]
-    assert reasons == ["not_integer", "field_count", "broken_quoting"]
+    assert sorted(reasons) == ["broken_quoting", "field_count", "not_integer"]
 
 
 @pytest.mark.parametrize("id_type", ["bigint", "string"])
@@ -142,11 +147,49 @@ def test_an_output_that_overlaps_the_input_is_refused(sheets, tmp_path, target):
     assert sorted(path.name for path in (tmp_path / "sheets").iterdir()) == ["a.csv", "b.csv"]
 
 
-def test_prepared_exports_feed_the_year_totals(tmp_path, output):
-    exports = text_files(tmp_path / "in", {name: [export_line("EVA")] for name in ("a", "b")})
-    assert main(["prepare-exports", exports, f"{tmp_path}/sheets"]) == 0
-    assert main(["year-totals", f"{tmp_path}/sheets", str(output)]) == 0
-    assert written_lines(output)[::116] == ["1900\t2", "2016\t4"]
+def test_an_export_in_many_parts_feeds_every_job_and_is_never_stored(spark, tmp_path, monkeypatch):
+    header = ",".join(["JMÉNO", "x", "y", *HEADER.split(",")[1:], "z", "sum"])
+    records = [export_line("MARIE" if n % 2 else "EVA", "1", str(n)) for n in range(300)]
+    exports = text_files(tmp_path / "in", {"a b.csv": [header, *records]})
+    sheets, stored_sizes = f"{tmp_path}/sheets", []
+    checkpoint = type(spark.range(0)).checkpoint
+
+    def note_size(rows):
+        stored_sizes.append((stored := checkpoint(rows)).count())
+        return stored
+
+    with monkeypatch.context() as patch, settings(spark, SMALL_SPLITS):
+        patch.setattr(type(spark.range(0)), "checkpoint", note_size)
+        assert main(["prepare-exports", exports, sheets]) == 0
+        assert main(["prefix-total", "--strict", sheets, f"{tmp_path}/prefix"]) == 0
+        assert main(["combine-sheets", f"{sheets}/file_id=a b.csv", f"{tmp_path}/combined"]) == 0
+    assert main(["year-totals", sheets, f"{tmp_path}/years"]) == 0
+    assert len(list(tmp_path.glob("sheets/*/*/part-*"))) > 5 and max(stored_sizes) <= 117
+    assert written_lines(tmp_path / "prefix/tuples") == ["(2016,22500)"]
+    assert written_lines(tmp_path / "combined")[1::116] == ["1900,1,300,300", "2016,1,300,44850"]
+    assert quarantined(spark, tmp_path / "combined", "files").isEmpty()
+    assert written_lines(tmp_path / "years")[::116] == ["1900\t300", "2016\t44850"]
+    assert read_prepared_csv(spark, sheets).groupBy().sum("2016").first()[0] == 44850
+
+
+def test_prefix_total_by_label_reports_true_line_numbers_across_splits(spark, tmp_path, output):
+    # The unclosed quote is corrupted on purpose.
+    long = ['"JMÉNO",2017,"2016"', *["MARIE,5,1"] * 2000, '"MAX,1,1', "MAJA,7", "EVA,1,1"]
+    files = {"a": long, "b": ["JMÉNO,2016", '"MA,X",-3'], "c": ["JMÉNO,2016,2016", "MA,9,9"]}
+    folder = text_files(tmp_path / "in", files)
+    with settings(spark, SMALL_SPLITS):
+        assert main(["prefix-total", "--by-label", folder, f"{folder}/a", str(output)]) == 0
+    assert written_lines(output / "csv") == ["sum(2016)", "3997"]
+    assert [row.file_id for row in quarantined(spark, output, "files").collect()] == ["c"]
+    assert [row[:2] for row in quarantined(spark, output, "lines").collect()] == [("a", 2002)] * 2
+
+
+def test_year_totals_that_fail_late_leave_nothing_and_can_be_rerun(sheets, output, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr("tallyframe.jobs.sheets.quarantine", Mock(side_effect=OSError))
+        assert main(["year-totals", sheets, str(output)]) == 1
+    assert [path.name for path in output.parent.iterdir()] == ["sheets"]
+    assert main(["year-totals", sheets, str(output)]) == 0
 
 
 def test_the_quarantine_holds_every_bad_line_with_its_copies(spark, awkward_tables, output):

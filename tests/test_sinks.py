@@ -1,6 +1,6 @@
 import itertools
 import re
-from pathlib import Path
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 from hypothesis import given
@@ -9,10 +9,9 @@ from hypothesis import strategies as st
 from tallyframe import folders
 from tallyframe.sinks import files, hourly
 from tallyframe.sinks.commits import AppendTable, KeyedTable
-from tests.helpers import bag, frame, written_lines
+from tests.helpers import HOUR_FILES, bag, frame, settings, written_lines
 
 PAIRS = "key string, n bigint"
-HOUR_FILES = "????-??-??--??/part-*"
 
 
 def test_line_formats(spark, tmp_path):
@@ -31,45 +30,54 @@ def test_runs_append_to_the_folder_of_the_hour(spark, tmp_path):
     for _ in range(2):
         hourly.write_hourly(frame(spark, [("(Č,65)",)], "line string"), str(tmp_path))
     assert written_lines(tmp_path, HOUR_FILES) == ["(Č,65)"] * 2
-    assert re.fullmatch(r"\d{4}-\d\d-\d\d--\d\d", hourly.current_hour())
+    assert hourly.hour_of(86_400 + 3599) == "1970-01-02--00"
 
 
 def test_files_roll_at_one_mebibyte(spark, tmp_path):
     lines = spark.range(300_000, numPartitions=1).selectExpr("concat('(Ž,', id, ')') AS line")
-    hourly.write_hourly(lines, str(tmp_path), hourly.Rolling(max_seconds=3600))
+    hourly.write_hourly(lines, str(tmp_path), hourly.Rolling(clock=float))
     sizes = [path.stat().st_size for path in sorted(tmp_path.glob(HOUR_FILES))]
     assert len(sizes) == 4 and all(2**20 - 12 < size <= 2**20 for size in sizes[:-1])
     assert written_lines(tmp_path, HOUR_FILES) == [f"(Ž,{n})" for n in range(300_000)]
 
 
 def test_files_roll_after_ten_seconds():
-    clock = itertools.count(step=4).__next__
-    assert list(hourly.Rolling().cut([b"a\n"] * 5, clock)) == [b"a\na\na\n", b"a\na\n"]
+    cut = hourly.Rolling(clock=itertools.count(step=4).__next__).cut([b"a\n"] * 5)
+    assert [text for _, text in cut] == [b"a\na\na\n", b"a\na\n"]
 
 
 @given(st.lists(st.lists(st.integers(0, 30), max_size=6)), st.integers(1, 40))
 def test_rolling_keeps_lines_whole_and_files_small(lengths, max_bytes):
     texts = [b"".join(b"x" * n + b"\n" for n in group) for group in lengths]
-    contents = list(hourly.Rolling(max_bytes).cut(texts))
+    contents = [text for _, text in hourly.Rolling(max_bytes).cut(texts)]
     assert b"".join(contents) == b"".join(texts)
     assert all(c.endswith(b"\n") and (len(c) <= max_bytes or c.count(b"\n") == 1) for c in contents)
 
 
-def test_a_write_that_stops_between_files_is_finished_by_its_replay(spark, tmp_path, monkeypatch):
-    lines = spark.range(4, numPartitions=4).selectExpr("string(id) AS line")
+def write_across_an_hour(spark, output, first_second):
+    """Forty lines, one a second, of which each fills a file."""
+    lines = spark.range(10, 50, numPartitions=1).selectExpr("string(id) AS line")
+    rolling = hourly.Rolling(max_bytes=3, clock=iter(range(first_second, 10**9)).__next__)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        hourly.write_hourly(lines, str(output), rolling, "batch")
 
-    def move_two_and_stop(_, source, target):
-        Path(target).mkdir()
-        for file in sorted(Path(source).glob("part-*"))[:2]:
-            file.rename(Path(target, file.name))
-        raise InterruptedError
 
+def test_a_write_that_crosses_an_hour_fills_two_folders_by_two_renames(spark, tmp_path, monkeypatch):
+    move = Mock(wraps=folders.move)
+    monkeypatch.setattr(folders, "move", move)
+    write_across_an_hour(spark, tmp_path, 3590)
+    assert written_lines(tmp_path / "1970-01-01--00/batch") == [str(n) for n in range(10, 20)]
+    assert written_lines(tmp_path / "1970-01-01--01/batch") == [str(n) for n in range(20, 50)]
+    assert (len(list(tmp_path.glob(HOUR_FILES))), move.call_count) == (40, 2)
+
+
+def test_a_write_that_stops_between_hours_is_finished_by_its_replay(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(folders, "move_files", move_two_and_stop)
-        hourly.write_hourly(lines, str(tmp_path), write_id="batch")
-    monkeypatch.setattr(hourly, "current_hour", lambda: "2999-01-01--00")
-    hourly.write_hourly(lines, str(tmp_path), write_id="batch")
-    assert written_lines(tmp_path, HOUR_FILES) == ["0", "1", "2", "3"]
+        patch.setattr(folders, "move", Mock(wraps=folders.move, side_effect=[DEFAULT, InterruptedError]))
+        write_across_an_hour(spark, tmp_path, 3590)
+    assert len(written_lines(tmp_path, HOUR_FILES)) == 10
+    write_across_an_hour(spark, tmp_path, 10**6)
+    assert written_lines(tmp_path, HOUR_FILES) == [str(n) for n in range(10, 50)]
 
 
 def test_a_version_is_committed_once_and_a_failed_one_is_invisible(spark, tmp_path):
@@ -90,8 +98,8 @@ def test_upserts_keep_the_latest_row_through_compactions(spark, tmp_path):
         table.upsert(frame(spark, list(changes.items()), PAIRS))
         expected |= changes
         assert bag(table.read()) == bag(expected.items())
-    assert table.snapshots.versions() == [1, 3]
-    assert {re.search(r"\w+/version=\d", path)[0] for path in table.read().inputFiles()} == {
-        "snapshots/version=3",
+    assert bag(spark.read.parquet(f"{tmp_path}/merged-2/version=1")) == bag([(None, 4)])
+    assert {re.search(r"[\w-]+/version=\d", path)[0] for path in table.read().inputFiles()} == {
+        "merged-4/version=0",
         "changes/version=4",
     }

@@ -22,11 +22,11 @@ UPSERT = "tallyframe.sinks.commits.KeyedTable.upsert"
 # Stream -> the tables that arrive, and the step in which one of its batches is made to crash.
 STREAMS = {
     "year_totals_stream": (["csv_lines"], UPSERT),
-    "initial_counts_stream": (["text_lines"], "tallyframe.folders.move_files"),
+    "initial_counts_stream": (["text_lines"], "tallyframe.folders.move"),
     "initial_updates_stream": (["text_lines"], UPSERT),
     "word_counts_upsert_stream": (["text_lines"], UPSERT),
     "render_images_stream": (["render_requests"], "tallyframe.sinks.commits.write_once"),
-    "raster_gather_stream": (["row_results"], UPSERT),
+    "raster_gather_stream": (["row_results"], "tallyframe.operators.results.raster_strips"),
     "render_overdue_stream": (["row_results", "render_requests"], UPSERT),
     "message_feed_stream": (["chat_messages"], "tallyframe.streaming.chat.fan_out"),
     "chat_hourly_traffic_stream": (["chat_messages"], UPSERT),
@@ -54,20 +54,23 @@ def test_result_survives_replays_and_crashes(spark, tmp_path, monkeypatch, name)
     plan, output = PLANS[name], tmp_path / "output"
     streamed, crash_point = STREAMS[name]
     hours = (f"2030-01-01--{hour:02d}" for hour in itertools.count())
-    monkeypatch.setattr(hourly, "current_hour", lambda: next(hours))
     monkeypatch.setattr(inspect.getmodule(plan), "scratch_path", lambda *_: str(output))
     shuffled = {t: random.Random(7).sample(TABLES[t], len(TABLES[t])) for t in streamed}
     tables = write_tables(tmp_path, {t: rows for t, rows in TABLES.items() if t not in streamed})
 
-    def run_with_third(third: int):
-        write_tables(tmp_path, {table: rows[third::3] for table, rows in shuffled.items()})
+    def run_an_hour_later():
+        monkeypatch.setattr(hourly, "hour_of", next(hours).format)
         with settings(spark, {"spark.sql.shuffle.partitions": 2}):
             return plan(spark, tables)
 
+    def run_with_third(third: int):
+        write_tables(tmp_path, {table: rows[third::3] for table, rows in shuffled.items()})
+        return run_an_hour_later()
+
     run_with_third(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
         patch.setattr(crash_point, fail)
         run_with_third(1)
     run_with_third(2)
     forget_last_commit(output)
-    assert_matches_sql(plan(spark, tables), sql_of(name), tables)
+    assert_matches_sql(run_an_hour_later(), sql_of(name), tables)
