@@ -7,7 +7,7 @@ learn to trust them too much. So they are trained on out-of-fold probabilities i
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -79,8 +79,22 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def _fit(features: Features, target: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression on the rows with a known target, by damped Newton steps."""
+    """One model, from the rows whose target is known.
+
+    It gets one more feature: the sum of all, each weighted by how far its mere presence leans
+    to the target. Through that sum, rare features learn from common ones.
+    """
     is_known, target = ~np.isnan(target), np.nan_to_num(target)
+    presence = replace(features, values=np.ones(len(features.values)))
+    n, hits = presence.transposed_times(is_known), presence.transposed_times(target)
+    usual = target.sum() / max(is_known.sum(), 1)
+    leans = np.square(np.maximum(hits - usual * n, 0) / (n + 1))
+    weights = _regress(features.with_column(features.times(leans)), target, is_known)
+    return weights[:-1] + weights[-1] * leans
+
+
+def _regress(features: Features, target: np.ndarray, is_known: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression, by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
         margins = features.times(weights)

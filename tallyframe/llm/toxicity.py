@@ -35,10 +35,10 @@ SEED_WORDS = {
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
 
-_STEM_LENGTHS = (3, 5, 7)
+_STEM_LENGTHS = (4, 5, 6)
 _BATCH_BYTES = 4 << 20
 # A term counts only if its lean to flagged texts is e ** this times likelier real than chance.
-_MIN_EVIDENCE = 8.0
+_MIN_EVIDENCE = 5.0
 _PUNCTUATION_TO_SPACE = np.frombuffer(
     bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), np.uint8
 )
@@ -46,11 +46,10 @@ _PUNCTUATION_TO_SPACE = np.frombuffer(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``leans`` says how strongly each term alone points to a flagged text."""
+    """For each category in turn, the weights of the terms and of the categories before it."""
 
     categories: tuple[str, ...]
     terms: pa.Array
-    leans: np.ndarray
     chain: list[np.ndarray]
 
     def probabilities(self, text: Column) -> Column:
@@ -59,7 +58,7 @@ class ToxicityModel:
         @F.arrow_udf(f"struct<{', '.join(f'`{name}`: double' for name in self.categories)}>")
         def toxicity(texts: pa.Array) -> pa.Array:
             parts = [
-                predict_chain(_with_total(_count_terms(some["text"], self.terms), self.leans), self.chain)
+                predict_chain(_count_terms(some["text"], self.terms), self.chain)
                 for some in text_slices([pa.record_batch({"text": texts})], _BATCH_BYTES)
             ]
             return pa.StructArray.from_arrays(np.hstack(parts), self.categories)
@@ -101,18 +100,17 @@ def fit_model(
             .withColumn("is_flagged", F.array_max("targets") > 0)
             .dropna(subset="is_flagged")
         )
-        telling = _telling_terms(sample, max_terms).toArrow()
-        terms, leans = telling["term"].combine_chunks(), telling["lean"].to_numpy()
+        terms = _telling_terms(sample, max_terms).toArrow()["term"].combine_chunks()
         schema = "hash long, targets array<double>, columns array<long>, values array<double>"
         counted = sample.mapInArrow(partial(_feature_rows, terms), schema).toArrow().sort_by("hash")
     rows = pc.list_parent_indices(counted["columns"]).to_numpy()
     columns, values, known = (
         pc.list_flatten(counted[name]).to_numpy() for name in ("columns", "values", "targets")
     )
-    features = _with_total(Features(rows, columns, values, len(counted), len(terms)), leans)
+    features = Features(rows, columns, values, len(counted), len(terms))
     folds = counted["hash"].to_numpy() % n_folds
     chain = fit_chain(features, known.reshape(-1, len(categories)), folds)
-    return ToxicityModel(tuple(categories), terms, leans, chain)
+    return ToxicityModel(tuple(categories), terms, chain)
 
 
 def fit_from_verdicts(
@@ -160,7 +158,7 @@ def _word_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> DataFrame:
-    """``(term, lean)`` of the terms that most clearly lean to flagged texts."""
+    """The terms that most clearly lean to flagged texts."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _BATCH_BYTES):
@@ -189,7 +187,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> DataFrame:
         .filter((flagged > usual * n) & (evidence >= _MIN_EVIDENCE))
         .orderBy(evidence.desc(), "term")
         .limit(max_terms)
-        .select("term", F.pow((flagged - usual * n) / (n + 1), 2).alias("lean"))
+        .select("term")
     )
 
 
@@ -210,11 +208,6 @@ def _count_terms(texts: pa.Array, terms: pa.Array) -> Features:
     return Features(users, columns, uses / np.sqrt(n_words[users]), len(texts), len(terms))
 
 
-def _with_total(features: Features, leans: np.ndarray) -> Features:
-    """Add all terms together as a feature, through which rare terms learn from common ones."""
-    return features.with_column(features.times(leans))
-
-
 def _feature_rows(terms: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _BATCH_BYTES):
         features = _count_terms(batch["text"], terms)
