@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,7 +38,7 @@ class Split(NamedTuple):
 
 @dataclass(frozen=True)
 class KdTree:
-    """The nodes of a level are numbered from 0, and node n has the children 2n and 2n + 1."""
+    """The nodes of each level are numbered from 0; node n has the children 2n and 2n + 1."""
 
     extents: dict[str, tuple[float, float]]
     levels: list[list[Split]]
@@ -71,11 +72,10 @@ def fit_tree(
         points = store(docs.select(size, *_raw_point(docs, dimensions)))
         total, lows, highs = points.agg(*_bounds("values", len(dimensions))).first()
         extents = {name: (low or 0, high or 0) for name, low, high in zip(dimensions, lows, highs)}
-        points, levels = _at_root(points, extents), []
+        points, levels = store(_with_positions(points, extents).select("size", "positions")), []
         nodes = [range(n_shards or -(-(total or 1) // target_bytes))]
         while any(len(shards) > 1 for shards in nodes):
-            levels.append(_split_level(points, nodes, len(dimensions)))
-            points = _descend(points, levels[-1])
+            levels.append(_split_level(_descend(points, levels), nodes, len(dimensions)))
             nodes = [half for shards in nodes for half in _halves(shards)]
     return KdTree(extents, levels, [shards.start for shards in nodes])
 
@@ -88,9 +88,7 @@ def assign_shards(docs: DataFrame, tree: KdTree) -> DataFrame:
     """
     docs = docs.drop("shard", "slot")
     points = docs.select(F.struct("*").alias("row"), *_raw_point(docs, list(tree.extents)))
-    points = _at_root(points, tree.extents)
-    for splits in tree.levels:
-        points = _descend(points, splits)
+    points = _descend(_with_positions(points, tree.extents), tree.levels)
     routed = points.select("row", "tie", _of_node(tree.leaf_shards).cast("int").alias("shard"))
     ranges = Ranges.by(F.shiftright("tie", _TIE_BITS - task_count(docs.sparkSession).bit_length()))
     numbered = row_numbers(routed, ["shard"], ["tie"], "slot", ranges)
@@ -113,13 +111,13 @@ def _raw_point(docs: DataFrame, dimensions: Sequence[str]) -> list[Column]:
     return [F.array(*map(value, dimensions)).alias("values"), tie.alias("tie")]
 
 
-def _at_root(points: DataFrame, extents: dict[str, tuple[float, float]]) -> DataFrame:
+def _with_positions(points: DataFrame, extents: dict[str, tuple[float, float]]) -> DataFrame:
     positions = []
     for axis, (low, high) in enumerate(extents.values()):
         share = (F.col("values")[axis] - low) / (high - low or 1.0)
         coordinate = F.least(F.greatest(share, F.lit(0)), F.lit(1)) * ((1 << _COORDINATE_BITS) - 1)
         positions.append(F.shiftleft(F.floor(coordinate), _TIE_BITS) + F.col("tie"))
-    return points.withColumns({"positions": F.array(*positions), "node": F.lit(0)})
+    return points.withColumn("positions", F.array(*positions))
 
 
 def _bounds(array: str, n_axes: int) -> list[Column]:
@@ -128,18 +126,21 @@ def _bounds(array: str, n_axes: int) -> list[Column]:
     return [F.sum("size"), F.array(*map(F.min, entries)), F.array(*map(F.max, entries))]
 
 
-def _of_node(values: Iterable[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[node]")
+def _array(values: Iterable[int]) -> str:
+    return f"array({', '.join(f'{value}L' for value in values)})"
 
 
-def _position(axes: Iterable[int]) -> Column:
-    return F.get("positions", _of_node(axes).cast("int"))
+def _of_node(values: Iterable[int]) -> Column:
+    return F.expr(f"{_array(values)}[node]")
 
 
-def _descend(points: DataFrame, splits: Sequence[Split]) -> DataFrame:
-    axes, cuts = zip(*splits)
-    goes_right = _position(axes) >= _of_node(cuts)
-    return points.withColumn("node", 2 * F.col("node") + goes_right.cast("int"))
+def _descend(points: DataFrame, levels: Sequence[Sequence[Split]]) -> DataFrame:
+    """Add the ``node`` below the last level. On the way, all levels are numbered in one from 1."""
+    axes, cuts = map(_array, zip(Split(), *chain.from_iterable(levels)))
+    child = f"2 * at + int(positions[{axes}[at]] >= {cuts}[at])"
+    leaf = f"aggregate(array_repeat(0, {len(levels)}), 1, (at, step) -> {child})"
+    # Coming from a generator, the walk is not copied into every filter on the node.
+    return points.withColumn("node", F.expr(f"explode(array({leaf} - {1 << len(levels)}))"))
 
 
 def _halves(shards: range) -> tuple[range, range]:
@@ -155,7 +156,8 @@ def _split_level(points: DataFrame, nodes: Sequence[range], n_axes: int) -> list
             axis = max(range(n_axes), key=lambda axis: highs[axis] - lows[axis])
             wanted = total * len(_halves(nodes[node])[0]) // len(nodes[node])
             splits[node], searches[node] = Split(axis), (lows[axis], highs[axis], wanted)
-    along = points.select("node", "size", _position(axis for axis, _ in splits).alias("position"))
+    position = F.get("positions", _of_node(axis for axis, _ in splits).cast("int"))
+    along = points.select("node", "size", position.alias("position"))
     while searches:
         for node, low, high, size, wanted in _median_bins(along, searches, len(nodes)).collect():
             searches[node] = (low, high, wanted)
