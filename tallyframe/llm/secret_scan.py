@@ -125,7 +125,10 @@ def _judge(docs: DataFrame, forest: Forest, path: str) -> DataFrame:
     rows = rows.withColumn("gaps", F.when(n_values > 0, F.split(text, _CANDIDATE)).otherwise(F.array()))
 
     def features(value: Column, place: Column) -> Column:
-        return _features(value, F.get("gaps", place), F.get("gaps", place + 1), F.col("row")[path])
+        # A long name is a candidate itself, and still the neighbour of its value.
+        earlier = F.get("gaps", place - 1), F.get("values", place - 1), F.get("gaps", place)
+        before, after = F.concat_ws("", *earlier), F.get("gaps", place + 1)
+        return _features(value, before, after, F.col("row")[path])
 
     return rows.withColumn("described", F.transform("values", features)).withColumn(
         "findings",
