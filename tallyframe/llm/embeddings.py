@@ -132,8 +132,10 @@ def _tiles(indexed: DataFrame, tile_rows: int, store: Store) -> DataFrame:
 
     def deal(rows: DataFrame, role: str, other: str) -> DataFrame:
         return rows.join(blocks, _CELL).selectExpr(
-            *indexed.columns,
-            "cell",
+            *_CELL,
+            "node",
+            "copies",
+            "embedding",
             f"{role == 'resident'} AS is_resident",
             f"pmod(xxhash64(node), {role}_blocks) AS {role}_block",
             f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
@@ -147,16 +149,11 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each vector with a link in this tile: the rows it links with, and its tree's root."""
     nodes, copies, is_resident = (tile[name].to_numpy() for name in ("node", "copies", "is_resident"))
     vectors = _matrix(tile["embedding"], tile["width"][0].as_py())
-    cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
     visitors, residents = np.flatnonzero(~is_resident), np.flatnonzero(is_resident)
-    rows, columns = np.nonzero(vectors[visitors] @ vectors[residents].T >= min_cosine)
-    guests, hosts = visitors[rows], residents[columns]
-
-    # Two vectors that visit each other's cells meet twice, and only one meeting may count.
-    visited = (residents[:, None] << 32) + cells[residents]
-    is_mutual = np.isin((hosts << 32) + cells[guests, 0], visited)
-    counts = ~is_mutual | (nodes[guests] < nodes[hosts])
-    ends = np.stack([guests[counts], hosts[counts]])
+    is_close = vectors[visitors] @ vectors[residents].T >= min_cosine
+    # Two vectors may visit each other, so only the visit of the lower node counts.
+    rows, columns = np.nonzero(is_close & (nodes[visitors, None] < nodes[residents]))
+    ends = np.stack([visitors[rows], residents[columns]])
     linked, places = np.unique(nodes[ends], return_inverse=True)
     links = np.bincount(places.ravel(), copies[ends[::-1]].ravel(), len(linked)).astype(np.int64)
     roots = linked[lowest_connected(len(linked), *places)]
