@@ -37,6 +37,8 @@ _DICTIONARY = """
     provider public read replace request required resource response sample secret server service
     session set settings source static string system test token type update user value version your
 """.split()
+# How the keys of some well-known issuers begin.
+_ISSUER_PREFIXES = r"^(AIza|A[KS]IA[0-9A-Z]{16}|eyJ|gh[oprsu]_|sk_live_|xox[abp]-|-----BEGIN)"
 # Words near a value, or in a path, that tell what the value is for.
 _CREDENTIAL_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
 _CHECKSUM_WORDS = r"checksum|commit|digest|etag|hash|integrity|md5|revision|sha-?\d|uuid|(\b|_)id\b"
@@ -170,7 +172,10 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         rate("[A-Za-z0-9](?=[^A-Za-z0-9])"),
         rate("[0-9](?=[0-9])"),
         rate("(?i)[b-df-hj-np-tv-z](?=[aeiou])"),
+        rate("(?i)[b-df-hj-np-tv-z](?=[jkqvxz])|[jkqvxz](?=[b-df-hj-np-tv-z])"),
         rate(r"(.)(?=\1)"),
+        # Shape
+        value.rlike(_ISSUER_PREFIXES),
         value.rlike("^[0-9a-fA-F-]+$"),
         # Dictionary coverage
         1 - F.length(F.regexp_replace(F.lower(value), dictionary, "")) / length,
