@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyframe.llm.batches import cut_bytes, offsets_of
 from tallyframe.llm.storage import Store
 
 # A rank is a partition's number and a place within it, and stays below 2 ** RANK_BITS.
@@ -18,56 +20,70 @@ _PLACE_BITS = 32
 
 
 def rank_shared(rows: DataFrame, keys: Sequence[str], store: Store) -> DataFrame:
-    """The distinct rows whose ``keys`` occur twice or more, with two columns in their place.
+    """The rows whose ``keys`` occur twice or more, with two columns in place of the keys.
 
     ``rank`` rises with the keys and is equal where they are; ``frequency`` counts their rows.
-    All columns must be integers without nulls.
+    The keys must be integers without nulls.
 
-    The sort goes by all columns, so a hot key spreads over as many tasks as it needs. Each
-    batch compares neighbouring rows. Only its first and last key can continue elsewhere, and
-    those are settled afterwards.
+    The sort goes by all columns, so a hot key spreads over as many partitions as it needs, and
+    each compares its neighbouring rows. Only a partition's first and last key can continue in
+    another. They are settled by a table of two rows per partition, which is safe to broadcast.
     """
-    others = [name for name in rows.columns if name not in keys]
-    borders = [f"border_{number}" for number in range(len(keys))]
+    others = rows.drop(*keys)
+    names = others.columns
 
     def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_rank = TaskContext.get().partitionId() << _PLACE_BITS
-        for batch in batches:
-            opens_run = _changes(batch, keys)
-            starts, run = np.flatnonzero(opens_run), np.cumsum(opens_run) - 1
-            frequency = np.diff(starts, append=len(batch))[run]
-            is_inner = (run > 0) & (run < len(starts) - 1)
-            is_new = opens_run | _changes(batch, others)
-            kept = np.flatnonzero(is_new & ((frequency > 1) | ~is_inner))
-            columns = {name: batch[name].take(kept) for name in others}
-            columns |= {"rank": first_rank + starts[run[kept]], "frequency": frequency[kept]}
-            for border, key in zip(borders, keys):
-                columns[border] = pa.array(batch[key].to_numpy()[kept], mask=is_inner[kept])
-            yield pa.record_batch(columns | {"opens_run": opens_run[kept]})
-            first_rank += len(batch)
+        first_rank, n_seen = TaskContext.get().partitionId() << _PLACE_BITS, 0
+        for table, is_last in _whole_runs(batches, keys):
+            values = np.stack([table[key].to_numpy() for key in keys], dtype=np.int64)
+            starts = _run_starts(values)
+            sizes = np.diff(starts, append=len(table))
+            at_border = (n_seen + starts == 0) | (is_last & (starts == starts[-1]))
+            is_kept = at_border | (sizes > 1)
+            kept = table.select(names).filter(is_kept.repeat(sizes))
+            starts, sizes, at_border = starts[is_kept], sizes[is_kept], at_border[is_kept]
+            # The first row of a run at the border names its key; for all others that is empty.
+            key_sizes = np.zeros(len(kept), np.int64)
+            key_sizes[offsets_of(sizes)[:-1][at_border]] = len(keys)
+            border = cut_bytes(values[:, starts[at_border]].T.flatten(), offsets_of(key_sizes))
+            yield from (
+                kept.append_column("rank", [(first_rank + n_seen + starts).repeat(sizes)])
+                .append_column("frequency", [sizes.repeat(sizes)])
+                .append_column("border", border)
+                .to_batches()
+            )
+            n_seen += len(table)
 
-    types = dict(rows.dtypes)
-    schema = [f"{name} {types[name]}" for name in others] + ["rank long", "frequency long"]
-    schema += [f"{border} {types[key]}" for border, key in zip(borders, keys)]
-    in_order = rows.orderBy(*keys, *others)
-    runs = store(in_order.mapInArrow(compare_neighbours, ", ".join([*schema, "opens_run boolean"])))
-
-    at_border = F.col(borders[0]).isNotNull()
-    whole_runs = (
-        runs.filter(at_border & F.col("opens_run"))
-        .groupBy(*borders)
-        .agg(F.min("rank").alias("rank"), F.sum("frequency").alias("frequency"))
+    added = StructType.fromDDL("rank long, frequency long, border binary")
+    in_order = rows.orderBy(*keys, *names)
+    runs = store(in_order.mapInArrow(compare_neighbours, StructType([*others.schema, *added])))
+    parts = runs.filter(F.col("border") != b"").select(added.names).toArrow()
+    wholes = parts.group_by("border").aggregate([("rank", "min"), ("frequency", "sum")])
+    settled = parts.drop_columns("frequency").join(wholes, "border").drop_columns("border")
+    return (
+        runs.join(F.broadcast(rows.sparkSession.createDataFrame(settled)), "rank", "left")
+        .select(
+            *names,
+            F.coalesce("rank_min", "rank").alias("rank"),
+            F.coalesce("frequency_sum", "frequency").alias("frequency"),
+        )
         .filter("frequency > 1")
     )
-    settled = runs.filter(at_border).drop("rank", "frequency").join(store(whole_runs), borders)
-    result = [*others, "rank", "frequency"]
-    return runs.filter(~at_border).select(result).union(store(settled.select(result)))
 
 
-def _changes(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
-    """Which rows differ from the row before in these columns; the first one does."""
-    changed = np.arange(len(batch)) == 0
-    for name in names:
-        values = batch[name].to_numpy()
-        changed[1:] |= values[1:] != values[:-1]
-    return changed
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, (values[:, 1:] != values[:, :-1]).any(axis=0)))
+
+
+def _whole_runs(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.Table, bool]]:
+    """The sorted rows in tables that divide no key, each with whether it is the last."""
+    waiting = []
+    for batch in batches:
+        if last_start := _run_starts(np.stack([batch[key].to_numpy() for key in keys]))[-1]:
+            yield pa.Table.from_batches([*waiting, batch[:last_start]]).combine_chunks(), False
+            waiting = []
+        waiting.append(batch[last_start:])
+    if waiting:
+        yield pa.Table.from_batches(waiting), True
