@@ -31,7 +31,9 @@ def unused_name() -> str:
 
 def gather(rows: DataFrame, name: str, *fields: str) -> DataFrame:
     """One note per document: the ``fields`` of its rows, as the array ``name`` in no order."""
-    return rows.groupBy(*KEY).agg(F.collect_list(F.struct(*fields)).alias(name))
+    # Partial lists ahead of the shuffle would cost a sort and save no bytes.
+    by_document = rows.select(*KEY, *fields).repartition(*KEY).groupBy(*KEY)
+    return by_document.agg(F.collect_list(F.struct(*fields)).alias(name))
 
 
 def with_text(notes: DataFrame, docs: DataFrame) -> DataFrame:

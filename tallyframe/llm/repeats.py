@@ -4,6 +4,7 @@ A *window* is a string of ``min_bytes`` bytes within one text. Sorting a suffix
 shuffle the corpus dozens of times over, so suffixes start only at *anchors*, which winnowing
 picks by content. Every window has an anchor near its start, and equal windows have it at the
 same place. The bytes from one anchor to the next, a *phrase*, are a letter of the suffixes.
+Of equal texts, only one takes part.
 
 1. Spark sorts the suffixes by their first phrase, and then by pairs of ranks 1, 2, 4, ...
    phrases apart. After each sort they are ranked anew. A suffix leaves once it is unique, or
@@ -34,6 +35,7 @@ from tallyframe.llm.documents import (
     gather,
     key_columns,
     replace_text,
+    split_by_notes,
     unused_name,
     with_notes,
     with_text,
@@ -122,7 +124,8 @@ def _repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
         def texts_with(rows: DataFrame, *fields: str) -> DataFrame:
             return with_text(store(gather(rows, "items", *fields)), docs)
 
-        phrases = expand(docs.select(*key_columns(), "text"), cutter.phrases, "place reach phrase")
+        copies, texts = _set_copies_aside(docs, min_bytes, store)
+        phrases = expand(texts, cutter.phrases, "place reach phrase")
         suffixes = texts_with(rank_suffixes(phrases, store), "place", "rank")
         stretches = expand(suffixes, cutter.stretches, "start stop rank tail margins")
         whole = rank_shared(stretches.drop("tail"), ["margins", "rank"], store)
@@ -134,10 +137,24 @@ def _repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
         single = rank_shared(windows, ["margins", "rank"], store)
 
         found = whole.unionByName(single.withColumn("stop", F.col("start") + min_bytes))
-        pieces = gather(found, "spans", "start", "stop")
+        pieces = gather(found.select(copies.columns).union(copies), "spans", "start", "stop")
         return stored(pieces.mapInArrow(_merge_spans, pieces.schema))
 
 
+def _set_copies_aside(docs: DataFrame, min_bytes: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """A span over each text that occurs twice as a whole, and one keyed row per distinct text."""
+    docs = docs.select("doc_id", "text").filter(F.octet_length("text") >= min_bytes)
+    digest = F.struct(*(F.xxhash64(F.lit(half), "text").alias(half) for half in ("high", "low")))
+    size = F.octet_length("text").cast("long")
+    rows = store(docs.select(*key_columns(), digest.alias("digest"), size.alias("stop")))
+    firsts = rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+    copies = store(rows.join(store(firsts.filter("n > 1")), "digest").drop("digest").distinct())
+    noted, others = split_by_notes(docs, copies, "copy")
+    originals = noted.filter("copy.id <=> copy.first_id").select(*key_columns(), "text")
+    texts = originals.dropDuplicates(KEY).union(others.select(*key_columns(), "text"))
+    return copies.select(*KEY, F.lit(0).alias("start"), "stop"), texts
+
+
 @dataclass(frozen=True)
 class _Cutter:
     """Cuts one text into phrases, and into the windows that belong to each anchor."""
@@ -156,8 +173,6 @@ class _Cutter:
 
     def phrases(self, text: bytes) -> Columns:
         """Each phrase's place, the number of phrases in its core, and its fingerprint."""
-        if len(text) < self.window:
-            return (np.empty(0, np.int64),) * 3
         _, anchors, last = self._anchors(text)
         places = np.arange(len(anchors) - 1)
         return places, last[:-1] - places, _fingerprints(text, anchors[:-1], anchors[1:] + _GRAM)
