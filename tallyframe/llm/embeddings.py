@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.cluster import task_count
 from tallyframe.llm.multi_index import MultiIndex, unit_rows
+from tallyframe.llm.sampling import bounded_sample
 from tallyframe.llm.storage import Store, stored, temporary_tables
 from tallyframe.operators.components import connected_components, lowest_connected
 
@@ -107,7 +108,7 @@ def _fit_index(distinct: DataFrame, min_cosine: float, recall: float, sample_row
     if largest is None:
         return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1))))
     usual = distinct.filter(F.col("width") == largest["width"])
-    sample = usual.orderBy("digest").limit(sample_rows).select("embedding").toArrow()["embedding"]
+    sample = bounded_sample(usual, sample_rows, "digest").select("embedding").toArrow()[0]
     n_centres = min(math.sqrt(largest["count"] / _CELL_ROWS), len(sample) / _SAMPLE_ROWS_PER_CENTRE)
     return MultiIndex.fit(_matrix(sample, largest["width"]), math.ceil(n_centres), min_cosine, recall)
 

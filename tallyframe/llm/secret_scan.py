@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.cluster import scratch_folder
 from tallyframe.llm.documents import replace_text
+from tallyframe.llm.sampling import bounded_sample
+from tallyframe.llm.storage import stored
 
 PLACEHOLDER = "[SECRET]"
 CONTEXT_CHARS = 48
@@ -70,9 +72,9 @@ def fit_forest(
     """
     columns = ["value", "before", "after", "path", "is_secret"]
     labelled = findings.select(columns).dropna(subset=["value", "is_secret"]).distinct()
-    if labelled.isEmpty():
+    sample = stored(bounded_sample(labelled, max_rows, *columns))
+    if sample.isEmpty():
         raise ValueError("there are no labelled findings to train on")
-    sample = labelled.orderBy(F.xxhash64(*columns)).limit(max_rows)
     rows = sample.select(
         array_to_vector(_finding_features()).alias("features"),
         F.col("is_secret").cast("double").alias("label"),

@@ -27,6 +27,7 @@ from tallyframe.llm.batches import (
     text_slices,
 )
 from tallyframe.llm.chain import Features, fit_chain, predict_chain
+from tallyframe.llm.sampling import bounded_sample
 from tallyframe.llm.storage import temporary_tables
 
 # Common English words of abuse by kind. They only sort texts already labelled toxic into kinds.
@@ -73,13 +74,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000)
     label and text count.
     """
     names = [name for name in labels.columns if name not in ("doc_id", "text")]
-    chosen = (
-        labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(*(F.max(name).alias(name) for name in names))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
-    )
+    known = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    distinct = known.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in names))
+    chosen = bounded_sample(distinct, max_rows, "doc_id")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", *names).agg(F.max("text").alias("text"))
 
