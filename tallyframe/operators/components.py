@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.cluster import materialize
 
+# While priorities stay the same, a node that won goes on winning, and a crowd ends in two passes.
+_PASSES_PER_SEED = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every end of the ``bigint`` edges ``(a, b)``.
@@ -22,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"))
     passes = []
     while not passes or not edges.isEmpty():
-        passes.append(materialize(_choose_representatives(edges, seed=len(passes))))
+        seed = len(passes) // _PASSES_PER_SEED
+        passes.append(materialize(_choose_representatives(edges, seed)))
         edges = materialize(_contract(edges, passes[-1]))
     labels = passes.pop().toDF("node", "component")
     for chosen in reversed(passes):
