@@ -169,8 +169,10 @@ def _connect(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     labelled = members.join(connected_components(links), "node", "left")
     labelled = store(labelled.withColumn("component", F.coalesce("component", "node")))
     others = _pairs_across_components(labelled, percent, store).join(likely, ["a", "b"], "left_anti")
-    known = labelled.filter("node != component").selectExpr("node AS a", "component AS b")
-    return connected_components(known.union(store(_verified(store(others), sets, percent))))
+    bridges = _verified(store(others), sets, percent).select("one.component", "other.component")
+    merged = connected_components(store(bridges.toDF("a", "b"))).toDF("component", "merged")
+    relabelled = labelled.join(merged, "component", "left")
+    return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def _least_overlap(percent: int) -> str:
@@ -207,8 +209,8 @@ def _is_enough(overlap: str, percent: int) -> Column:
     return F.expr(f"{100 + percent}L * {overlap} >= {percent} * (x.size + y.size)")
 
 
-def _as_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+def _as_pairs(rows: DataFrame, x: str, y: str, *kept: str) -> DataFrame:
+    return rows.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), *kept)
 
 
 def _pairs_with_leaders(members: DataFrame, percent: int, store: Store) -> DataFrame:
@@ -263,11 +265,11 @@ def _pairs_across_components(members: DataFrame, percent: int, store: Store) ->
     )
     nodes = members.select(F.struct("group", "component"), "node")
     expanded = store(group_pairs).join(nodes.toDF("one", "x"), "one").join(nodes.toDF("other", "y"), "other")
-    return _as_pairs(expanded, "x", "y")
+    return _as_pairs(expanded, "x", "y", "one", "other")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     whole = sets.select("node", F.struct("size", "shingles"))
     both = pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
     overlap = "size(array_intersect(x.shingles, y.shingles))"
-    return both.filter(_is_enough(overlap, percent)).select("a", "b")
+    return both.filter(_is_enough(overlap, percent)).select(pairs.columns)
