@@ -32,6 +32,7 @@ _BATCH_BYTES = 2 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The groups that share a shingle are met in blocks of about this many.
 _BLOCK_GROUPS = 256
+_MAY_LINK = "x.size <= y.max_size AND y.size <= x.max_size"
 
 
 def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
@@ -196,17 +197,16 @@ def _prefix_groups(sets: DataFrame, percent: int, store: Store) -> DataFrame:
 
 
 def _postings(groups: DataFrame, percent: int) -> DataFrame:
-    """A row per ``token`` of each prefix, with the ``room``: its set's shingles from there on."""
+    """A row per ``token`` of each prefix, with the ``max_size`` of a partner first met there.
+
+    Such a partner can share at most the ``room``: the set's shingles from that token on.
+    """
     first_room = F.expr(f"size(prefix) + {_least_overlap(percent)} - 1")
     places = groups.withColumn("room", first_room).select(
         "*", F.posexplode("prefix").alias("place", "token")
     )
-    return places.withColumn("room", F.col("room") - F.col("place")).drop("prefix", "place")
-
-
-def _is_enough(overlap: str, percent: int) -> Column:
-    """Whether so many common shingles link the sets ``x`` and ``y``."""
-    return F.expr(f"{100 + percent}L * {overlap} >= {percent} * (x.size + y.size)")
+    max_size = F.expr(f"{100 + percent} * (room - place) div {percent} - size")
+    return places.withColumn("max_size", max_size).drop("prefix", "room", "place")
 
 
 def _as_pairs(rows: DataFrame, x: str, y: str, *kept: str) -> DataFrame:
@@ -223,11 +223,10 @@ def _pairs_with_leaders(members: DataFrame, percent: int, store: Store) -> DataF
     postings = _postings(groups.withColumn("shared", F.size("prefix") / F.col("size")), percent)
     leaders = (
         postings.groupBy("token")
-        .agg(F.max(F.struct("shared", "head", "size", "room")).alias("y"), F.count("*").alias("n"))
+        .agg(F.max(F.struct("shared", "head", "size", "max_size")).alias("y"), F.count("*").alias("n"))
         .filter("n > 1")
     )
-    led = postings.alias("x").join(store(leaders), "token")
-    across = led.filter(_is_enough("least(x.room, y.room)", percent))
+    across = postings.alias("x").join(store(leaders), "token").filter(_MAY_LINK)
     pairs = _as_pairs(within, "node", "head").union(_as_pairs(across, "x.head", "y.head"))
     return pairs.filter("a != b").distinct()
 
@@ -235,22 +234,24 @@ def _pairs_with_leaders(members: DataFrame, percent: int, store: Store) -> DataF
 def _pairs_across_components(members: DataFrame, percent: int, store: Store) -> DataFrame:
     """The members of all group pairs that pass the filter, unless they are connected already.
 
-    Under each token, the groups outside its largest component go and meet the others.
+    Under each token, the groups outside its largest component go and meet the others. Groups
+    that are too far from even the best partner there, like pages from one template, meet nobody.
     """
     groups = store(members.select("group", "component", "size", "prefix").distinct())
     postings = _postings(groups, percent)
     contested = (
         postings.groupBy("token", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("size").alias("low"), F.max("max_size").alias("high"))
         .groupBy("token")
         .agg(
+            F.struct(F.min("low").alias("size"), F.max("high").alias("max_size")).alias("y"),
             F.max_by("component", "count").alias("largest"),
             F.ceil(F.sum("count") / _BLOCK_GROUPS).alias("n_blocks"),
             F.count("*").alias("n_components"),
         )
         .filter("n_components > 1")
     )
-    postings = store(postings.join(store(contested), "token"))
+    postings = store(postings.alias("x").join(store(contested), "token").filter(_MAY_LINK).drop("y"))
     hosts = postings.withColumn("block", F.pmod(F.xxhash64("group", "component"), "n_blocks"))
     visitors = postings.filter("component != largest").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
@@ -259,7 +260,7 @@ def _pairs_across_components(members: DataFrame, percent: int, store: Store) ->
         visitors.alias("x")
         .join(hosts.alias("y"), ["token", "block"])
         .filter("y.component = y.largest OR x.component < y.component")
-        .filter(_is_enough("least(x.room, y.room)", percent))
+        .filter(_MAY_LINK)
         .selectExpr("struct(x.group, x.component) AS one", "struct(y.group, y.component) AS other")
         .distinct()
     )
@@ -272,4 +273,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     whole = sets.select("node", F.struct("size", "shingles"))
     both = pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
     overlap = "size(array_intersect(x.shingles, y.shingles))"
-    return both.filter(_is_enough(overlap, percent)).select(pairs.columns)
+    is_linked = f"{100 + percent}L * {overlap} >= {percent} * (x.size + y.size)"
+    return both.filter(is_linked).select(pairs.columns)
