@@ -79,11 +79,11 @@ def consolidate_runs(runs: DataFrame, log: DataFrame, output: str) -> DataFrame:
     totals = table("totals", total, "output_folder", "count_key")
 
     def touched(stored: KeyedTable) -> DataFrame:
-        return stored.read().join(runs, "output_folder", "left_semi")
+        return stored.read().join(runs.select("output_folder").distinct(), "output_folder")
 
     current = materialize(count_runs.current_runs(touched(inputs).unionByName(runs, True)))
     offered = counts.read().unionByName(count_logs.parse_log(log).drop("hour_folder"))
-    finals = materialize(count_runs.final_counts(offered).join(current, "run_id", "left_semi"))
+    finals = materialize(count_runs.final_counts(offered.join(current, "run_id", "left_semi")))
     counts.upsert(finals.join(runs, "run_id", "left_semi"))
     inputs.upsert(current)
     summed = materialize(count_runs.folder_totals(current, finals))
