@@ -59,7 +59,8 @@ def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 512) -> Data
         encoded = with_text(wanted, docs).mapInArrow(
             partial(_encode_chunks, encoder), "digest binary, ids binary"
         )
-        reusable = stored(gather(chunks.join(store(encoded), "digest"), "chunks", "start", "ids"))
+        uses = chunks.distinct().join(store(encoded), "digest")
+        reusable = stored(gather(uses, "chunks", "start", "ids"))
     return (
         with_notes(docs, reusable, "note")
         .select("doc_id", "text", F.sort_array("note.chunks").alias("chunks"))
