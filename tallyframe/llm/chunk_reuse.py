@@ -28,12 +28,15 @@ from tallyframe.llm.tokenizer import BATCH_BYTES, PACKED_ID, Encoder, share_enco
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 
 
-def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 512) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 512, round_trip: bool = False
+) -> DataFrame:
     """``(doc_id, ids, n_tokens, n_reused)``: each whole text as the tokenizer encodes it.
 
     ``ids`` is packed as `PACKED_ID`, and ``n_reused`` of them came from shared chunks. Chunks
     are about ``chunk_bytes`` long, which has no effect on the ids. The tokenizer must be a
-    byte-level one without a normaliser.
+    byte-level one without a normaliser. ``round_trip`` adds the ids' ``decoded`` text, which
+    spares each task the second Python worker that `decode` would start.
 
     Every row gives one row, also a repeated one or one with a null ``doc_id``. A null or empty
     text has no ids. Other columns are ignored.
@@ -61,12 +64,13 @@ def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 512) -> Data
         )
         uses = chunks.distinct().join(store(encoded), "digest")
         reusable = stored(gather(uses, "chunks", "start", "ids"))
+    schema = "doc_id long, ids binary, n_tokens long, n_reused long"
     return (
         with_notes(docs, reusable, "note")
-        .select("doc_id", "text", F.sort_array("note.chunks").alias("chunks"))
+        .selectExpr("doc_id", "text", "sort_array(note.chunks) AS chunks")
         .mapInArrow(
-            partial(_encode_documents, encoder),
-            "doc_id long, ids binary, n_tokens long, n_reused long",
+            partial(_encode_documents, encoder, round_trip),
+            f"{schema}, decoded string" if round_trip else schema,
         )
     )
 
@@ -77,10 +81,7 @@ def decode(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode_ids(packed: pa.Array) -> pa.Array:
-        tokenizer = encoder().tokenizer
-        data, offsets = flat_bytes(packed)
-        each = (data[start:stop].view(PACKED_ID).tolist() for start, stop in pairwise(offsets))
-        return pa.array((tokenizer.decode(ids, skip_special_tokens=False) for ids in each), pa.string())
+        return encoder().decode(packed)
 
     return decode_ids(ids)
 
@@ -126,7 +127,7 @@ def _encode_chunks(
 
 
 def _encode_documents(
-    shared: Callable[[], Encoder], batches: Iterator[pa.RecordBatch]
+    shared: Callable[[], Encoder], round_trip: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = shared()
     token_sizes, nothing = _token_sizes(encoder.tokenizer), np.empty(0, encoder.id_type)
@@ -147,14 +148,15 @@ def _encode_documents(
         parts = [ids for pair in zip(np.split(fresh, fresh_offsets[1:-1]), reused) for ids in pair]
         reused_offsets = offsets_of([len(ids) for ids in reused])[first_pairs]
         offsets = fresh_offsets[first_pairs] + reused_offsets
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "ids": cut_bytes(np.concatenate(parts, dtype=PACKED_ID), offsets),
-                "n_tokens": np.diff(offsets),
-                "n_reused": np.diff(reused_offsets),
-            }
-        )
+        columns = {
+            "doc_id": batch["doc_id"],
+            "ids": cut_bytes(np.concatenate(parts, dtype=PACKED_ID), offsets),
+            "n_tokens": np.diff(offsets),
+            "n_reused": np.diff(reused_offsets),
+        }
+        if round_trip:
+            columns["decoded"] = encoder.decode(columns["ids"])
+        yield pa.record_batch(columns)
 
 
 def _agreeing_parts(

@@ -36,14 +36,29 @@ def audited_chat_examples(turns: DataFrame) -> DataFrame:
     return chat.audit_examples(chat.prefix_target_examples(turns, keep_unanswered=True))
 
 
+CHAT_DIGESTS_SQL = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS whole,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS loss
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(whole) AS turns_sha256,
+       length(loss) AS loss_chars, sha256(loss) AS loss_sha256
+FROM joined
+"""
+
+
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document, and digest the ids and the decoded text."""
-    path = vocabulary_file(BYTE_VOCABULARY)
-    return chunk_reuse.encode(load(spark, tables, "documents"), path).select(
+    docs, path = load(spark, tables, "documents"), vocabulary_file(BYTE_VOCABULARY)
+    return chunk_reuse.encode(docs, path, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(chunk_reuse.decode(spark, F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "n_reused",
     )
 
@@ -67,6 +82,31 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return judged.select(*base, base_failed.alias("base_failed"), "kept", "failures", "policy_version")
 
 
+BASE_QUALITY_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           [l FOR l IN string_split(whole, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING
+    ) AS content
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+), covered AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + 8))
+    FROM (FROM windows WHERE len(content) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1)
+)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM split LEFT JOIN (SELECT doc_id, count(*) AS n FROM covered GROUP BY doc_id) USING (doc_id)
+"""
+
+
 def toxicity_model(spark: SparkSession, tables: str) -> toxicity.ToxicityModel:
     """The chain that the labelled documents teach."""
     labels = load(spark, tables, "labels").select("doc_id", "toxic")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -73,6 +74,13 @@ class Encoder:
         ids = self._ids[joined_ranges(starts[codes], lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(breaks, text_offsets)]
 
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """The text of each value's packed ids, special tokens included. Null has no ids."""
+        data, offsets = flat_bytes(packed)
+        each = (data[start:stop].view(PACKED_ID).tolist() for start, stop in pairwise(offsets))
+        texts = (self.tokenizer.decode(ids, skip_special_tokens=False) for ids in each)
+        return pa.array(texts, pa.string())
+
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Where each of the distinct words is remembered, after encoding the new ones."""
         self._make_room()
