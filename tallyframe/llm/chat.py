@@ -41,7 +41,9 @@ def prefix_target_examples(
     one conversation at a time, which is no more than that conversation's last example.
     """
     role, text = (escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
-    turn = F.struct(F.isnull("turn").alias("is_last"), "turn", role.alias("role"), text.alias("text"))
+    turn = F.struct(
+        F.isnull("turn").alias("is_last"), "turn", role.alias("role"), text.alias("text")
+    )
     conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def written(turn: Column) -> Column:
@@ -91,7 +93,9 @@ def audit_examples(examples: DataFrame) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list("target"))["text"], "").alias("loss"),
         F.sum("chars").alias("formatted_chars"),
     )
-    plain = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    plain = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return gathered.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

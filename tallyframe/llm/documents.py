@@ -21,7 +21,10 @@ _FILTER_WORDS = 1 << 20
 def key_columns() -> list[Column]:
     """The `KEY` of a row with ``doc_id`` and ``text``."""
     doc_id = F.col("doc_id").cast("long")
-    return [F.coalesce(doc_id, F.xxhash64("text")).alias("id"), F.hash(doc_id, "text").alias("variant")]
+    return [
+        F.coalesce(doc_id, F.xxhash64("text")).alias("id"),
+        F.hash(doc_id, "text").alias("variant"),
+    ]
 
 
 def unused_name() -> str:

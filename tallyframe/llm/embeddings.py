@@ -62,24 +62,7 @@ def near_duplicates(
         )
         index = _fit_index(distinct, min_cosine, target_recall, sample_rows)
         tiles = _tiles(store(_with_cells(distinct, index)), tile_rows, store)
-        found = store(
-            tiles.repartition(task_count(vectors.sparkSession), *_TILE)
-            .groupBy(*_TILE)
-            .applyInArrow(lambda tile: _compare(tile, min_cosine), "node long, links long, root long")
-        )
-        labels = connected_components(found.filter("node != root").selectExpr("node AS a", "root AS b"))
-        nodes = store(
-            distinct.join(labels, "node", "left")
-            .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .selectExpr(
-                "digest",
-                "first_id",
-                "coalesce(component, node) AS component",
-                "coalesce(links, 0) + copies - 1 AS n_links",
-            )
-        )
-        least = store(nodes.groupBy("component").agg(F.min("first_id").alias("component_id")))
-        verdicts = stored(nodes.join(least, "component").select("digest", "n_links", "component_id"))
+        verdicts = stored(_verdicts(distinct, store(_compare_tiles(tiles, min_cosine)), store))
     component_id = F.coalesce("component_id", "vec_id")
     return rows.join(verdicts, "digest", "left").select(
         "vec_id",
@@ -92,7 +75,8 @@ def near_duplicates(
 def _digest() -> Column:
     """128 bits that stand for the label and the vector; null for a row that cannot link."""
     is_finite = F.forall("embedding", lambda entry: F.abs(entry) < float("inf"))
-    can_link = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda entry: entry != 0)
+    has_direction = F.exists("embedding", lambda entry: entry != 0)
+    can_link = F.col("label").isNotNull() & is_finite & has_direction
     halves = (F.xxhash64(F.lit(name), "label", "embedding").alias(name) for name in ("high", "low"))
     return F.when(can_link, F.struct(*halves))
 
@@ -103,14 +87,18 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return unit_rows(pc.list_flatten(even).fill_null(0).to_numpy().reshape(-1, width))
 
 
-def _fit_index(distinct: DataFrame, min_cosine: float, recall: float, sample_rows: int) -> MultiIndex:
+def _fit_index(
+    distinct: DataFrame, min_cosine: float, recall: float, sample_rows: int
+) -> MultiIndex:
     largest = distinct.groupBy("label", "width").count().orderBy(F.desc("count"), "width").first()
     if largest is None:
         return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1))))
     usual = distinct.filter(F.col("width") == largest["width"])
     sample = bounded_sample(usual, sample_rows, "digest").select("embedding").toArrow()[0]
     n_centres = min(math.sqrt(largest["count"] / _CELL_ROWS), len(sample) / _SAMPLE_ROWS_PER_CENTRE)
-    return MultiIndex.fit(_matrix(sample, largest["width"]), math.ceil(n_centres), min_cosine, recall)
+    return MultiIndex.fit(
+        _matrix(sample, largest["width"]), math.ceil(n_centres), min_cosine, recall
+    )
 
 
 def _with_cells(distinct: DataFrame, index: MultiIndex) -> DataFrame:
@@ -146,9 +134,18 @@ def _tiles(indexed: DataFrame, tile_rows: int, store: Store) -> DataFrame:
     return residents.unionByName(deal(visits, "visitor", "resident"))
 
 
+def _compare_tiles(tiles: DataFrame, min_cosine: float) -> DataFrame:
+    # Tiles are small in bytes for the work they take, so their tasks must not be coalesced.
+    each = tiles.repartition(task_count(tiles.sparkSession), *_TILE).groupBy(*_TILE)
+    schema = "node long, links long, root long"
+    return each.applyInArrow(lambda tile: _compare(tile, min_cosine), schema)
+
+
 def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each vector with a link in this tile: the rows it links with, and its tree's root."""
-    nodes, copies, is_resident = (tile[name].to_numpy() for name in ("node", "copies", "is_resident"))
+    nodes, copies, is_resident = (
+        tile[name].to_numpy() for name in ("node", "copies", "is_resident")
+    )
     vectors = _matrix(tile["embedding"], tile["width"][0].as_py())
     visitors, residents = np.flatnonzero(~is_resident), np.flatnonzero(is_resident)
     is_close = vectors[visitors] @ vectors[residents].T >= min_cosine
@@ -159,3 +156,20 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     links = np.bincount(places.ravel(), copies[ends[::-1]].ravel(), len(linked)).astype(np.int64)
     roots = linked[lowest_connected(len(linked), *places)]
     return pa.table({"node": linked, "links": links, "root": roots})
+
+
+def _verdicts(distinct: DataFrame, found: DataFrame, store: Store) -> DataFrame:
+    """``(digest, n_links, component_id)`` of each distinct vector, from what the tiles found."""
+    edges = found.filter("node != root").selectExpr("node AS a", "root AS b")
+    nodes = store(
+        distinct.join(connected_components(edges), "node", "left")
+        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .selectExpr(
+            "digest",
+            "first_id",
+            "coalesce(component, node) AS component",
+            "coalesce(links, 0) + copies - 1 AS n_links",
+        )
+    )
+    least = store(nodes.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    return nodes.join(least, "component").select("digest", "n_links", "component_id")

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.batches import offsets_of, split_words, text_slices
@@ -98,23 +98,22 @@ def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         texts = with_text(originals, docs).select("node", "size", "text")
         schema = "node long, size long, shingles array<long>"
         sets = store(texts.mapInArrow(partial(_shingle, shingle_words), schema))
-        labels = _connect(sets, percent, store)
-
-        named = originals.join(labels, "node", "left").select(
-            "digest", F.coalesce("component", "node").alias("component")
-        )
-        members = rows.drop("probes").join(store(named), "digest", "left").drop("digest")
-        members = store(members.withColumn("component", F.coalesce("component", "node")))
-        classes = members.groupBy("component").agg(
-            F.min("doc_id").alias("component_id"),
-            F.count("*").alias("class_size"),
-            F.min(F.struct(F.isnull("doc_id"), *KEY, "node"))["node"].alias("keeper"),
-        )
-        return stored(
-            members.join(store(classes), "component").selectExpr(
-                *KEY, "doc_id", "size AS n_shingles", "component_id", "class_size", "node = keeper AS kept"
-            )
-        )
+        labelled = originals.join(_connect(sets, percent, store), "node", "left")
+        components = store(labelled.selectExpr("digest", "coalesce(component, node) AS component"))
+        return stored(_name_classes(rows.drop("probes").join(components, "digest", "left"), store))
+
+
+def _name_classes(rows: DataFrame, store: Store) -> DataFrame:
+    """Give each row the least id and the size of its ``component``; without one, it is alone."""
+    members = store(rows.drop("digest").withColumn("component", F.coalesce("component", "node")))
+    classes = members.groupBy("component").agg(
+        F.min("doc_id").alias("component_id"),
+        F.count("*").alias("class_size"),
+        F.min(F.struct(F.isnull("doc_id"), *KEY, "node"))["node"].alias("keeper"),
+    )
+    named = members.join(store(classes), "component").withColumn("kept", F.expr("node = keeper"))
+    result = ["doc_id", "size AS n_shingles", "component_id", "class_size", "kept"]
+    return named.selectExpr(*KEY, *result)
 
 
 def _summarise(
@@ -142,7 +141,9 @@ def _shingle(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _lists(parts: list[np.ndarray]) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets_of([len(part) for part in parts]), np.concatenate(parts))
+    return pa.ListArray.from_arrays(
+        offsets_of([len(part) for part in parts]), np.concatenate(parts)
+    )
 
 
 def _possible_partners(rows: DataFrame, percent: int) -> DataFrame:
@@ -169,8 +170,9 @@ def _connect(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     links = store(_verified(likely, sets, percent))
     labelled = members.join(connected_components(links), "node", "left")
     labelled = store(labelled.withColumn("component", F.coalesce("component", "node")))
-    others = _pairs_across_components(labelled, percent, store).join(likely, ["a", "b"], "left_anti")
-    bridges = _verified(store(others), sets, percent).select("one.component", "other.component")
+    others = _pairs_across_components(labelled, percent, store)
+    untried = store(others.join(likely, ["a", "b"], "left_anti"))
+    bridges = _verified(untried, sets, percent).select("one.component", "other.component")
     merged = connected_components(store(bridges.toDF("a", "b"))).toDF("component", "merged")
     relabelled = labelled.join(merged, "component", "left")
     return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
@@ -223,7 +225,10 @@ def _pairs_with_leaders(members: DataFrame, percent: int, store: Store) -> DataF
     postings = _postings(groups.withColumn("shared", F.size("prefix") / F.col("size")), percent)
     leaders = (
         postings.groupBy("token")
-        .agg(F.max(F.struct("shared", "head", "size", "max_size")).alias("y"), F.count("*").alias("n"))
+        .agg(
+            F.max(F.struct("shared", "head", "size", "max_size")).alias("y"),
+            F.count("*").alias("n"),
+        )
         .filter("n > 1")
     )
     across = postings.alias("x").join(store(leaders), "token").filter(_MAY_LINK)
@@ -241,7 +246,9 @@ def _pairs_across_components(members: DataFrame, percent: int, store: Store) ->
     postings = _postings(groups, percent)
     contested = (
         postings.groupBy("token", "component")
-        .agg(F.count("*").alias("count"), F.min("size").alias("low"), F.max("max_size").alias("high"))
+        .agg(
+            F.count("*").alias("count"), F.min("size").alias("low"), F.max("max_size").alias("high")
+        )
         .groupBy("token")
         .agg(
             F.struct(F.min("low").alias("size"), F.max("high").alias("max_size")).alias("y"),
@@ -251,7 +258,9 @@ def _pairs_across_components(members: DataFrame, percent: int, store: Store) ->
         )
         .filter("n_components > 1")
     )
-    postings = store(postings.alias("x").join(store(contested), "token").filter(_MAY_LINK).drop("y"))
+    postings = store(
+        postings.alias("x").join(store(contested), "token").filter(_MAY_LINK).drop("y")
+    )
     hosts = postings.withColumn("block", F.pmod(F.xxhash64("group", "component"), "n_blocks"))
     visitors = postings.filter("component != largest").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
@@ -265,7 +274,8 @@ def _pairs_across_components(members: DataFrame, percent: int, store: Store) ->
         .distinct()
     )
     nodes = members.select(F.struct("group", "component"), "node")
-    expanded = store(group_pairs).join(nodes.toDF("one", "x"), "one").join(nodes.toDF("other", "y"), "other")
+    ones, others = nodes.toDF("one", "x"), nodes.toDF("other", "y")
+    expanded = store(group_pairs).join(ones, "one").join(others, "other")
     return _as_pairs(expanded, "x", "y", "one", "other")
 
 

@@ -47,8 +47,9 @@ class MultiIndex:
         halves = np.array_split(sample, 2, axis=1)
         index = cls(tuple(_k_means(half, min(n_centres, len(sample)), random) for half in halves))
         queries = sample[:_TRIAL_QUERIES]
-        trials = (queries, _turned(queries, min_cosine, random)), _true_pairs(sample, min_cosine, random)
-        return replace(index, n_visits=max(index._visits_for(*pairs, target_recall) for pairs in trials))
+        hardest = index._visits_for(queries, _turned(queries, min_cosine, random), target_recall)
+        actual = index._visits_for(*_true_pairs(sample, min_cosine, random), target_recall)
+        return replace(index, n_visits=max(hardest, actual))
 
     def nearest_cells(self, vectors: np.ndarray) -> np.ndarray:
         """The ``n_visits`` cells nearest to each unit vector, its own cell first."""

@@ -80,8 +80,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     histogram = dict(pieces.groupBy(checked).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    plan = np.array(plan_sequences(histogram, capacity), np.int64).reshape(-1, len(Placement._fields))
-    plan = spark.createDataFrame(pa.table(dict(zip(Placement._fields, plan.T))))
+    placements = [placement._asdict() for placement in plan_sequences(histogram, capacity)]
+    schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
+    plan = spark.createDataFrame(pa.Table.from_pylist(placements, schema))
 
     # A third of all pieces may be full ones, so each length is numbered in ranges of a hash.
     mixed = F.xxhash64("doc_id", "piece").alias("mixed")
@@ -165,6 +166,8 @@ class _Packer:
             last = self.left[length]
             self.left[length] -= per_sequence * len(sequences)
             first, offset = self.left[length] + 1, self.capacity - gap
-            self.placements.append(Placement(length, first, last, sequences[0], per_sequence, offset))
+            self.placements.append(
+                Placement(length, first, last, sequences[0], per_sequence, offset)
+            )
             gap -= per_sequence * length
         self._with_gap[gap].append(sequences)

@@ -82,7 +82,9 @@ def measure(docs: DataFrame) -> DataFrame:
     arrays = {
         "words": F.regexp_extract_all("text", F.lit(_WORD), 0),
         "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)),
-        "windows": F.expr(f"transform(slice(words, 1, {n_windows}), (w, i) -> concat_ws(' ', {window}))"),
+        "windows": F.expr(
+            f"transform(slice(words, 1, {n_windows}), (w, i) -> concat_ws(' ', {window}))"
+        ),
         "sorted": F.expr(
             """IF(size(array_distinct(windows)) = size(windows), array(),
                   sort_array(transform(windows, (content, place) -> struct(content, place))))"""
@@ -100,7 +102,7 @@ def measure(docs: DataFrame) -> DataFrame:
     def characters(kind: str) -> Column:
         return F.length(F.array_join(F.regexp_extract_all("text", F.lit(f"{kind}+"), 0), ""))
 
-    covered = f"transform(repeats, (place, i) -> least({_WINDOW_WORDS}, get(repeats, i + 1) - place))"
+    covered = f"transform(repeats, (at, i) -> least({_WINDOW_WORDS}, get(repeats, i + 1) - at))"
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -111,7 +113,9 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_capitals": characters(r"\p{Lu}"),
         "n_digits": characters("[0-9]"),
     }
-    return rows.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
+    return rows.select(
+        "doc_id", *(count.cast("long").alias(name) for name, count in counts.items())
+    )
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:

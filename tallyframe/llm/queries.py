@@ -79,14 +79,16 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     judged = quality.apply_policy(quality.write_ledger(load(spark, tables, "documents")))
     base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = ~quality.BASE_POLICY.keeps(F.col("failures"))
-    return judged.select(*base, base_failed.alias("base_failed"), "kept", "failures", "policy_version")
+    return judged.select(
+        *base, base_failed.alias("base_failed"), "kept", "failures", "policy_version"
+    )
 
 
 BASE_QUALITY_SQL = r"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS whole,
            regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-           [l FOR l IN string_split(whole, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+           [l FOR l IN split(whole, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, place, list(word) OVER (
@@ -95,7 +97,8 @@ WITH split AS (
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
 ), covered AS (
     SELECT DISTINCT doc_id, unnest(range(place, place + 8))
-    FROM (FROM windows WHERE len(content) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1)
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1)
+    WHERE len(content) = 8
 )
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -110,7 +113,8 @@ FROM split LEFT JOIN (SELECT doc_id, count(*) AS n FROM covered GROUP BY doc_id)
 def toxicity_model(spark: SparkSession, tables: str) -> toxicity.ToxicityModel:
     """The chain that the labelled documents teach."""
     labels = load(spark, tables, "labels").select("doc_id", "toxic")
-    return toxicity.fit_from_verdicts(toxicity.labelled_sample(load(spark, tables, "documents"), labels))
+    sample = toxicity.labelled_sample(load(spark, tables, "documents"), labels)
+    return toxicity.fit_from_verdicts(sample)
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -130,10 +134,11 @@ def shard_manifest(spark: SparkSession, tables: str) -> DataFrame:
             F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         )
     )
-    tree = sharding.fit_tree(rows, ["lang", "source", "magnitude"], F.col("size"), n_shards=N_SHARDS)
-    return sharding.assign_shards(rows, tree).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    tree = sharding.fit_tree(
+        rows, ["lang", "source", "magnitude"], F.col("size"), n_shards=N_SHARDS
     )
+    place = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
+    return sharding.assign_shards(rows, tree).selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -202,20 +202,22 @@ class _Cutter:
         return starts, ranks.repeat(counts), margins
 
     def _anchors(self, text: bytes) -> Columns:
-        """For each anchor: where its first window starts, its offset, and its core's last anchor."""
+        """Per anchor: where its first window starts, its offset, and its core's last anchor."""
         looked_at = self._spacing + _GRAM - 1
         chosen = np.empty(len(text) - looked_at + 1, np.uint32)
         words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
         for start in range(0, len(chosen), _BLOCK_BYTES):
             block = words[start : start + _BLOCK_BYTES + looked_at - 8].copy()
             best = (block[:-8] * _MIXERS[0] + block[8:] * _MIXERS[1]) & ~_LOW_HALF
+            # With its place in the low half, a sliding minimum also says where the minimum is.
             best |= np.arange(start, start + len(best), dtype=np.uint64)
             for level in range(self._spacing.bit_length() - 1):
                 best = np.minimum(best[: -(1 << level)], best[1 << level :])
             chosen[start : start + len(best)] = best & _LOW_HALF
         firsts = np.concatenate(([True], chosen[1:] != chosen[:-1])).nonzero()[0]
         anchors = chosen[firsts].astype(np.int64)
-        return firsts, anchors, firsts.searchsorted(anchors + (self._common - looked_at), "right") - 1
+        last = firsts.searchsorted(anchors + (self._common - looked_at), "right") - 1
+        return firsts, anchors, last
 
 
 def _fingerprints(text: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -263,7 +265,9 @@ def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = [starts & 0xFFFFFFFF, stops & 0xFFFFFFFF]
         merged = pa.StructArray.from_arrays(sides, fields=list(spans.type.value_type))
         offsets = starts.searchsorted(np.arange(len(batch) + 1) << 32)
-        yield batch.set_column(len(KEY), "spans", pa.ListArray.from_arrays(offsets, merged, spans.type))
+        yield batch.set_column(
+            len(KEY), "spans", pa.ListArray.from_arrays(offsets, merged, spans.type)
+        )
 
 
 def _without(spans: Column, whole_characters: bool) -> Column:
@@ -274,7 +278,9 @@ def _without(spans: Column, whole_characters: bool) -> Column:
             if not whole_characters:
                 return offset
             nearby = F.sequence(offset, offset + 3 * direction)
-            starts = F.filter(nearby, lambda at: ~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"))
+            starts = F.filter(
+                nearby, lambda at: ~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf")
+            )
             return F.coalesce(F.get(starts, 0), offset)
 
         starts = F.array_prepend(F.transform(spans["stop"], lambda stop: boundary(stop, -1)), 0)

@@ -25,7 +25,9 @@ PLACEHOLDER = "[SECRET]"
 CONTEXT_CHARS = 48
 
 # A private key block; a long run of the characters of keys and tokens; any value after = or :.
-_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=:,\\-]{32,16384}?-----END [A-Z ]{1,40}-----"
+_KEY_BLOCK = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=:,\\-]{32,16384}?-----END [A-Z ]{1,40}-----"
+)
 _LONG_RUN = r"[\w+/-][\w+/.-]{14,}[\w+/-]={0,2}+(?![\w=])"
 _ASSIGNED = r"""(?<=[=:]\s?["']?)(?!//)[^\s"'=:,;@&<>()\[\]{}]{6,}+"""
 _CANDIDATE = rf"(?<![\w+/-])(?:{_KEY_BLOCK}|{_LONG_RUN}|{_ASSIGNED})"
@@ -56,8 +58,10 @@ class Forest:
     sql: str
 
     def score(self, findings: DataFrame) -> DataFrame:
-        """Add that probability as ``score`` to rows of ``value``, ``before``, ``after`` and ``path``."""
-        featured = findings.select(F.struct("*").alias("row"), _finding_features().alias("features"))
+        """Add that probability as ``score`` to findings as `fit_forest` takes them."""
+        featured = findings.select(
+            F.struct("*").alias("row"), _finding_features().alias("features")
+        )
         scored = featured.select(F.col("row").withField("score", F.expr(self.sql)).alias("row"))
         return scored.select("row.*")
 
@@ -87,7 +91,9 @@ def fit_forest(
     return Forest(f"({' + '.join(_tree_sql(nodes, tree) for tree in range(n_trees))}) / {n_trees}")
 
 
-def scan(docs: DataFrame, forest: Forest, path: str = "source", threshold: float = 0.5) -> DataFrame:
+def scan(
+    docs: DataFrame, forest: Forest, path: str = "source", threshold: float = 0.5
+) -> DataFrame:
     """``(doc_id, n_candidates, n_secrets, secrets, text)`` for every row.
 
     ``secrets`` lists the candidates that score above ``threshold``, in order, as ``(sha256,
@@ -101,7 +107,11 @@ def scan(docs: DataFrame, forest: Forest, path: str = "source", threshold: float
 
     def described(finding: Column) -> Column:
         value = finding["value"]
-        fields = {"sha256": F.sha2(value, 256), "length": F.length(value), "score": finding["score"]}
+        fields = {
+            "sha256": F.sha2(value, 256),
+            "length": F.length(value),
+            "score": finding["score"],
+        }
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     secrets = F.filter("findings", lambda finding: finding["score"] > threshold)
@@ -114,9 +124,12 @@ def scan(docs: DataFrame, forest: Forest, path: str = "source", threshold: float
     )
 
 
-def redact(docs: DataFrame, forest: Forest, path: str = "source", threshold: float = 0.5) -> DataFrame:
+def redact(
+    docs: DataFrame, forest: Forest, path: str = "source", threshold: float = 0.5
+) -> DataFrame:
     """All rows with all their columns, and the ``text`` that `scan` gives them."""
-    rows = _judge(docs, forest, path).select(F.col("row").withField("text", _redacted(threshold)).alias("row"))
+    redacted = F.col("row").withField("text", _redacted(threshold))
+    rows = _judge(docs, forest, path).select(redacted.alias("row"))
     return replace_text(rows.select("row.*"), F.col("text"))
 
 
@@ -126,7 +139,9 @@ def _judge(docs: DataFrame, forest: Forest, path: str) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"))
     rows = rows.withColumn("values", F.regexp_extract_all(text, F.lit(_CANDIDATE), 0))
     n_values = F.size("values")
-    rows = rows.withColumn("gaps", F.when(n_values > 0, F.split(text, _CANDIDATE)).otherwise(F.array()))
+    rows = rows.withColumn(
+        "gaps", F.when(n_values > 0, F.split(text, _CANDIDATE)).otherwise(F.array())
+    )
 
     def features(value: Column, place: Column) -> Column:
         # A long name is a candidate itself, and still the neighbour of its value.
@@ -134,10 +149,9 @@ def _judge(docs: DataFrame, forest: Forest, path: str) -> DataFrame:
         before, after = F.concat_ws("", *earlier), F.get("gaps", place + 1)
         return _features(value, before, after, F.col("row")[path])
 
-    return rows.withColumn("described", F.transform("values", features)).withColumn(
-        "findings",
-        F.expr(f"zip_with(values, described, (value, features) -> struct(value, {forest.sql} AS score))"),
-    )
+    score = f"(value, features) -> struct(value, {forest.sql} AS score)"
+    described = rows.withColumn("described", F.transform("values", features))
+    return described.withColumn("findings", F.expr(f"zip_with(values, described, {score})"))
 
 
 def _redacted(threshold: float) -> Column:
@@ -154,7 +168,9 @@ def _finding_features() -> Column:
 
 
 def _features(value: Column, before: Column, after: Column, path: Column) -> Column:
-    value, before, after, path = (F.coalesce(text, F.lit("")) for text in (value, before, after, path))
+    value, before, after, path = (
+        F.coalesce(text, F.lit("")) for text in (value, before, after, path)
+    )
     before, after = F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS))
     length = F.greatest(F.length(value), F.lit(1))
 

@@ -177,7 +177,11 @@ def _median_bins(
         along.withColumns({"low": low, "high": high})
         .filter("position BETWEEN low AND high")
         .groupBy("node", F.expr(f"(position - low) div ((high - low) div {_BINS} + 1)"))
-        .agg(F.min("position").alias("low"), F.max("position").alias("high"), F.sum("size").alias("size"))
+        .agg(
+            F.min("position").alias("low"),
+            F.max("position").alias("high"),
+            F.sum("size").alias("size"),
+        )
     )
     before = F.sum("size").over(Window.partitionBy("node").orderBy("low")) - F.col("size")
     narrowed = bins.select("node", "low", "high", "size", (wanted - before).alias("wanted"))

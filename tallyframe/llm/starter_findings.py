@@ -30,8 +30,8 @@ _PATHS = (
     "tests/fixtures.py", "yarn.lock",
 )
 _SYLLABLES = (
-    "al", "an", "ber", "ch", "con", "de", "eau", "en", "er", "ing", "keit", "la", "ly", "ment", "nd",
-    "ou", "que", "re", "sch", "st", "th", "tion", "ung", "wh",
+    "al", "an", "ber", "ch", "con", "de", "eau", "en", "er", "ing", "keit", "la", "ly", "ment",
+    "nd", "ou", "que", "re", "sch", "st", "th", "tion", "ung", "wh",
 )
 _WORDS = (
     "account", "balance", "cache", "client", "default", "factory", "handler", "index", "layout",
@@ -66,11 +66,15 @@ def starter_findings(spark: SparkSession, n_rows: int = 6000) -> DataFrame:
                 "shape",
             ),
             "password": F.concat(
-                _one_of([F.left(plain, F.lit(8)), F.initcap(_several(_SYLLABLES, 2, 4, ""))], "stem"),
+                _one_of(
+                    [F.left(plain, F.lit(8)), F.initcap(_several(_SYLLABLES, 2, 4, ""))], "stem"
+                ),
                 _draw(1000, "digits").cast("string"),
                 _one_of(["", "!", "#"], "sign"),
             ),
-            "word": _one_of([long_word, long_word, F.initcap(long_word), F.upper(long_word)], "case"),
+            "word": _one_of(
+                [long_word, long_word, F.initcap(long_word), F.upper(long_word)], "case"
+            ),
             "identifier": _one_of(
                 [F.replace(F.initcap(_several(_WORDS, 2, 5, " ")), F.lit(" "))]
                 + [_several(_WORDS, 2, 5, separator) for separator in "_-./"],
@@ -80,11 +84,15 @@ def starter_findings(spark: SparkSession, n_rows: int = 6000) -> DataFrame:
                 [
                     F.left(F.translate(digests[0], "abcdef", ""), 6 + _draw(16, "digits")),
                     _several(["0420", "1999", "2024", "5873", "7316"], 3, 5, "-"),
-                    F.format_string("%s%d.example.com", _one_of(_WORDS, "host"), _draw(9, "digits")),
+                    F.format_string(
+                        "%s%d.example.com", _one_of(_WORDS, "host"), _draw(9, "digits")
+                    ),
                 ],
                 "style",
             ),
-            "uuid": F.regexp_replace(F.left(digests[0], F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
+            "uuid": F.regexp_replace(
+                F.left(digests[0], F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"
+            ),
             "placeholder": _one_of(_PLACEHOLDERS, "placeholder"),
             "prose": prose,
             "credential": _named(prose, _CREDENTIAL_NAMES, _ASSIGNMENTS),

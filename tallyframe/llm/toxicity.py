@@ -32,8 +32,8 @@ from tallyframe.llm.storage import temporary_tables
 
 # Common English words of abuse by kind. They only sort texts already labelled toxic into kinds.
 SEED_WORDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
+    "insult": "clown dumb fool idiot imbecile jerk loser moron stupid".split(),
+    "contempt": "disgusting filth garbage pathetic scum trash vermin worthless".split(),
 }
 
 _STEM_LENGTHS = (4, 5, 6)
@@ -121,7 +121,9 @@ def fit_from_verdicts(
     uses = {kind: text.rlike(rf"(?i)\b({'|'.join(words)})\b") for kind, words in seed_words.items()}
     kinds = {kind: F.when(is_toxic, used).otherwise(is_toxic) for kind, used in uses.items()}
     is_other = is_toxic & ~F.array_max(F.array(*kinds))
-    return fit_model(sample.withColumns(kinds).withColumn("other", is_other), [*kinds, "other", "toxic"])
+    return fit_model(
+        sample.withColumns(kinds).withColumn("other", is_other), [*kinds, "other", "toxic"]
+    )
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -145,7 +147,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def _word_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
     """Each word's row and number, and arrays of the terms, or nulls, of the distinct words."""
     data, offsets = flat_bytes(texts)
-    rows, codes, words = split_words(cut_bytes(_PUNCTUATION_TO_SPACE.take(data), offsets).view(pa.string()))
+    spaced = cut_bytes(_PUNCTUATION_TO_SPACE[data], offsets).view(pa.string())
+    rows, codes, words = split_words(spaced)
     words = pc.utf8_lower(pc.utf8_trim(words, "«»‘’“”„…¡¿"))
     lengths, terms = pc.utf8_length(words), [words]
     for length in _STEM_LENGTHS:
@@ -166,9 +169,9 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> DataFrame:
                 n_terms = len(coded.dictionary)
                 uses = pc.unique(rows * n_terms + coded.indices.to_numpy()[codes]).to_numpy()
                 users, used = np.divmod(uses, max(n_terms, 1))
-                counts = {"n": used, "flagged": used[is_flagged[users]]}
-                counts = {name: np.bincount(some, minlength=n_terms) for name, some in counts.items()}
-                yield pa.record_batch({"term": coded.dictionary} | counts)
+                n = np.bincount(used, minlength=n_terms)
+                flagged = np.bincount(used[is_flagged[users]], minlength=n_terms)
+                yield pa.record_batch({"term": coded.dictionary, "n": n, "flagged": flagged})
 
     n_flagged, n_rows = sample.agg(F.count_if("is_flagged"), F.count("*")).first()
     usual = (n_flagged + 1) / (n_rows + 2)

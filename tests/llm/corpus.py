@@ -91,4 +91,6 @@ def components(n_nodes: int, links: Iterable[tuple[int, int]]) -> list[set[int]]
 
 
 def runs_python(rows: DataFrame) -> bool:
-    return bool(re.search("Python|Arrow|Pandas", rows._jdf.queryExecution().executedPlan().toString()))
+    return bool(
+        re.search("Python|Arrow|Pandas", rows._jdf.queryExecution().executedPlan().toString())
+    )

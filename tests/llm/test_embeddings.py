@@ -47,7 +47,9 @@ def test_recall_of_pairs_near_the_threshold(spark):
 def test_crowds_and_copies_are_counted_exactly_however_they_are_tiled(spark, tile_rows):
     random = np.random.default_rng(2)
     crowd = random.normal(size=16) + random.normal(0, 0.05, (200, 16))
-    matrix = np.vstack([random.normal(size=(300, 16)), crowd, crowd[:9], 2 * crowd[:5]]).astype("f4")
+    matrix = np.vstack(
+        [random.normal(size=(300, 16)), crowd, crowd[:9], 2 * crowd[:5]]
+    ).astype("f4")
     labels = random.integers(0, 2, len(matrix))
     linked = true_links(matrix, labels)
     least = [min(nodes) for nodes in components(len(matrix), zip(*np.nonzero(linked)))]

@@ -32,7 +32,9 @@ def encoder(request):
 
 def assert_encodes_as_library(encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-    expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    expected = [
+        encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts
+    ]
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
@@ -65,7 +67,9 @@ def test_cuts_follow_the_content_and_not_the_position():
     passage = prose(2000, 1).encode()
 
     def cuts_from_end(text):
-        return [len(text) - cut for cut in chunk_reuse.chunk_offsets(np.frombuffer(text, "u1"), 256)]
+        return [
+            len(text) - cut for cut in chunk_reuse.chunk_offsets(np.frombuffer(text, "u1"), 256)
+        ]
 
     assert cuts_from_end(passage)[-20:] == cuts_from_end(b"moved by a preface " + passage)[-20:]
 
@@ -74,7 +78,9 @@ def test_cuts_follow_the_content_and_not_the_position():
 def test_reused_chunks_give_the_ids_of_the_library(spark, chunk_bytes):
     passage = prose(900, 1) + "".join(np.random.default_rng(0).choice(AWKWARD, 3000))
     documents = [(n, prose(n, n) + edited(passage, n % 3, n)) for n in range(9)] + odd_documents()
-    encoded = chunk_reuse.encode(with_clashing_columns(as_frame(spark, documents)), BYTES, chunk_bytes)
+    encoded = chunk_reuse.encode(
+        with_clashing_columns(as_frame(spark, documents)), BYTES, chunk_bytes
+    )
     rows = encoded.withColumn("text", chunk_reuse.decode(spark, F.col("ids"), BYTES)).collect()
     library = Tokenizer.from_file(BYTES)
     assert bag((row.doc_id, bytes(row.ids), row.text) for row in rows) == bag(

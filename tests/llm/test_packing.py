@@ -98,6 +98,8 @@ def test_pieces_beyond_the_capacity_are_refused(spark):
 def test_sample_documents_are_packed_within_a_percent_of_the_bound(spark, medium_tables):
     rows = queries.packed_pieces(spark, medium_tables).collect()
     expected = expected_pieces(sample_documents(medium_tables), 2048)
-    assert bag(row[:5] for row in rows) == bag((*piece, zlib.crc32(ids)) for *piece, ids in expected)
+    assert bag(row[:5] for row in rows) == bag(
+        (*piece, zlib.crc32(ids)) for *piece, ids in expected
+    )
     fills = sequence_fills(rows, 2048)
     assert len(fills) <= 1.01 * fills.total() / 2048

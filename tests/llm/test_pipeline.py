@@ -49,5 +49,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, medium
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     full_documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet")
+    )
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -20,14 +20,22 @@ def base_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     uses = Counter(windows)
-    repeated = {start + n for start, window in enumerate(windows) if uses[window] > 1 for n in range(8)}
+    repeated = {
+        start + n for start, window in enumerate(windows) if uses[window] > 1 for n in range(8)
+    }
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_measurements_match_brute_force(spark):
     line = prose(9, 1)
-    texts = ["a " * 8, "a " * 9, f"{line} x {line} y", f"{line}\n\n \n \n{line}\n{line}\r", "<a|b> 5%"]
+    texts = [
+        "a " * 8,
+        "a " * 9,
+        f"{line} x {line} y",
+        f"{line}\n\n \n \n{line}\n{line}\r",
+        "<a|b> 5%",
+    ]
     documents = [*enumerate(texts), *odd_documents()]
     measured = quality.measure(with_clashing_columns(as_frame(spark, documents)))
     assert not runs_python(measured)
@@ -65,7 +73,9 @@ def test_no_documents_give_an_empty_ledger(spark):
 
 def test_sample_verdicts_match_sql_and_the_labels(spark, medium_tables):
     verdicts = queries.quality_verdicts(spark, medium_tables)
-    assert_matches_sql(verdicts.select(verdicts.columns[:7]), queries.BASE_QUALITY_SQL, medium_tables)
+    assert_matches_sql(
+        verdicts.select(verdicts.columns[:7]), queries.BASE_QUALITY_SQL, medium_tables
+    )
     labelled = verdicts.join(queries.load(spark, medium_tables, "labels"), "doc_id")
     share_kept = F.avg(F.col("kept").cast("int"))
     kept = dict(labelled.filter("NOT base_failed").groupBy("quality").agg(share_kept).collect())

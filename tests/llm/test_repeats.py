@@ -64,7 +64,9 @@ def test_spans_match_brute_force(spark, monkeypatch, width):
     texts += [whole, whole[: width // 2], whole[width // 2 : width]]
     documents = [*enumerate(texts), *odd_documents()]
     found = repeats.find_repeats(with_clashing_columns(as_frame(spark, documents)), width).collect()
-    rows = ((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found)
+    rows = (
+        (row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found
+    )
     assert bag(rows) == bag(brute_force(documents, width))
 
 

@@ -36,10 +36,13 @@ def test_cuts_are_weighted_medians_along_the_widest_dimension(spark):
 
 
 def test_a_hot_value_is_divided_evenly(spark):
-    rows = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 10 = 0, string(id), 'hot') AS source")
+    rows = spark.range(3000).selectExpr(
+        "id AS doc_id", "IF(id % 10 = 0, string(id), 'hot') AS source"
+    )
     tree = sharding.fit_tree(rows, ["source"], F.lit(7), n_shards=3)
     assert tree == sharding.fit_tree(rows.repartition(5), ["source"], F.lit(7), n_shards=3)
-    assert [len(shard) for shard in by_shard(sharding.assign_shards(rows, tree)).values()] == [1000] * 3
+    shards = by_shard(sharding.assign_shards(rows, tree))
+    assert [len(shard) for shard in shards.values()] == [1000] * 3
 
 
 def test_odd_documents_are_written_in_slot_order(spark, tmp_path):

@@ -51,8 +51,12 @@ def test_a_row_never_sees_its_own_label_out_of_fold():
 
 def test_held_out_accuracy(spark, medium_tables, model):
     held_out = queries.load(spark, medium_tables, "documents").filter("doc_id % 4 = 0")
-    labels = queries.load(spark, medium_tables, "labels").select("doc_id", F.col("toxic").alias("label"))
-    outcomes = bag(toxicity.score_documents(held_out, model).join(labels, "doc_id").select("label", "toxic"))
+    labels = queries.load(spark, medium_tables, "labels").select(
+        "doc_id", F.col("toxic").alias("label")
+    )
+    outcomes = bag(
+        toxicity.score_documents(held_out, model).join(labels, "doc_id").select("label", "toxic")
+    )
     assert outcomes[1, True] >= 0.8 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, True] <= 0.02 * outcomes[0, False]
 
@@ -83,7 +87,8 @@ def test_the_sample_is_bounded_and_tolerates_odd_labels(spark):
 def test_without_labels_nothing_is_toxic(spark):
     nothing = as_frame(spark, [])
     untrained = toxicity.fit_from_verdicts(nothing.withColumn("toxic", F.lit(1)))
-    assert toxicity.drop_toxic(as_frame(spark, [(1, "any text"), (2, None)]), untrained).count() == 2
+    docs = as_frame(spark, [(1, "any text"), (2, None)])
+    assert toxicity.drop_toxic(docs, untrained).count() == 2
     assert toxicity.drop_toxic(nothing, untrained).isEmpty()
 
 
