@@ -126,15 +126,15 @@ TABLE_JOBS = {
 
 def _count_initials(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery | None:
     """Count the words of text files by first character, once or as new files arrive."""
-    rolling = Rolling(args.roll_bytes, args.roll_seconds)
+    interval, rolling = args.discovery_interval, Rolling(args.roll_bytes, args.roll_seconds)
     if args.per_batch:
         stream = counting_streams.initials(watch_lines(spark, args.input))
-        interval = None if args.drain else args.discovery_interval
+        interval = None if args.drain else interval
         return counting_streams.start_changed_counts(
             stream, "initial", args.output, interval, args.checkpoint, rolling
         )
     return counting_streams.run_initials(
-        spark, args.input, args.output, args.discovery_interval, args.checkpoint, args.drain, rolling
+        spark, args.input, args.output, interval, args.checkpoint, args.drain, rolling
     )
 
 

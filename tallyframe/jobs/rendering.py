@@ -80,7 +80,8 @@ def find_work(spark: SparkSession, path: str, work_id: int) -> DataFrame:
 def _store_by_work(rows: DataFrame, output: str, *order: str) -> DataFrame:
     """Write a folder per bucket of work ids, in which files are sorted so that a lookup skips."""
     bucketed = rows.withColumn("bucket", F.pmod("work_id", F.lit(_BUCKETS)))
-    in_order = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "work_id", *order)
+    together = bucketed.hint("rebalance", "bucket")
+    in_order = together.sortWithinPartitions("bucket", "work_id", *order)
     in_order.write.parquet(output, mode="overwrite", partitionBy="bucket")
     return rows.sparkSession.read.schema(bucketed.schema).parquet(output).drop("bucket")
 

@@ -32,7 +32,9 @@ def conversations(messages: DataFrame, sessions: DataFrame, pause_minutes: int =
     spoken = materialize(
         relayed(messages, "sender")
         .groupBy("hub_id", slot("sent_at").alias("slot"), or_empty(F.col("sender")).alias("sender"))
-        .agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"), F.count("*").alias("n"))
+        .agg(
+            F.min("sent_at").alias("first"), F.max("sent_at").alias("last"), F.count("*").alias("n")
+        )
     )
     slots = materialize(_number_slots(spoken, pause_minutes))
     sizes = (
@@ -66,13 +68,16 @@ def conversations(messages: DataFrame, sessions: DataFrame, pause_minutes: int =
 
 def _number_slots(spoken: DataFrame, pause_minutes: int) -> DataFrame:
     """``(hub_id, slot)`` with the ``number``, start and end of its conversation."""
-    in_order, together = Window.partitionBy("hub_id").orderBy("slot"), Window.partitionBy(_CONVERSATION)
+    in_order = Window.partitionBy("hub_id").orderBy("slot")
+    together = Window.partitionBy(_CONVERSATION)
     pause = F.expr(f"INTERVAL {pause_minutes} MINUTES")
     is_new = F.coalesce(F.col("first") > F.lag("last").over(in_order) + pause, F.lit(True))
     return (
         spoken.groupBy("hub_id", "slot")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .withColumn("number", F.sum(is_new.cast("int")).over(in_order))
-        .withColumns({"started_at": F.min("first").over(together), "ended_at": F.max("last").over(together)})
+        .withColumns(
+            {"started_at": F.min("first").over(together), "ended_at": F.max("last").over(together)}
+        )
         .drop("first", "last")
     )

@@ -59,8 +59,9 @@ def compare_runs(runs: DataFrame, counts: DataFrame) -> DataFrame:
         return finals.join(chosen, on, "left_semi").groupBy("run_id").agg(F.count("*").alias(name))
 
     digest = (F.bit_xor(F.xxhash64(F.lit(half), "count_key", "n")).alias(half) for half in "ab")
+    outcomes = finals.groupBy("run_id").agg(F.count("*").alias("n_keys"), *digest)
     described = materialize(
-        runs.join(finals.groupBy("run_id").agg(F.count("*").alias("n_keys"), *digest), "run_id", "left")
+        runs.join(outcomes, "run_id", "left")
         .join(per_run(rare_values, [*key, "n"], "n_rare"), "run_id", "left")
         .join(per_run(usual_keys, key, "n_usual"), "run_id", "left")
         .fillna(0, ["n_keys", "a", "b", "n_rare", "n_usual"])
@@ -68,7 +69,8 @@ def compare_runs(runs: DataFrame, counts: DataFrame) -> DataFrame:
     outcome = ["group", "n_keys", "a", "b"]
     agreeing = described.groupBy(*outcome).agg(F.count("*").alias("agreeing_runs"))
     all_usual = usual_keys.groupBy("group").agg(F.count("*").alias("all_usual"))
-    return join_back(join_back(described, agreeing, outcome), all_usual, ["group"], "left").selectExpr(
+    compared = join_back(described, agreeing, outcome)
+    return join_back(compared, all_usual, ["group"], "left").selectExpr(
         "run_id",
         *INPUT,
         "n_keys",

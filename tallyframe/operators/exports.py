@@ -81,7 +81,9 @@ def parse_exports(lines: DataFrame, years: range = YEARS) -> DataFrame:
     )
 
 
-def year_report(parsed: DataFrame, prefix: str, years: range = YEARS) -> tuple[DataFrame, DataFrame]:
+def year_report(
+    parsed: DataFrame, prefix: str, years: range = YEARS
+) -> tuple[DataFrame, DataFrame]:
     """``(year, total, prefix_total, prefix_share)``, and the refused records, from one reading.
 
     Takes the output of `parse_exports`. Equal refused rows are counted in ``n_copies``.
@@ -102,5 +104,7 @@ def year_report(parsed: DataFrame, prefix: str, years: range = YEARS) -> tuple[D
         )
     )
     share = F.try_divide("prefix_total", "total").alias("prefix_share")
-    report = tally.filter("refused IS NULL").select(year_label(years), "total", "prefix_total", share)
+    report = tally.filter("refused IS NULL").select(
+        year_label(years), "total", "prefix_total", share
+    )
     return report, tally.filter("refused IS NOT NULL").select("refused.*", "n_copies")

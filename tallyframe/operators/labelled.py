@@ -32,7 +32,9 @@ def _with_header(lines: DataFrame, also_quoted: bool = False) -> DataFrame:
     """The cleaned lines with ``header``: the line itself if it is one, else null."""
     line = F.col("line")
     is_quoted = F.lit(also_quoted) & line.startswith(f'"{NAME_LABEL}",')
-    return clean_lines(lines).withColumn("header", F.when(line.startswith(HEADER_PREFIX) | is_quoted, line))
+    return clean_lines(lines).withColumn(
+        "header", F.when(line.startswith(HEADER_PREFIX) | is_quoted, line)
+    )
 
 
 def first_headers(candidates: DataFrame) -> DataFrame:

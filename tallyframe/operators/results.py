@@ -65,7 +65,9 @@ def check_results(results: DataFrame, requests: DataFrame, at_most: int | None =
     return joined.withColumn("fault", fault).drop("length")
 
 
-def usable_results(results: DataFrame, requests: DataFrame, at_most: int | None = None) -> DataFrame:
+def usable_results(
+    results: DataFrame, requests: DataFrame, at_most: int | None = None
+) -> DataFrame:
     """The usable results with their request's columns; copies are still in."""
     return check_results(results, requests, at_most).filter(F.col("fault").isNull()).drop("fault")
 

@@ -79,7 +79,9 @@ def _true_bounds(curves: DataFrame, k: int) -> DataFrame:
     return best.groupBy("given_name").agg(F.min("similarity").alias("bound"))
 
 
-def _search(curves: DataFrame, n_names: int, orderings: range, k: int, block_size: int) -> DataFrame:
+def _search(
+    curves: DataFrame, n_names: int, orderings: range, k: int, block_size: int
+) -> DataFrame:
     """Each name's ``k`` best within its block, for each of the numbered orders."""
 
     def sign(counts: pa.Array) -> pa.Array:
@@ -118,7 +120,9 @@ def _signatures(counts: pa.Array, orderings: range) -> pa.Array:
     for ordering in orderings:
         jitter = _WEIGHT_JITTER * np.log2(ordering + 2)
         weighted = curves * np.random.default_rng(ordering).lognormal(0, jitter, n_years)
-        signatures.append(np.argsort(-weighted, kind="stable")[:, : len(digit_values)] @ digit_values)
+        signatures.append(
+            np.argsort(-weighted, kind="stable")[:, : len(digit_values)] @ digit_values
+        )
     offsets = np.arange(len(counts) + 1, dtype=np.int32) * len(orderings)
     return pa.ListArray.from_arrays(offsets, np.column_stack(signatures).ravel())
 

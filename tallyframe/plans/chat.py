@@ -56,7 +56,8 @@ CHAT_CONVERSATIONS_SQL = f"""WITH {DELIVERIES_SQL}, marked AS (
     SELECT *, sent_at > lag(sent_at) OVER hub + INTERVAL 30 MINUTE AS is_new
     FROM kept WINDOW hub AS (PARTITION BY hub_id ORDER BY sent_at)
 ), numbered AS (
-    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY hub_id ORDER BY sent_at) AS nth FROM marked
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY hub_id ORDER BY sent_at) AS nth
+    FROM marked
 ), talks AS (
     SELECT hub_id, nth, min(sent_at) AS started_at, max(sent_at) AS ended_at,
            count(*) AS n_messages, count(DISTINCT coalesce(sender, '')) AS n_senders

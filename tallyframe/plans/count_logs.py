@@ -77,11 +77,11 @@ def count_log_run_comparison(spark: SparkSession, tables: str) -> DataFrame:
 COUNT_LOG_RUN_COMPARISON_SQL = f"""WITH {_FINALS}, runs AS (
     SELECT *, min(run_id) OVER same AS first_run, count(*) OVER same AS group_runs FROM count_runs
     WINDOW same AS (PARTITION BY output_folder, input_id, if(input_id IS NULL, run_id, NULL))
+), group_keys AS (
+    SELECT DISTINCT first_run, count_key FROM runs JOIN finals USING (run_id)
 ), grid AS (
     SELECT *, count(*) OVER (PARTITION BY first_run, count_key, n) AS same_value
-    FROM runs
-    LEFT JOIN (SELECT DISTINCT first_run, count_key FROM runs JOIN finals USING (run_id)) USING (first_run)
-    LEFT JOIN finals USING (run_id, count_key)
+    FROM runs LEFT JOIN group_keys USING (first_run) LEFT JOIN finals USING (run_id, count_key)
 ), outcomes AS (
     SELECT run_id, output_folder, input_id, first_run, group_runs, count(n) AS n_keys,
            list(n ORDER BY count_key) AS outcome,

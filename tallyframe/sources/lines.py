@@ -53,19 +53,14 @@ def read_split_lines(spark: SparkSession, paths: Paths, recursive: bool = False)
     whole = F.regexp_replace("path", r"(^|/)file_id=([^/]*)/.*|^(?!.*file_id=).*", "$1$2")
     file_id = F.when(is_part, whole).otherwise(F.col("path")).alias("file_id")
     offset = F.lpad(F.col("file_block_start").cast("string"), 15, "0")
-    return union_inputs(
-        *(
-            _scan(spark, source, recursive)
-            .withColumn("path", path)
-            .select(
-                file_id,
-                F.concat_ws("-", F.lit(f"{nth:04d}"), F.when(is_part, F.col("path")), offset).alias("split"),
-                F.monotonically_increasing_id().alias("line_no"),
-                "line",
-            )
-            for nth, source in enumerate(path_list(paths))
-        )
-    )
+    line_no = F.monotonically_increasing_id().alias("line_no")
+
+    def read(nth: int, source: str) -> DataFrame:
+        split = F.concat_ws("-", F.lit(f"{nth:04d}"), F.when(is_part, F.col("path")), offset)
+        scanned = _scan(spark, source, recursive).withColumn("path", path)
+        return scanned.select(file_id, split.alias("split"), line_no, "line")
+
+    return union_inputs(*(read(nth, source) for nth, source in enumerate(path_list(paths))))
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:

@@ -52,7 +52,8 @@ def _sessions_around(messages: DataFrame, sessions: DataFrame) -> DataFrame:
     bounds = messages.agg(*(time.cast("string") for time in span)).first()
     recent = sessions.filter(overlaps(*(F.lit(time).cast("timestamp_ntz") for time in bounds)))
     on_busy_hubs = join_back(recent, messages.groupBy("hub_id").agg(*span), ["hub_id"])
-    return on_busy_hubs.filter(overlaps(F.col("earliest"), F.col("latest"))).select(sessions.columns)
+    reached = on_busy_hubs.filter(overlaps(F.col("earliest"), F.col("latest")))
+    return reached.select(sessions.columns)
 
 
 def traffic_table(spark: SparkSession, path: str) -> KeyedTable:

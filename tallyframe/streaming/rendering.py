@@ -75,7 +75,8 @@ def start_raster_gathering(
     """
     spark, sizes, n_requests = row_results.sparkSession, requests.select(*SIZE), requests.count()
     bucket = F.pmod(F.hash("work_id"), F.lit(_WAITING_BUCKETS))
-    fresh = drop_copies(results.measured(row_results), ["work_id", "y"]).withColumn("bucket", bucket)
+    measured = results.measured(row_results).withColumn("bucket", bucket)
+    fresh = drop_copies(measured, ["work_id", "y"])
     received = AppendTable(spark, f"{output}/received", fresh.schema)
     rasters, set_aside = raster_table(spark, output), set_aside_table(spark, output)
     progress_schema = f"{_RASTER}, n_rows bigint, batches array<bigint>"
@@ -96,7 +97,9 @@ def start_raster_gathering(
         complete = progress.read([number]).filter("n_rows = height")
         waited = complete.withColumn("batch", F.explode("batches")).filter(F.col("batch") < number)
         batches, buckets = waited.agg(F.collect_set("batch"), F.collect_set(bucket)).first()
-        waiting = received.read(batches).filter(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        waiting = received.read(batches).filter(
+            f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
+        )
         whole = results.usable_results(rows.union(waiting), complete, n_requests)
         rasters.append(results.raster_strips(whole, *SIZE, "completed_at"), number)
 

@@ -144,7 +144,9 @@ def _count_log_lines(rng: random.Random) -> list[tuple]:
 
 def _count_runs(rng: random.Random) -> list[tuple]:
     folders, inputs, ends = ["out", "Out", ""], [1, 2, 3, None], [at(5), at(5), at(9), None]
-    runs = [(n, rng.choice(folders), rng.choice(inputs), START, rng.choice(ends)) for n in range(40)]
+    runs = [
+        (n, rng.choice(folders), rng.choice(inputs), START, rng.choice(ends)) for n in range(40)
+    ]
     return runs + [(100 + n, "huge", n, START, START) for n in range(10)]
 
 

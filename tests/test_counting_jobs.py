@@ -28,7 +28,8 @@ def test_batch_runs_read_subfolders_and_leave_earlier_output(tmp_path):
 
 def test_batch_runs_roll_their_files(tmp_path):
     folder, output = write_files(tmp_path / "in", {"a.txt": "a b c d e f g"}), tmp_path / "out"
-    assert main(["count-words", "--input", folder, "--output", str(output), "--roll-bytes", "12"]) == 0
+    command = ["count-words", "--input", folder, "--output", str(output), "--roll-bytes", "12"]
+    assert main(command) == 0
     assert len(hour_lines(output)) == 7
     assert max(file.stat().st_size for file in output.glob(HOUR_FILES)) <= 12
 

@@ -133,7 +133,14 @@ def test_a_lookup_opens_only_the_files_of_its_bucket(spark, tmp_path):
 def test_only_complete_rasters_are_published_and_as_received(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyframe.operators.images._STRIP_PIXELS", 2)
     requests = requests_for(spark, *[(2, 2, 10, -1.0, 0.0, 0.0)] * 3)
-    sent = [(0, 1, [10, 5]), (0, 0, [0, 1]), (0, 0, [0, 1]), (1, 0, [1, 1]), (2, 0, [1, 1]), (2, 1, [1, 11])]
+    sent = [
+        (0, 1, [10, 5]),
+        (0, 0, [0, 1]),
+        (0, 0, [0, 1]),
+        (1, 0, [1, 1]),
+        (2, 0, [1, 1]),
+        (2, 1, [1, 11]),
+    ]
     rows = frame(spark, [(work, y, 2, 2, counts, START) for work, y, counts in sent], "row_results")
     (image,) = jobs.publish_images(rows, requests, str(tmp_path)).collect()
     assert image.work_id == 0 and brute_force.read_png(image.png).tolist() == [[255, 230], [0, 128]]
@@ -197,7 +204,8 @@ def test_rasters_of_any_size_are_numbered_strips(spark):
     assert bag(strips.drop("width", "height")) == bag(
         [(0, 3, 0, [0, 0, 1, -1]), (1, 3, 2, [2, -2, 3, -3]), (2, 3, 4, [4, -4])]
     )
-    assert [row[2:5] for row in results.raster_strips(rows, "width", "height").collect()] == [(0, 1, 0)]
+    (small,) = results.raster_strips(rows, "width", "height").collect()
+    assert (small.strip, small.n_strips, small.y) == (0, 1, 0)
     assert bag(results.checksums(strips, "width")) == bag(results.checksums(rows, "width"))
 
 

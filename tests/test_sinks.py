@@ -62,7 +62,9 @@ def write_across_an_hour(spark, output, first_second):
         hourly.write_hourly(lines, str(output), rolling, "batch")
 
 
-def test_a_write_that_crosses_an_hour_fills_two_folders_by_two_renames(spark, tmp_path, monkeypatch):
+def test_a_write_that_crosses_an_hour_fills_two_folders_by_two_renames(
+    spark, tmp_path, monkeypatch
+):
     move = Mock(wraps=folders.move)
     monkeypatch.setattr(folders, "move", move)
     write_across_an_hour(spark, tmp_path, 3590)
@@ -73,7 +75,9 @@ def test_a_write_that_crosses_an_hour_fills_two_folders_by_two_renames(spark, tm
 
 def test_a_write_that_stops_between_hours_is_finished_by_its_replay(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(folders, "move", Mock(wraps=folders.move, side_effect=[DEFAULT, InterruptedError]))
+        patch.setattr(
+            folders, "move", Mock(wraps=folders.move, side_effect=[DEFAULT, InterruptedError])
+        )
         write_across_an_hour(spark, tmp_path, 3590)
     assert len(written_lines(tmp_path, HOUR_FILES)) == 10
     write_across_an_hour(spark, tmp_path, 10**6)

@@ -58,7 +58,9 @@ def test_a_render_that_is_found_whole_stores_no_alert(spark, tmp_path):
     requests = [(work_id, START, 1, 3, 9, 1.0, 0.0, 0.0) for work_id in (0, 1)]
     rows = [(work_id, y, 1, 3, [1], START) for work_id in (0, 1) for y in range(3 - work_id)]
     write_tables(tmp_path, {"row_results": rows, "render_requests": requests})
-    streams = (watch_table(spark, f"{tmp_path}/{t}.parquet", t) for t in ("row_results", "render_requests"))
+    streams = (
+        watch_table(spark, f"{tmp_path}/{t}.parquet", t) for t in ("row_results", "render_requests")
+    )
     rendering.start_overdue_watch(*streams, f"{tmp_path}/out", band_rows=2).awaitTermination()
     assert rendering.alert_table(spark, f"{tmp_path}/out").read().collect() == [(1, 2, at(1), 1)]
 
@@ -66,6 +68,8 @@ def test_a_render_that_is_found_whole_stores_no_alert(spark, tmp_path):
 def test_the_times_of_a_chat_batch_reach_the_scan_of_the_sessions(spark, small_tables):
     messages = frame(spark, [(1, at(5)), (1, at(150))], "hub_id bigint, sent_at timestamp_ntz")
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        plan = physical_plan(chat._sessions_around(messages, load(spark, small_tables, "chat_sessions")))
+        plan = physical_plan(
+            chat._sessions_around(messages, load(spark, small_tables, "chat_sessions"))
+        )
     assert "LessThanOrEqual(connected_at,2025-03-09T02:30)" in plan
     assert "GreaterThan(disconnected_at,2025-03-09T00:05)" in plan

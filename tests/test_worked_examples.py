@@ -31,7 +31,12 @@ TABLES = {
         name_row(1, "E", fill=None, y2016=2),
         name_row(1, None, y2016=50),
     ],
-    "prefix_requests": [(1, "M", None, 2015), (2, "", 2016, 3000), (3, "M%", None, None), (4, "E", 9, 1)],
+    "prefix_requests": [
+        (1, "M", None, 2015),
+        (2, "", 2016, 3000),
+        (3, "M%", None, None),
+        (4, "E", 9, 1),
+    ],
     "text_lines": [(4, 1, START, "MA MI\tMA x"), (5, 1, START, "MA"), (5, 2, START, None)],
     "input_files": [(1, "top.csv"), (3, "a/e.csv"), (4, "a/b/t.txt"), (9, "a/b/empty")],
     "count_log_lines": logged(1, "h1", "(a,2) (a,3) (a,7) (a,") + logged(1, "h2", "(a,2) (a,3)")
@@ -46,7 +51,11 @@ TABLES = {
         (3, 1, at(45), at(45), "Al", " "),
         (4, 1, at(61), at(61), "", "x"),
     ],
-    "chat_sessions": [(1, 1, "c", at(0), at(30)), (2, 1, "c", at(0), None), (3, 1, "c", at(5), at(5))],
+    "chat_sessions": [
+        (1, 1, "c", at(0), at(30)),
+        (2, 1, "c", at(0), None),
+        (3, 1, "c", at(5), at(5)),
+    ],
     "render_requests": [(1, START, 3, 1, 9, 1.0, 0.0, 2.0), (2, START, 1, 2, 9, 1.0, 2.0, 0.0)],
     "row_results": [(1, 0, 3, 1, [1, 2, 9], at(1)), (2, 1, 1, 2, [4], at(2))],
 }
@@ -109,12 +118,20 @@ EXPECTED = {
         ]
         for year, n in [("1900", early), ("1950", early), ("2016", late)]
     ],
-    "top_words_per_initial": [("M", 1, "MA", 3, 0.75), ("M", 2, "MI", 1, 0.25), ("x", 1, "x", 1, 1)],
+    "top_words_per_initial": [
+        ("M", 1, "MA", 3, 0.75),
+        ("M", 2, "MI", 1, 0.25),
+        ("x", 1, "x", 1, 1),
+    ],
     "name_mentions": [("MA", 4, 3, 2), ("MI", 2, 1, 1), ("E", 2, 0, 0)],
     "initial_shares_compared": [("M", 4, 6, 0.8, 0.75), ("x", 1, 0, 0.2, 0), ("E", 0, 2, 0, 0.25)],
     "text_folder_scan": [("a", 1, 3, 3, 4), ("a/b", 2, 1, 2, 1)],
     "count_log_gaps": [(1, "a", 2, 3, "repeated"), (1, "a", 4, 6, "lost")],
-    "count_log_hourly_growth": [(1, "a", "h1", 7, None), (1, "a", "h2", 7, 0), (1, "a", "h3", 8, 1)],
+    "count_log_hourly_growth": [
+        (1, "a", "h1", 7, None),
+        (1, "a", "h2", 7, 0),
+        (1, "a", "h3", 8, 1),
+    ],
     "count_log_run_comparison": [
         (1, "out", 7, 2, 4, 2, 0),
         (2, "out", 7, 2, 4, 2, 0),
@@ -123,8 +140,16 @@ EXPECTED = {
         (5, "out", None, 0, 1, 1, 0),
     ],
     "count_runs_consolidate": [("out", "a", 1, 9), ("out", "b", 1, 1)],
-    "chat_transcript": [(2, 1, at(0), 1, ": é "), (1, 1, at(30), 2, "Al: hi"), (4, 1, at(61), 3, ": x")],
-    "session_inbox_totals": [(1, 1, 5, at(0), at(0)), (2, 3, 14, at(0), at(61)), (3, 0, 0, None, None)],
+    "chat_transcript": [
+        (2, 1, at(0), 1, ": é "),
+        (1, 1, at(30), 2, "Al: hi"),
+        (4, 1, at(61), 3, ": x"),
+    ],
+    "session_inbox_totals": [
+        (1, 1, 5, at(0), at(0)),
+        (2, 3, 14, at(0), at(61)),
+        (3, 0, 0, None, None),
+    ],
     "chat_conversations": [(1, at(0), at(30), 2, 2, 1, 1), (1, at(61), at(61), 1, 1, 1, 0)],
     "render_latency_daily": [(START.date(), 2, 1, *[60_000_000] * 3)],
     "raster_preview_levels": [
