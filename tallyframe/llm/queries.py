@@ -63,15 +63,15 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Each piece's place in a sequence of 2,048 tokens, with a checksum for its ids."""
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The documents in pieces of up to 2,048 tokens, each with a checksum of its ids."""
     pieces = packing.cut_pieces(docs, vocabulary_file(WORD_VOCABULARY))
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
-    """The `packing_manifest` of all documents."""
-    return packing_manifest(load(spark, tables, "documents"))
+    """Every piece's place in a sequence of 2,048 tokens, without the ids themselves."""
+    return packing.place_pieces(checked_pieces(load(spark, tables, "documents")).drop("ids"))
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

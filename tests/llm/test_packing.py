@@ -87,7 +87,7 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert queries.packing_manifest(as_frame(spark, [])).isEmpty()
+    assert packing.place_pieces(queries.checked_pieces(as_frame(spark, []))).isEmpty()
 
 
 def test_pieces_beyond_the_capacity_are_refused(spark):
