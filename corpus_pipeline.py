@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.cluster import scratch_path
-from tallyframe.llm import jaccard, queries, repeats, secret_scan, toxicity
+from tallyframe.llm import jaccard, packing, queries, repeats, secret_scan, toxicity
 from tallyframe.llm.starter_findings import starter_findings
 from tallyframe.llm.storage import stored
 
@@ -35,8 +35,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences. A null or empty text is one end token."""
-    return queries.packing_manifest(docs)
+    """Every row's ids in pieces, placed in sequences. A null or empty text is one end token."""
+    return packing.place_pieces(queries.checked_pieces(docs))
 
 
 STAGES = [
