@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.llm.batches import cut_bytes, offsets_of
-from tallyframe.llm.storage import Store
+from tallyframe.llm.storage import Store, session_setting
 
 # A rank is a partition's number and a place within it, and stays below 2 ** RANK_BITS.
 RANK_BITS = 53
 _PLACE_BITS = 32
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def rank_shared(rows: DataFrame, keys: Sequence[str], store: Store) -> DataFrame:
     """The rows whose ``keys`` occur twice or more, with two columns in place of the keys.
 
     ``rank`` rises with the keys and is equal where they are; ``frequency`` counts their rows.
-    The keys must be integers without nulls.
+    All columns must be integers, and the keys without nulls.
 
-    The sort goes by all columns, so a hot key spreads over as many partitions as it needs, and
+    Ranges are cut by all columns, so a hot key spreads over as many partitions as it needs, and
     each compares its neighbouring rows. Only a partition's first and last key can continue in
     another. They are settled by a table of two rows per partition, which is safe to broadcast.
     """
@@ -55,8 +56,10 @@ def rank_shared(rows: DataFrame, keys: Sequence[str], store: Store) -> DataFrame
             n_seen += len(table)
 
     added = StructType.fromDDL("rank long, frequency long, border binary")
-    in_order = rows.orderBy(*keys, *names)
-    runs = store(in_order.mapInArrow(compare_neighbours, StructType([*others.schema, *added])))
+    in_order = rows.repartitionByRange(*keys, *names).sortWithinPartitions(*keys)
+    # Rows have a fixed width, so Spark need not measure the Arrow batch again after each one.
+    with session_setting(rows.sparkSession, _ARROW_BATCH_BYTES, str(2**31 - 1)):
+        runs = store(in_order.mapInArrow(compare_neighbours, StructType([*others.schema, *added])))
     parts = runs.filter(F.col("border") != b"").select(added.names).toArrow()
     wholes = parts.group_by("border").aggregate([("rank", "min"), ("frequency", "sum")])
     settled = parts.drop_columns("frequency").join(wholes, "border").drop_columns("border")

@@ -15,18 +15,25 @@ Store = Callable[[DataFrame], DataFrame]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session until the end of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """``rows``, computed once into a new Parquet table and read from there."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
     # The table replaces the shuffles that made it, so Spark need not keep their files.
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with session_setting(spark, _FREE_SHUFFLES, "true"):
         # Most columns are hashes, for which building a dictionary is wasted work.
         rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
