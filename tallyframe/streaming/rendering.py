@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyframe.functions.clock import micros_between
+from tallyframe.functions.plane import pixel_count
 from tallyframe.operators import results
 from tallyframe.operators.images import render_images
 from tallyframe.operators.keyed import drop_copies, thin_copies
-from tallyframe.operators.requests import refused_requests
+from tallyframe.operators.requests import refused_requests, valid_requests
 from tallyframe.operators.results import SIZE
 from tallyframe.operators.sequences import explode_range
 from tallyframe.sinks.commits import AppendTable, KeyedTable
@@ -34,17 +35,20 @@ def answer_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def start_image_service(
-    requests: DataFrame, output: str, interval: str | None = None
+    requests: DataFrame, output: str, interval: str | None = None, max_pixels: int = 10**9
 ) -> StreamingQuery:
     """Give each arriving request exactly one image or one refusal.
 
-    Both go to `answer_table`, in one commit per batch.
+    Both go to `answer_table`, in one commit per batch. Beyond ``max_pixels``, a PNG might not fit
+    one value and would fail its batch on every restart, so such a request is ``too_large``.
     """
-    answers = answer_table(requests.sparkSession, output)
+    answers, fits = answer_table(requests.sparkSession, output), pixel_count() <= max_pixels
 
     def answer(batch: DataFrame, number: int) -> None:
-        rendered = render_images(batch).withColumn("status", F.lit("rendered"))
-        refused = refused_requests(batch).withColumn("status", F.lit("refused"))
+        rendered = render_images(batch.filter(fits)).withColumn("status", F.lit("rendered"))
+        too_large = valid_requests(batch).filter(~fits).withColumn("reason", F.lit("too_large"))
+        refused = refused_requests(batch).unionByName(too_large, allowMissingColumns=True)
+        refused = refused.withColumn("status", F.lit("refused"))
         answers.append(rendered.unionByName(refused, allowMissingColumns=True), number)
 
     return start(requests, answer, checkpoint_of(output), interval)

@@ -146,6 +146,14 @@ def test_only_complete_rasters_are_published_and_as_received(spark, tmp_path, mo
     assert image.work_id == 0 and brute_force.read_png(image.png).tolist() == [[255, 230], [0, 128]]
 
 
+def test_the_image_service_refuses_what_no_png_could_hold(spark, tmp_path):
+    huge = (1, START, INT_MAX, INT_MAX, 9, 1.0, 0.0, 0.0)
+    tables = write_tables(tmp_path, {"render_requests": [(0, START, *TINY), huge]})
+    assert main(["watch-requests", f"{tables}/render_requests.parquet", f"{tmp_path}/out"]) == 0
+    answers = streams.answer_table(spark, f"{tmp_path}/out").read().drop("png")
+    assert bag(answers) == bag([(0, "rendered", None), (1, "refused", "too_large")])
+
+
 def test_a_rerun_renders_only_new_views(spark, tmp_path):
     jobs.answer_from_store(requests_for(spark, TINY, TINY), str(tmp_path))
     later = requests_for(spark, (4, 4, 10, 1.0, -0.0, 0.0), (1, 1, 5, 1.0, 0.0, 0.0))
