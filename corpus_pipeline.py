@@ -2,13 +2,18 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on
 all that the stage before it kept. All but the last return the columns that they were given.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.cluster import scratch_path
+from tallyframe.cluster import job_session, scratch_path
+from tallyframe.folders import require_absent
 from tallyframe.llm import jaccard, packing, queries, repeats, secret_scan, toxicity
 from tallyframe.llm.starter_findings import starter_findings
 from tallyframe.llm.storage import stored
@@ -54,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), scratch_path(spark, name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    spark = job_session("corpus pipeline")
+    require_absent(spark, args.output)
+    run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
