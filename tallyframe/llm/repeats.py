@@ -104,13 +104,18 @@ def rank_suffixes(phrases: DataFrame, store: Store) -> DataFrame:
         # unique, and has left, is unique itself.
         offset = F.least(F.lit(covered), F.col("reach") - covered)
         halves = ranked.filter(F.col("reach") >= covered).select(
-            *KEY, F.col("place").alias("later"), F.col("rank").alias("later_rank")
+            *KEY, _address(F.col("place")).alias("later"), F.col("rank").alias("later_rank")
         )
-        pairs = growing.withColumns({"offset": offset, "later": F.col("place") + offset})
-        pairs = pairs.join(halves, [*KEY, "later"]).drop("later")
+        pairs = growing.withColumns({"offset": offset, "later": _address(F.col("place") + offset)})
+        pairs = pairs.join(halves, ["later", *KEY]).drop("later")
         ranked = rank_shared(pairs, ["rank", "later_rank", "offset"], store).drop("frequency")
 
 
+def _address(place: Column) -> Column:
+    """A place, moved by its text's id. Being nearly unique, it decides a join's sort alone."""
+    return F.shiftleft("id", 16).bitwiseXOR(place)
+
+
 def _repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """A stored note with the ``spans`` of each document that has any."""
     if min_bytes < 3 * _GRAM:
