@@ -8,16 +8,31 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over 4 MiB at a time, unless the session names a size.
+
+    The default suits narrow rows. A batch of texts is held several times over outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, 4 << 20)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``max_bytes`` of text, or of one longer text."""
+    """The same rows in batches that end with the text that reaches ``max_bytes``."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes)) + 1
+        cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_bytes)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             if start < stop:
                 yield batch.slice(start, stop - start)
+    # A worker outlives its task, and its allocators would keep what the largest slice needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

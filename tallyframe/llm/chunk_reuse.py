@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyframe.llm.batches import cut_bytes, flat_bytes, offsets_of, text_slices
+from tallyframe.llm.batches import (
+    cut_bytes,
+    flat_bytes,
+    offsets_of,
+    prefer_small_batches,
+    text_slices,
+)
 from tallyframe.llm.documents import KEY, gather, key_columns, with_notes, with_text
 from tallyframe.llm.storage import stored, temporary_tables
 from tallyframe.llm.tokenizer import BATCH_BYTES, PACKED_ID, Encoder, share_encoder, word_breaks
@@ -42,6 +48,7 @@ def encode(
     text has no ids. Other columns are ignored.
     """
     _token_sizes(Tokenizer.from_file(tokenizer_path))
+    prefer_small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
     with temporary_tables(docs.sparkSession) as store:

@@ -21,13 +21,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.batches import offsets_of, split_words, text_slices
+from tallyframe.llm.batches import offsets_of, prefer_small_batches, split_words, text_slices
 from tallyframe.llm.documents import KEY, key_columns, split_by_notes, unused_name, with_text
 from tallyframe.llm.ranking import RANK_BITS, rank_shared
 from tallyframe.llm.storage import Store, stored, temporary_tables
 from tallyframe.operators.components import connected_components
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 # An odd number, by which a shingle's hash is multiplied before its next word is added.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The groups that share a shingle are met in blocks of about this many.
@@ -83,6 +83,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
+    prefer_small_batches(docs.sparkSession)
     with temporary_tables(docs.sparkSession) as store:
         summaries = docs.select(*key_columns(), F.col("doc_id").cast("long"), "text").mapInArrow(
             partial(_summarise, shingle_words, percent),

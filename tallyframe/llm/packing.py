@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.cluster import task_count
-from tallyframe.llm.batches import cut_bytes, joined_ranges, offsets_of, text_slices
+from tallyframe.llm.batches import (
+    cut_bytes,
+    joined_ranges,
+    offsets_of,
+    prefer_small_batches,
+    text_slices,
+)
 from tallyframe.llm.storage import stored
 from tallyframe.llm.tokenizer import BATCH_BYTES, PACKED_ID, share_encoder
 from tallyframe.operators.running import Ranges, row_numbers
@@ -43,6 +49,7 @@ def cut_pieces(
     packed as `PACKED_ID`. A null or empty text is the end id alone. Repeated rows and rows with
     a null ``doc_id`` are documents like any other. Other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

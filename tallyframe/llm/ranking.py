@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyframe.llm.batches import cut_bytes, offsets_of
+from tallyframe.llm.batches import ARROW_BATCH_BYTES, cut_bytes, offsets_of
 from tallyframe.llm.storage import Store, session_setting
 
 # A rank is a partition's number and a place within it, and stays below 2 ** RANK_BITS.
 RANK_BITS = 53
 _PLACE_BITS = 32
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def rank_shared(rows: DataFrame, keys: Sequence[str], store: Store) -> DataFrame:
@@ -58,7 +57,7 @@ def rank_shared(rows: DataFrame, keys: Sequence[str], store: Store) -> DataFrame
     added = StructType.fromDDL("rank long, frequency long, border binary")
     in_order = rows.repartitionByRange(*keys, *names).sortWithinPartitions(*keys)
     # Rows have a fixed width, so Spark need not measure the Arrow batch again after each one.
-    with session_setting(rows.sparkSession, _ARROW_BATCH_BYTES, str(2**31 - 1)):
+    with session_setting(rows.sparkSession, ARROW_BATCH_BYTES, str(2**31 - 1)):
         runs = store(in_order.mapInArrow(compare_neighbours, StructType([*others.schema, *added])))
     parts = runs.filter(F.col("border") != b"").select(added.names).toArrow()
     wholes = parts.group_by("border").aggregate([("rank", "min"), ("frequency", "sum")])

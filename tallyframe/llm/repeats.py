@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyframe.llm.batches import joined_ranges, offsets_of, text_slices
+from tallyframe.llm.batches import joined_ranges, offsets_of, prefer_small_batches, text_slices
 from tallyframe.llm.documents import (
     KEY,
     gather,
@@ -120,6 +120,7 @@ def _repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """A stored note with the ``spans`` of each document that has any."""
     if min_bytes < 3 * _GRAM:
         raise ValueError(f"min_bytes must be {3 * _GRAM} or more")
+    prefer_small_batches(docs.sparkSession)
     cutter = _Cutter(min_bytes)
     with temporary_tables(docs.sparkSession) as store:
 

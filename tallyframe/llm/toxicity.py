@@ -23,6 +23,7 @@ from tallyframe.llm.batches import (
     flat_bytes,
     joined_ranges,
     offsets_of,
+    prefer_small_batches,
     split_words,
     text_slices,
 )
@@ -37,7 +38,7 @@ SEED_WORDS = {
 }
 
 _STEM_LENGTHS = (4, 5, 6)
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 # A term counts only if its lean to flagged texts is e ** this times likelier real than chance.
 _MIN_EVIDENCE = 5.0
 _PUNCTUATION_TO_SPACE = np.frombuffer(
@@ -90,6 +91,7 @@ def fit_model(
     ``max_terms`` most telling terms are collected. Equal texts share a fold. A category without
     any label gives every text the probability 0.5.
     """
+    prefer_small_batches(sample.sparkSession)
     targets = F.array(*(F.col(name).cast("double") for name in categories))
     with temporary_tables(sample.sparkSession) as store:
         sample = store(
@@ -133,6 +135,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
     one row, also a repeated one or one with a null ``doc_id``. A null or empty text scores as
     one without telling terms. Other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     scored = docs.select("doc_id", model.probabilities(F.col("text")).alias("p"))
     each = [F.col("p")[name].alias(f"p_{name}") for name in model.categories]
     is_toxic = F.col("p")[model.categories[-1]] > threshold
@@ -141,6 +144,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that `score_documents` keeps, with all their columns."""
+    prefer_small_batches(docs.sparkSession)
     return docs.filter(model.probabilities(F.col("text"))[model.categories[-1]] <= threshold)
 
 
