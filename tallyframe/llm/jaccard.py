@@ -1,9 +1,4 @@
-"""An exact Jaccard self-join on word shingles, by the grouped prefix filter.
-
-Order all shingles from rare to frequent. Two sets can be similar only if their first few
-shingles, their *prefixes*, have one in common. Sets of one size with one prefix form a *group*,
-and the filter runs on groups. Only the members of group pairs that pass it are compared (Bouros,
-Ge and Mamoulis, "Spatio-textual similarity joins", 2012).
+"""An exact Jaccard self-join on word shingles, by the grouped `tallyframe.llm.prefix_filter`.
 
 The result is the classes that links connect, so documents already known to be connected are
 never compared. A crowd of near copies costs about one comparison per copy.
@@ -11,29 +6,23 @@ never compared. A crowd of near copies costs about one comparison per copy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.batches import offsets_of, prefer_small_batches, split_words, text_slices
+from tallyframe.llm import shingles
+from tallyframe.llm.batches import prefer_small_batches
 from tallyframe.llm.documents import KEY, key_columns, split_by_notes, unused_name, with_text
-from tallyframe.llm.ranking import RANK_BITS, rank_shared
+from tallyframe.llm.prefix_filter import (
+    pairs_across_components,
+    pairs_with_leaders,
+    possible_partners,
+    prefix_groups,
+)
 from tallyframe.llm.storage import Store, stored, temporary_tables
 from tallyframe.operators.components import connected_components
 
-_BATCH_BYTES = 1 << 20
-# An odd number, by which a shingle's hash is multiplied before its next word is added.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-# The groups that share a shingle are met in blocks of about this many.
-_BLOCK_GROUPS = 256
-_MAY_LINK = "x.size <= y.max_size AND y.size <= x.max_size"
-
 
 def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
     """``(doc_id, n_shingles, component_id, class_size, kept)`` for every row.
@@ -61,47 +50,37 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     return kept.filter(F.isnull(note) | (F.col(copy) == 1)).drop(copy).union(others).drop(note)
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """The sorted, distinct hashes of each text's shingles."""
-    rows, codes, words = split_words(pc.ascii_lower(texts))
-    distinct = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    # Zeros after each text keep shingles from reaching the next one, and fill up a short text.
-    padded = np.zeros(len(codes) + (len(texts) + 1) * shingle_words, np.uint64)
-    padded[np.arange(len(codes)) + rows * shingle_words] = hashes[codes]
-    shingles = padded[:-shingle_words].copy()
-    for step in range(1, shingle_words):
-        shingles *= _MIXER
-        shingles += padded[step : step + len(shingles)]
-    counts = np.bincount(rows, minlength=len(texts))
-    starts = offsets_of(counts + shingle_words)[:-1]
-    stops = starts + np.maximum(counts - shingle_words + 1, counts > 0)
-    each = (np.sort(shingles[start:stop].view(np.int64)) for start, stop in zip(starts, stops))
-    return [np.concatenate((own[:1], own[1:][own[1:] != own[:-1]])) for own in each]
+def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    with temporary_tables(docs.sparkSession) as store:
+        rows, originals, sets = _distinct_sets(docs, shingle_words, percent, store)
+        members = store(prefix_groups(sets, percent, store))
+        labelled = originals.join(_connect(members, sets, percent, store), "node", "left")
+        components = store(labelled.selectExpr("digest", "coalesce(component, node) AS component"))
+        return stored(_name_classes(rows.join(components, "digest", "left"), store))
 
 
-def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _distinct_sets(
+    docs: DataFrame, shingle_words: int, percent: int, store: Store
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row with its set's ``digest``; one row per set that may link; and those sets."""
     if not 0 < percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
     prefer_small_batches(docs.sparkSession)
-    with temporary_tables(docs.sparkSession) as store:
-        summaries = docs.select(*key_columns(), F.col("doc_id").cast("long"), "text").mapInArrow(
-            partial(_summarise, shingle_words, percent),
-            "id long, variant int, doc_id long, size long, digest binary, probes array<long>",
-        )
-        rows = store(summaries.withColumn("node", F.monotonically_increasing_id()))
-        originals = store(
-            _possible_partners(rows, percent)
-            .groupBy("digest", "size")
-            .agg(F.min(F.struct("node", *KEY)).alias("first"))
-            .select("digest", "size", "first.*")
-        )
-        texts = with_text(originals, docs).select("node", "size", "text")
-        schema = "node long, size long, shingles array<long>"
-        sets = store(texts.mapInArrow(partial(_shingle, shingle_words), schema))
-        labelled = originals.join(_connect(sets, percent, store), "node", "left")
-        components = store(labelled.selectExpr("digest", "coalesce(component, node) AS component"))
-        return stored(_name_classes(rows.drop("probes").join(components, "digest", "left"), store))
+    summaries = docs.select(*key_columns(), F.col("doc_id").cast("long"), "text").mapInArrow(
+        partial(shingles.summarise, shingle_words, percent),
+        "id long, variant int, doc_id long, size long, digest binary, probes array<long>",
+    )
+    rows = store(summaries.withColumn("node", F.monotonically_increasing_id()))
+    originals = store(
+        possible_partners(rows, percent)
+        .groupBy("digest", "size")
+        .agg(F.min(F.struct("node", *KEY)).alias("first"))
+        .select("digest", "size", "first.*")
+    )
+    texts = with_text(originals, docs).select("node", "size", "text")
+    schema = "node long, size long, shingles array<long>"
+    sets = store(texts.mapInArrow(partial(shingles.with_sets, shingle_words), schema))
+    return rows.drop("probes"), originals, sets
 
 
 def _name_classes(rows: DataFrame, store: Store) -> DataFrame:
@@ -117,61 +96,13 @@ def _name_classes(rows: DataFrame, store: Store) -> DataFrame:
     return named.selectExpr(*KEY, *result)
 
 
-def _summarise(
-    shingle_words: int, percent: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each set's size and digest, and its ``probes``: the shingles in one part of all hashes.
-
-    That part is a third larger than the share of a set that a partner may lack.
-    """
-    last_probe = min((100 - percent) * (1 << 64) // 75, (1 << 64) - 1) - (1 << 63)
-    for batch in text_slices(batches, _BATCH_BYTES):
-        sets = shingle_sets(batch["text"], shingle_words)
-        yield (
-            batch.drop_columns("text")
-            .append_column("size", pa.array(map(len, sets), pa.int64()))
-            .append_column("digest", pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()))
-            .append_column("probes", _lists([own[own <= last_probe] for own in sets]))
-        )
-
-
-def _shingle(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _BATCH_BYTES):
-        sets = _lists(shingle_sets(batch["text"], shingle_words))
-        yield batch.drop_columns("text").append_column("shingles", sets)
-
-
-def _lists(parts: list[np.ndarray]) -> pa.Array:
-    return pa.ListArray.from_arrays(
-        offsets_of([len(part) for part in parts]), np.concatenate(parts)
-    )
-
-
-def _possible_partners(rows: DataFrame, percent: int) -> DataFrame:
-    """All rows but those whose prefix is proven to consist of shingles that nobody else has.
-
-    Those are most of a corpus, and counting the probes is enough to tell.
-    """
-    unique = (
-        rows.select("node", F.explode("probes").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("frequency"), F.min("node").alias("node"))
-        .filter("frequency = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("n_unique"))
-    )
-    counted = rows.drop("probes").join(unique, "node", "left")
-    return counted.filter(f"size > 0 AND 100 * (size - coalesce(n_unique, 0)) >= {percent} * size")
-
-
-def _connect(sets: DataFrame, percent: int, store: Store) -> DataFrame:
+def _connect(members: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """``(node, component)`` for the linked sets: by likely links first, then by all others."""
-    members = store(_prefix_groups(sets, percent, store))
-    likely = store(_pairs_with_leaders(members, percent, store))
+    likely = store(pairs_with_leaders(members, percent, store))
     links = store(_verified(likely, sets, percent))
     labelled = members.join(connected_components(links), "node", "left")
     labelled = store(labelled.withColumn("component", F.coalesce("component", "node")))
-    others = _pairs_across_components(labelled, percent, store)
+    others = pairs_across_components(labelled, percent, store)
     untried = store(others.join(likely, ["a", "b"], "left_anti"))
     bridges = _verified(untried, sets, percent).select("one.component", "other.component")
     merged = connected_components(store(bridges.toDF("a", "b"))).toDF("component", "merged")
@@ -179,107 +110,6 @@ def _connect(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
 
 
-def _least_overlap(percent: int) -> str:
-    """SQL for how many shingles of a set any partner must have."""
-    return f"(({percent} * size + 99) div 100)"
-
-
-def _prefix_groups(sets: DataFrame, percent: int, store: Store) -> DataFrame:
-    """``(node, size, prefix, group)``. Unique shingles open every prefix and are left out."""
-    occurrences = sets.select("node", F.explode("shingles").alias("shingle"))
-    token = F.expr(f"shiftleft(floor(16 * log2(frequency)), {RANK_BITS}) + rank")
-    shared = rank_shared(occurrences, ["shingle"], store)
-    ordered = shared.groupBy("node").agg(F.sort_array(F.collect_list(token)).alias("tokens"))
-    length = f"int(size(tokens) - {_least_overlap(percent)} + 1)"
-    return (
-        ordered.join(sets.select("node", "size"), "node")
-        .filter(f"{length} > 0")
-        .selectExpr("node", "size", f"slice(tokens, 1, {length}) AS prefix")
-        .withColumn("group", F.xxhash64("size", "prefix"))
-    )
-
-
-def _postings(groups: DataFrame, percent: int) -> DataFrame:
-    """A row per ``token`` of each prefix, with the ``max_size`` of a partner first met there.
-
-    Such a partner can share at most the ``room``: the set's shingles from that token on.
-    """
-    first_room = F.expr(f"size(prefix) + {_least_overlap(percent)} - 1")
-    places = groups.withColumn("room", first_room).select(
-        "*", F.posexplode("prefix").alias("place", "token")
-    )
-    max_size = F.expr(f"{100 + percent} * (room - place) div {percent} - size")
-    return places.withColumn("max_size", max_size).drop("prefix", "room", "place")
-
-
-def _as_pairs(rows: DataFrame, x: str, y: str, *kept: str) -> DataFrame:
-    return rows.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), *kept)
-
-
-def _pairs_with_leaders(members: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Each set with the head of its group, and each head with the leader of each of its tokens.
-
-    The leader is the group with the fewest shingles of its own, most likely the original.
-    """
-    groups = store(members.groupBy("group", "size", "prefix").agg(F.min("node").alias("head")))
-    within = members.select("group", "node").join(groups.select("group", "head"), "group")
-    postings = _postings(groups.withColumn("shared", F.size("prefix") / F.col("size")), percent)
-    leaders = (
-        postings.groupBy("token")
-        .agg(
-            F.max(F.struct("shared", "head", "size", "max_size")).alias("y"),
-            F.count("*").alias("n"),
-        )
-        .filter("n > 1")
-    )
-    across = postings.alias("x").join(store(leaders), "token").filter(_MAY_LINK)
-    pairs = _as_pairs(within, "node", "head").union(_as_pairs(across, "x.head", "y.head"))
-    return pairs.filter("a != b").distinct()
-
-
-def _pairs_across_components(members: DataFrame, percent: int, store: Store) -> DataFrame:
-    """The members of all group pairs that pass the filter, unless they are connected already.
-
-    Under each token, the groups outside its largest component go and meet the others. Groups
-    that are too far from even the best partner there, like pages from one template, meet nobody.
-    """
-    groups = store(members.select("group", "component", "size", "prefix").distinct())
-    postings = _postings(groups, percent)
-    contested = (
-        postings.groupBy("token", "component")
-        .agg(
-            F.count("*").alias("count"), F.min("size").alias("low"), F.max("max_size").alias("high")
-        )
-        .groupBy("token")
-        .agg(
-            F.struct(F.min("low").alias("size"), F.max("high").alias("max_size")).alias("y"),
-            F.max_by("component", "count").alias("largest"),
-            F.ceil(F.sum("count") / _BLOCK_GROUPS).alias("n_blocks"),
-            F.count("*").alias("n_components"),
-        )
-        .filter("n_components > 1")
-    )
-    postings = store(
-        postings.alias("x").join(store(contested), "token").filter(_MAY_LINK).drop("y")
-    )
-    hosts = postings.withColumn("block", F.pmod(F.xxhash64("group", "component"), "n_blocks"))
-    visitors = postings.filter("component != largest").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    )
-    group_pairs = (
-        visitors.alias("x")
-        .join(hosts.alias("y"), ["token", "block"])
-        .filter("y.component = y.largest OR x.component < y.component")
-        .filter(_MAY_LINK)
-        .selectExpr("struct(x.group, x.component) AS one", "struct(y.group, y.component) AS other")
-        .distinct()
-    )
-    nodes = members.select(F.struct("group", "component"), "node")
-    ones, others = nodes.toDF("one", "x"), nodes.toDF("other", "y")
-    expanded = store(group_pairs).join(ones, "one").join(others, "other")
-    return _as_pairs(expanded, "x", "y", "one", "other")
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     whole = sets.select("node", F.struct("size", "shingles"))
     both = pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from tallyframe.llm import jaccard, queries
+from tallyframe.llm import jaccard, prefix_filter, queries
 from tests.llm.corpus import (
     as_frame,
     assert_same_columns,
@@ -51,7 +51,7 @@ def test_classes_match_brute_force(spark):
 
 @pytest.mark.parametrize("percent", [60, 75])
 def test_dense_sets_with_shared_prefixes_match_brute_force(spark, monkeypatch, percent):
-    monkeypatch.setattr(jaccard, "_BLOCK_GROUPS", 4)
+    monkeypatch.setattr(prefix_filter, "_BLOCK_GROUPS", 4)
     draw, vocabulary = random.Random(percent), [f"w{n}" for n in range(24)]
     weights = [1 / (n + 2) for n in range(24)]
     texts = (" ".join(draw.choices(vocabulary, weights, k=draw.randint(3, 14))) for _ in range(300))
