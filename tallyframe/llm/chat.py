@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.cluster import task_count
+
 _OPEN, _BODY, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _MARKER_REST = r"(\\*+(?:/?turn|text)>)"
+# Long conversations are noted in at most this many slots, so the notes are safe to broadcast.
+_SLOTS = 1 << 20
 
 
 def escape(text: Column) -> Column:
@@ -23,9 +27,12 @@ def unescape(text: Column) -> Column:
 
 
 def prefix_target_examples(
-    turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False
+    turns: DataFrame,
+    target_role: str = "assistant",
+    keep_unanswered: bool = False,
+    part_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """``(conv_id, n_turns, is_whole, text, loss_start, loss_length)`` for every reply.
+    """``(conv_id, n_turns, is_whole, text, loss_start, loss_length, part, n_parts)`` per reply.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. An
     example's text is its conversation up to and including the reply. Only the reply's content
@@ -37,32 +44,62 @@ def prefix_target_examples(
     turns. A null role or text is empty. Rows with a null ``conv_id`` form one conversation.
     No turns give no examples.
 
-    Turns are shuffled once and examples are cut from the transcript where it lies. A task holds
-    one conversation at a time, which is no more than that conversation's last example.
+    A conversation's examples grow with the square of its length, so they are dealt out to
+    ``n_parts`` of about ``part_bytes``, which different tasks make. Turns are shuffled once per
+    part. A task holds one transcript at a time, which is no more than one last example.
     """
     role, text = (escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     turn = F.struct(
         F.isnull("turn").alias("is_last"), "turn", role.alias("role"), text.alias("text")
     )
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = (
+        _deal_out(turns.select("conv_id", "turn", "role", "text"), target_role, part_bytes)
+        .groupBy("conv_id", "part", "n_parts")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    )
 
     def written(turn: Column) -> Column:
         return F.concat(F.lit(_OPEN), turn["role"], F.lit(_BODY), turn["text"], F.lit(_CLOSE))
 
-    endings = conversations.withColumn("lines", F.transform("turns", written)).select(
-        "conv_id", "lines", F.posexplode("turns").alias("place", "last")
-    )
-    n_turns = F.col("place") + 1
-    is_reply, is_whole = F.col("last.role") == target_role, n_turns == F.size("lines")
-    examples = endings.filter(is_reply | (is_whole & F.lit(keep_unanswered))).select(
-        "conv_id",
-        n_turns.alias("n_turns"),
-        is_whole.alias("is_whole"),
-        F.array_join(F.slice("lines", 1, n_turns), "").alias("text"),
-        F.when(is_reply, F.length("last.text")).otherwise(0).alias("loss_length"),
+    def ending(turn: Column, place: Column) -> Column:
+        is_reply = turn["role"] == escape(F.lit(target_role))
+        is_whole = place + 1 == F.size("turns")
+        loss_length = F.when(is_reply, F.length(turn["text"])).otherwise(0).alias("loss_length")
+        described = F.struct((place + 1).alias("n_turns"), is_whole.alias("is_whole"), loss_length)
+        return F.when(is_reply | (is_whole & F.lit(keep_unanswered)), described)
+
+    endings = F.array_compact(F.transform("turns", ending))
+    own = F.filter(endings, lambda _, nth: nth % F.col("n_parts") == F.col("part"))
+    examples = (
+        parts.withColumn("lines", F.transform("turns", written))
+        .select("conv_id", "part", "n_parts", "lines", F.inline(own))
+        .withColumn("text", F.array_join(F.slice("lines", 1, F.col("n_turns")), ""))
     )
     loss_start = (F.length("text") - len(_CLOSE) - F.col("loss_length")).alias("loss_start")
-    return examples.select("conv_id", "n_turns", "is_whole", "text", loss_start, "loss_length")
+    return examples.select(
+        "conv_id", "n_turns", "is_whole", "text", loss_start, "loss_length", "part", "n_parts"
+    )
+
+
+def _deal_out(turns: DataFrame, target_role: str, part_bytes: int) -> DataFrame:
+    """Each turn once for every ``part`` of its conversation, in the partition of that part.
+
+    A conversation that shares its slot with a longer one gets more parts than it needs.
+    """
+    slot = F.pmod(F.xxhash64("conv_id"), F.lit(_SLOTS)).alias("slot")
+    size = F.octet_length(F.concat_ws("", "role", "text")) + len(_OPEN + _BODY + _CLOSE)
+    n_replies = F.count_if(F.col("role") == target_role)
+    needed = F.least(n_replies, F.ceil(F.sum(size) / 2 * n_replies / part_bytes))
+    long = turns.groupBy("conv_id").agg(needed.alias("needed")).filter("needed > 1")
+    noted = long.groupBy(slot).agg(F.max("needed").cast("int").alias("n_parts"))
+    return (
+        turns.select("*", slot)
+        .join(F.broadcast(noted), "slot", "left")
+        .fillna({"n_parts": 1})
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        # Parts are small in bytes for what they yield, so their tasks must not be coalesced.
+        .repartition(task_count(turns.sparkSession), "conv_id", "part")
+    )
 
 
 def parse_turns(text: Column) -> Column:
@@ -82,25 +119,35 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     must have been made with ``keep_unanswered``.
     """
     trainable = unescape(F.substring("text", F.col("loss_start") + 1, F.col("loss_length")))
-    read = examples.select(
-        "conv_id",
-        F.when(F.col("is_whole"), parse_turns(F.col("text"))).alias("turns"),
-        F.struct("n_turns", trainable.alias("text")).alias("target"),
-        F.length("text").alias("chars"),
+    plain = F.transform(
+        parse_turns(F.col("text")),
+        lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")),
     )
-    gathered = read.groupBy("conv_id").agg(
-        F.first("turns", ignorenulls=True).alias("turns"),
-        F.array_join(F.sort_array(F.collect_list("target"))["text"], "").alias("loss"),
-        F.sum("chars").alias("formatted_chars"),
+    parts = examples.groupBy("conv_id", "part", "n_parts").agg(
+        F.first(F.when(F.col("is_whole"), plain), ignorenulls=True).alias("turns"),
+        F.collect_list(F.struct("n_turns", trainable.alias("text"))).alias("targets"),
+        F.sum(F.length(trainable)).alias("loss_chars"),
+        F.sum(F.length("text")).alias("chars"),
     )
-    plain = F.transform(
-        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+
+    def digest(targets: Column) -> Column:
+        return F.sha2(F.array_join(F.sort_array(targets)["text"], ""), 256)
+
+    # Only the conversations in several parts have their trainable texts shuffled again.
+    is_alone = F.col("n_parts") == 1
+    digested = parts.withColumns(
+        {
+            "n_turns": F.array_size("turns").cast("long"),
+            "turns_sha256": F.sha2(F.array_join("turns", ""), 256),
+            "loss_sha256": F.when(is_alone, digest(F.col("targets"))),
+            "targets": F.when(~is_alone, F.col("targets")),
+        }
     )
-    return gathered.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(plain, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+    of_all_parts = digest(F.flatten(F.collect_list("targets")))
+    return digested.groupBy("conv_id").agg(
+        F.max("n_turns").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        F.coalesce(F.max("loss_sha256"), of_all_parts).alias("loss_sha256"),
+        F.sum("chars").alias("formatted_chars"),
     )

@@ -1,3 +1,4 @@
+from collections import Counter
 from hashlib import sha256
 
 from pyspark.sql import functions as F
@@ -59,6 +60,20 @@ def test_odd_turns_are_read_back_whole(spark):
     )
 
 
+def test_a_long_conversation_is_expanded_by_many_tasks_with_the_same_result(spark):
+    turns = [(None, n, ["user", "assistant"][n % 2], f"turn {n} </turn>") for n in range(401)]
+    turns += [(n // 2, n, ["user", "assistant"][n % 2], "short") for n in range(20)]
+    turns = spark.createDataFrame(turns, TURNS)
+    undivided = chat.prefix_target_examples(turns, keep_unanswered=True)
+    divided = chat.prefix_target_examples(turns, keep_unanswered=True, part_bytes=30_000)
+    assert bag(divided.drop("part", "n_parts")) == bag(undivided.drop("part", "n_parts"))
+    assert bag(chat.audit_examples(divided)) == bag(chat.audit_examples(undivided))
+    made = divided.select("conv_id", "n_parts", F.spark_partition_id()).collect()
+    assert {n_parts for conv_id, n_parts, _ in made if conv_id is not None} == {1}
+    per_task = Counter(task for conv_id, _, task in made if conv_id is None)
+    assert per_task.total() == 201 and max(per_task.values()) < 201 / 3
+
+
 def test_no_turns_give_no_examples(spark):
     assert queries.audited_chat_examples(spark.createDataFrame([], TURNS)).isEmpty()
 
