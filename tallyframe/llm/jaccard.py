@@ -1,12 +1,14 @@
 """An exact Jaccard self-join on word shingles, by the grouped `tallyframe.llm.prefix_filter`.
 
-The result is the classes that links connect, so documents already known to be connected are
-never compared. A crowd of near copies costs about one comparison per copy.
+Deduplication needs only the classes that links connect, so documents already known to be connected
+are never compared, and a crowd of near copies costs about one comparison per copy.
+`similarity_join` goes on to list every link, of which such a crowd has one per pair.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +19,24 @@ from tallyframe.llm.documents import KEY, key_columns, split_by_notes, unused_na
 from tallyframe.llm.prefix_filter import (
     pairs_across_components,
     pairs_with_leaders,
+    passing_pairs,
     possible_partners,
     prefix_groups,
 )
 from tallyframe.llm.storage import Store, stored, temporary_tables
 from tallyframe.operators.components import connected_components
 
+# A class's pairs are verified between blocks of about this many sets, or this many shingles.
+_BLOCK_SETS = 256
+_BLOCK_SHINGLES = 1 << 20
+
+
+class Join(NamedTuple):
+    """The links between distinct sets of shingles, and the documents that have each set."""
+
+    pairs: DataFrame
+    members: DataFrame
+
 
 def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
     """``(doc_id, n_shingles, component_id, class_size, kept)`` for every row.
@@ -50,6 +64,40 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     return kept.filter(F.isnull(note) | (F.col(copy) == 1)).drop(copy).union(others).drop(note)
 
 
+def similarity_join(docs: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> Join:
+    """Every link of `similarity_classes`, without expanding equal sets into their pairs.
+
+    ``members`` is the result of `similarity_classes` with each row's ``set_id``, the least
+    ``doc_id`` that has the same shingles, and ``n_links``, the number of other rows that it links
+    with. ``pairs`` has ``(set_id, other_id, n_shared, jaccard)`` once for each two sets that link,
+    with the lesser id first.
+
+    A row without words is a set of its own. A ``set_id`` is null, and comes last, if all its rows
+    have null ids; an id that several texts use can stand for several sets.
+    """
+    with temporary_tables(docs.sparkSession) as store:
+        rows, originals, sets = _distinct_sets(docs, shingle_words, min_percent, store)
+        grouped = store(prefix_groups(sets, min_percent, store))
+        classes = store(_connect(grouped, sets, min_percent, store))
+        candidates = passing_pairs(grouped, min_percent, store)
+        compared = _compare_in_tiles(candidates, classes, sets, store)
+        links = store(compared.filter(f"100 * n_shared >= {min_percent} * n_either"))
+        copies = rows.groupBy("digest").agg(
+            F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
+        )
+        named = store(originals.select("digest", "node").join(copies, "digest"))
+        described = (
+            _with_link_counts(named, links)
+            .join(classes, "node", "left")
+            .selectExpr("digest", "set_id", "n_links", "coalesce(component, node) AS component")
+        )
+        members = rows.join(store(described), "digest", "left").withColumns(
+            {"set_id": F.coalesce("set_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
+        )
+        members = _name_classes(members, store, "set_id", "n_links").drop(*KEY)
+        return Join(stored(_name_pairs(links, named)), stored(members))
+
+
 def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     with temporary_tables(docs.sparkSession) as store:
         rows, originals, sets = _distinct_sets(docs, shingle_words, percent, store)
@@ -83,7 +131,7 @@ def _distinct_sets(
     return rows.drop("probes"), originals, sets
 
 
-def _name_classes(rows: DataFrame, store: Store) -> DataFrame:
+def _name_classes(rows: DataFrame, store: Store, *carried: str) -> DataFrame:
     """Give each row the least id and the size of its ``component``; without one, it is alone."""
     members = store(rows.drop("digest").withColumn("component", F.coalesce("component", "node")))
     classes = members.groupBy("component").agg(
@@ -93,7 +141,7 @@ def _name_classes(rows: DataFrame, store: Store) -> DataFrame:
     )
     named = members.join(store(classes), "component").withColumn("kept", F.expr("node = keeper"))
     result = ["doc_id", "size AS n_shingles", "component_id", "class_size", "kept"]
-    return named.selectExpr(*KEY, *result)
+    return named.selectExpr(*KEY, *result, *carried)
 
 
 def _connect(members: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
@@ -116,3 +164,48 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     overlap = "size(array_intersect(x.shingles, y.shingles))"
     is_linked = f"{100 + percent}L * {overlap} >= {percent} * (x.size + y.size)"
     return both.filter(is_linked).select(pairs.columns)
+
+
+def _compare_in_tiles(
+    pairs: DataFrame, classes: DataFrame, sets: DataFrame, store: Store
+) -> DataFrame:
+    """`shingles.count_shared` for the pairs within one class; no other pair can link.
+
+    A tile holds the pairs between two blocks, so a set travels once per block and not per partner.
+    """
+    sized = classes.join(sets.select("node", "size"), "node")
+    load = F.greatest(F.count("*") / _BLOCK_SETS, F.sum("size") / _BLOCK_SHINGLES)
+    counts = store(sized.groupBy("component").agg(F.ceil(load).alias("n_blocks")))
+    block = F.struct("component", F.pmod(F.xxhash64("node"), "n_blocks").alias("number"))
+    blocks = store(sized.join(counts, "component").select("node", block.alias("block")))
+    tiled = store(
+        pairs.join(blocks.toDF("a", "x"), "a")
+        .join(blocks.toDF("b", "y"), "b")
+        .filter("x.component = y.component")
+        .selectExpr("xxhash64(least(x, y), greatest(x, y)) AS tile", "a", "b")
+    )
+    needed = tiled.selectExpr("tile AS needed_in", "explode(array(a, b)) AS node").distinct()
+    tiles = tiled.groupBy("tile").cogroup(needed.join(sets, "node").groupBy("needed_in"))
+    return tiles.applyInArrow(shingles.count_shared, "a long, b long, n_shared long, n_either long")
+
+
+def _with_link_counts(named: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links``: a set's other ``copies``, and those of every set that it links with."""
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, partner)")
+    reached = ends.join(named.selectExpr("node AS partner", "copies"), "partner")
+    counted = named.join(reached.groupBy("node").agg(F.sum("copies").alias("n")), "node", "left")
+    return counted.withColumn("n_links", F.expr("coalesce(n, 0) + copies - 1"))
+
+
+def _name_pairs(links: DataFrame, named: DataFrame) -> DataFrame:
+    ids = named.select("node", F.struct(F.isnull("set_id").alias("is_last"), "set_id"))
+    return (
+        links.join(ids.toDF("a", "x"), "a")
+        .join(ids.toDF("b", "y"), "b")
+        .selectExpr(
+            "least(x, y).set_id AS set_id",
+            "greatest(x, y).set_id AS other_id",
+            "n_shared",
+            "n_shared / n_either AS jaccard",
+        )
+    )

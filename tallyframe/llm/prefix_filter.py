@@ -8,7 +8,7 @@ Ge and Mamoulis, "Spatio-textual similarity joins", 2012).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.ranking import RANK_BITS, rank_shared
@@ -16,6 +16,8 @@ from tallyframe.llm.storage import Store
 
 # The groups that share a shingle are met in blocks of about this many.
 _BLOCK_GROUPS = 256
+# Where every pair is wanted, a group is expanded in parts of about this many members.
+_PART_MEMBERS = 64
 _MAY_LINK = "x.size <= y.max_size AND y.size <= x.max_size"
 
 
@@ -106,7 +108,9 @@ def pairs_across_components(members: DataFrame, percent: int, store: Store) -> D
         .join(hosts.alias("y"), ["token", "block"])
         .filter("y.component = y.largest OR x.component < y.component")
         .filter(_MAY_LINK)
-        .selectExpr("struct(x.group, x.component) AS one", "struct(y.group, y.component) AS other")
+        .selectExpr("struct(x.group, x.component) AS x", "struct(y.group, y.component) AS y")
+        # Which of two groups is the visitor differs from token to token.
+        .selectExpr("least(x, y) AS one", "greatest(x, y) AS other")
         .distinct()
     )
     nodes = members.select(F.struct("group", "component"), "node")
@@ -115,6 +119,21 @@ def pairs_across_components(members: DataFrame, percent: int, store: Store) -> D
     return _as_pairs(expanded, "x", "y", "one", "other")
 
 
+def passing_pairs(members: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Every pair ``(a, b)`` of members that passes the filter, once.
+
+    A large group goes through the filter in parts, so that many tasks expand it.
+    """
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / _PART_MEMBERS).alias("n_parts"))
+    part = Window.partitionBy("group", F.pmod(F.xxhash64("node"), "n_parts"))
+    counted = members.join(store(sizes), "group")
+    parts = store(counted.withColumn("component", F.min("node").over(part)))
+    nodes = parts.select("component", "node")
+    within = nodes.toDF("component", "a").join(nodes.toDF("component", "b"), "component")
+    across = pairs_across_components(parts, percent, store)
+    return within.filter("a < b").select("a", "b").union(across.select("a", "b"))
+
+
 def _least_overlap(percent: int) -> str:
     """SQL for how many shingles of a set any partner must have."""
     return f"(({percent} * size + 99) div 100)"

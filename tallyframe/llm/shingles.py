@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyframe.llm.batches import offsets_of, split_words, text_slices
+from tallyframe.llm.batches import joined_ranges, offsets_of, split_words, text_slices
 
 _BATCH_BYTES = 1 << 20
 # An odd number, by which a shingle's hash is multiplied before its next word is added.
@@ -59,6 +59,24 @@ def with_sets(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield batch.drop_columns("text").append_column("shingles", sets)
 
 
+def count_shared(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """``(a, b, n_shared, n_either)`` for pairs of the nodes of these ``(node, shingles)``."""
+    pairs, sets = pairs.select(["a", "b"]).sort_by("a"), sets.sort_by("node")
+    ones, others = (sets["node"].to_numpy().searchsorted(end.to_numpy()) for end in pairs.columns)
+    sizes = pc.list_value_length(sets["shingles"]).to_numpy()
+    coded = pc.list_flatten(sets["shingles"]).combine_chunks().dictionary_encode()
+    codes, offsets = coded.indices.to_numpy(), offsets_of(sizes)
+    owners, counts = np.full(len(coded.dictionary), -1), []
+    distinct, starts = np.unique(ones, return_index=True)
+    for one, partners in zip(distinct, np.split(others, starts[1:])):
+        owners[codes[offsets[one] : offsets[one + 1]]] = one
+        is_shared = owners[codes[joined_ranges(offsets[partners], sizes[partners])]] == one
+        counts.append(np.add.reduceat(is_shared, offsets_of(sizes[partners])[:-1], dtype=np.int64))
+    n_shared = np.concatenate(counts)
+    n_either = sizes[ones] - n_shared + sizes[others]
+    return pairs.append_column("n_shared", [n_shared]).append_column("n_either", [n_either])
+
+
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(
         offsets_of([len(part) for part in parts]), np.concatenate(parts)

@@ -1,5 +1,6 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import pytest
 
@@ -18,8 +19,8 @@ from tests.llm.corpus import (
 )
 
 
-def brute_force(documents, width=5, percent=75):
-    """Each document's id, set size, least connected id and class size, from all pairs."""
+def sets_and_links(documents, width, percent):
+    """Each row's shingles, and the numbers of the rows that link, from all pairs."""
     sets = []
     for _, text in documents:
         words = words_of((text or "").encode().lower().decode())
@@ -31,12 +32,40 @@ def brute_force(documents, width=5, percent=75):
         return common and 100 * common >= percent * (len(one) + len(other) - common)
 
     links = [(a, b) for a, b in combinations(range(len(sets)), 2) if is_linked(sets[a], sets[b])]
+    return list(map(frozenset, sets)), links
+
+
+def brute_force(documents, width=5, percent=75):
+    """Each document's id, set size, least connected id and class size."""
+    sets, links = sets_and_links(documents, width, percent)
     for (doc_id, _), own, rows in zip(documents, sets, components(len(sets), links)):
         ids = {documents[row][0] for row in rows} - {None}
         yield doc_id, len(own), min(ids, default=None), len(rows)
 
 
-def test_classes_match_brute_force(spark):
+def assert_join_matches_brute_force(spark, documents, width=5, percent=75):
+    sets, links = sets_and_links(documents, width, percent)
+    set_ids = {
+        own: min({row[0] for row, its in zip(documents, sets) if its == own} - {None}, default=None)
+        for own in filter(None, sets)
+    }
+    n_links = Counter(chain.from_iterable(links))
+    members = [
+        (*known, set_ids.get(sets[row], known[0]), n_links[row])
+        for row, known in enumerate(brute_force(documents, width, percent))
+    ]
+    pairs = []
+    for one, other in {frozenset((sets[a], sets[b])) for a, b in links if sets[a] != sets[b]}:
+        ids = sorted((set_ids[one], set_ids[other]), key=lambda set_id: (set_id is None, set_id))
+        pairs.append((*ids, len(one & other), len(one & other) / len(one | other)))
+
+    docs = with_clashing_columns(as_frame(spark, documents))
+    join = jaccard.similarity_join(docs, width, percent)
+    assert bag(join.members.drop("kept")) == bag(members)
+    assert bag(join.pairs) == bag(pairs)
+
+
+def near_copies():
     original, words = prose(200, 1), words_of(prose(400, 2))
     # A crowd around the threshold, a chain of shifted cuts, and sets at exactly 75 and 60 percent.
     texts = [edited(original, 1 + n % 7, n) for n in range(120)]
@@ -44,7 +73,18 @@ def test_classes_match_brute_force(spark):
     texts += ["a b c d e f g", "A B\tc d e f g h", "i j k l m n o", "i j k l m n o p q"]
     texts += ["ONE", "one two", "É", "é", "z " * 5, "z " * 50]
     texts += [f"{prose(40, n)} {original}" for n in range(10, 30)]
-    documents = [*enumerate(random.Random(0).sample(texts, len(texts))), *odd_documents()]
+    return [*enumerate(random.Random(0).sample(texts, len(texts))), *odd_documents()]
+
+
+def dense_sets(seed):
+    draw, vocabulary = random.Random(seed), [f"w{n}" for n in range(24)]
+    weights = [1 / (n + 2) for n in range(24)]
+    texts = (" ".join(draw.choices(vocabulary, weights, k=draw.randint(3, 14))) for _ in range(300))
+    return list(enumerate(texts))
+
+
+def test_classes_match_brute_force(spark):
+    documents = near_copies()
     classes = jaccard.similarity_classes(with_clashing_columns(as_frame(spark, documents)))
     assert bag(classes.drop("kept")) == bag(brute_force(documents))
 
@@ -52,14 +92,29 @@ def test_classes_match_brute_force(spark):
 @pytest.mark.parametrize("percent", [60, 75])
 def test_dense_sets_with_shared_prefixes_match_brute_force(spark, monkeypatch, percent):
     monkeypatch.setattr(prefix_filter, "_BLOCK_GROUPS", 4)
-    draw, vocabulary = random.Random(percent), [f"w{n}" for n in range(24)]
-    weights = [1 / (n + 2) for n in range(24)]
-    texts = (" ".join(draw.choices(vocabulary, weights, k=draw.randint(3, 14))) for _ in range(300))
-    documents = list(enumerate(texts))
+    documents = dense_sets(percent)
     classes = jaccard.similarity_classes(as_frame(spark, documents), 1, percent)
     assert bag(classes.drop("kept")) == bag(brute_force(documents, 1, percent))
 
 
+def test_every_link_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "_PART_MEMBERS", 4)
+    monkeypatch.setattr(jaccard, "_BLOCK_SETS", 16)
+    original = prose(200, 1)
+    copies = [(900, original), (901, original), (901, original), (None, edited(original, 1, 900))]
+    assert_join_matches_brute_force(spark, near_copies() + copies)
+
+
+def test_every_link_of_dense_sets_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "_BLOCK_GROUPS", 4)
+    monkeypatch.setattr(jaccard, "_BLOCK_SHINGLES", 200)
+    assert_join_matches_brute_force(spark, dense_sets(1), 1, 60)
+
+
+def test_no_documents_give_no_links(spark):
+    assert_join_matches_brute_force(spark, [])
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(300, 1)
     staying = [(2, text), (5, None), (5, None), (6, ""), (7, ""), (3, "the same id, another text")]
