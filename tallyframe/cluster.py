@@ -18,6 +18,8 @@ _AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every expression costs a dozen calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Commands serve no web page; the event log holds the same figures.
+    "spark.ui.enabled": "false",
 }
 _UNLESS_SET = {
     # Vocabularies and seen ids never expire, so state belongs on disk and not on the heap.
