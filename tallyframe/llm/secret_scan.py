@@ -92,18 +92,19 @@ def fit_forest(
 
 
 def scan(
-    docs: DataFrame, forest: Forest, path: str = "source", threshold: float = 0.5
+    docs: DataFrame, forest: Forest, path: str | None = "source", threshold: float = 0.5
 ) -> DataFrame:
     """``(doc_id, n_candidates, n_secrets, secrets, text)`` for every row.
 
     ``secrets`` lists the candidates that score above ``threshold``, in order, as ``(sha256,
     length, score)``; in ``text`` they are replaced by `PLACEHOLDER`. ``path`` names the column
-    that says where a document came from; a null there is empty.
+    that says where a document came from, or is None if there is none; a missing path is empty.
 
     Repeated rows and null ids are scanned like any other. A null text stays null and has no
     candidates. Other columns are ignored.
     """
-    judged = _judge(docs.select("doc_id", "text", path), forest, path)
+    needed = ["doc_id", "text", path] if path else ["doc_id", "text"]
+    judged = _judge(docs.select(needed), forest, path)
 
     def described(finding: Column) -> Column:
         value = finding["value"]
@@ -125,7 +126,7 @@ def scan(
 
 
 def redact(
-    docs: DataFrame, forest: Forest, path: str = "source", threshold: float = 0.5
+    docs: DataFrame, forest: Forest, path: str | None = "source", threshold: float = 0.5
 ) -> DataFrame:
     """All rows with all their columns, and the ``text`` that `scan` gives them."""
     redacted = F.col("row").withField("text", _redacted(threshold))
@@ -133,7 +134,7 @@ def redact(
     return replace_text(rows.select("row.*"), F.col("text"))
 
 
-def _judge(docs: DataFrame, forest: Forest, path: str) -> DataFrame:
+def _judge(docs: DataFrame, forest: Forest, path: str | None) -> DataFrame:
     """Each ``row`` with its scored ``findings``, and the ``gaps`` of text around them."""
     text = F.coalesce("row.text", F.lit(""))
     rows = docs.select(F.struct("*").alias("row"))
@@ -147,7 +148,7 @@ def _judge(docs: DataFrame, forest: Forest, path: str) -> DataFrame:
         # A long name is a candidate itself, and still the neighbour of its value.
         earlier = F.get("gaps", place - 1), F.get("values", place - 1), F.get("gaps", place)
         before, after = F.concat_ws("", *earlier), F.get("gaps", place + 1)
-        return _features(value, before, after, F.col("row")[path])
+        return _features(value, before, after, F.col("row")[path] if path else F.lit(""))
 
     score = f"(value, features) -> struct(value, {forest.sql} AS score)"
     described = rows.withColumn("described", F.transform("values", features))
