@@ -78,7 +78,7 @@ def test_no_turns_give_no_examples(spark):
     assert queries.audited_chat_examples(spark.createDataFrame([], TURNS)).isEmpty()
 
 
-def test_sample_conversations_match_sql(spark, medium_tables):
+def test_sample_conversations_match_sql(spark, medium_tables, lost_shuffles):
     audit = queries.audited_chat_examples(queries.load(spark, medium_tables, "conversations"))
     assert not runs_python(audit)
     assert_matches_sql(audit.drop("formatted_chars"), queries.CHAT_DIGESTS_SQL, medium_tables)

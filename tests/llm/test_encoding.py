@@ -94,7 +94,7 @@ def test_no_documents_give_no_rows(spark):
     assert chunk_reuse.encode(as_frame(spark, []), BYTES).isEmpty()
 
 
-def test_sample_documents_round_trip(spark, medium_tables):
+def test_sample_documents_round_trip(spark, medium_tables, lost_shuffles):
     library = Tokenizer.from_file(BYTES)
     expected = [
         (doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())

@@ -129,7 +129,7 @@ def test_no_documents_give_no_rows(spark):
     assert jaccard.drop_near_copies(as_frame(spark, [])).isEmpty()
 
 
-def test_sample_documents_match_brute_force(spark, medium_tables):
+def test_sample_documents_match_brute_force(spark, medium_tables, lost_shuffles):
     classes = queries.near_copy_classes(spark, medium_tables)
     assert bag(classes.drop("kept")) == bag(brute_force(sample_documents(medium_tables)))
     assert classes.filter("kept != (doc_id = component_id)").isEmpty()

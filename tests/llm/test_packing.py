@@ -95,7 +95,9 @@ def test_pieces_beyond_the_capacity_are_refused(spark):
         packing.place_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 11 AS length"), 10)
 
 
-def test_sample_documents_are_packed_within_a_percent_of_the_bound(spark, medium_tables):
+def test_sample_documents_are_packed_within_a_percent_of_the_bound(
+    spark, medium_tables, lost_shuffles
+):
     rows = queries.packed_pieces(spark, medium_tables).collect()
     expected = expected_pieces(sample_documents(medium_tables), 2048)
     assert bag(row[:5] for row in rows) == bag(

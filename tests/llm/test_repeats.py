@@ -87,7 +87,7 @@ def test_no_documents_give_no_rows(spark):
     assert repeats.find_repeats(as_frame(spark, [])).isEmpty()
 
 
-def test_sample_documents_match_brute_force(spark, small_tables):
+def test_sample_documents_match_brute_force(spark, small_tables, lost_shuffles):
     assert bag(queries.repeated_passages(spark, small_tables)) == bag(
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(sample_documents(small_tables), 200)

@@ -67,7 +67,7 @@ def test_no_documents_give_no_rows(spark):
         sharding.fit_tree(docs, ["doc_id"], sharding.stored_size())
 
 
-def test_sample_shards_are_even_to_within_a_document(spark, medium_tables):
+def test_sample_shards_are_even_to_within_a_document(spark, medium_tables, lost_shuffles):
     manifest = queries.shard_manifest(spark, medium_tables)
     assert not runs_python(manifest)
     shards = by_shard(manifest)
