Tick off overdue rows in SQL, not in a Python call per band

Symptom: render_overdue_stream took 3,271 CPU seconds per input GB to compare arrival times with deadlines.
Evidence: On 0.016 GB, Python took 48.0 of 52.7 CPU seconds, and the stage that calls it once per band took 65 of 69 task seconds.
Fix: Each batch is grouped by band and ticked off with built-in functions; progress is a keyed table, read only within the batch's range of ids, so a watch begun earlier needs a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 717 -> 265 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2525 -> 508 s, shuffle 0.35 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.03 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 42 -> 38 MB; with hot keys, at 1 GB of input CPU 744 -> 240 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe import folders
-from tallyframe.operators.keyed import union_inputs
+from tallyframe.operators.keyed import likely_members, union_inputs
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -111,9 +111,12 @@ class KeyedTable:
                 self._merged(span).append(self._latest(stop - span, stop), version // span)
             span *= self.compact_every
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those whose key occurs in ``keys_of``."""
-        return self._latest(0, self.changes.next_version(), keys_of)
+    def read(self, keys_of: DataFrame | None = None, exact: bool = True) -> DataFrame:
+        """The current rows, optionally only those whose key occurs in ``keys_of``.
+
+        Unless ``exact``, a few other keys come too, but the rest is left out without a shuffle.
+        """
+        return self._latest(0, self.changes.next_version(), keys_of, exact)
 
     def _merged(self, span: int) -> AppendTable:
         """The table whose every version stands for ``span`` commits."""
@@ -130,13 +133,17 @@ class KeyedTable:
             yield self._merged(span).read([start // span])
             start += span
 
-    def _latest(self, start: int, stop: int, keys_of: DataFrame | None = None) -> DataFrame:
+    def _latest(
+        self, start: int, stop: int, keys_of: DataFrame | None = None, exact: bool = True
+    ) -> DataFrame:
         layers = list(self._layers(start, stop))
         if not layers:
             return self.changes.read([])
         rows = union_inputs(*(part.withColumn("_age", F.lit(-n)) for n, part in enumerate(layers)))
-        if keys_of is not None:
+        if keys_of is not None and exact:
             rows = rows.join(keys_of.select(*self.keys), self.keys, "left_semi")
+        elif keys_of is not None:
+            rows = likely_members(rows, keys_of, self.keys[0])
         columns = self.changes.schema.names
         if len(layers) > 1:
             newest = F.min_by(F.struct(*(c for c in columns if c not in self.keys)), "_age")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tallyframe.cluster import materialize
 from tallyframe.functions.clock import micros_between
 from tallyframe.functions.plane import pixel_count
 from tallyframe.operators import results
@@ -139,6 +137,19 @@ def read_alerts(spark: SparkSession, path: str, now: datetime | None = None) ->
     return lacking if now is None else lacking.filter(f"deadline < TIMESTAMP_NTZ '{now}'")
 
 
+def band_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Each band's request and the rows it is ``missing``, or else the rows that came ``early``.
+
+    The key is one struct, so that a band whose ``work_id`` is null is found again too.
+    """
+    event = "struct<row: int, length: int, time: bigint>"
+    schema = (
+        f"band struct<work_id: bigint, y0: bigint>, request {event}, "
+        f"missing array<int>, early array<{event}>, alert_changed boolean"
+    )
+    return KeyedTable(spark, f"{path}/bands", schema, ["band"])
+
+
 def start_overdue_watch(
     row_results: DataFrame,
     requests: DataFrame,
@@ -150,9 +161,10 @@ def start_overdue_watch(
     """Raise an alert for each render that still lacks rows a while after it was requested.
 
     The two streams may be read in any order; `read_alerts` gives the current alerts.
-    A row that was received in time but is read late withdraws its part of the alert. State is
-    kept per band of rows, so that a tall image is no hot key, and is one bit per row once the
-    request is known. Only changes are written, so a render that is found whole costs nothing.
+    A row that was received in time but is read late withdraws its part of the alert. Progress is
+    kept in `band_table`, per band of rows, so that a tall image is no hot key. A batch reads the
+    bands in its range of ids and writes those that it touches. Only changes go to `alert_table`,
+    so a render that is found whole stores no alert.
     """
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
     deadline = micros_between(epoch, F.col("requested_at")) + patience_seconds * 1_000_000
@@ -166,39 +178,55 @@ def start_overdue_watch(
     )
     columns = ["work_id", "y0", "is_request", *_EVENT]
     events = expected.toDF(*columns).union(thin_copies(arrivals.toDF(*columns), columns))
-    changes = events.groupBy("work_id", "y0").applyInPandasWithState(
-        _watch_band,
-        "work_id bigint, y0 bigint, time bigint, rows_missing bigint",
-        "request array<bigint>, missing binary, early array<array<bigint>>",
-        "update",
-        GroupStateTimeout.NoTimeout,
+    spark = requests.sparkSession
+    progress, alerts = band_table(spark, output), alert_table(spark, output)
+
+    def watch(batch: DataFrame, number: int) -> None:
+        if number and not progress.changes.has(number - 1):
+            raise RuntimeError(f"{progress.path} lacks earlier batches; start on a new output")
+        news = materialize(_band_news(batch))
+        progress.upsert(_watch_band(news, _known_bands(progress, news)), number)
+        changed = progress.changes.read([number]).filter("alert_changed")
+        due = (epoch + F.expr("request.time * INTERVAL 1 MICROSECOND")).alias("deadline")
+        rows_missing = F.size("missing").alias("rows_missing")
+        alerts.upsert(changed.select("band.*", due, rows_missing), number)
+
+    return start(events, watch, checkpoint_of(output), interval)
+
+
+def _band_news(events: DataFrame) -> DataFrame:
+    """``(band, asked, arrivals)``: each band's first request, if any, and its distinct arrivals."""
+    event, is_request = F.struct(*_EVENT), F.col("is_request")
+    news = events.groupBy("work_id", "y0").agg(
+        F.first(F.when(is_request, event), ignorenulls=True).alias("asked"),
+        F.collect_set(F.when(~is_request, event)).alias("arrivals"),
+    )
+    return news.select(F.struct("work_id", "y0").alias("band"), "asked", "arrivals")
+
+
+def _known_bands(progress: KeyedTable, news: DataFrame) -> DataFrame:
+    """What is stored of these bands and a few others. Only their range of ids is scanned."""
+    work_id = F.col("band.work_id")
+    first_id, last_id = news.agg(F.min(work_id), F.max(work_id)).first()
+    stored = progress.read(keys_of=news, exact=False)
+    return stored.filter(work_id.between(first_id, last_id) | work_id.isNull())
+
+
+def _watch_band(news: DataFrame, known: DataFrame) -> DataFrame:
+    """Tick off each band's rows. Those that come ``early``, before their request, wait for it."""
+    bands = news.join(known, "band", "left").selectExpr(
+        "band",
+        "coalesce(request, asked) AS request",
+        "coalesce(missing, sequence(0, asked.row - 1)) AS awaited",
+        "coalesce(array_size(missing), 0) AS n_alerted",
+        "coalesce(sort_array(concat(early, arrivals)), arrivals) AS arrivals",
+    )
+    in_time = "filter(arrivals, it -> it.length = request.length AND it.time <= request.time)"
+    without_copies = "filter(arrivals, (it, n) -> it IS DISTINCT FROM get(arrivals, n - 1))"
+    return bands.withColumn("missing", F.expr(f"array_except(awaited, {in_time}.row)")).selectExpr(
+        "band",
+        "request",
+        "missing",
+        f"if(request IS NULL, {without_copies}, NULL) AS early",
+        "array_size(missing) != n_alerted AS alert_changed",
     )
-    alerts = changes.withColumn("deadline", epoch + F.expr("time * INTERVAL 1 MICROSECOND"))
-    table = alert_table(requests.sparkSession, output)
-    return start(alerts, table.upsert, checkpoint_of(output), interval, "update")
-
-
-def _watch_band(
-    band: tuple[int, int], events: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Tick off a band's rows. Those that come ``early``, before their request, wait for it."""
-    request, missing, early = state.get if state.exists else ([], b"", [])
-    before = missing = int.from_bytes(missing)
-    arrivals = set(map(tuple, early))
-    for some in events:
-        for is_request, *event in zip(*(some[name].tolist() for name in ("is_request", *_EVENT))):
-            if not is_request:
-                arrivals.add(tuple(event))
-            elif not request:
-                request, missing = event, (1 << event[0]) - 1
-    if not request:
-        state.update(([], b"", list(map(list, arrivals))))
-        return
-    n_rows, width, deadline = request
-    for row, length, time in arrivals:
-        if length == width and time <= deadline:
-            missing &= ~(1 << row)
-    state.update((request, missing.to_bytes((n_rows + 7) // 8), []))
-    if missing != before:
-        columns = ["work_id", "y0", "time", "rows_missing"]
-        yield pd.DataFrame([(*band, deadline, missing.bit_count())], columns=columns)
