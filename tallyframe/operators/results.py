Shuffle a raster's pixels once when assembling it

Symptom: raster_assemble wrote and read 102 MB of shuffle for 16 MB of input.
Evidence: All pixels crossed two exchanges, 48 MB to drop repeated rows and 54 MB to gather each image.
Fix: Send rows straight to their image's task and drop copies while collecting them; where requests are too many to broadcast, the join's shuffle serves the gathering too.
Effect: at 1 GB of input CPU 155 -> 208 s, shuffle 1.06 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 268 -> 16 MB; at 6 GB of input CPU 841 -> 461 s, shuffle 9.47 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 622 -> 353 MB; with hot keys, at 1 GB of input CPU 257 -> 136 s, shuffle 1.06 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 16 MB.

@@ -19,6 +19,8 @@ SIZE = ("work_id", "width", "height")
 _ROWS_PER_RANGE = 1 << 14
 _ROWS_PER_LANE = 64
 _MAX_LANES = 4096
+# More pixels than any width and height of 32 bits give, so that an image is one strip.
+_WHOLE_IMAGE = 1 << 62
 
 
 def sized_requests(requests: DataFrame) -> DataFrame:
@@ -37,39 +39,67 @@ def measured(results: DataFrame) -> DataFrame:
     return results.drop("width", "height").withColumn("length", length)
 
 
-def _with_requests(results: DataFrame, requests: DataFrame, at_most: int | None) -> DataFrame:
-    """Left join on ``work_id`` that never brings all rows of a huge image to one task.
+def _strip_rows(strip_pixels: int, width: str = "width") -> str:
+    """SQL for the number of whole rows in a strip."""
+    return f"greatest({strip_pixels} div {width}, 1)"
+
+
+def _with_requests(
+    results: DataFrame, requests: DataFrame, at_most: int | None, strip_pixels: int | None
+) -> DataFrame:
+    """Left join on ``work_id`` that need not bring all rows of a huge image to one task.
 
     Requests are broadcast if they are counted to be few. Otherwise an image's rows are dealt
-    out over lanes, and its request is repeated in as many lanes as its height reaches.
+    out by their ``lane``, and its request is repeated in as many lanes as its height reaches.
     """
+
+    def lane_rows(width: str) -> str | int:
+        return _strip_rows(strip_pixels, width) if strip_pixels else _ROWS_PER_LANE
+
     sized = sized_requests(requests)
+    lane = F.expr(f"y div {lane_rows('greatest(length, 1)')} % {_MAX_LANES}")
+    rows = results.withColumn("lane", lane)
     n_requests = requests.count() if at_most is None else at_most
     if n_requests <= small_table_rows(requests.sparkSession):
-        return results.join(F.broadcast(sized), "work_id", "left")
-    lane = F.expr(f"y div {_ROWS_PER_LANE} % {_MAX_LANES}")
-    lanes = F.expr(f"sequence(0, least((height - 1) div {_ROWS_PER_LANE}, {_MAX_LANES - 1}))")
+        # A row with a null y passes this join, and must not form a group of its own.
+        return rows.fillna(0, "lane").join(F.broadcast(sized), "work_id", "left")
+    lanes = F.expr(f"sequence(0, least((height - 1) div {lane_rows('width')}, {_MAX_LANES - 1}))")
     repeated = sized.withColumn("lane", F.explode(lanes)).hint("merge")
-    return results.withColumn("lane", lane).join(repeated, ["work_id", "lane"], "left").drop("lane")
+    return rows.join(repeated, ["work_id", "lane"], "left")
 
 
-def check_results(results: DataFrame, requests: DataFrame, at_most: int | None = None) -> DataFrame:
+def check_results(
+    results: DataFrame,
+    requests: DataFrame,
+    at_most: int | None = None,
+    strip_pixels: int | None = None,
+) -> DataFrame:
     """Every result with its request's columns and a ``fault``, which is null if it is usable.
 
     Pixels are measured ahead of the join, so they pass through it only if a caller wants them.
     A caller who knows that there are ``at_most`` so many requests spares counting them.
+    ``strip_pixels`` is for `usable_results`: with it, a damaged row may get either fault.
     """
     is_requested = F.col("y").between(0, F.coalesce("height", F.lit(0)) - 1)
     fault = F.when(~is_requested, "not_requested").when(F.expr("length != width"), "damaged")
-    joined = _with_requests(measured(results), requests, at_most)
-    return joined.withColumn("fault", fault).drop("length")
+    joined = _with_requests(measured(results), requests, at_most, strip_pixels)
+    checked = joined.withColumn("fault", fault).drop("length")
+    return checked if strip_pixels else checked.drop("lane")
 
 
 def usable_results(
-    results: DataFrame, requests: DataFrame, at_most: int | None = None
+    results: DataFrame,
+    requests: DataFrame,
+    at_most: int | None = None,
+    strip_pixels: int | None = None,
 ) -> DataFrame:
-    """The usable results with their request's columns; copies are still in."""
-    return check_results(results, requests, at_most).filter(F.col("fault").isNull()).drop("fault")
+    """The usable results with their request's columns; copies are still in.
+
+    Given ``strip_pixels``, the rows of each of the `raster_strips` share a ``lane``. Grouping by
+    ``work_id`` and ``lane`` then reuses the shuffle of the join, if that needed one.
+    """
+    checked = check_results(results, requests, at_most, strip_pixels)
+    return checked.filter(F.col("fault").isNull()).drop("fault")
 
 
 def _complete_rows(results: DataFrame, requests: DataFrame) -> DataFrame:
@@ -83,10 +113,13 @@ def assemble_rasters(results: DataFrame, requests: DataFrame) -> DataFrame:
     """``(work_id, width, height, pixels)``, row-major, for requests that have all their rows.
 
     A raster is a single value and has to fit in a task; `assemble_strips` has no such limit.
+    Pixels are shuffled once, straight to that task, and copies are dropped there.
     """
-    rows = usable_results(results, requests).select(*SIZE, "y", "pixels").distinct()
-    gathered = rows.groupBy(*SIZE).agg(_row_major(), F.count("*").alias("n_rows"))
-    return gathered.filter("n_rows = height").drop("n_rows")
+    rows = usable_results(results, requests, strip_pixels=_WHOLE_IMAGE)
+    # Collecting ahead of the shuffle would hold a split's images on the heap, where none can spill.
+    together = rows.repartition("work_id", "lane")
+    gathered = together.groupBy(*SIZE, "lane").agg(_row_major())
+    return gathered.filter("size(pixels) div width = height").drop("lane")
 
 
 def assemble_strips(results: DataFrame, requests: DataFrame, strip_pixels: int) -> DataFrame:
@@ -95,18 +128,19 @@ def assemble_strips(results: DataFrame, requests: DataFrame, strip_pixels: int)
 
 
 def raster_strips(rows: DataFrame, *keys: str, strip_pixels: int = 1 << 21) -> DataFrame:
-    """``(*keys, strip, n_strips, y, pixels)``: distinct rows joined into row-major strips.
+    """``(*keys, strip, n_strips, y, pixels)``: rows joined into row-major strips, without copies.
 
     ``keys`` include the size. An image of any size is ``n_strips`` strips, numbered from 0, and
     each holds the whole rows from its ``y`` on.
     """
-    n_rows = f"greatest({strip_pixels} div width, 1)"
+    n_rows = _strip_rows(strip_pixels)
     numbers = f"int(y div {n_rows}) AS strip", f"int((height - 1) div {n_rows} + 1) AS n_strips"
     return rows.groupBy(*keys, *map(F.expr, numbers)).agg(F.min("y").alias("y"), _row_major())
 
 
 def _row_major() -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct("y", "pixels")))
+    """The ``pixels`` of a group's rows from top to bottom, with copies taken once."""
+    in_order = F.sort_array(F.collect_set(F.struct("y", "pixels")))
     return F.flatten(in_order["pixels"]).alias("pixels")
 
 
