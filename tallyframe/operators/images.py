Drop repeated rows while collecting an image's strips

Symptom: raster_publish_images wrote and read 125 MB of shuffle for 16 MB of input.
Evidence: Raw pixels crossed two exchanges before they were compressed, 50 MB to drop repeated rows and 56 MB to form strips.
Fix: Leave copies to the aggregate that forms the strips; where requests are too many to broadcast, join by strip so that the same shuffle serves both steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 377 -> 384 s, shuffle 1.30 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 23 s, peak JVM execution memory of a task 269 -> 34 MB; at 6 GB of input CPU 1218 -> 834 s, shuffle 11.10 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 622 -> 320 MB; with hot keys, at 1 GB of input CPU 348 -> 304 s, shuffle 1.30 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 269 -> 34 MB.

@@ -51,17 +51,13 @@ def images_from_rows(row_results: DataFrame, requests: DataFrame) -> DataFrame:
     """``(work_id, png)`` for each request whose rows have all come back sound.
 
     Rows are taken as received, if all their counts lie between 0 and a positive cap. They are
-    compressed in strips, and only the compressed bytes of an image meet.
+    shuffled once and compressed in strips, and only the compressed bytes of an image meet.
     """
-    image = [*SIZE, "max_iterations"]
-    rows = (
-        usable_results(row_results, requests.filter("max_iterations > 0"))
-        .filter("array_min(pixels) >= 0 AND array_max(pixels) <= max_iterations")
-        .select(*image, "y", "pixels")
-        .distinct()
-    )
+    keys, capped = [*SIZE, "max_iterations", "lane"], requests.filter("max_iterations > 0")
+    usable = usable_results(row_results, capped, strip_pixels=_STRIP_PIXELS)
+    rows = usable.filter("array_min(pixels) >= 0 AND array_max(pixels) <= max_iterations")
     band = F.arrow_udf(_compress_strips, png.BAND_TYPE)("width", "max_iterations", "pixels")
-    strips = raster_strips(rows, *image, strip_pixels=_STRIP_PIXELS).withColumn("band", band)
+    strips = raster_strips(rows, *keys, strip_pixels=_STRIP_PIXELS).withColumn("band", band)
     gathered = strips.groupBy(*SIZE).agg(
         F.sort_array(F.collect_list(F.struct("strip", "band")))["band"].alias("bands"),
         F.expr("sum(size(pixels) div width) AS n_rows"),

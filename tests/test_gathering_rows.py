@@ -1,8 +1,10 @@
 """Rasters and images from the rows that workers return. All requests and rows are made up."""
 
+import numpy as np
 import pytest
 
-from tallyframe.operators import results
+from tallyframe.functions import png
+from tallyframe.operators import images, results
 from tallyframe.sources.tables import load
 from tests.awkward import INT_MAX, START, at
 from tests.helpers import bag, frame, physical_plan, settings, write_tables
@@ -74,3 +76,24 @@ def test_rasters_among_nulls_copies_and_odd_rows(spark, inputs, groups_before_so
 
 def test_a_row_without_a_place_is_one_too_many_and_no_second_raster(with_null_y):
     assert results.assemble_rasters(*with_null_y).collect() == []
+
+
+def test_images_take_one_shuffle_of_pixels_and_one_of_compressed_strips(inputs):
+    assert hash_shuffles(images.images_from_rows(*inputs)) == 2
+
+
+@pytest.mark.parametrize("strip_pixels", [5, 1 << 16])
+def test_images_among_nulls_copies_and_odd_rows(inputs, monkeypatch, strip_pixels):
+    monkeypatch.setattr(images, "_STRIP_PIXELS", strip_pixels)
+    monkeypatch.setattr(results, "_MAX_LANES", 7)
+    files = dict(images.images_from_rows(*inputs).collect())
+    strips = {work_id: list(png.decode(bytes(file))) for work_id, file in files.items()}
+    assert {work_id: np.concatenate(gray).tolist() for work_id, gray in strips.items()} == {
+        0: [204, 153, 204, 153, 0, 255],
+        7: [255 - 51 * (y % 6) for y in range(130)],
+    }
+    assert len(strips[7]) == len(range(0, 130, strip_pixels))
+
+
+def test_a_row_without_a_place_is_one_too_many_for_an_image(with_null_y):
+    assert images.images_from_rows(*with_null_y).collect() == []
